@@ -63,7 +63,10 @@ def fit_clusters(rows: DataFrame, n_clusters: int, seed: int = SEED) -> Clusters
     with cached(distinct) as spectra:
         n_clusters = min(n_clusters, spectra.count())
         if n_clusters > 1:
-            kmeans = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight")
+            # The block solver fails if the seeding finds fewer centres than asked for; the row solver goes on.
+            kmeans = KMeans(
+                k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="row"
+            )
             model = kmeans.fit(spectra.select(feature_vector(BANDS).alias("features"), "weight"))
             centres = [centre.tolist() for centre in model.clusterCenters()]
         else:

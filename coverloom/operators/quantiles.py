@@ -45,8 +45,9 @@ def exact_quantiles(
     if n_large == 0:
         return _by_sorting(rows, keys, columns, quantiles)
 
+    # Two columns are salt enough. The constraints that Catalyst infers double with each derived one.
     large = Lookup.of_size(large_sizes, n_large)
-    small_rows, large_rows = (large.join(rows, keys, how, spread_by=columns) for how in ("anti", "semi"))
+    small_rows, large_rows = (large.join(rows, keys, how, spread_by=columns[:2]) for how in ("anti", "semi"))
     accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(largest))
     selected = _by_selection(large_rows, keys, columns, quantiles, accuracy, n_large)
     selected = large_sizes.join(selected, list(keys), "left").fillna(0, [f"{name}_n" for name in columns])

@@ -172,10 +172,10 @@ def append_resampled_bands(
     """Move images to another grid of their CRS: all bands by nearest cell, then ``bands`` again by ``method``."""
     if source.epsg != target.epsg:
         raise ValueError("The two grids must share their CRS; reproject the image instead.")
-    cells = pixels.selectExpr(
-        *image, f"{source.res}D AS res", f"{source.y} AS px_row", f"{source.x} AS px_col", *BANDS
-    )
-    windows = pixel_windows(cells, [*image, "res"])
+    place = [f"{source.res}D AS res", f"{source.y} AS px_row", f"{source.x} AS px_col"]
+    # The constant band keeps the cells in which every real band is null.
+    cells = pixels.selectExpr(*image, *place, *BANDS, "1D AS has_row")
+    windows = pixel_windows(cells, [*image, "res"], [*BANDS, "has_row"])
     samples = by_target_cell(regrid(windows, f"{target.res}D", method), windows, ["px_col", "px_row"])
     wide = samples.agg(*band_columns("own_value"), *band_columns(suffix="_resampled"))
     moved = wide.selectExpr(

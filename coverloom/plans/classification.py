@@ -28,6 +28,15 @@ from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import BANDS, CLASSES, DEGREE_GRID, IMAGE, IMAGE_PIXEL, METRE_GRID
 
+__all__ = [
+    "classify_images",
+    "resume_classification",
+    "classify_resume",
+    "scenes_to_cover_map",
+    "classified_change",
+    "patch_network_classify",
+]
+
 CLASS_MAPS = ImageSet("maps", IMAGE, METRE_GRID, ["class_code"], CLASSES)
 AREA_MAPS = ImageSet("maps", COMPOSITES.key, DEGREE_GRID, ["class_code"], CLASSES)
 
@@ -68,8 +77,8 @@ def classify_unfinished(
     """Classify the images that ``output`` has no map of, year by year, up to but not including ``stop_at_year``."""
     pixels = read_table(output.spark, data_dir, "image_pixels")
     model = stored_model(output, data_dir, model_dir)
-    export = ResumableExport(output, CLASS_MAPS, {"model": model.location})
-    for pending in export.pending(pixels.select(*IMAGE).distinct()):
+    export = ResumableExport(output, CLASS_MAPS, pixels.select(*IMAGE).distinct(), {"model": model.location})
+    for pending in export.pending():
         if stop_at_year is not None and pending.year >= stop_at_year:
             break
         of_year = use_all_cores(pixels.where(F.col("obs_year") == pending.year))

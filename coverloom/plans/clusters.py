@@ -15,6 +15,8 @@ from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BANDS, CLASSES, IMAGE_PIXEL
 
+__all__ = ["spectral_clusters", "class_refinement"]
+
 
 def spectral_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_clusters: int = 8

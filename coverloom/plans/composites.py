@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,22 @@ from coverloom.operators.resample import append_resampled_bands
 from coverloom.operators.scenes import MIN_CLEAR_SCORE, OBSERVATION, SceneRules, clear_pixels, deepest_stack, utc
 from coverloom.runtime import checkpoint, in_parallel
 from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport
-from coverloom.sources.outputs import Output, Release
+from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, NIR, RED, REFLECTANCE_SCALE, Grid
 
+__all__ = [
+    "yearly_composite_export",
+    "composite_resample_10m",
+    "resume_composite_export",
+    "composite_export_resume",
+    "composite_late_scene_upsert",
+    "median_composite",
+    "composite_gap_fill",
+    "approx_median_composite",
+    "monthly_area_ndvi",
+]
+
 ARCHIVE_TABLES = ("scenes", "scene_pixels", "cloud_scores")
 COMPOSITES = ImageSet("composites", ("area_id", "obs_year"), DEGREE_GRID, BANDS)
 # The rank of an approximate median is off by at most one in this many of the cell's values.
@@ -88,25 +100,31 @@ def composite_resample_10m(
     return append_resampled_bands(composites, COMPOSITES.key, DEGREE_GRID, target, bands, method)
 
 
-def stage_remaining_composites(
-    export: ResumableExport, data_dir: str, rules: SceneRules
-) -> Iterator[tuple[int, Release]]:
-    """Write the images that ``export`` lacks, yielding each year and its release for the caller to publish."""
-    *archive, areas = read_tables(export.output.spark, data_dir, *ARCHIVE_TABLES, "study_areas")
+def export_unfinished(
+    output: Output, data_dir: str, rules: SceneRules, stop_in_year: int | None = None
+) -> ResumableExport:
+    """Write and publish the composites that ``output`` lacks, year by year.
+
+    The images of ``stop_in_year`` are written but never published, as happens when a run is cut off.
+    """
+    *archive, areas = read_tables(output.spark, data_dir, *ARCHIVE_TABLES, "study_areas")
     planned = areas.select("area_id", F.explode(F.lit(rules.years)).alias("obs_year"))
-    for pending in export.pending(planned):
+    export = ResumableExport(output, COMPOSITES, planned, asdict(rules))
+    for pending in export.pending():
         unfinished = areas.join(pending.images, "area_id", "semi")
         composites = clamped_composites(*archive, unfinished, rules.for_year(pending.year))
-        yield pending.year, export.stage(pending, composites, MAX_PIXELS)
+        release = export.stage(pending, composites, MAX_PIXELS)
+        if pending.year == stop_in_year:
+            break
+        release.publish()
+    return export
 
 
 def resume_composite_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
 ) -> DataFrame:
     """Export the yearly composites that the output does not hold yet, and list all finished images."""
-    export = ResumableExport(Output.of_job(spark, output_dir, "composites"), COMPOSITES, asdict(rules))
-    for _, release in stage_remaining_composites(export, data_dir, rules):
-        release.publish()
+    export = export_unfinished(Output.of_job(spark, output_dir, "composites"), data_dir, rules)
     return export.summarise(
         "count(*) AS n_cells",
         f"{' + '.join(f'count({band})' for band in BANDS)} AS n_values",
@@ -119,10 +137,7 @@ def composite_export_resume(
 ) -> DataFrame:
     """Rehearse a restart: one run stops before it publishes the last year, and a second run completes the export."""
     output = Output.of_job(spark, output_dir, "composites")
-    first_run = ResumableExport(output, COMPOSITES, asdict(rules))
-    for year, release in stage_remaining_composites(first_run, data_dir, rules):
-        if year < rules.years[-1]:
-            release.publish()
+    export_unfinished(output, data_dir, rules, stop_in_year=rules.years[-1])
     return resume_composite_export(spark, data_dir, output.path, rules=rules)
 
 

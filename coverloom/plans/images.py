@@ -22,6 +22,21 @@ from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BANDS, IMAGE, IMAGE_PIXEL, METRE_GRID, NIR
 
+__all__ = [
+    "spectral_indices",
+    "valid_pixel_mask",
+    "pixel_coordinates",
+    "band_percentiles",
+    "approx_band_percentiles",
+    "percentile_clamp",
+    "feature_scaling",
+    "focal_texture",
+    "edge_strength",
+    "index_change",
+    "nodata_fill",
+    "image_block_export",
+]
+
 # The rank of an approximate percentile is off by at most one in this many values.
 PERCENTILE_ACCURACY = 4_000
 

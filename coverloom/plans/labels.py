@@ -25,6 +25,17 @@ from coverloom.sources.outputs import Output, Release
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import BANDS, IMAGE, IMAGE_PIXEL, METRE_GRID
 
+__all__ = [
+    "class_column_detect",
+    "label_file_ingest",
+    "polygon_reproject_utm",
+    "polygon_rasterize",
+    "label_conflicts",
+    "training_sample_extract",
+    "two_date_samples",
+    "polygon_zonal_stats",
+]
+
 FEATURE = ("file_id", "feature_no")
 
 

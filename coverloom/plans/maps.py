@@ -16,6 +16,19 @@ from coverloom.operators.sampling import distinct_samples
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BUILTUP, CELLS_PER_HECTARE, CLASSES, METRE_GRID, WATER
 
+__all__ = [
+    "confusion_matrix",
+    "classification_report",
+    "accuracy_scores",
+    "class_area_totals",
+    "change_matrix",
+    "change_trajectories",
+    "majority_filter",
+    "cover_patches",
+    "builtup_growth_patches",
+    "distance_to_water",
+]
+
 MAP_CELL = ("obs_year", "cx", "cy")
 
 

@@ -40,6 +40,22 @@ from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import BANDS, METRE_GRID, Grid
 
+__all__ = [
+    "raster_ingest",
+    "raster_trim_bands",
+    "raster_metadata",
+    "bands_to_wide",
+    "mosaic_grid",
+    "raster_mosaic",
+    "mosaic_append_pieces",
+    "raster_reproject_utm",
+    "raster_resample_bilinear",
+    "resample_nearest",
+    "resample_bicubic",
+    "raster_align_bands",
+    "raster_prepare",
+]
+
 RASTER_TABLES = ("raster_blocks", "rasters")
 
 

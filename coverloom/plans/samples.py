@@ -24,6 +24,15 @@ from coverloom.runtime import checkpoint
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BANDS
 
+__all__ = [
+    "class_counts_and_codes",
+    "max_safe_folds",
+    "balanced_sample",
+    "stratified_split",
+    "stratified_folds",
+    "class_signatures",
+]
+
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 

@@ -17,6 +17,16 @@ from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_tables
 from coverloom.vocabulary import BANDS, REFLECTANCE_SCALE
 
+__all__ = [
+    "scene_archive_load",
+    "scene_filter",
+    "cloud_mask_reflectance",
+    "clip_to_areas",
+    "clear_observation_coverage",
+    "cloud_threshold_sweep",
+    "approx_clear_cell_counts",
+]
+
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 # One number that tells the cells of the degree grid apart.

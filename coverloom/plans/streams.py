@@ -23,6 +23,16 @@ from coverloom.streaming.pixels import (
 from coverloom.streaming.rasters import RasterArrivals
 from coverloom.streaming.runner import replay
 
+__all__ = [
+    "stream_masked_indices",
+    "stream_monthly_coverage",
+    "stream_latest_clear_mosaic",
+    "stream_score_link",
+    "stream_median_composite",
+    "stream_raster_arrivals",
+    "stream_classify_pixels",
+]
+
 
 def _replay_pixels(product: MaskedIndices | MonthlyCoverage | LatestClearMosaic, data_dir: str) -> DataFrame:
     spark = product.output.spark

@@ -41,6 +41,18 @@ from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import BANDS, CLASSES, IMAGE, IMAGE_PIXEL, NIR
 
+__all__ = [
+    "forest_train",
+    "model_save_reload",
+    "forest_grid_search",
+    "feature_importance_export",
+    "train_from_label_files",
+    "boosted_trees_train",
+    "forest_with_texture",
+    "forest_year_transfer",
+    "forest_plot_cross_validation",
+]
+
 PIXEL_SAMPLE_KEY = (*IMAGE_PIXEL, "label")
 
 

@@ -80,21 +80,23 @@ class PendingYear:
 class ResumableExport:
     """An export that is published year by year, so that a restart has only the rest to do.
 
-    Each release holds its images together with their rows of the table ``finished``, so the record and the
-    images cannot disagree. ``made_with`` names whatever decides the images' content.
+    ``planned`` holds the keys of all images to write, and ``made_with`` whatever decides their content. A release
+    holds its images together with their rows of the table ``finished``, so the two cannot disagree.
     """
 
-    def __init__(self, output: Output, images: ImageSet, made_with: dict):
-        self.output, self.images, self._made_with = output, images, json.loads(json.dumps(made_with))
+    def __init__(self, output: Output, images: ImageSet, planned: DataFrame, made_with: dict):
+        self.output, self.images, self._planned = output, images, planned
+        self._made_with = json.loads(json.dumps(made_with))
         earlier = output.notes().get("made_with", self._made_with)
         if earlier != self._made_with:
             raise ResumeConflictError(f"{output.path} was started with {earlier}, not with {self._made_with}")
 
-    def pending(self, planned: DataFrame) -> list[PendingYear]:
-        """Start a run: the ``planned`` image keys that are not finished, by year. If none, nothing is written."""
+    def pending(self) -> list[PendingYear]:
+        """Start a run: the images that are not finished, by year. If there are none, nothing is written."""
+        remaining = self._planned
         if self.output.has("finished"):
-            planned = planned.join(self.finished(), list(self.images.key), "anti")
-        remaining = checkpoint(planned)
+            remaining = remaining.join(self.output.read("finished"), list(self.images.key), "anti")
+        remaining = checkpoint(remaining)
         years = sorted(row.obs_year for row in remaining.select("obs_year").distinct().collect())
         if not years:
             return []
@@ -111,11 +113,12 @@ class ResumableExport:
         release.write("finished", pending.images.withColumns(about))
         return release
 
-    def finished(self) -> DataFrame:
-        return self.output.read("finished")
-
     def summarise(self, *aggregates: str) -> DataFrame:
-        """Per finished image that has pixels: the run that wrote it and SQL ``aggregates`` of its pixels."""
+        """Per finished image that has pixels: the run that wrote it and SQL ``aggregates`` of its bands."""
         key = list(self.images.key)
-        figures = self.output.read(self.images.table).groupBy(*key).agg(*map(F.expr, aggregates))
-        return self.finished().select(*key, "run_no").join(figures, key)
+        if self.output.has("finished"):
+            finished, pixels = self.output.read("finished"), self.output.read(self.images.table)
+        else:
+            bands = [f"0D AS {band}" for band in self.images.bands]
+            finished = pixels = self._planned.where("false").selectExpr(*key, "0 AS run_no", *bands)
+        return finished.select(*key, "run_no").join(pixels.groupBy(*key).agg(*map(F.expr, aggregates)), key)

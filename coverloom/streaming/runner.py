@@ -46,12 +46,15 @@ def publish_batches(
 def _cut_into_deliveries(table: DataFrame, folder: Folder, n_deliveries: int) -> int:
     """Write the rows unchanged, each file's in order of arrival. Returns the number of files per delivery."""
     arrival = F.col("_metadata.row_index")
-    n_rows = table.select(arrival.alias("arrival")).selectExpr("coalesce(max(arrival), 0) + 1").first()[0]
-    numbered = table.withColumn("delivery", F.floor(arrival * n_deliveries / n_rows))
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
-    folder.make("landed")
+    n_rows = table.select(arrival.alias("arrival")).selectExpr("max(arrival) + 1").first()[0]
     first = Folder(table.sparkSession, f"{folder.path}/waiting/delivery=0")
-    return max(1, len(first.names()))
+    if n_rows:
+        numbered = table.withColumn("delivery", F.floor(arrival * n_deliveries / n_rows))
+        numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    else:
+        table.write.parquet(first.path)
+    folder.make("landed")
+    return len(first.names())
 
 
 def replay(

@@ -19,9 +19,19 @@ def ring_edges(ring: str) -> str:
     return f"zip_with({ring}, {following}, (tail, head) -> {edge})"
 
 
+def _cross_product(edge: str, x: str, y: str) -> str:
+    return f"({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1)"
+
+
 def _side(edge: str, x: str, y: str) -> str:
     """1 if the point lies left of the edge's line, -1 if right, 0 if on it."""
-    return f"sign(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+    return f"sign({_cross_product(edge, x, y)})"
+
+
+def line_meets_square(edge: str, x: str, y: str, side: float) -> str:
+    """Whether the line through an edge meets the upright square with this centre and side."""
+    reach = f"(abs({edge}.x2 - {edge}.x1) + abs({edge}.y2 - {edge}.y1)) * {side / 2}D"
+    return f"abs({_cross_product(edge, x, y)}) <= {reach}"
 
 
 def _reaches(edge: str, axis: str, low: str, high: str) -> str:
@@ -41,12 +51,16 @@ def covers(edges: str, x: str, y: str) -> str:
     return f"(aggregate({edges}, false, (odd, e) -> odd != ({crossed})) OR exists({edges}, e -> {on_edge}))"
 
 
-def edges_meet(first: str, second: str) -> str:
-    """Whether any edge of one array shares a point with any edge of the other."""
+def edge_near_box(edge: str, west: str, south: str, east: str, north: str) -> str:
+    """Whether the bounding box of an edge overlaps a closed box."""
+    return f"{_reaches(edge, 'y', south, north)} AND {_reaches(edge, 'x', west, east)}"
+
+
+def edge_meets(edge: str, others: str) -> str:
+    """Whether an edge shares a point with any edge of an array."""
     tests = [
-        _reaches("a", "x", "least(b.x1, b.x2)", "greatest(b.x1, b.x2)"),
-        _reaches("a", "y", "least(b.y1, b.y2)", "greatest(b.y1, b.y2)"),
-        f"{_side('a', 'b.x1', 'b.y1')} * {_side('a', 'b.x2', 'b.y2')} <= 0",
-        f"{_side('b', 'a.x1', 'a.y1')} * {_side('b', 'a.x2', 'a.y2')} <= 0",
+        edge_near_box(edge, "least(e.x1, e.x2)", "least(e.y1, e.y2)", "greatest(e.x1, e.x2)", "greatest(e.y1, e.y2)"),
+        f"{_side(edge, 'e.x1', 'e.y1')} * {_side(edge, 'e.x2', 'e.y2')} <= 0",
+        f"{_side('e', f'{edge}.x1', f'{edge}.y1')} * {_side('e', f'{edge}.x2', f'{edge}.y2')} <= 0",
     ]
-    return f"exists({first}, a -> exists({second}, b -> {' AND '.join(tests)}))"
+    return f"exists({others}, e -> {' AND '.join(tests)})"

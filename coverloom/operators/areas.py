@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.functions.geometry import covers, edges_meet, lonlat_ring, ring_edges
+from coverloom.functions.geometry import covers, edge_meets, edge_near_box, line_meets_square, lonlat_ring, ring_edges
 from coverloom.operators.joins import Lookup
 from coverloom.vocabulary import DEGREE_GRID
 
@@ -42,9 +42,11 @@ def _area_tiles(areas: DataFrame, per_degree: int) -> Lookup:
     )
     tiles = strips.selectExpr("*", f"{_tiles_between('west', 'east', per_degree)} AS tile_x")
     not_to_the_west = f"greatest(e.x1, e.x2) * {per_degree} >= tile_x"
-    on_outline = f"exists(edges, e -> {not_to_the_west} AND least(e.x1, e.x2) * {per_degree} <= tile_x + 1)"
-    centre_inside = covers("edges", f"(tile_x + 0.5D) / {per_degree}", f"(tile_y + 0.5D) / {per_degree}")
-    reached = tiles.where(f"{on_outline} OR {centre_inside}").selectExpr(
+    lon, lat = f"(tile_x + 0.5D) / {per_degree}", f"(tile_y + 0.5D) / {per_degree}"
+    # The tile is taken a little too large here, so that rounding can only add edges.
+    in_reach = f"least(e.x1, e.x2) * {per_degree} <= tile_x + 1 AND {line_meets_square('e', lon, lat, 1.01 / per_degree)}"
+    on_outline = f"exists(edges, e -> {not_to_the_west} AND {in_reach})"
+    reached = tiles.where(f"{on_outline} OR {covers('edges', lon, lat)}").selectExpr(
         "area_id", *_TILE, f"if({on_outline}, filter(edges, e -> {not_to_the_west}), NULL) AS edges"
     )
     return Lookup.counted(reached, weight="1 + coalesce(array_size(edges), 0)")
@@ -86,13 +88,20 @@ def scenes_meeting_areas(scenes: DataFrame, areas: DataFrame, columns: Sequence[
 
     Two polygons do so if their outlines meet or one holds a vertex of the other.
     """
-    outlined = scenes.selectExpr(*columns, "footprint", f"{ring_edges(lonlat_ring('footprint'))} AS outline")
-    tiles = _area_tiles(areas, FOOTPRINT_TILES)
-    candidates = tiles.join(footprint_tiles(outlined), _TILE, spread_by=["scene_id"])
+    bounds = {"west": "array_min(footprint.lon)", "south": "array_min(footprint.lat)"}
+    bounds |= {"east": "array_max(footprint.lon)", "north": "array_max(footprint.lat)"}
+    outlined = scenes.selectExpr(
+        *columns,
+        "footprint",
+        f"{ring_edges(lonlat_ring('footprint'))} AS outline",
+        *[f"{bound} AS {name}" for name, bound in bounds.items()],
+    )
+    candidates = _area_tiles(areas, FOOTPRINT_TILES).join(footprint_tiles(outlined), _TILE, spread_by=["scene_id"])
+
     lon, lat = "outline[0].x1", "outline[0].y1"
     vertex_in_area = f"""
         floor({lon} * {FOOTPRINT_TILES}) = tile_x AND floor({lat} * {FOOTPRINT_TILES}) = tile_y
         AND (edges IS NULL OR {covers('edges', lon, lat)})"""
-    vertex_in_footprint = covers("outline", "edges[0].x1", "edges[0].y1")
-    meets_outline = f"edges IS NOT NULL AND ({vertex_in_footprint} OR {edges_meet('edges', 'outline')})"
-    return candidates.where(f"({vertex_in_area}) OR ({meets_outline})").select("area_id", *columns).distinct()
+    reaches_footprint = f"{edge_meets('near', 'outline')} OR {covers('outline', 'near.x1', 'near.y1')}"
+    edge_in_footprint = f"exists(edges, near -> {edge_near_box('near', *bounds)} AND ({reaches_footprint}))"
+    return candidates.where(f"({vertex_in_area}) OR {edge_in_footprint}").select("area_id", *columns).distinct()

@@ -82,23 +82,18 @@ def every_cell(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
 def block_statistics(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
     """Per distinct sound block: ``n_valid``, ``min_value``, ``max_value`` and ``value_sum`` of its valid cells.
 
-    Blocks are reduced before their copies are removed, so no cell is shuffled.
+    Cells are reduced where they are read, so none is shuffled. Copies are then divided out again.
     """
-    is_valid = (
-        f"i DIV block_size < valid_rows AND i % block_size < valid_cols AND {masked('value')} IS NOT NULL"
-    )
+    n_copies = "count_if(px_row = block_row * block_size AND px_col = block_col * block_size)"
     return (
-        sound_blocks(blocks, rasters)
-        .selectExpr("*", f"{BLOCK_HEIGHT} AS valid_rows", f"{BLOCK_WIDTH} AS valid_cols")
-        .selectExpr(*BLOCK, f"filter(cells, (value, i) -> {is_valid}) AS valid")
-        .selectExpr(
-            *BLOCK,
-            "size(valid) AS n_valid",
-            "array_min(valid) AS min_value",
-            "array_max(valid) AS max_value",
-            "aggregate(valid, 0D, (total, value) -> total + value) AS value_sum",
+        unpack(sound_blocks(blocks, rasters))
+        .groupBy(*BLOCK)
+        .agg(
+            F.expr(f"count(cell_value) DIV {n_copies} AS n_valid"),
+            F.min("cell_value").alias("min_value"),
+            F.max("cell_value").alias("max_value"),
+            F.expr(f"coalesce(sum(cell_value), 0) / {n_copies} AS value_sum"),
         )
-        .dropDuplicates(list(BLOCK))
     )
 
 

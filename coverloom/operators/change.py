@@ -35,14 +35,18 @@ def with_trend(
 def class_histories(maps: DataFrame) -> DataFrame:
     """Each distinct sequence of yearly classes, its number of cells, and how it changes.
 
-    A cell has one row per map year, so its history is short. Histories are counted before they are analysed.
+    The few map years become columns, so cells are counted by plain numbers and only distinct histories are analysed.
     """
+    mapped = maps.where(is_class_code("class_code"))
+    years = sorted(row.obs_year for row in maps.select("obs_year").distinct().collect())
+    entries = ", ".join(f"struct({year} AS obs_year, code_{i} AS class_code)" for i, year in enumerate(years))
+    history = f"CAST(array({entries}) AS array<struct<obs_year: int, class_code: int>>)"
+    codes = [F.expr(f"max(if(obs_year = {year}, class_code, NULL)) AS code_{i}") for i, year in enumerate(years)]
+    cells = mapped.groupBy("cx", "cy").agg(F.count("*").alias("n_years"), *codes).drop("cx", "cy")
     histories = (
-        maps.where(is_class_code("class_code"))
-        .groupBy("cx", "cy")
-        .agg(F.sort_array(F.collect_list(F.struct("obs_year", "class_code"))).alias("history"))
-        .groupBy("history")
-        .agg(F.count("*").alias("n_cells"))
+        cells.groupBy(*cells.columns)
+        .count()
+        .selectExpr(f"filter({history}, entry -> entry.class_code IS NOT NULL) AS history", "count AS n_cells")
     )
     changes = "filter(history, (entry, i) -> i > 0 AND entry.class_code != history[i - 1].class_code)"
     return histories.selectExpr("*", f"{changes} AS changes").selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.values import count_where
 from coverloom.operators.joins import KeyFilter, Lookup
-from coverloom.operators.quantiles import exact_quantiles
+from coverloom.operators.quantiles import LargeGroups, exact_quantiles
 from coverloom.operators.scenes import OBSERVATION
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
@@ -17,30 +17,42 @@ from coverloom.vocabulary import BANDS, REFLECTANCE_SCALE
 
 YEARLY_CELL = ("obs_year", "gx", "gy")
 MEDIAN = {"median": 0.5}
+# The rank of an approximate median is off by at most one in this many of the cell's values.
+MEDIAN_ACCURACY = 500
 # Each band is clamped to these two percentiles of its own values.
 CLAMP_PERCENTILES = {"p1": 0.01, "p99": 0.99}
 
 
-def median_spectra(observations: DataFrame, cell: Sequence[str], depth_bound: int | None = None) -> DataFrame:
-    """Per cell, ``n_clear`` and each band's exact median as reflectance. Bands are reduced independently."""
-    medians = exact_quantiles(observations, cell, BANDS, MEDIAN, depth_bound)
+def _as_spectra(medians: DataFrame, cell: Sequence[str]) -> DataFrame:
     scaled = [f"{band}_median / {REFLECTANCE_SCALE} AS {band}" for band in BANDS]
     return medians.selectExpr(*cell, "n_rows AS n_clear", *scaled)
 
 
+def median_spectra(observations: DataFrame, cell: Sequence[str], depth_bound: int | None = None) -> DataFrame:
+    """Per cell, ``n_clear`` and each band's exact median as reflectance. Bands are reduced independently."""
+    return _as_spectra(exact_quantiles(observations, cell, BANDS, MEDIAN, depth_bound), cell)
+
+
 def median_spectra_with_reserve(
     observations: DataFrame, cell: Sequence[str], preferred: str, depth_bound: int | None = None
 ) -> DataFrame:
     """Medians of the rows flagged ``preferred``; ``n_filled`` bands fall back on the other rows' median."""
-    tiers = {f"{band}_first": f"if({preferred}, {band}, NULL)" for band in BANDS}
-    tiers |= {f"{band}_reserve": f"if({preferred}, NULL, {band})" for band in BANDS}
-    tiered = observations.selectExpr(*cell, *[f"{value} AS {name}" for name, value in tiers.items()])
-    best = [
-        F.expr(f"coalesce({band}_first_median, {band}_reserve_median) / {REFLECTANCE_SCALE} AS {band}")
-        for band in BANDS
-    ]
-    n_filled = count_where("{0}_first_n = 0 AND {0}_reserve_n > 0").alias("n_filled")
-    return exact_quantiles(tiered, cell, list(tiers), MEDIAN, depth_bound).select(*cell, n_filled, *best)
+    tiers = median_spectra(observations, [preferred, *cell], depth_bound)
+    both = [f"max(if({preferred}, {band}, NULL)) AS {band}_first" for band in BANDS]
+    both += [f"max({band}) AS {band}_any" for band in BANDS]
+    n_filled = count_where("{0}_first IS NULL AND {0}_any IS NOT NULL").alias("n_filled")
+    best = [F.expr(f"coalesce({band}_first, {band}_any) AS {band}") for band in BANDS]
+    return tiers.groupBy(*cell).agg(*map(F.expr, both)).select(*cell, n_filled, *best)
+
+
+def approximate_median_spectra(observations: DataFrame, cell: Sequence[str], deep: LargeGroups) -> DataFrame:
+    """Like ``median_spectra`` in a single pass: the ``deep`` cells get sketches of fixed size, not a selection."""
+    if deep.count == 0:
+        return median_spectra(observations, cell, deep.limit)
+    shallow_rows, deep_rows = deep.split(observations, spread_by=["scene_id"])
+    medians = [f"percentile_approx({band}, 0.5, {MEDIAN_ACCURACY}) / {REFLECTANCE_SCALE}D AS {band}" for band in BANDS]
+    sketched = deep_rows.groupBy(*cell).agg(F.count("*").alias("n_clear"), *map(F.expr, medians))
+    return median_spectra(shallow_rows, cell, deep.limit).unionByName(sketched)
 
 
 def clamp_outliers(
@@ -49,7 +61,7 @@ def clamp_outliers(
     """Clamp each band of each image to its own exact 1st and 99th percentile. Null stays null."""
     bounds = exact_quantiles(pixels, image, bands, CLAMP_PERCENTILES)
     bounds = bounds.selectExpr(*image, *[f"{band}_{name}" for band in bands for name in CLAMP_PERCENTILES])
-    clamped = "CASE WHEN {0} < {0}_p1 THEN {0}_p1 WHEN {0} > {0}_p99 THEN {0}_p99 ELSE {0} END AS {0}"
+    clamped = "if({0} IS NULL, {0}, least(greatest({0}, {0}_p1), {0}_p99)) AS {0}"
     bounded = Lookup.of(bounds).join(pixels, image, spread_by=cell)
     return bounded.selectExpr(*[clamped.format(name) if name in bands else name for name in pixels.columns])
 
@@ -80,9 +92,10 @@ class StoredComposite:
             fresh = fresh.join(earlier.hint("merge"), list(OBSERVATION), "anti")
         release.write("observations", fresh.sortWithinPartitions("tile"))
 
-        fresh = release.read("observations")
-        stacks = fresh.unionByName(earlier.join(fresh.hint("merge"), list(YEARLY_CELL), "semi"))
-        release.write("composite", median_spectra(stacks, YEARLY_CELL, self._depth_bound))
+        fresh = release.read("observations").withColumn("fresh", F.lit(1))
+        stacks = fresh.unionByName(earlier, allowMissingColumns=True)
+        medians = exact_quantiles(stacks, YEARLY_CELL, [*BANDS, "fresh"], MEDIAN, self._depth_bound)
+        release.write("composite", _as_spectra(medians.where("fresh_n > 0"), YEARLY_CELL))
 
     def read(self) -> DataFrame:
         return self.output.read_latest("composite", YEARLY_CELL)

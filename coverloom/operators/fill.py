@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,43 +25,45 @@ TILE_SIDE = 256
 ROUNDS_PER_PASS = 16
 
 
-def _fill_tile(
-    pixels: pd.DataFrame, *, bands: Sequence[str], side: int, rounds: range
-) -> pd.DataFrame:
-    """Run ``rounds`` on a tile and its surroundings. Returns the tile's own pixels that had a gap."""
-    x, y = (pixels[axis].to_numpy(np.int64) for axis in ("cx", "cy"))
+def _fill_tile(pixels: pa.Table, *, bands: Sequence[str], side: int, rounds: range) -> pa.Table:
+    """Run ``rounds`` on all bands of a tile and its surroundings. Returns the tile's own pixels that had a gap."""
+    x, y = (pixels[axis].to_numpy().astype(np.int64) for axis in ("cx", "cy"))
+    given = np.stack([pixels[band].to_numpy() for band in bands])
+    is_own = (x // side == pixels["tile_x"][0].as_py()) & (y // side == pixels["tile_y"][0].as_py())
+    wanted = np.flatnonzero(is_own & np.isnan(given).any(axis=0))
+
+    # The bands lie one after the other in a flat canvas, each with an empty margin of one cell.
     stride = np.ptp(y) + 3
-    place = (x - x.min() + 1) * stride + (y - y.min() + 1)
+    plane = (np.ptp(x) + 3) * stride
+    place = np.arange(len(bands))[:, None] * plane + (x - x.min() + 1) * stride + (y - y.min() + 1)
     around = np.array([dx * stride + dy for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
-    is_own = (x // side == pixels["tile_x"]) & (y // side == pixels["tile_y"])
-    had_gap = pixels[list(bands)].isna().any(axis=1)
-
-    filled = {}
-    for band in bands:
-        values = np.full((np.ptp(x) + 3) * stride, np.nan)
-        values[place] = pixels[band]
-        set_in = np.zeros(len(values), dtype=np.int32)
-        set_in[place] = pixels[f"{band}_round"]
-        is_gap = np.zeros(len(values), dtype=bool)
-        is_gap[place] = np.isnan(values[place])
-
-        front = np.flatnonzero(is_gap)
-        front = front[~np.isnan(values[front[:, None] + around]).all(axis=1)]
-        for round_no in rounds:
-            if not front.size:
-                break
-            neighbours = front[:, None] + around
-            values[front] = np.nanmean(values[neighbours], axis=1)
-            set_in[front], is_gap[front] = round_no, False
-            front = np.unique(neighbours[is_gap[neighbours]])
-        filled |= {band: values[place], f"{band}_round": set_in[place]}
-    return pixels.assign(**filled)[is_own & had_gap].drop(columns=list(TILE))
+    values = np.full(len(bands) * plane, np.nan)
+    values[place] = given
+    set_in, is_gap = np.zeros(len(values), dtype=np.int32), np.zeros(len(values), dtype=bool)
+    front = place[np.isnan(given)]
+    is_gap[front] = True
+
+    front = front[~np.isnan(values[front[:, None] + around]).all(axis=1)]
+    for round_no in rounds:
+        if not front.size:
+            break
+        neighbours = front[:, None] + around
+        values[front] = np.nanmean(values[neighbours], axis=1)
+        set_in[front], is_gap[front] = round_no, False
+        front = np.unique(neighbours[is_gap[neighbours]])
+
+    kept = pixels.drop_columns(list(TILE)).take(wanted)
+    columns = dict(zip(kept.column_names, kept.columns))
+    for band, places in zip(bands, place[:, wanted]):
+        columns[band] = pa.array(values[places], from_pandas=True)
+        columns[f"{band}_round"] = columns[f"{band}_round"].to_numpy() + set_in[places]
+    return pa.table(columns, schema=kept.schema)
 
 
 def _fill_pass(pixels: DataFrame, image: Sequence[str], bands: Sequence[str], rounds: range) -> DataFrame:
     kernel = partial(_fill_tile, bands=bands, side=TILE_SIDE, rounds=rounds)
     tiles = spread(with_tiles(pixels, TILE_SIDE, rim=len(rounds)), *image, *TILE).groupBy(*image, *TILE)
-    return checkpoint(tiles.applyInPandas(lambda tile: kernel(tile), pixels.schema))
+    return checkpoint(tiles.applyInArrow(lambda tile: kernel(tile), pixels.schema))
 
 
 def fill_gaps(pixels: DataFrame, image: Sequence[str], bands: Sequence[str] = BANDS) -> DataFrame:

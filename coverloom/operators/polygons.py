@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverloom.functions.geometry import ring_edges
 from coverloom.functions.projection import LONLAT, WEB_MERCATOR, project_points
 from coverloom.operators.joins import Lookup
-from coverloom.runtime import spread
+from coverloom.runtime import checkpoint, spread
 from coverloom.vocabulary import METRE_GRID, Grid
 
 CELL = ("cx", "cy")
@@ -105,7 +105,7 @@ def conflicting_polygons(polygons: DataFrame) -> DataFrame:
     """
     shape = F.unhex(F.md5(F.to_json(F.struct("label", "rings"))))
     members = polygons.where("label IS NOT NULL").withColumn("shape", shape)
-    cells = touched_cells(members.dropDuplicates(["shape"]), ["shape", "label"]).drop("centre_inside")
+    cells = checkpoint(touched_cells(members.dropDuplicates(["shape"]), ["shape", "label"]).drop("centre_inside"))
     rivals = cells.selectExpr(*CELL, "label AS rival_label", "shape AS rival_shape")
     shape_pairs = (
         cells.join(rivals.select(*CELL, "rival_label").distinct().hint("merge"), list(CELL))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,28 @@ MIN_SKETCH_ACCURACY = 1_000
 BRACKET_ERRORS = 3
 
 
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups of more than ``limit`` rows, too many to sort in place. ``sizes`` has their keys and ``n_rows``."""
+
+    sizes: DataFrame
+    limit: int
+    count: int
+    largest: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+        large = checkpoint(sizes.where(F.col("n_rows") > SORT_LIMIT))
+        return cls(large, SORT_LIMIT, *large.selectExpr("count(*)", "max(n_rows)").first())
+
+    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows outside these groups, and those inside."""
+        keys = self.sizes.drop("n_rows")
+        lookup = Lookup.of_size(keys, self.count)
+        return lookup.join(rows, keys.columns, "anti", spread_by), lookup.join(rows, keys.columns, "semi", spread_by)
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,23 +57,22 @@ def exact_quantiles(
 
     Returns one row per group with ``n_rows`` and, for each column, ``<column>_n`` values and one
     ``<column>_<name>`` per entry of ``quantiles``. Keys must not be null and values must not be NaN.
-    A ``size_bound`` on the rows of any one group, if known and small, saves counting the groups.
+    A small ``size_bound`` on the rows of any one group saves counting the groups. A large one announces several
+    passes, so the rows are then computed only once.
     """
-    if size_bound is not None and size_bound <= SORT_LIMIT:
-        return _by_sorting(rows, keys, columns, quantiles)
-
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    large_sizes = checkpoint(sizes.where(F.col("n_rows") > SORT_LIMIT))
-    n_large, largest = large_sizes.selectExpr("count(*)", "max(n_rows)").first()
-    if n_large == 0:
+    if size_bound is not None:
+        if size_bound <= SORT_LIMIT:
+            return _by_sorting(rows, keys, columns, quantiles)
+        rows = checkpoint(rows.select(*keys, *columns))
+    large = LargeGroups.of(rows, keys)
+    if large.count == 0:
         return _by_sorting(rows, keys, columns, quantiles)
 
     # Two columns are salt enough. The constraints that Catalyst infers double with each derived one.
-    large = Lookup.of_size(large_sizes, n_large)
-    small_rows, large_rows = (large.join(rows, keys, how, spread_by=columns[:2]) for how in ("anti", "semi"))
-    accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(largest))
-    selected = _by_selection(large_rows, keys, columns, quantiles, accuracy, n_large)
-    selected = large_sizes.join(selected, list(keys), "left").fillna(0, [f"{name}_n" for name in columns])
+    small_rows, large_rows = large.split(rows, spread_by=columns[:2])
+    accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(large.largest))
+    selected = _by_selection(large_rows, keys, columns, quantiles, accuracy, large.count)
+    selected = large.sizes.join(selected, list(keys), "left").fillna(0, [f"{name}_n" for name in columns])
     return _by_sorting(small_rows, keys, columns, quantiles).unionByName(selected)
 
 
@@ -69,7 +91,9 @@ def _by_sorting(
             position = f"({probability}D * (size({name}) - 1))"
             lower, upper = (f"get({name}, int({side}({position})))" for side in ("floor", "ceil"))
             results.append(f"{_interpolated(position, lower, upper)} AS {name}_{label}")
-    stacks = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *ordered)
+    # Lists gain nothing from partial aggregation, and serialising many short ones costs five times the rest.
+    # The aggregate sorts fastest by its first key, so the finest one leads.
+    stacks = rows.repartition(*keys).groupBy(*reversed(keys)).agg(F.count("*").alias("n_rows"), *ordered)
     return stacks.selectExpr(*keys, "n_rows", *results)
 
 

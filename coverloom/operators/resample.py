@@ -105,7 +105,8 @@ def _interpolate(points: DataFrame, across: str, down: str, method: str) -> Data
     return (
         located.selectExpr("*", *kernel.per_point)
         .selectExpr("*", f"posexplode(if({in_tile}, planes, NULL)) AS (band_index, plane)")
-        .where(f"{OWN_VALUE} IS NOT NULL")
+        # From a plain null test Catalyst would infer a filter that repeats the whole calculation of the place.
+        .where(f"NOT isnan(coalesce({OWN_VALUE}, float('NaN')))")
         .selectExpr(
             *[name for name in points.columns if name != "planes"],
             "band_index + 1 AS band",

@@ -26,7 +26,8 @@ SAMPLE_KEY = ("sample_id",)
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    return samples.dropDuplicates(list(SAMPLE_KEY))
+    """Drop the copies of samples. With the label as a key, not a value, Spark can hash instead of sorting."""
+    return samples.dropDuplicates([*SAMPLE_KEY, "label"])
 
 
 def usable_samples(samples: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:

@@ -55,7 +55,7 @@ class SceneRules:
         return scenes.where(wanted).withColumn("obs_year", F.year(acquired))
 
     def has_few_clouds(self) -> Column:
-        return F.col("cloudy_pct") < self.max_cloudy_pct
+        return F.col("cloudy_pct").isNotNull() & (F.col("cloudy_pct") < self.max_cloudy_pct)
 
     def select(self, scenes: DataFrame) -> DataFrame:
         """The nearly cloud-free scenes of the periods, with their ``obs_year``."""

@@ -19,7 +19,7 @@ from coverloom.operators.metrics import cross_tabulate
 from coverloom.operators.sampling import balanced_split
 from coverloom.operators.scaling import Scaler
 from coverloom.operators.scenes import SceneRules
-from coverloom.plans.composites import ARCHIVE_TABLES, COMPOSITES, clamped_composites
+from coverloom.plans.composites import ARCHIVE_TABLES, AREA_IMAGE, COMPOSITES, clamped_composites
 from coverloom.plans.labels import training_samples
 from coverloom.plans.training import PIXEL_SAMPLE_KEY, train_on_field_samples
 from coverloom.runtime import checkpoint, in_parallel, use_all_cores
@@ -37,8 +37,8 @@ __all__ = [
     "patch_network_classify",
 ]
 
-CLASS_MAPS = ImageSet("maps", IMAGE, METRE_GRID, ["class_code"], CLASSES)
-AREA_MAPS = ImageSet("maps", COMPOSITES.key, DEGREE_GRID, ["class_code"], CLASSES)
+CLASS_MAPS = ImageSet("maps", IMAGE, METRE_GRID, ["class_code"], CLASSES, folders=["obs_year"])
+AREA_MAPS = ImageSet("maps", AREA_IMAGE, DEGREE_GRID, ["class_code"], CLASSES, folders=AREA_IMAGE, regroup=True)
 
 
 def stored_model(output: Output, data_dir: str, model_dir: str | None) -> Classifier:
@@ -134,7 +134,7 @@ def scenes_to_cover_map(
         )
         release.notes.update(model_location=model.location, model_parameters=model.parameters)
         maps = classify_pixels(use_all_cores(composites), model).select(
-            *AREA_MAPS.key, "gx", "gy", unclipped_index("ndvi"), unclipped_index("mndwi"), "classified", "class_code"
+            *AREA_IMAGE, "gx", "gy", unclipped_index("ndvi"), unclipped_index("mndwi"), "classified", "class_code"
         )
         return AREA_MAPS.write(release, maps)
 
@@ -153,7 +153,7 @@ def classified_change(
     model = Classifier.load(Output(spark, model_dir)) if model_dir else train_on_field_samples(spark, data_dir)
     classes = classify_pixels(use_all_cores(pixels), model)
     cells = side_by_side(classes, ["site_id", "cx", "cy"], ["class_code"], {"before": before, "after": after})
-    change_maps = ImageSet("change_maps", ["site_id"], METRE_GRID, cells.columns[-2:], model.classes)
+    change_maps = ImageSet("change_maps", ["site_id"], METRE_GRID, cells.columns[-2:], model.classes, regroup=True)
     with Output.of_job(spark, output_dir, "change-maps").replace(before=before, after=after) as release:
         written = change_maps.write(release, cells)
     moves = written.selectExpr("site_id", "class_code_before AS from_class", "class_code_after AS to_class")

@@ -16,18 +16,27 @@ from coverloom.operators.composite import (
     MEDIAN,
     YEARLY_CELL,
     StoredComposite,
+    approximate_median_spectra,
     clamp_outliers,
     median_spectra,
     median_spectra_with_reserve,
 )
-from coverloom.operators.quantiles import exact_quantiles
+from coverloom.operators.quantiles import LargeGroups, exact_quantiles
 from coverloom.operators.resample import append_resampled_bands
-from coverloom.operators.scenes import MIN_CLEAR_SCORE, OBSERVATION, SceneRules, clear_pixels, deepest_stack, utc
+from coverloom.operators.scenes import (
+    MIN_CLEAR_SCORE,
+    OBSERVATION,
+    SceneRules,
+    clear_pixels,
+    deepest_stack,
+    is_clear,
+    utc,
+)
 from coverloom.runtime import checkpoint, in_parallel
 from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
-from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, NIR, RED, REFLECTANCE_SCALE, Grid
+from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, NIR, RED, Grid
 
 __all__ = [
     "yearly_composite_export",
@@ -42,9 +51,8 @@ __all__ = [
 ]
 
 ARCHIVE_TABLES = ("scenes", "scene_pixels", "cloud_scores")
-COMPOSITES = ImageSet("composites", ("area_id", "obs_year"), DEGREE_GRID, BANDS)
-# The rank of an approximate median is off by at most one in this many of the cell's values.
-MEDIAN_ACCURACY = 500
+AREA_IMAGE = ("area_id", "obs_year")
+COMPOSITES = ImageSet("composites", AREA_IMAGE, DEGREE_GRID, BANDS, folders=AREA_IMAGE, regroup=True)
 
 
 def clamped_composites(
@@ -63,7 +71,7 @@ def clamped_composites(
         rules.min_clear_score,
     )
     composites = checkpoint(mask.clip(median_spectra(clear, YEARLY_CELL, depth)))
-    return clamp_outliers(composites, COMPOSITES.key, ["gx", "gy"])
+    return clamp_outliers(composites, AREA_IMAGE, ["gx", "gy"])
 
 
 def yearly_composite_export(
@@ -97,7 +105,7 @@ def composite_resample_10m(
     """Put the clamped composites on a 10 m grid in degrees and append their coarse bands, resampled."""
     composites = clamped_composites(*read_tables(spark, data_dir, *ARCHIVE_TABLES, "study_areas"), rules)
     target = Grid(DEGREE_GRID.epsg, "tx", "ty", size=metres, per=METRES_PER_DEGREE)
-    return append_resampled_bands(composites, COMPOSITES.key, DEGREE_GRID, target, bands, method)
+    return append_resampled_bands(composites, AREA_IMAGE, DEGREE_GRID, target, bands, method)
 
 
 def export_unfinished(
@@ -191,11 +199,11 @@ def composite_gap_fill(spark: SparkSession, data_dir: str, *, rules: SceneRules
 def approx_median_composite(
     spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE
 ) -> DataFrame:
-    """Make a quick composite of all years from quantile sketches, whose size does not grow with the stack."""
+    """Make a quick composite of all years, in which very deep stacks are reduced by sketches of fixed size."""
     pixels, scores = read_tables(spark, data_dir, "scene_pixels", "cloud_scores")
     clear = clear_pixels(select_bands(pixels, OBSERVATION), scores, min_clear_score=min_clear_score)
-    medians = [f"percentile_approx({band}, 0.5, {MEDIAN_ACCURACY}) / {REFLECTANCE_SCALE}D AS {band}" for band in BANDS]
-    return clear.groupBy("gx", "gy").agg(F.count("*").alias("n_clear"), *map(F.expr, medians))
+    deep_cells = LargeGroups.of(scores.where(is_clear(min_clear_score)), ["gx", "gy"])
+    return approximate_median_spectra(clear, ["gx", "gy"], deep_cells)
 
 
 def monthly_area_ndvi(spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.projection import LONLAT, WEB_MERCATOR, with_projected
 from coverloom.functions.spectral import INDICES, spectral_index
-from coverloom.functions.values import without_nan
+from coverloom.functions.values import count_where, without_nan
 from coverloom.operators.bands import one_row_per_band, side_by_side, with_indices, with_validity
 from coverloom.operators.blocks import pack_blocks
 from coverloom.operators.change import AFTER, BEFORE, with_trend
@@ -48,7 +48,7 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spectral_indices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append NDVI, SAVI, MNDWI, NDBI and BSI to every image and write the seventeen-band result."""
-    images = ImageSet("images", IMAGE, METRE_GRID, BANDS + INDICES)
+    images = ImageSet("images", IMAGE, METRE_GRID, BANDS + INDICES, folders=["obs_year"])
     indexed = with_indices(read_images(spark, data_dir))
     with Output.of_job(spark, output_dir, "indexed-images").replace() as release:
         return images.write(release, indexed)
@@ -116,11 +116,12 @@ def index_change(spark: SparkSession, data_dir: str, *, before: int = BEFORE, af
 
 def nodata_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill cloud holes from their rims inwards, write the filled images, and list every value that was missing."""
-    images = ImageSet("images", IMAGE, METRE_GRID, BANDS)
+    images = ImageSet("images", IMAGE, METRE_GRID, BANDS, folders=["obs_year"])
     filled = fill_gaps(read_table(spark, data_dir, "image_pixels"), IMAGE)
     with Output.of_job(spark, output_dir, "filled-images").replace() as release:
         written = images.write(release, filled)
-    values = one_row_per_band(written, IMAGE_PIXEL, filled_value="{0}", round_no="nullif({0}_round, 0)")
+    had_gap = written.where(count_where("{0} IS NULL OR {0}_round > 0") > 0)
+    values = one_row_per_band(had_gap, IMAGE_PIXEL, filled_value="{0}", round_no="nullif({0}_round, 0)")
     return values.where("round_no IS NOT NULL OR filled_value IS NULL")
 
 

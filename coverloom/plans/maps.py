@@ -43,8 +43,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Samples are counted per cell before the join, so a cell that holds many of them is still a single row.
     """
     samples = read_table(spark, data_dir, "field_samples").where(F.col("label").isin(*CLASSES))
-    coded = distinct_samples(samples.select("sample_id", *MAP_CELL, class_code("label").alias("actual")))
-    per_cell = coded.groupBy(*MAP_CELL, "actual").count()
+    per_cell = distinct_samples(samples).groupBy(*MAP_CELL, class_code("label").alias("actual")).count()
     mapped = _read_mapped_cells(spark, data_dir).selectExpr(*MAP_CELL, "class_code AS predicted")
     return cross_tabulate(mapped.join(per_cell, list(MAP_CELL)), ["obs_year"], weight="count")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from coverloom.operators.areas import AreaMask, scenes_meeting_areas
 from coverloom.operators.bands import select_bands
 from coverloom.operators.joins import KeyFilter, Lookup
 from coverloom.operators.scenes import MIN_CLEAR_SCORE, OBSERVATION, SceneRules, clear_pixels, is_clear, link_scores
-from coverloom.runtime import cached, local_frame
+from coverloom.runtime import in_parallel, local_frame, use_all_cores
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_tables
 from coverloom.vocabulary import BANDS, REFLECTANCE_SCALE
@@ -42,28 +43,31 @@ def scene_archive_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     scenes, pixels = read_tables(spark, data_dir, "scenes", "scene_pixels")
     output = Output.of_job(spark, output_dir, "scene-archive")
     catalogue = scenes.selectExpr("scene_id", "year(acquired_at) AS obs_year")
-    values = [F.expr(f"max({name}) AS {name}") for name in ("sensed_at", *BANDS)]
     reason = f"""CASE WHEN obs_year IS NULL THEN 'unknown_scene'
                       WHEN coalesce({', '.join(BANDS)}) IS NULL THEN 'no_band_values' END AS reason"""
-    distinct = pixels.groupBy(*OBSERVATION).agg(*values, F.count("*").alias("n_copies"))
-    judged = Lookup.of(catalogue).join(distinct, ["scene_id"], "left", ["gx", "gy"]).selectExpr("*", reason)
-
-    with cached(judged) as delivery, output.append() as release:
-        accepted = delivery.where("reason IS NULL").drop("n_copies", "reason")
-        rejected = delivery.where("reason IS NOT NULL").drop("n_copies")
-        if output.has("archive"):
-            delivered_scenes = KeyFilter.of(delivery, "scene_id")
-            accepted, rejected = (
-                rows.join(delivered_scenes.apply(output.read(table)), list(OBSERVATION), "anti")
-                for rows, table in ((accepted, "archive"), (rejected, "quarantine"))
-            )
-        receipts = delivery.groupBy("scene_id").agg(
-            F.sum("n_copies").alias("n_received"),
-            F.expr("sum(n_copies - 1) AS n_repeated"),
-            F.count("reason").alias("n_rejected"),
+    judged = Lookup.of(catalogue).join(pixels, ["scene_id"], "left", ["gx", "gy"]).selectExpr("*", reason)
+    accepted = judged.where("reason IS NULL").drop("reason").dropDuplicates(list(OBSERVATION))
+    rejected = judged.where("reason IS NOT NULL").dropDuplicates(list(OBSERVATION))
+    if output.has("archive"):
+        delivered_scenes = KeyFilter.of(pixels, "scene_id")
+        accepted, rejected = (
+            rows.join(delivered_scenes.apply(output.read(table)), list(OBSERVATION), "anti")
+            for rows, table in ((accepted, "archive"), (rejected, "quarantine"))
         )
-        release.write("archive", accepted.sortWithinPartitions("obs_year", "scene_id"), partition_by=["obs_year"])
-        release.write_all(quarantine=rejected, receipts=receipts)
+    receipts = (
+        judged.groupBy(*OBSERVATION, F.expr("reason IS NOT NULL AS is_rejected"))
+        .count()
+        .groupBy("scene_id")
+        .agg(
+            F.sum("count").alias("n_received"),
+            F.expr("sum(count - 1) AS n_repeated"),
+            F.count_if("is_rejected").alias("n_rejected"),
+        )
+    )
+    with output.append() as release:
+        by_year = accepted.sortWithinPartitions("obs_year", "scene_id")
+        write_archive = partial(release.write, "archive", by_year, partition_by=["obs_year"])
+        in_parallel(spark, [write_archive, partial(release.write_all, quarantine=rejected, receipts=receipts)])
 
     loaded = output.read("archive").groupBy("scene_id").agg(F.count("*").alias("n_loaded"))
     accounts = catalogue.join(release.read("receipts"), "scene_id", "full").join(loaded, "scene_id", "left")
@@ -73,7 +77,7 @@ def scene_archive_load(spark: SparkSession, data_dir: str, output_dir: str | Non
 def scene_filter(spark: SparkSession, data_dir: str, *, rules: SceneRules = SceneRules()) -> DataFrame:
     """Find the nearly cloud-free scenes of the periods whose footprint meets each study area."""
     scenes, areas = read_tables(spark, data_dir, "scenes", "study_areas")
-    return scenes_meeting_areas(rules.select(scenes), areas, ["scene_id", "obs_year", "cloudy_pct"])
+    return scenes_meeting_areas(use_all_cores(rules.select(scenes)), areas, ["scene_id", "obs_year", "cloudy_pct"])
 
 
 def cloud_mask_reflectance(
@@ -99,18 +103,20 @@ def clear_observation_coverage(spark: SparkSession, data_dir: str, *, rules: Sce
     scenes, pixels, scores = read_tables(spark, data_dir, "scenes", "scene_pixels", "cloud_scores")
     chosen = rules.select(scenes).selectExpr("scene_id", "obs_year", "date(acquired_at) AS acquired_on")
     seen = link_scores(pixels.select(*OBSERVATION), scores.where(is_clear(rules.min_clear_score)), chosen)
-    # A cell's set of dates holds at most the 366 days of its year, however many scenes there are.
-    cells = seen.groupBy("obs_year", "gx", "gy").agg(
+    dated = seen.selectExpr("*", "if(cs_cdf IS NULL, NULL, acquired_on) AS clear_on")
+
+    # The days of a year fit into six words of 62 bits, however many scenes there are. Gaps are runs of zeros.
+    word = "bit_or(if(dayofyear(clear_on) DIV 62 = {0}, shiftleft(1L, 61 - dayofyear(clear_on) % 62), 0L))"
+    calendar = f"""concat({", ".join(f"lpad(bin({word.format(i)}), 62, '0')" for i in range(6))})"""
+    cells = dated.groupBy("obs_year", "gx", "gy").agg(
         F.count("*").alias("n_seen"),
-        F.count("cs_cdf").alias("n_clear"),
-        F.expr("sort_array(collect_set(if(cs_cdf IS NULL, NULL, acquired_on))) AS days"),
-    )
-    return cells.selectExpr(
-        "* EXCEPT (days)",
-        "array_min(days) AS first_clear",
-        "array_max(days) AS last_clear",
-        "array_max(transform(days, (seen_on, i) -> datediff(get(days, i + 1), seen_on))) AS longest_gap_days",
+        F.count("clear_on").alias("n_clear"),
+        F.min("clear_on").alias("first_clear"),
+        F.max("clear_on").alias("last_clear"),
+        F.expr(f"{calendar} AS calendar"),
     )
+    longest_gap = "1 + length(array_max(split(btrim(calendar, '0'), '1')))"
+    return cells.selectExpr("* EXCEPT (calendar)", f"if(first_clear < last_clear, {longest_gap}, NULL) longest_gap_days")
 
 
 def cloud_threshold_sweep(

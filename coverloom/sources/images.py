@@ -23,13 +23,20 @@ STORAGE_TILE_BITS = 10
 
 @dataclass(frozen=True)
 class ImageSet:
-    """How images are stored: one folder per value of ``key`` in ``table``, and headers in ``<table>_headers``."""
+    """How the images named by ``key`` are stored: their pixels in ``table`` and their headers in ``<table>_headers``.
+
+    Rows are sorted by image and tile, so that a reader of one image or window skips the other row groups. Only
+    the key columns in ``folders`` become folders, since a folder for each of millions of small images would
+    swamp any file system. ``regroup`` is for rows that are not yet clustered by place; it costs a shuffle.
+    """
 
     table: str
     key: Sequence[str]
     grid: Grid
     bands: Sequence[str]
     class_names: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    regroup: bool = False
 
     def headers(self, pixels: DataFrame) -> DataFrame:
         """One row per image with its CRS, top left corner, cell size, extent in cells and band names."""
@@ -53,16 +60,15 @@ class ImageSet:
             raise ImageTooLargeError(f"Image {image.asDict()} has more than {max_pixels} pixels")
         return headers
 
-    def write_pixels(self, release: Release, pixels: DataFrame) -> None:
-        """Rows are clustered by tile, so that readers of a window skip most row groups."""
-        tile = [F.shiftright(axis, STORAGE_TILE_BITS) for axis in (self.grid.y, self.grid.x)]
-        tiled = pixels.repartition(*self.key, *tile).sortWithinPartitions(*self.key, *tile)
-        release.write(self.table, tiled, partition_by=self.key)
+    def _write_pixels(self, release: Release, pixels: DataFrame) -> None:
+        tile = [*self.key, *[F.shiftright(axis, STORAGE_TILE_BITS) for axis in (self.grid.y, self.grid.x)]]
+        clustered = pixels.repartition(*tile) if self.regroup else pixels
+        release.write(self.table, clustered.sortWithinPartitions(*self.folders, *tile), partition_by=self.folders)
 
     def write(self, release: Release, pixels: DataFrame, max_pixels: int | None = None) -> DataFrame:
         """Write the images and return them as read back. An oversized one is refused before any is written."""
         headers = None if max_pixels is None else self.checked_headers(pixels, max_pixels)
-        self.write_pixels(release, pixels)
+        self._write_pixels(release, pixels)
         written = release.read(self.table)
         release.write(f"{self.table}_headers", self.headers(written) if headers is None else headers)
         return written

@@ -13,7 +13,8 @@ def plan_of(frame) -> str:
 
 
 def n_shuffles(plan: str) -> int:
-    return len(re.findall(r"\bExchange ", plan))
+    """Shuffles by key. A round-robin one only spreads an input that is too small to fill the cores."""
+    return len(re.findall(r"\bExchange (?!RoundRobin)", plan))
 
 
 @pytest.fixture(scope="module")

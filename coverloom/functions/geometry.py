@@ -1,4 +1,4 @@
-"""Plane geometry as SQL text, so that the pieces nest inside higher-order functions.
+"""Plane geometry on columns.
 
 A ring is an ``array<struct<x, y>>`` whose last point joins its first, repeated or not.
 An edge is a ``struct<x1, y1, x2, y2>``.
@@ -6,61 +6,94 @@ An edge is a ``struct<x1, y1, x2, y2>``.
 
 from __future__ import annotations
 
+from typing import NamedTuple
 
-def lonlat_ring(ring: str) -> str:
-    """A ring of ``struct<lon, lat>`` with its fields renamed to x and y."""
-    return f"CAST({ring} AS array<struct<x: double, y: double>>)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def ring_edges(ring: str) -> str:
+class Box(NamedTuple):
+    """An upright rectangle that includes its border."""
+
+    west: Column
+    south: Column
+    east: Column
+    north: Column
+
+    @classmethod
+    def around_edge(cls, edge: Column) -> Box:
+        xs, ys = (edge.x1, edge.x2), (edge.y1, edge.y2)
+        return cls(F.least(*xs), F.least(*ys), F.greatest(*xs), F.greatest(*ys))
+
+    @classmethod
+    def around_points(cls, points: Column) -> Box:
+        return cls(F.array_min(points.x), F.array_min(points.y), F.array_max(points.x), F.array_max(points.y))
+
+    def overlaps(self, other: Box) -> Column:
+        vertically = (self.south <= other.north) & (self.north >= other.south)
+        return vertically & (self.west <= other.east) & (self.east >= other.west)
+
+
+def make_point(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
+def make_edge(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    return F.struct(x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
+
+
+def lonlat_ring(name: str) -> Column:
+    """A column of ``array<struct<lon, lat>>`` as a ring."""
+    return F.col(name).cast("array<struct<x: double, y: double>>")
+
+
+def ring_edges(ring: Column) -> Column:
     """The edges of a ring, the closing one included."""
-    following = f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
-    edge = "named_struct('x1', tail.x, 'y1', tail.y, 'x2', head.x, 'y2', head.y)"
-    return f"zip_with({ring}, {following}, (tail, head) -> {edge})"
+    following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    return F.zip_with(ring, following, lambda tail, head: make_edge(tail.x, tail.y, head.x, head.y))
 
 
-def _cross_product(edge: str, x: str, y: str) -> str:
-    return f"({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1)"
+def pointing_north(edge: Column) -> Column:
+    """The edge, reversed if it runs southwards."""
+    return F.when(edge.y1 <= edge.y2, edge).otherwise(make_edge(edge.x2, edge.y2, edge.x1, edge.y1))
 
 
-def _side(edge: str, x: str, y: str) -> str:
-    """1 if the point lies left of the edge's line, -1 if right, 0 if on it."""
-    return f"sign({_cross_product(edge, x, y)})"
+def _cross_product(edge: Column, x: Column, y: Column) -> Column:
+    x1, y1 = edge.x1, edge.y1
+    return (edge.x2 - x1) * (y - y1) - (edge.y2 - y1) * (x - x1)
 
 
-def line_meets_square(edge: str, x: str, y: str, side: float) -> str:
-    """Whether the line through an edge meets the upright square with this centre and side."""
-    reach = f"(abs({edge}.x2 - {edge}.x1) + abs({edge}.y2 - {edge}.y1)) * {side / 2}D"
-    return f"abs({_cross_product(edge, x, y)}) <= {reach}"
+def _side(edge: Column, x: Column, y: Column) -> Column:
+    """1 if the point lies left of the edge's line, -1 if right, 0 if on it."""
+    return F.sign(_cross_product(edge, x, y))
 
 
-def _reaches(edge: str, axis: str, low: str, high: str) -> str:
-    """Whether the edge's extent along an axis overlaps the closed interval from ``low`` to ``high``."""
-    ends = f"{edge}.{axis}1, {edge}.{axis}2"
-    return f"least({ends}) <= {high} AND greatest({ends}) >= {low}"
+def line_meets_square(edge: Column, x: Column, y: Column, side: float) -> Column:
+    """Whether the line through an edge meets the upright square with this centre and side."""
+    reach = (F.abs(edge.x2 - edge.x1) + F.abs(edge.y2 - edge.y1)) * (side / 2)
+    return F.abs(_cross_product(edge, x, y)) <= reach
 
 
-def covers(edges: str, x: str, y: str) -> str:
+def covers(edges: Column, x: Column, y: Column) -> Column:
     """Whether a point lies on an edge or, by the even-odd rule, inside the outline.
 
     ``edges`` may leave out any edge that a ray running east from the point cannot meet.
     """
-    side = _side("e", x, y)
-    on_edge = f"{_reaches('e', 'y', y, y)} AND {_reaches('e', 'x', x, x)} AND {side} = 0"
-    crossed = f"(e.y1 > {y}) != (e.y2 > {y}) AND {side} = sign(e.y2 - e.y1)"
-    return f"(aggregate({edges}, false, (odd, e) -> odd != ({crossed})) OR exists({edges}, e -> {on_edge}))"
+
+    def is_crossed(edge: Column) -> Column:
+        return ((edge.y1 > y) != (edge.y2 > y)) & (_side(edge, x, y) == F.sign(edge.y2 - edge.y1))
+
+    def holds_point(edge: Column) -> Column:
+        return Box.around_edge(edge).overlaps(Box(x, y, x, y)) & (_side(edge, x, y) == 0)
+
+    is_inside = F.aggregate(edges, F.lit(False), lambda is_odd, edge: is_odd != is_crossed(edge))
+    return is_inside | F.exists(edges, holds_point)
 
 
-def edge_near_box(edge: str, west: str, south: str, east: str, north: str) -> str:
-    """Whether the bounding box of an edge overlaps a closed box."""
-    return f"{_reaches(edge, 'y', south, north)} AND {_reaches(edge, 'x', west, east)}"
+def edges_meet(one: Column, other: Column) -> Column:
+    """Whether two edges share a point."""
 
+    def straddles(edge: Column, line: Column) -> Column:
+        return _side(line, edge.x1, edge.y1) * _side(line, edge.x2, edge.y2) <= 0
 
-def edge_meets(edge: str, others: str) -> str:
-    """Whether an edge shares a point with any edge of an array."""
-    tests = [
-        edge_near_box(edge, "least(e.x1, e.x2)", "least(e.y1, e.y2)", "greatest(e.x1, e.x2)", "greatest(e.y1, e.y2)"),
-        f"{_side(edge, 'e.x1', 'e.y1')} * {_side(edge, 'e.x2', 'e.y2')} <= 0",
-        f"{_side('e', f'{edge}.x1', f'{edge}.y1')} * {_side('e', f'{edge}.x2', f'{edge}.y2')} <= 0",
-    ]
-    return f"exists({others}, e -> {' AND '.join(tests)})"
+    return Box.around_edge(one).overlaps(Box.around_edge(other)) & straddles(one, other) & straddles(other, one)

@@ -1,41 +1,54 @@
-"""Interpolation kernels as SQL over a packed window of source cells.
+"""Interpolation kernels over a packed, square window of source cells.
 
 The window is the array column ``plane``, row by row, with null for a cell without a value. A point is given by
-``u`` and ``v``, its distances in cells from the window's left and top border. Every kernel is null exactly
-where the cell that contains the point is.
+the columns ``u`` and ``v``, its distances in cells from the window's left and top border. Every kernel is null
+exactly where the cell that contains the point is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-# The weights of Keys' cubic convolution (a = -0.5) for the cells at -1, 0, 1 and 2, at fraction {f}.
-_KEYS_WEIGHTS = (
-    "((-0.5D * {f} + 1) * {f} - 0.5D) * {f}",
-    "(1.5D * {f} - 2.5D) * {f} * {f} + 1",
-    "((-1.5D * {f} + 2) * {f} + 0.5D) * {f}",
-    "(0.5D * {f} - 0.5D) * {f} * {f}",
-)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coverloom.functions.values import total
 
 
 @dataclass(frozen=True)
 class Kernel:
     """``per_point`` defines columns that all bands share; ``value`` uses them and one band's ``plane``."""
 
-    per_point: tuple[str, ...]
-    value: str
+    per_point: dict[str, Column]
+    value: Column
+
+
+def own_value() -> Column:
+    """The value of the cell that contains the point."""
+    return F.get("plane", F.col("own"))
+
+
+def _slot(u: Column, v: Column, side: int) -> Column:
+    return (F.floor(v) * side + F.floor(u)).cast("int")
 
 
-# The value of the cell that contains the point.
-OWN_VALUE = "get(plane, own)"
+def _tap(across: Column | int, down: Column | int, side: int) -> Column:
+    """The value of a cell, counted from the nearest one whose centre lies above and left of the point."""
+    return F.get("plane", F.col("corner") + (down * side + across))
 
 
-def _fraction(axis: str) -> str:
-    return f"({axis} - 0.5D - floor({axis} - 0.5D))"
+def _keys_weights(fraction: Column) -> list[Column]:
+    """The weights of Keys' cubic convolution (a = -0.5) for the taps at -1, 0, 1 and 2."""
+    return [
+        ((-0.5 * fraction + 1) * fraction - 0.5) * fraction,
+        (1.5 * fraction - 2.5) * fraction * fraction + 1,
+        ((-1.5 * fraction + 2) * fraction + 0.5) * fraction,
+        (0.5 * fraction - 0.5) * fraction * fraction,
+    ]
 
 
 def nearest(side: int) -> Kernel:
-    return Kernel((f"int(floor(v) * {side} + floor(u)) AS own",), OWN_VALUE)
+    return Kernel({"own": _slot(F.col("u"), F.col("v"), side)}, own_value())
 
 
 def bilinear(side: int) -> Kernel:
@@ -43,35 +56,36 @@ def bilinear(side: int) -> Kernel:
 
     Averaging differences from the containing cell keeps a constant band exactly constant.
     """
-    per_point = (
-        *nearest(side).per_point,
-        f"int(floor(v - 0.5D) * {side} + floor(u - 0.5D)) AS corner",
-        f"{_fraction('u')} AS fu",
-        f"{_fraction('v')} AS fv",
-    )
-    weights = {0: "(1 - fu) * (1 - fv)", 1: "fu * (1 - fv)", side: "(1 - fu) * fv", side + 1: "fu * fv"}
-    own = f"double({OWN_VALUE})"
-    pulls = [f"coalesce({w} * (get(plane, corner + {step}) - {own}), 0D)" for step, w in weights.items()]
-    present = [f"if(get(plane, corner + {step}) IS NULL, 0D, {w})" for step, w in weights.items()]
-    return Kernel(per_point, f"{own} + try_divide({' + '.join(pulls)}, {' + '.join(present)})")
+    u, v = F.col("u") - 0.5, F.col("v") - 0.5
+    per_point = {"corner": _slot(u, v, side), "fraction_u": u - F.floor(u), "fraction_v": v - F.floor(v)}
+
+    right, lower, own = F.col("fraction_u"), F.col("fraction_v"), own_value().cast("double")
+    taps = [
+        (_tap(across, down, side), column_weight * row_weight)
+        for down, row_weight in enumerate((1 - lower, lower))
+        for across, column_weight in enumerate((1 - right, right))
+    ]
+    pull = total(F.coalesce(weight * (value - own), F.lit(0.0)) for value, weight in taps)
+    present = total(F.when(value.isNull(), 0.0).otherwise(weight) for value, weight in taps)
+    return Kernel(nearest(side).per_point | per_point, own + F.try_divide(pull, present))
 
 
 def bicubic(side: int) -> Kernel:
     """Cubic convolution where all cells less than two cells away have a value, else bilinear."""
     fallback = bilinear(side)
-    weights = [
-        f"{weight.format(f=_fraction(axis))} AS w{axis}{i}" for axis in "uv" for i, weight in enumerate(_KEYS_WEIGHTS)
-    ]
-    # A point on a line of cell centres is a full two cells from the last tap, which then must not count.
-    last_taps = [f"if({_fraction(axis)} = 0, 1, 2) AS last_{axis}" for axis in "uv"]
-    lines = []
-    for j, down in enumerate((-1, 0, 1, "last_v")):
-        taps = [
-            f"wu{i} * get(plane, corner + ({down} * {side} + {across}))"
-            for i, across in enumerate((-1, 0, 1, "last_u"))
-        ]
-        lines.append(f"wv{j} * ({' + '.join(taps)})")
-    return Kernel((*fallback.per_point, *weights, *last_taps), f"coalesce({' + '.join(lines)}, {fallback.value})")
+    per_point, taps = dict(fallback.per_point), {}
+    for axis in "uv":
+        fraction = per_point[f"fraction_{axis}"]
+        weights = {f"weight_{axis}{number}": weight for number, weight in enumerate(_keys_weights(fraction))}
+        # A point on a line of cell centres is a full two cells from the last tap, which then must not count.
+        per_point |= weights | {f"last_{axis}": F.when(fraction == 0, 1).otherwise(2)}
+        taps[axis] = list(zip((-1, 0, 1, F.col(f"last_{axis}")), map(F.col, weights)))
+
+    convolved = total(
+        row_weight * total(weight * _tap(across, down, side) for across, weight in taps["u"])
+        for down, row_weight in taps["v"]
+    )
+    return Kernel(per_point, F.coalesce(convolved, fallback.value))
 
 
 METHODS = {"nearest": nearest, "bilinear": bilinear, "bicubic": bicubic}

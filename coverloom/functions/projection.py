@@ -1,4 +1,4 @@
-"""Map projections as SQL expressions: longitude and latitude, web Mercator and every WGS 84 UTM zone.
+"""Map projections as column expressions: longitude and latitude, web Mercator and every WGS 84 UTM zone.
 
 UTM uses Krüger's series to fourth order (Karney 2011, "Transverse Mercator with an accuracy of a few
 nanometers"), which is true to well below a millimetre. A projection is a list of steps that each turn one
@@ -9,12 +9,15 @@ steps serve plain columns and arrays of points.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.errors import UnsupportedCrsError
+from coverloom.functions.geometry import make_point
+from coverloom.functions.values import total
 
 LONLAT, WEB_MERCATOR = 4326, 3857
 UTM_NORTH, UTM_SOUTH = range(32601, 32661), range(32701, 32761)
@@ -52,65 +55,71 @@ _N = FLATTENING / (2 - FLATTENING)
 _ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
 _UTM_RADIUS = UTM_SCALE * EQUATORIAL_RADIUS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
 
-# Two SQL templates that give the next pair of numbers from the current ones, {x} and {y}.
-Step = tuple[str, str]
+Point = tuple[Column, Column]
+Step = Callable[[Column, Column], Point]
 
 
-def _series(coefficients: Sequence[Sequence[float]], *factors: tuple[str, str]) -> str:
-    """The sum over j of coefficient j times each (function, argument) taken at 2j times the argument."""
-    terms = []
-    for j, row in enumerate(coefficients, start=1):
-        weight = sum(factor * _N**power for power, factor in enumerate(row, start=1))
-        waves = [f"{function}({2 * j} * {argument})" for function, argument in factors]
-        terms.append(" * ".join([f"{weight!r}D", *waves]))
-    return f"({' + '.join(terms)})"
+@dataclass(frozen=True)
+class _Projection:
+    """The steps from longitude and latitude to a CRS, and those back."""
 
+    forward: Sequence[Step] = ()
+    inverse: Sequence[Step] = ()
 
-def _plane_series(coefficients: Sequence[Sequence[float]]) -> Step:
+
+def _series(coefficients: Sequence[Sequence[float]], wave: Callable[[int], Column]) -> Column:
+    """The sum over j of coefficient j times the wave of frequency 2j."""
+    return total(
+        sum(factor * _N**power for power, factor in enumerate(row, start=1)) * wave(2 * j)
+        for j, row in enumerate(coefficients, start=1)
+    )
+
+
+def _plane_series(coefficients: Sequence[Sequence[float]], eta: Column, xi: Column) -> Point:
+    """How far east and north the ellipsoid's transverse Mercator plane lies from the sphere's."""
     return (
-        _series(coefficients, ("cos", "{y}"), ("sinh", "{x}")),
-        _series(coefficients, ("sin", "{y}"), ("cosh", "{x}")),
+        _series(coefficients, lambda frequency: F.cos(frequency * xi) * F.sinh(frequency * eta)),
+        _series(coefficients, lambda frequency: F.sin(frequency * xi) * F.cosh(frequency * eta)),
     )
 
 
-def _utm_origin(epsg: int) -> tuple[int, int]:
-    """The central meridian and false northing of a zone."""
-    return 6 * (epsg % 100) - 183, FALSE_NORTHING_SOUTH if epsg in UTM_SOUTH else 0
+def _web_mercator() -> _Projection:
+    def to_metres(lon: Column, lat: Column) -> Point:
+        return EQUATORIAL_RADIUS * F.radians(lon), EQUATORIAL_RADIUS * F.atanh(F.sin(F.radians(lat)))
 
+    def to_degrees(x: Column, y: Column) -> Point:
+        return F.degrees(x / EQUATORIAL_RADIUS), F.degrees(F.atan(F.sinh(y / EQUATORIAL_RADIUS)))
 
-def _from_lonlat(epsg: int) -> list[Step]:
-    if epsg == LONLAT:
-        return []
-    sine = "sin(radians({y}))"
-    if epsg == WEB_MERCATOR:
-        return [(f"{EQUATORIAL_RADIUS}D * radians({{x}})", f"{EQUATORIAL_RADIUS}D * atanh({sine})")]
-    meridian, false_northing = _utm_origin(epsg)
-    east, north = _plane_series(_TO_PLANE)
-    isometric_latitude = f"atanh({sine}) - {_ECCENTRICITY}D * atanh({_ECCENTRICITY}D * {sine})"
-    return [
-        (f"radians({{x}} - ({meridian}))", isometric_latitude),
-        ("atanh(sin({x}) / cosh({y}))", "atan2(sinh({y}), cos({x}))"),
-        (
-            f"{FALSE_EASTING} + {_UTM_RADIUS}D * ({{x}} + {east})",
-            f"{false_northing} + {_UTM_RADIUS}D * ({{y}} + {north})",
-        ),
-    ]
-
-
-def _to_lonlat(epsg: int) -> list[Step]:
-    if epsg == LONLAT:
-        return []
-    if epsg == WEB_MERCATOR:
-        radius = f"{EQUATORIAL_RADIUS}D"
-        return [(f"degrees({{x}} / {radius})", f"degrees(atan(sinh({{y}} / {radius})))")]
-    meridian, false_northing = _utm_origin(epsg)
-    east, north = _plane_series(_FROM_PLANE)
-    return [
-        (f"({{x}} - {FALSE_EASTING}) / {_UTM_RADIUS}D", f"({{y}} - {false_northing}) / {_UTM_RADIUS}D"),
-        (f"{{x}} - {east}", f"{{y}} - {north}"),
-        ("atan2(sinh({x}), cos({y}))", "asin(sin({y}) / cosh({x}))"),
-        (f"{meridian} + degrees({{x}})", "degrees({y} + " + _series(_TO_LATITUDE, ("sin", "{y}")) + ")"),
-    ]
+    return _Projection([to_metres], [to_degrees])
+
+
+def _utm(meridian: int, false_northing: int) -> _Projection:
+    def to_isometric(lon: Column, lat: Column) -> Point:
+        sine = F.sin(F.radians(lat))
+        return F.radians(lon - meridian), F.atanh(sine) - _ECCENTRICITY * F.atanh(_ECCENTRICITY * sine)
+
+    def to_transverse(longitude: Column, isometric: Column) -> Point:
+        return F.atanh(F.sin(longitude) / F.cosh(isometric)), F.atan2(F.sinh(isometric), F.cos(longitude))
+
+    def to_metres(eta: Column, xi: Column) -> Point:
+        east, north = _plane_series(_TO_PLANE, eta, xi)
+        return FALSE_EASTING + _UTM_RADIUS * (eta + east), false_northing + _UTM_RADIUS * (xi + north)
+
+    def to_radii(easting: Column, northing: Column) -> Point:
+        return (easting - FALSE_EASTING) / _UTM_RADIUS, (northing - false_northing) / _UTM_RADIUS
+
+    def to_spherical(eta: Column, xi: Column) -> Point:
+        east, north = _plane_series(_FROM_PLANE, eta, xi)
+        return eta - east, xi - north
+
+    def to_conformal(eta: Column, xi: Column) -> Point:
+        return F.atan2(F.sinh(eta), F.cos(xi)), F.asin(F.sin(xi) / F.cosh(eta))
+
+    def to_degrees(longitude: Column, conformal: Column) -> Point:
+        latitude = conformal + _series(_TO_LATITUDE, lambda frequency: F.sin(frequency * conformal))
+        return meridian + F.degrees(longitude), F.degrees(latitude)
+
+    return _Projection([to_isometric, to_transverse, to_metres], [to_radii, to_spherical, to_conformal, to_degrees])
 
 
 def require_supported(epsg: int) -> None:
@@ -118,26 +127,36 @@ def require_supported(epsg: int) -> None:
         raise UnsupportedCrsError(f"EPSG:{epsg} is not supported; use 4326, 3857 or a WGS 84 UTM zone")
 
 
+def _projection(epsg: int) -> _Projection:
+    require_supported(epsg)
+    if epsg == LONLAT:
+        return _Projection()
+    if epsg == WEB_MERCATOR:
+        return _web_mercator()
+    return _utm(meridian=6 * (epsg % 100) - 183, false_northing=FALSE_NORTHING_SOUTH if epsg in UTM_SOUTH else 0)
+
+
 def _steps(source: int, target: int) -> list[Step]:
-    require_supported(source)
-    require_supported(target)
-    return [] if source == target else _to_lonlat(source) + _from_lonlat(target)
+    steps = [*_projection(source).inverse, *_projection(target).forward]
+    return [] if source == target else steps
+
+
+def _moved(points: Column, step: Step) -> Column:
+    return F.transform(points, lambda point: make_point(*step(point.x, point.y)))
 
 
-def project_points(points: str, source: int, target: int) -> str:
-    """SQL that takes an ``array<struct<x, y>>`` expression from one CRS to another."""
-    for next_x, next_y in _steps(source, target):
-        point = f"named_struct('x', {next_x}, 'y', {next_y})".format(x="point.x", y="point.y")
-        points = f"transform({points}, point -> {point})"
+def project_points(points: Column, source: int, target: int) -> Column:
+    """Take an ``array<struct<x, y>>`` from one CRS to another."""
+    for step in _steps(source, target):
+        points = _moved(points, step)
     return points
 
 
 def with_projected(
     rows: DataFrame, point: tuple[str, str], source: int, target: int, into: tuple[str, str]
 ) -> DataFrame:
-    """Add the columns ``into``: the pair of SQL expressions ``point``, taken from one CRS to another."""
-    x, y = into
-    rows = rows.withColumns({x: F.expr(point[0]), y: F.expr(point[1])})
-    for next_x, next_y in _steps(source, target):
-        rows = rows.withColumns({x: F.expr(next_x.format(x=x, y=y)), y: F.expr(next_y.format(x=x, y=y))})
+    """Set the two columns ``into`` to the two columns ``point``, taken from one CRS to another."""
+    rows = rows.withColumns(dict(zip(into, map(F.col, point))))
+    for step in _steps(source, target):
+        rows = rows.withColumns(dict(zip(into, step(*map(F.col, into)))))
     return rows

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ from pyspark.sql import functions as F
 from coverloom.vocabulary import BANDS, CLASSES, REFLECTANCE_SCALE
 
 
+def total(terms: Iterable[Column]) -> Column:
+    """The sum of several columns within a row."""
+    return reduce(operator.add, terms)
+
+
 def without_nan(columns: Sequence[str] = BANDS) -> list[Column]:
     """The columns under their own names, with NaN turned into null."""
     return [F.expr(f"nanvl({name}, NULL) AS {name}") for name in columns]

@@ -45,6 +45,10 @@ class TrainingSet:
     def codes(self) -> Column:
         return class_code("label", self.classes)
 
+    def without_fold(self, fold_no: int, n_rows: int) -> TrainingSet:
+        """The samples with another ``fold_no``, of which there are about ``n_rows``."""
+        return replace(self, samples=self.samples.where(F.col("fold_no") != fold_no), n_rows=n_rows)
+
     def vectors(self) -> DataFrame:
         """MLlib's ``features`` and ``label`` columns.
 

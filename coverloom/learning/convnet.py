@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverloom.operators.neighbourhood import TILE, with_tiles
+from coverloom.operators.neighbourhood import by_tile, with_tiles
 from coverloom.operators.sampling import SEED
-from coverloom.runtime import cached, local_frame, spread
-from coverloom.vocabulary import BANDS, CLASSES
+from coverloom.runtime import cached, local_frame
+from coverloom.vocabulary import BANDS, CLASSES, TILE
 
 PATCH_RIM = 2
 PATCH_SHAPE = (5, 5, len(BANDS))
@@ -152,7 +152,7 @@ class PatchNetwork:
 
         added = StructType.fromDDL("has_values boolean, code int, share double")
         schema = StructType([*pixels.select(*key).schema, *added])
-        tiles = spread(with_tiles(pixels, side, PATCH_RIM), *image, *TILE).groupBy(*image, *TILE)
+        tiles = by_tile(pixels, image, side, PATCH_RIM)
         return tiles.applyInPandas(classify_tile, schema).selectExpr(
             *key, "if(has_values, code, NULL) AS class_code", "if(has_values, share, NULL) AS confidence"
         )

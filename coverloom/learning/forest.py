@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -34,15 +35,23 @@ class ForestSettings:
     seed: int = SEED
 
 
-def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Classifier:
+def fit_forests(fits: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Classifier]:
+    """Train several forests at once, as cross-validation needs. They keep the cores busy with fewer groves."""
+    n_tasks = math.ceil(MIN_CONCURRENT_TASKS / len(fits))
+    return in_parallel(fits[0][0].samples.sparkSession, [partial(fit_forest, *fit, n_tasks) for fit in fits])
+
+
+def fit_forest(
+    training: TrainingSet, settings: ForestSettings = ForestSettings(), n_tasks: int = MIN_CONCURRENT_TASKS
+) -> Classifier:
     """Train a forest with Gini splits on the square root of the features.
 
     MLlib runs one task per partition of the samples, and its shuffle grows with partitions times tree nodes.
-    So a small training set is not split further. Its trees, which are independent, are instead grown as several
-    groves side by side and then joined.
+    So a small training set is not split further to get ``n_tasks``. Its trees, which are independent, are instead
+    grown as several groves side by side and then joined.
     """
     spark = training.samples.sparkSession
-    n_groves = max(1, min(settings.n_trees, MIN_CONCURRENT_TASKS // training.n_partitions))
+    n_groves = max(1, min(settings.n_trees, n_tasks // training.n_partitions))
     estimators = [
         RandomForestClassifier(
             numTrees=len(range(grove, settings.n_trees, n_groves)),

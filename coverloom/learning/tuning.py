@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 from statistics import fmean, pstdev
 
@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.learning.classifier import TrainingSet
-from coverloom.learning.forest import DEPTH_LIMIT, ForestSettings, fit_forest, tree_nodes
+from coverloom.learning.forest import DEPTH_LIMIT, ForestSettings, fit_forests, tree_nodes
 from coverloom.operators.metrics import accuracy, cross_tabulate
-from coverloom.runtime import in_parallel, local_frame, spread
+from coverloom.runtime import in_parallel, local_frame, spread, union_all
 
 CANDIDATE = ("n_trees", "max_depth", "min_split", "min_leaf")
 # One task scores at most this many trees on about this many samples.
@@ -118,16 +118,17 @@ def fold_scores(
     """The balanced accuracy (``score``) of every candidate on every fold. Samples must have a ``fold_no``."""
     spark = training.samples.sparkSession
     deepest = 0 if 0 in grid.max_depth else max(grid.max_depth)
-
-    def grow(fold_no: int, min_leaf: int) -> DataFrame:
-        others = training.samples.where(F.col("fold_no") != fold_no)
-        part = replace(training, samples=others, n_rows=training.n_rows * (n_folds - 1) // n_folds)
-        settings = replace(base, n_trees=max(grid.n_trees), max_depth=deepest, min_split=2, min_leaf=min_leaf)
-        nodes = tree_nodes(spark, fit_forest(part, settings))
-        return nodes.selectExpr("*", f"{fold_no} AS fold_no", f"{min_leaf} AS min_leaf")
-
-    fits = [partial(grow, *fit) for fit in product(range(n_folds), grid.min_leaf)]
-    nodes = reduce(DataFrame.unionByName, in_parallel(spark, fits, at_once=2))
+    largest = replace(base, n_trees=max(grid.n_trees), max_depth=deepest, min_split=2)
+    n_others = training.n_rows * (n_folds - 1) // n_folds
+    fits = {
+        (fold_no, min_leaf): (training.without_fold(fold_no, n_others), replace(largest, min_leaf=min_leaf))
+        for fold_no, min_leaf in product(range(n_folds), grid.min_leaf)
+    }
+    tables = in_parallel(spark, [partial(tree_nodes, spark, forest) for forest in fit_forests(list(fits.values()))])
+    nodes = union_all(
+        table.withColumns({"fold_no": F.lit(fold_no), "min_leaf": F.lit(min_leaf)})
+        for (fold_no, min_leaf), table in zip(fits, tables)
+    )
     groups = [*CANDIDATE, "fold_no"]
     matrix = cross_tabulate(candidate_predictions(nodes, training, n_folds, grid), groups, classes=training.classes)
     return accuracy(matrix, groups).selectExpr(*groups, "round(balanced_accuracy, 12) AS score")

@@ -9,47 +9,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.functions.geometry import covers, edge_meets, edge_near_box, line_meets_square, lonlat_ring, ring_edges
+from coverloom.functions.geometry import Box, covers, edges_meet, line_meets_square, lonlat_ring, ring_edges
 from coverloom.operators.joins import Lookup
-from coverloom.vocabulary import DEGREE_GRID
+from coverloom.vocabulary import DEGREE_GRID, TILE
 
 # Tiles per degree. Powers of two keep the tile of a coordinate free of rounding.
 PIXEL_TILES = 32
 FOOTPRINT_TILES = 4
+# Tiles are taken this much too large when looking for the outline, so that rounding can only add edges.
+TILE_SLACK = 1.01
 
-_TILE = ("tile_x", "tile_y")
-_LON, _LAT = DEGREE_GRID.centre("gx"), DEGREE_GRID.centre("gy")
 
+def _tiles_between(low: Column, high: Column, per_degree: int) -> Column:
+    return F.explode(F.sequence(F.floor(low * per_degree), F.floor(high * per_degree)))
 
-def _tiles_between(low: str, high: str, per_degree: int) -> str:
-    return f"explode(sequence(floor({low} * {per_degree}), floor({high} * {per_degree})))"
 
-
-def _area_tiles(areas: DataFrame, per_degree: int) -> Lookup:
-    """One row per area and tile that it may reach; ``edges`` is null if the tile lies wholly inside."""
-    edges = areas.selectExpr("area_id", f"explode({ring_edges(lonlat_ring('ring'))}) AS e")
+def _edges_by_tile(areas: DataFrame, per_degree: int) -> DataFrame:
+    """Per area and tile of its extent, the ``edges`` that pass the tile's row and do not end west of the tile."""
+    extent = Box.around_edge(F.col("edge"))
     strips = (
-        edges.selectExpr("*", f"{_tiles_between('least(e.y1, e.y2)', 'greatest(e.y1, e.y2)', per_degree)} tile_y")
+        areas.select("area_id", F.explode(ring_edges(lonlat_ring("ring"))).alias("edge"))
+        .withColumn("tile_y", _tiles_between(extent.south, extent.north, per_degree))
         .groupBy("area_id", "tile_y")
-        .agg(
-            F.collect_list("e").alias("edges"),
-            F.expr("min(least(e.x1, e.x2)) AS west"),
-            F.expr("max(greatest(e.x1, e.x2)) AS east"),
-        )
-    )
-    tiles = strips.selectExpr("*", f"{_tiles_between('west', 'east', per_degree)} AS tile_x")
-    not_to_the_west = f"greatest(e.x1, e.x2) * {per_degree} >= tile_x"
-    lon, lat = f"(tile_x + 0.5D) / {per_degree}", f"(tile_y + 0.5D) / {per_degree}"
-    # The tile is taken a little too large here, so that rounding can only add edges.
-    in_reach = f"least(e.x1, e.x2) * {per_degree} <= tile_x + 1 AND {line_meets_square('e', lon, lat, 1.01 / per_degree)}"
-    on_outline = f"exists(edges, e -> {not_to_the_west} AND {in_reach})"
-    reached = tiles.where(f"{on_outline} OR {covers('edges', lon, lat)}").selectExpr(
-        "area_id", *_TILE, f"if({on_outline}, filter(edges, e -> {not_to_the_west}), NULL) AS edges"
+        .agg(F.collect_list("edge").alias("edges"), F.min(extent.west).alias("west"), F.max(extent.east).alias("east"))
     )
-    return Lookup.counted(reached, weight="1 + coalesce(array_size(edges), 0)")
+    tiles = strips.withColumn("tile_x", _tiles_between(F.col("west"), F.col("east"), per_degree))
+    relevant = F.filter("edges", lambda edge: F.greatest(edge.x1, edge.x2) * per_degree >= F.col("tile_x"))
+    return tiles.select("area_id", *TILE, relevant.alias("edges"))
+
+
+def _area_tiles(areas: DataFrame, per_degree: int) -> Lookup:
+    """One row per area and tile that it may reach; ``edges`` is null if the tile lies wholly inside."""
+    edges = F.col("edges")
+    lon, lat = ((F.col(axis) + 0.5) / per_degree for axis in TILE)
+
+    def enters_tile(edge: Column) -> Column:
+        in_reach = F.least(edge.x1, edge.x2) * per_degree <= F.col("tile_x") + 1
+        return in_reach & line_meets_square(edge, lon, lat, TILE_SLACK / per_degree)
+
+    on_outline = F.exists(edges, enters_tile)
+    reached = _edges_by_tile(areas, per_degree).where(on_outline | covers(edges, lon, lat))
+    tiles = reached.withColumn("edges", F.when(on_outline, edges))
+    return Lookup.counted(tiles, weight="1 + coalesce(array_size(edges), 0)")
+
+
+def _area_covers(lon: Column, lat: Column) -> Column:
+    """Whether the area of a row of ``_area_tiles`` holds a point of that row's tile."""
+    return F.col("edges").isNull() | covers(F.col("edges"), lon, lat)
 
 
 class AreaMask:
@@ -59,27 +68,24 @@ class AreaMask:
         self._tiles = _area_tiles(areas, PIXEL_TILES)
 
     def _join(self, cells: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
-        tiled = cells.selectExpr(
-            "*", f"floor({_LON} * {PIXEL_TILES}) AS tile_x", f"floor({_LAT} * {PIXEL_TILES}) AS tile_y"
-        )
-        return self._tiles.join(tiled, _TILE, how, spread_by)
+        tile = {name: F.floor(centre * PIXEL_TILES) for name, centre in zip(TILE, DEGREE_GRID.centre_point())}
+        return self._tiles.join(cells.withColumns(tile), TILE, how, spread_by)
 
     def prefilter(self, cells: DataFrame) -> DataFrame:
         """Drop rows that are far from every area, if that takes no shuffle. ``clip`` must still follow."""
-        return self._join(cells, "semi", ()).drop(*_TILE) if self._tiles.broadcast else cells
+        return self._join(cells, "semi", ()).drop(*TILE) if self._tiles.broadcast else cells
 
     def clip(self, cells: DataFrame, spread_by: Sequence[str] = ("gx", "gy")) -> DataFrame:
         """Each row once per ``area_id`` whose ring encloses or runs through the centre of its cell."""
         candidates = self._join(cells, "inner", spread_by)
-        inside = candidates.where(f"edges IS NULL OR {covers('edges', _LON, _LAT)}")
-        return inside.selectExpr("area_id", *cells.columns)
+        return candidates.where(_area_covers(*DEGREE_GRID.centre_point())).selectExpr("area_id", *cells.columns)
 
 
 def footprint_tiles(scenes: DataFrame) -> DataFrame:
-    """Each scene once per tile that the bounding box of its footprint reaches."""
-    for tile, axis in zip(_TILE, ("footprint.lon", "footprint.lat")):
-        reached = _tiles_between(f"array_min({axis})", f"array_max({axis})", FOOTPRINT_TILES)
-        scenes = scenes.selectExpr("*", f"{reached} AS {tile}")
+    """Each scene, with the bounds of its footprint, once per tile that those bounds reach."""
+    scenes = scenes.withColumns(Box.around_points(lonlat_ring("footprint"))._asdict())
+    for tile, low, high in (("tile_x", "west", "east"), ("tile_y", "south", "north")):
+        scenes = scenes.withColumn(tile, _tiles_between(F.col(low), F.col(high), FOOTPRINT_TILES))
     return scenes
 
 
@@ -88,20 +94,15 @@ def scenes_meeting_areas(scenes: DataFrame, areas: DataFrame, columns: Sequence[
 
     Two polygons do so if their outlines meet or one holds a vertex of the other.
     """
-    bounds = {"west": "array_min(footprint.lon)", "south": "array_min(footprint.lat)"}
-    bounds |= {"east": "array_max(footprint.lon)", "north": "array_max(footprint.lat)"}
-    outlined = scenes.selectExpr(
-        *columns,
-        "footprint",
-        f"{ring_edges(lonlat_ring('footprint'))} AS outline",
-        *[f"{bound} AS {name}" for name, bound in bounds.items()],
-    )
-    candidates = _area_tiles(areas, FOOTPRINT_TILES).join(footprint_tiles(outlined), _TILE, spread_by=["scene_id"])
-
-    lon, lat = "outline[0].x1", "outline[0].y1"
-    vertex_in_area = f"""
-        floor({lon} * {FOOTPRINT_TILES}) = tile_x AND floor({lat} * {FOOTPRINT_TILES}) = tile_y
-        AND (edges IS NULL OR {covers('edges', lon, lat)})"""
-    reaches_footprint = f"{edge_meets('near', 'outline')} OR {covers('outline', 'near.x1', 'near.y1')}"
-    edge_in_footprint = f"exists(edges, near -> {edge_near_box('near', *bounds)} AND ({reaches_footprint}))"
-    return candidates.where(f"({vertex_in_area}) OR {edge_in_footprint}").select("area_id", *columns).distinct()
+    outlined = scenes.select(*columns, "footprint", ring_edges(lonlat_ring("footprint")).alias("outline"))
+    candidates = _area_tiles(areas, FOOTPRINT_TILES).join(footprint_tiles(outlined), TILE, spread_by=["scene_id"])
+    outline, bounds = F.col("outline"), Box(*map(F.col, Box._fields))
+
+    def reaches_footprint(edge: Column) -> Column:
+        meets_outline = F.exists(outline, lambda side: edges_meet(edge, side))
+        return Box.around_edge(edge).overlaps(bounds) & (meets_outline | covers(outline, edge.x1, edge.y1))
+
+    lon, lat = outline[0].x1, outline[0].y1
+    in_tile = (F.floor(lon * FOOTPRINT_TILES) == F.col("tile_x")) & (F.floor(lat * FOOTPRINT_TILES) == F.col("tile_y"))
+    meets = (in_tile & _area_covers(lon, lat)) | F.exists("edges", reaches_footprint)
+    return candidates.where(meets).select("area_id", *columns).distinct()

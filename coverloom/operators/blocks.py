@@ -118,13 +118,14 @@ def pack_blocks(
     """
     corners = Lookup.of(headers.select(*image, "x0", "y0"))
     spectrum = ", ".join(f"float(nanvl({band}, NULL)) AS {band}" for band in bands)
-    placed = corners.join(pixels, image, spread_by=[grid.x, grid.y]).selectExpr(
+    top, left = (F.round(grid.in_cells(F.col(corner))).cast("long") for corner in ("y0", "x0"))
+    placed = corners.join(pixels, image, spread_by=[grid.x, grid.y]).select(
         *image,
         "x0",
         "y0",
-        f"bigint(round({grid.in_cells('y0')})) - 1 - {grid.y} AS px_row",
-        f"{grid.x} - bigint(round({grid.in_cells('x0')})) AS px_col",
-        f"array(struct({spectrum})) AS run",
+        (top - 1 - F.col(grid.y)).alias("px_row"),
+        (F.col(grid.x) - left).alias("px_col"),
+        F.expr(f"array(struct({spectrum})) AS run"),
     )
     slot = f"int(px_row % {block_size} * {block_size} + px_col % {block_size}) AS slot"
     block = [F.expr(f"int(px_{axis} DIV {block_size}) AS block_{axis}") for axis in ("row", "col")]

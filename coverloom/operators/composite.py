@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from coverloom.functions.values import count_where
 from coverloom.operators.joins import KeyFilter, Lookup
 from coverloom.operators.quantiles import LargeGroups, exact_quantiles
-from coverloom.operators.scenes import OBSERVATION
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
-from coverloom.vocabulary import BANDS, REFLECTANCE_SCALE
+from coverloom.vocabulary import BANDS, OBSERVATION, REFLECTANCE_SCALE, YEARLY_CELL
 
-YEARLY_CELL = ("obs_year", "gx", "gy")
 MEDIAN = {"median": 0.5}
 # The rank of an approximate median is off by at most one in this many of the cell's values.
 MEDIAN_ACCURACY = 500
@@ -37,12 +35,12 @@ def median_spectra_with_reserve(
     observations: DataFrame, cell: Sequence[str], preferred: str, depth_bound: int | None = None
 ) -> DataFrame:
     """Medians of the rows flagged ``preferred``; ``n_filled`` bands fall back on the other rows' median."""
-    tiers = median_spectra(observations, [preferred, *cell], depth_bound)
-    both = [f"max(if({preferred}, {band}, NULL)) AS {band}_first" for band in BANDS]
-    both += [f"max({band}) AS {band}_any" for band in BANDS]
-    n_filled = count_where("{0}_first IS NULL AND {0}_any IS NOT NULL").alias("n_filled")
-    best = [F.expr(f"coalesce({band}_first, {band}_any) AS {band}") for band in BANDS]
-    return tiers.groupBy(*cell).agg(*map(F.expr, both)).select(*cell, n_filled, *best)
+    tiers = {f"{band}_first": F.expr(f"if({preferred}, {band}, NULL)") for band in BANDS}
+    tiers |= {f"{band}_reserve": F.expr(f"if({preferred}, NULL, {band})") for band in BANDS}
+    medians = exact_quantiles(observations.withColumns(tiers), cell, list(tiers), MEDIAN, depth_bound)
+    n_filled = count_where("{0}_first_n = 0 AND {0}_reserve_n > 0").alias("n_filled")
+    best = [f"coalesce({band}_first_median, {band}_reserve_median) / {REFLECTANCE_SCALE} AS {band}" for band in BANDS]
+    return medians.select(*cell, n_filled, *map(F.expr, best))
 
 
 def approximate_median_spectra(observations: DataFrame, cell: Sequence[str], deep: LargeGroups) -> DataFrame:

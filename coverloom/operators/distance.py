@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import Lookup
-from coverloom.operators.neighbourhood import TILE, with_tiles
-from coverloom.runtime import checkpoint, spread
+from coverloom.operators.neighbourhood import by_tile, with_tiles
+from coverloom.runtime import checkpoint
+from coverloom.vocabulary import TILE
 
 TILE_SIDE = 256
 # A tile also sees this many cells around it, so a path that weaves along a border takes no extra steps.
@@ -86,8 +87,7 @@ def steps_to_nearest(cells: DataFrame, image: Sequence[str]) -> DataFrame:
     tile_key, cell_key = [*image, *TILE], [*image, "cx", "cy"]
     image_fields = "".join(f"{name} {kind}, " for name, kind in cells.select(*image).dtypes)
 
-    tiled = spread(with_tiles(cells.select(*cell_key, "is_source"), work.side, work.rim), *tile_key)
-    packed = tiled.groupBy(*tile_key).applyInPandas(
+    packed = by_tile(cells.select(*cell_key, "is_source"), image, work.side, work.rim).applyInPandas(
         lambda key, group: work.pack(key, group), f"{image_fields}tile_x bigint, tile_y bigint, flags binary"
     )
     tiles = checkpoint(packed)

@@ -8,7 +8,7 @@ Deeper holes take further passes, which carry only the pixels still missing and
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.values import count_where, is_complete, without_nan
 from coverloom.operators.joins import Lookup
-from coverloom.operators.neighbourhood import TILE, with_tiles
-from coverloom.runtime import checkpoint, spread
-from coverloom.vocabulary import BANDS
+from coverloom.operators.neighbourhood import by_tile
+from coverloom.runtime import checkpoint, union_all
+from coverloom.vocabulary import BANDS, TILE
 
 TILE_SIDE = 256
 ROUNDS_PER_PASS = 16
@@ -62,7 +62,7 @@ def _fill_tile(pixels: pa.Table, *, bands: Sequence[str], side: int, rounds: ran
 
 def _fill_pass(pixels: DataFrame, image: Sequence[str], bands: Sequence[str], rounds: range) -> DataFrame:
     kernel = partial(_fill_tile, bands=bands, side=TILE_SIDE, rounds=rounds)
-    tiles = spread(with_tiles(pixels, TILE_SIDE, rim=len(rounds)), *image, *TILE).groupBy(*image, *TILE)
+    tiles = by_tile(pixels, image, TILE_SIDE, rim=len(rounds))
     return checkpoint(tiles.applyInArrow(lambda tile: kernel(tile), pixels.schema))
 
 
@@ -79,7 +79,7 @@ def fill_gaps(pixels: DataFrame, image: Sequence[str], bands: Sequence[str] = BA
         worked = _fill_pass(working, image, bands, rounds)
         on_rim = count_where(f"{{0}}_round = {rounds[-1]}", bands) > 0
         if worked.where(on_rim).isEmpty():
-            return reduce(DataFrame.unionByName, finished, worked)
+            return union_all([worked, *finished])
 
         advancing = Lookup.counted(worked.where(on_rim).select(*image).distinct())
         goes_on, at_rest = (advancing.join(worked, image, how, ["cx", "cy"]) for how in ("semi", "anti"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.values import class_name
 from coverloom.vocabulary import CLASSES
 
+# A 95% confidence interval reaches this many standard errors to either side.
+Z_95 = 1.96
+
 
 def cross_tabulate(
     rows: DataFrame,
@@ -71,3 +74,26 @@ def class_report(matrix: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
     means = [F.expr(f"sum(weight * {name}) / sum(weight) AS {name}") for name in scores]
     return contributions.groupBy(*groups, "entry").agg(*means, F.sum("support").alias("support"))
+
+
+def adjusted_areas(matrix: DataFrame, mapped_areas: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each class's ``mapped_hectares``, and its ``estimated_hectares`` once the map's errors are allowed for.
+
+    ``mapped_areas`` has the ``hectares`` of each ``predicted`` class. They are shared among the classes in the
+    proportions found in the samples on them (Olofsson et al. 2014, "Good practices for estimating area and
+    assessing accuracy of land change"). A mapped class without samples is taken as right. ``margin_hectares`` is
+    half the 95% confidence interval; it is null if a mapped class has fewer than two samples.
+    """
+    n_stratum, share, hectares = map(F.col, ("n_stratum", "share", "hectares"))
+    agrees = (F.col("actual") == F.col("predicted")).cast("double")
+    strata = (
+        matrix.join(mapped_areas, [*groups, "predicted"])
+        .withColumn("n_stratum", F.sum("n_samples").over(Window.partitionBy(*groups, "predicted")))
+        .withColumn("share", F.coalesce(F.try_divide("n_samples", n_stratum), agrees))
+    )
+    variance = F.sum(F.try_divide(hectares * hectares * share * (1 - share), n_stratum - 1))
+    return strata.groupBy(*groups, F.col("actual").alias("class_name")).agg(
+        F.sum(hectares * agrees).alias("mapped_hectares"),
+        F.sum(hectares * share).alias("estimated_hectares"),
+        F.when(F.min(n_stratum) >= 2, Z_95 * F.sqrt(variance)).alias("margin_hectares"),
+    )

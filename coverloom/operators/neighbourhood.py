@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from coverloom.runtime import spread
-from coverloom.vocabulary import CLASSES
+from coverloom.vocabulary import CLASSES, TILE
 
-TILE = ("tile_x", "tile_y")
 TILE_SIDE = 128
 # In a neighbourhood aggregate, the row of the cell itself.
 CENTRE = "(dx = 0 AND dy = 0)"
@@ -19,11 +18,16 @@ CENTRE = "(dx = 0 AND dy = 0)"
 def with_tiles(cells: DataFrame, side: int, rim: int = 0) -> DataFrame:
     """Each cell once for its own square tile and once for every other tile at most ``rim`` cells away."""
     for tile, axis in zip(TILE, ("cx", "cy")):
-        reached = f"sequence(floor(({axis} - {rim}L) / {side}), floor(({axis} + {rim}L) / {side}))"
-        cells = cells.selectExpr("*", f"explode({reached}) AS {tile}")
+        first, last = (F.floor((F.col(axis).cast("long") + reach) / side) for reach in (-rim, rim))
+        cells = cells.withColumn(tile, F.explode(F.sequence(first, last)) if rim else first)
     return cells
 
 
+def by_tile(cells: DataFrame, image: Sequence[str], side: int, rim: int = 0) -> GroupedData:
+    """Group cells by image and tile, with the tile's rim. No group has more than (side + 2 * rim)² cells."""
+    return spread(with_tiles(cells, side, rim), *image, *TILE).groupBy(*image, *TILE)
+
+
 def aggregate_neighbourhoods(cells: DataFrame, image: Sequence[str], *aggregates: str) -> DataFrame:
     """Evaluate SQL ``aggregates`` for every cell that has a row, over the rows at most one cell away.
 

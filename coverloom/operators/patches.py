@@ -1,73 +1,80 @@
 """Connected patches of equal class on the metre grid.
 
-Patches are first found inside small tiles. Those that reach no tile border are done. Of the others only the
-cells on the border and the running totals go on to the next level, where neighbouring tiles are joined into a
-larger one in the same way. The number of levels grows with the logarithm of the map's width, however long
-and winding a patch is, and each level holds a small share of the rows of the one before.
+Cells are shuffled once, into tiles, and each tile finds its own *fragments* of patches. A fragment that reaches no
+tile border is a whole patch. The others are linked where they touch across a border, and the connected components
+of that much smaller graph are the remaining patches, however long and winding.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.runtime import checkpoint, spread
+from coverloom.operators.components import connected_components, lowest_connected
+from coverloom.operators.neighbourhood import by_tile
+from coverloom.runtime import checkpoint
 
-FIRST_TILE_SIDE = 256
-# Tiles are joined in squares as large as possible with at most about this many border cells.
-BORDER_CELLS_PER_TASK = 2**20
+TILE_SIDE = 256
+# The sieve sees two small patches far around a tile, which is practical only up to this patch size.
+MAX_SIEVE_CELLS = 256
 
+# A cell's *place* is one number that sorts like (cx, cy). Adding one of these steps gives a neighbour's place.
+NORTH, EAST = 1, 2**32
+EDGE_STEPS = (NORTH, EAST)
+CORNER_STEPS = (EAST + NORTH, EAST - NORTH)
 
-def _lowest_connected(n_nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
-    """For each node of a graph, the lowest node that it is connected with."""
-    root = np.arange(n_nodes)
-    while (apart := root[one_end] != root[other_end]).any():
-        one_end, other_end = root[one_end[apart]], root[other_end[apart]]
-        np.minimum.at(root, np.maximum(one_end, other_end), np.minimum(one_end, other_end))
-        while ((higher := root[root]) != root).any():
-            root = higher
-    return root
 
+def _place() -> Column:
+    return (F.col("cx").cast("long") * EAST + F.col("cy") + EAST // 2).alias("place")
 
-def _join_fragments(
-    cells: pd.DataFrame, *, side: int, origin: tuple[int, int], diagonal: bool, totals: Sequence[str]
-) -> pd.DataFrame:
-    """Join the fragments that touch within one tile.
 
-    Returns the cells on the tile's border, flagged ``is_open``, and one row for each patch that has none.
-    Exactly one row of each fragment carries its totals; the others hold zeros.
-    """
-    cells = cells.sort_values(["cx", "cy"], ignore_index=True)
-    x, y = ((cells[axis].to_numpy(np.int64) - start) % side for axis, start in zip(("cx", "cy"), origin))
-    stride = y.max() + 2
-    place, class_code = x * stride + y, cells["class_code"].to_numpy()
-    anchors, fragment = np.unique(cells["anchor"].to_numpy(), return_inverse=True)
+def _cell_at(place: str) -> tuple[Column, Column]:
+    return F.shiftright(place, 32).cast("int"), (F.pmod(place, F.lit(EAST)) - EAST // 2).cast("int")
 
-    def contacts(step: int) -> np.ndarray:
-        there = np.minimum(np.searchsorted(place, place + step), len(place) - 1)
-        joins = (place[there] == place + step) & (class_code[there] == class_code) & (fragment[there] != fragment)
-        return np.stack([fragment[joins], fragment[there[joins]]])
 
-    by_edge = np.hstack([contacts(1), contacts(stride)])
-    links = np.hstack([by_edge, contacts(stride - 1), contacts(stride + 1)]) if diagonal else by_edge
-    root = _lowest_connected(len(anchors), *links)
-    patch = root[fragment]
+def _neighbours(cells: pd.DataFrame, steps: Sequence[int], same_class: bool = True) -> np.ndarray:
+    """Two rows of positions in ``cells``, which are sorted by place: the pairs that lie one of the steps apart."""
+    place, class_code, pairs = cells["place"].to_numpy(), cells["class_code"].to_numpy(), []
+    for step in steps:
+        there = np.minimum(np.searchsorted(place, place + step), len(place) - 1)
+        here = np.flatnonzero((place[there] == place + step) & ((class_code[there] == class_code) == same_class))
+        pairs.append([here, there[here]])
+    return np.hstack(pairs)
 
-    sums = cells[list(totals)].groupby(patch).sum()
-    sums["n_edges"] -= 2 * np.bincount(root[by_edge[0]], minlength=len(anchors))[sums.index]
-    on_border = (np.minimum(x, y) == 0) | (np.maximum(x, y) == side - 1)
-    border_first = np.argsort(~on_border, kind="stable")
-    carriers = border_first[np.unique(patch[border_first], return_index=True)[1]]
 
-    cells = cells.assign(anchor=anchors[patch], is_open=on_border, **dict.fromkeys(totals, 0))
-    cells.loc[carriers, list(totals)] = sums.to_numpy()
-    return cells[on_border | (cells["n_cells"] > 0)]
+def _tile_fragments(
+    cells: pd.DataFrame, *, image: Sequence[str], totals: Sequence[str], side: int, diagonal: bool
+) -> pd.DataFrame:
+    """One row per fragment: its lowest place as ``node``, its totals, and the places of its ``border`` cells."""
+    cells = cells.sort_values("place", ignore_index=True)
+    by_edge = _neighbours(cells, EDGE_STEPS)
+    links = np.hstack([by_edge, _neighbours(cells, CORNER_STEPS)]) if diagonal else by_edge
+    cells = cells.assign(
+        node=cells["place"].to_numpy()[lowest_connected(len(cells), *links)],
+        n_cells=1,
+        n_edges=4 - np.bincount(by_edge.ravel(), minlength=len(cells)),
+    )
+    fragments = cells.groupby(["node", *image, "class_code"], as_index=False)[list(totals)].sum()
+    border = cells[(cells[["cx", "cy"]] % side).isin([0, side - 1]).any(axis=1)].sort_values("node")
+    starts = np.searchsorted(border["node"], fragments["node"])
+    return fragments.assign(border=pd.Series(np.split(border["place"].to_numpy(), starts[1:])))
+
+
+def _border_links(fragments: DataFrame, scope: Sequence[str], diagonal: bool) -> DataFrame:
+    """The fragments ``node`` and ``other`` that touch, and what that takes off their outlines (``n_edges``)."""
+    lost_edges = dict.fromkeys(EDGE_STEPS, -2) | dict.fromkeys(CORNER_STEPS if diagonal else (), 0)
+    moves = F.map_from_arrays(F.lit(list(lost_edges)), F.lit(list(lost_edges.values())))
+    border = fragments.select(*scope, "node", F.explode("border").alias("place"))
+    beyond = border.select("*", F.explode(moves).alias("step", "n_edges")).selectExpr(
+        *scope, "node AS other", "place + step AS place", "n_edges"
+    )
+    contacts = border.join(beyond.hint("merge"), [*scope, "place"]).where("node != other")
+    return contacts.groupBy(*scope, "node", "other").agg(F.sum("n_edges").alias("n_edges"))
 
 
 def connected_patches(
@@ -78,42 +85,50 @@ def connected_patches(
     A patch is named by its anchor, the lowest of its westernmost cells. It comes with ``n_cells``, ``n_edges``
     (the length of its outline in cells, holes included) and the totals of the integer columns ``sums``.
     """
-    totals = ["n_cells", "n_edges", *sums]
-    fragments = cells.selectExpr(
-        *image,
-        "cx",
-        "cy",
-        "class_code",
-        f"shiftleft(bigint(cx), 32) + cy + {2**31} AS anchor",
-        "true AS is_open",
-        "1L AS n_cells",
-        "4L AS n_edges",
-        *[f"bigint({name})" for name in sums],
+    scope, totals = [*image, "class_code"], ["n_cells", "n_edges", *sums]
+    placed = cells.select(*scope, "cx", "cy", _place(), *[F.col(name).cast("long") for name in sums])
+    schema = placed.selectExpr(*scope, *[f"place AS {name}" for name in ("node", *totals)], "array(place) AS border")
+    kernel = partial(_tile_fragments, image=image, totals=totals, side=TILE_SIDE, diagonal=diagonal)
+    fragments = checkpoint(by_tile(placed, image, TILE_SIDE).applyInPandas(lambda tile: kernel(tile), schema.schema))
+
+    links = checkpoint(_border_links(fragments, scope, diagonal))
+    parts = fragments.where("size(border) > 0").unionByName(links, allowMissingColumns=True)
+    joined = (
+        parts.join(connected_components(links, scope).hint("merge"), [*scope, "node"], "left")
+        .groupBy(*scope, F.coalesce("component", "node").alias("component"))
+        .agg(F.min("node").alias("node"), *[F.sum(name).alias(name) for name in totals])
     )
+    patches = fragments.where("size(border) = 0").drop("border").unionByName(joined.drop("component"))
+    anchor_cx, anchor_cy = _cell_at("node")
+    return patches.select(*image, anchor_cx.alias("anchor_cx"), anchor_cy.alias("anchor_cy"), "class_code", *totals)
 
-    def join_within_tiles(rows: DataFrame, side: int, origin: tuple[int, int]) -> DataFrame:
-        tile = {f"tile_{axis}": F.expr(f"floor((c{axis} - {start}L) / {side})") for axis, start in zip("xy", origin)}
-        kernel = partial(_join_fragments, side=side, origin=origin, diagonal=diagonal, totals=totals)
-        tiles = spread(rows.withColumns(tile), *image, *tile).groupBy(*image, *tile)
-        columns = rows.columns
-        return tiles.applyInPandas(lambda group: kernel(group[columns]), rows.schema)
-
-    side, finished = FIRST_TILE_SIDE, []
-    level = checkpoint(join_within_tiles(fragments, side, (0, 0)))
-    west, south, east, north = level.where("is_open").selectExpr("min(cx)", "min(cy)", "max(cx)", "max(cy)").first()
-    origin = (0, 0) if west is None else (west - west % side, south - south % side)
-    extent = 0 if west is None else max(east - origin[0], north - origin[1]) + 1
-    while side < extent:
-        side *= max(2, math.isqrt(BORDER_CELLS_PER_TASK // (4 * side)))
-        finished.append(level.where("NOT is_open"))
-        level = join_within_tiles(level.where("is_open"), side, origin)
-        level = checkpoint(level) if side < extent else level
-
-    patches = reduce(DataFrame.unionByName, finished, level.where("n_cells > 0"))
-    return patches.selectExpr(
-        *image,
-        "int(shiftright(anchor, 32)) AS anchor_cx",
-        f"int((anchor & {2**32 - 1}) - {2**31}) AS anchor_cy",
-        "class_code",
-        *totals,
-    )
+
+def _sieve_tile(cells: pd.DataFrame, *, min_cells: int, side: int) -> pd.DataFrame:
+    cells = cells.sort_values("place", ignore_index=True)
+    class_code = cells["class_code"].to_numpy()
+    patch = lowest_connected(len(cells), *_neighbours(cells, EDGE_STEPS))
+    is_small = np.bincount(patch)[patch] < min_cells
+
+    borders = _neighbours(cells, EDGE_STEPS, same_class=False)
+    here, there = np.hstack([borders, borders[::-1]])
+    shared_edges = np.zeros((len(cells), class_code.max() + 1), dtype=np.int64)
+    np.add.at(shared_edges, (patch[here], class_code[there]), is_small[here] & ~is_small[there])
+    sieved_code = np.where(shared_edges.any(axis=1)[patch], shared_edges.argmax(axis=1)[patch], class_code)
+
+    is_own = (cells["cx"] // side == cells["tile_x"]) & (cells["cy"] // side == cells["tile_y"])
+    return cells.assign(is_small=is_small, sieved_code=sieved_code)[is_own].drop(columns=["place", "tile_x", "tile_y"])
+
+
+def sieve(cells: DataFrame, image: Sequence[str], min_cells: int) -> DataFrame:
+    """Give every cell a ``sieved_code``, and tell whether its patch ``is_small``, with fewer than ``min_cells``.
+
+    A small patch takes the class whose large patches share most edges with it, the lowest code in a tie. Without
+    a large neighbour it stays. All this depends only on cells within twice ``min_cells``, so one shuffle will do.
+    """
+    if not 1 <= min_cells <= MAX_SIEVE_CELLS:
+        raise ValueError(f"The smallest patch to keep must have 1 to {MAX_SIEVE_CELLS} cells, not {min_cells}")
+    cells = cells.select(*image, "cx", "cy", "class_code")
+    schema = cells.selectExpr("*", "true AS is_small", "class_code AS sieved_code").schema
+    kernel = partial(_sieve_tile, min_cells=min_cells, side=TILE_SIDE)
+    tiles = by_tile(cells.select("*", _place()), image, TILE_SIDE, rim=2 * (min_cells - 1))
+    return tiles.applyInPandas(lambda tile: kernel(tile), schema)

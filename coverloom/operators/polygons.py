@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverloom.functions.geometry import ring_edges
+from coverloom.functions.geometry import pointing_north, ring_edges
 from coverloom.functions.projection import LONLAT, WEB_MERCATOR, project_points
 from coverloom.operators.joins import Lookup
 from coverloom.runtime import checkpoint, spread
@@ -22,17 +22,56 @@ def reproject_polygons(
     polygons: DataFrame, target_epsg: int = METRE_GRID.epsg, source_codes: Sequence[int] = LABEL_EPSG_CODES
 ) -> DataFrame:
     """Take the ``rings`` of the rows whose ``epsg`` is among ``source_codes`` to the target CRS."""
-    cases = [
-        f"WHEN {code} THEN transform(rings, ring -> {project_points('ring', code, target_epsg)})"
-        for code in source_codes
-    ]
+
+    def from_crs(source_epsg: int) -> Column:
+        projected = F.transform("rings", lambda ring: project_points(ring, source_epsg, target_epsg))
+        return F.when(F.col("epsg") == source_epsg, projected)
+
     supported = polygons.where(F.col("epsg").isin(*source_codes))
-    return supported.withColumn("rings", F.expr(f"CASE epsg {' '.join(cases)} END"))
+    return supported.withColumn("rings", F.coalesce(*map(from_crs, source_codes)))
+
+
+def _cell_range(first: Column, last: Column, centre_inside: bool) -> Column:
+    ends = (first.cast("int").alias("first"), last.cast("int").alias("last"))
+    return F.struct(*ends, F.lit(centre_inside).alias("centre_inside"))
+
+
+def _cells_touching(low: Column, high: Column, grid: Grid) -> Column:
+    """The cells along an axis that share a point with a closed interval."""
+    return _cell_range(F.ceil(grid.in_cells(low)) - 1, F.floor(grid.in_cells(high)), centre_inside=False)
+
+
+def _cells_centred_in(low: Column, high: Column, grid: Grid) -> Column:
+    """The cells along an axis whose centre lies in a closed interval."""
+    return _cell_range(F.ceil(grid.in_cells(low) - 0.5), F.floor(grid.in_cells(high) - 0.5), centre_inside=True)
+
 
+def _edge_pieces(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """Each edge, turned northwards, once per row of cells that it touches.
 
-def _x_at(y: str) -> str:
-    """Where an upward edge reaches height ``y``. Dividing last keeps results on cell borders exact."""
-    return f"CASE WHEN {y} <= y1 THEN x1 WHEN {y} >= y2 THEN x2 ELSE x1 + ({y} - y1) * (x2 - x1) / (y2 - y1) END"
+    ``enters`` and ``leaves`` are where it comes into and goes out of the row. ``crossing`` is where it comes
+    nearest to the row's centre line, and ``crosses`` whether it passes that line.
+    """
+    x1, y1, x2, y2 = map(F.col, ("x1", "y1", "x2", "y2"))
+
+    def x_at(y: Column) -> Column:
+        # Dividing last keeps results on cell borders exact.
+        return F.when(y <= y1, x1).when(y >= y2, x2).otherwise(x1 + (y - y1) * (x2 - x1) / (y2 - y1))
+
+    rings = polygons.select(*keys, F.explode("rings").alias("ring"))
+    edges = rings.select(*keys, F.inline(F.transform(ring_edges(F.col("ring")), pointing_north)))
+    rows = _cells_touching(y1, y2, grid)
+    pieces = edges.withColumn(grid.y, F.explode(F.sequence(rows["first"], rows["last"])))
+    south, middle, north = grid.border(F.col(grid.y)), grid.centre(F.col(grid.y)), grid.border(F.col(grid.y) + 1.0)
+    return spread(pieces, *keys, grid.y).withColumns(
+        {
+            "enters": x_at(south),
+            "leaves": F.when(north >= y2, x2).otherwise(x_at(north)),
+            "crossing": x_at(middle),
+            "crosses": (y1 <= middle) & (middle < y2),
+            "ends_on_centre_line": y2 == middle,
+        }
+    )
 
 
 def touched_cells(polygons: DataFrame, keys: Sequence[str], grid: Grid = METRE_GRID) -> DataFrame:
@@ -42,46 +81,23 @@ def touched_cells(polygons: DataFrame, keys: Sequence[str], grid: Grid = METRE_G
     outline, and their crossings of the row's centre line, paired from west to east, give the cells inside.
     Work is shuffled once, by polygon and row, so even a huge polygon is shared by many tasks.
     """
-
-    def touching(low: str, high: str) -> tuple[str, str]:
-        return f"int(ceil({grid.in_cells(low)}) - 1)", f"int(floor({grid.in_cells(high)}))"
-
-    def centred(low: str, high: str) -> tuple[str, str]:
-        return f"int(ceil({grid.in_cells(low)} - 0.5D))", f"int(floor({grid.in_cells(high)} - 0.5D))"
-
-    def span(cells: tuple[str, str], centre_inside: bool, condition: str = "true") -> str:
-        return f"named_struct('west', if({condition}, {cells[0]}, NULL), 'east', {cells[1]}, 'inside', {centre_inside})"
-
-    upward = "if(e.y1 <= e.y2, e, named_struct('x1', e.x2, 'y1', e.y2, 'x2', e.x1, 'y2', e.y1))"
-    pieces = (
-        polygons.selectExpr(*keys, "explode(rings) AS ring")
-        .selectExpr(*keys, f"inline(transform({ring_edges('ring')}, e -> {upward}))")
-        .selectExpr("*", f"explode(sequence({', '.join(touching('y1', 'y2'))})) AS {grid.y}")
-    )
-    south, middle, north = grid.border(grid.y), grid.centre(grid.y), grid.border(f"{grid.y} + 1L")
-    pieces = spread(pieces, *keys, grid.y).selectExpr(
-        "*",
-        f"{_x_at(south)} AS enters",
-        f"if({north} >= y2, x2, {_x_at(north)}) AS leaves",
-        f"{_x_at(middle)} AS crossing",
-        f"y1 <= {middle} AND {middle} < y2 AS crosses",
-    )
     eastwards = Window.partitionBy(*keys, grid.y, "crosses").orderBy("crossing")
-    paired = pieces.withColumns(
+    paired = _edge_pieces(polygons, keys, grid).withColumns(
         {"opens": F.row_number().over(eastwards) % 2 == 1, "next_crossing": F.lead("crossing").over(eastwards)}
     )
-    spans = [
-        span(touching("least(enters, leaves)", "greatest(enters, leaves)"), False),
-        span(centred("crossing", "next_crossing"), True, "crosses AND opens"),
-        # Centres on a level edge, or on the top end of any edge, lie on the outline without a crossing.
-        span(centred("least(crossing, x2)", "greatest(crossing, x2)"), True, f"y2 = {middle}"),
-    ]
+    outline = _cells_touching(F.least("enters", "leaves"), F.greatest("enters", "leaves"), grid)
+    interior = _cells_centred_in(F.col("crossing"), F.col("next_crossing"), grid)
+    # Centres on a level edge, or on the top end of any edge, lie on the outline without a crossing.
+    grazed = _cells_centred_in(F.least("crossing", "x2"), F.greatest("crossing", "x2"), grid)
+    ranges = F.array(
+        outline, F.when(F.col("crosses") & F.col("opens"), interior), F.when(F.col("ends_on_centre_line"), grazed)
+    )
     return (
-        paired.selectExpr(*keys, grid.y, f"inline(array({', '.join(spans)}))")
-        .where("west <= east")
-        .selectExpr(*keys, grid.y, "inside", f"explode(sequence(west, east)) AS {grid.x}")
+        paired.select(*keys, grid.y, F.explode(ranges).alias("range"))
+        .where("range.first <= range.last")
+        .withColumn(grid.x, F.explode(F.sequence("range.first", "range.last")))
         .groupBy(*keys, grid.x, grid.y)
-        .agg(F.max("inside").alias("centre_inside"))
+        .agg(F.max("range.centre_inside").alias("centre_inside"))
     )
 
 

@@ -1,27 +1,27 @@
 """Exact quantiles per group, for groups of any size.
 
-Groups of at most ``SORT_LIMIT`` rows are sorted in place. Larger ones are never gathered: a sketch brackets
-each wanted rank, and a second pass counts the values below the bracket and sorts only the distinct values
-inside it. Both the sketch and the bracket hold about the square root of the group's size (Munro and Paterson
-1980, "Selection and sorting with limited storage").
+Groups of at most ``SORT_LIMIT`` rows are sorted in place. Larger ones are never gathered. One pass builds a
+histogram, which tells the bin that holds each wanted rank, and a second ranks only the distinct values in those
+bins. That ranking is distributed too, so even a group whose values all share one bin overloads no task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import Lookup
+from coverloom.operators.ranking import with_running_totals
 from coverloom.runtime import checkpoint
 
 SORT_LIMIT = 32_768
-MIN_SKETCH_ACCURACY = 1_000
-# A bracket extends this many times the sketch's guaranteed rank error to either side.
-BRACKET_ERRORS = 3
+# Bins are about 0.4% of their value wide, and of even width below this magnitude. Reflectances then fill some
+# two thousand of them, and all doubles together fewer than 400,000.
+BIN_GROWTH = 1 / 256
+EVEN_BINS_BELOW = 1e-3
 
 
 @dataclass(frozen=True)
@@ -31,13 +31,12 @@ class LargeGroups:
     sizes: DataFrame
     limit: int
     count: int
-    largest: int | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
         large = checkpoint(sizes.where(F.col("n_rows") > SORT_LIMIT))
-        return cls(large, SORT_LIMIT, *large.selectExpr("count(*)", "max(n_rows)").first())
+        return cls(large, SORT_LIMIT, large.count())
 
     def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows outside these groups, and those inside."""
@@ -70,8 +69,7 @@ def exact_quantiles(
 
     # Two columns are salt enough. The constraints that Catalyst infers double with each derived one.
     small_rows, large_rows = large.split(rows, spread_by=columns[:2])
-    accuracy = max(MIN_SKETCH_ACCURACY, math.isqrt(large.largest))
-    selected = _by_selection(large_rows, keys, columns, quantiles, accuracy, large.count)
+    selected = _by_selection(large_rows, keys, columns, quantiles, large.count)
     selected = large.sizes.join(selected, list(keys), "left").fillna(0, [f"{name}_n" for name in columns])
     return _by_sorting(small_rows, keys, columns, quantiles).unionByName(selected)
 
@@ -97,64 +95,53 @@ def _by_sorting(
     return stacks.selectExpr(*keys, "n_rows", *results)
 
 
-def _brackets(
-    values: DataFrame, series: Sequence[str], quantiles: Mapping[str, float], accuracy: int
-) -> DataFrame:
-    """For each series and quantile, values ``low`` and ``high`` that enclose the two ranks it lies between."""
-    margin = BRACKET_ERRORS / accuracy
-    probes = [min(max(p + shift, 0.0), 1.0) for p in quantiles.values() for shift in (-margin, margin)]
-    sketched = values.groupBy(*series).agg(
-        F.count("*").alias("n"), F.percentile_approx("value", probes, accuracy).alias("probes")
+def _bin(value: Column) -> Column:
+    """A bin number that never falls as the value rises, found without knowing the values' range."""
+    return F.floor(F.sign(value) * F.log1p(F.abs(value) / EVEN_BINS_BELOW) / BIN_GROWTH)
+
+
+def _wanted_ranks(values: DataFrame, series: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """For each series and quantile, the ``bin`` and ``rank_in_bin``, from 0, of the two values it lies between."""
+    whole, position = Window.partitionBy(*series), F.col("position")
+    probabilities = F.map_from_arrays(F.lit(list(quantiles)), F.lit(list(quantiles.values())))
+    return (
+        values.groupBy(*series, "bin")
+        .agg(F.count("*").alias("in_bin"))
+        .withColumns({"n": F.sum("in_bin").over(whole), "through_bin": F.sum("in_bin").over(whole.orderBy("bin"))})
+        .select("*", F.explode(probabilities).alias("quantile", "probability"))
+        .withColumn("position", F.col("probability") * (F.col("n") - 1))
+        .withColumn("rank", F.explode(F.array(F.floor(position), F.ceil(position))))
+        .withColumn("rank_in_bin", F.expr("rank - (through_bin - in_bin)"))
+        .where("rank_in_bin BETWEEN 0 AND in_bin - 1")
+        .select(*series, "bin", "rank_in_bin", "quantile", "position", "n")
     )
-    # In a short series the margin is less than one rank, so its bracket is left open.
-    is_long = f"n > {2 * accuracy}"
-    brackets = [
-        f"""named_struct('quantile', '{label}', 'position', {probability}D * (n - 1),
-                         'low', if({is_long}, probes[{2 * i}], double('-inf')),
-                         'high', if({is_long}, probes[{2 * i + 1}], double('inf')))"""
-        for i, (label, probability) in enumerate(quantiles.items())
-    ]
-    return sketched.selectExpr(*series, "n", f"inline(array({', '.join(brackets)}))")
 
 
 def _by_selection(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    quantiles: Mapping[str, float],
-    accuracy: int,
-    n_groups: int,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float], n_groups: int
 ) -> DataFrame:
-    series = [*keys, "column_no"]
-    as_doubles = ", ".join(f"double({name})" for name in columns)
-    values = rows.selectExpr(*keys, f"posexplode(array({as_doubles})) AS (column_no, value)")
-    values = values.where("value IS NOT NULL")
-    brackets = checkpoint(_brackets(values, series, quantiles, accuracy))
-    lookup = Lookup.of_size(brackets, n_groups * len(columns) * len(quantiles))
-
-    # All values below the bracket fold into one null row, which sorts first and only adds its count.
-    target = [*series, "quantile", "position", "n"]
-    tallies = (
-        lookup.join(values, series, spread_by=["value"])
-        .where("value <= high")
-        .groupBy(*target, F.expr("if(value >= low, value, NULL) AS value"))
-        .count()
-    )
-    ranked = tallies.withColumn("through", F.sum("count").over(Window.partitionBy(*target).orderBy("value")))
-    lower, upper = (
-        f"max(value) FILTER (WHERE {side}(position) BETWEEN through - count AND through - 1)"
-        for side in ("floor", "ceil")
-    )
-    missed = "raise_error('A quantile lies outside the bracket of its sketch')"
-    found = ranked.groupBy(*target).agg(
-        F.expr(f"coalesce({_interpolated('position', lower, upper)}, {missed}) AS value")
+    series, series_bin = [*keys, "column_no"], [*keys, "column_no", "bin"]
+    as_doubles = F.array(*[F.col(name).cast("double") for name in columns])
+    values = rows.select(*keys, F.posexplode(as_doubles).alias("column_no", "value"))
+    values = values.where("value IS NOT NULL").withColumn("bin", _bin(F.col("value")))
+    n_ranks = 2 * n_groups * len(columns) * len(quantiles)
+    ranks = Lookup.of_size(checkpoint(_wanted_ranks(values, series, quantiles)), n_ranks)
+
+    candidates = ranks.join(values, series_bin, "semi", spread_by=["value"])
+    tallies = candidates.groupBy(*series_bin, "value").agg(F.count("*").alias("n_equal"))
+    ranked = with_running_totals(tallies, series_bin, ["value"], through=F.col("n_equal"))
+    found = (
+        ranks.join(ranked, series_bin, spread_by=["value"])
+        .where("rank_in_bin BETWEEN through - n_equal AND through - 1")
+        .groupBy(*series, "quantile", "position", "n")
+        .agg(F.expr(f"{_interpolated('position', 'min(value)', 'max(value)')} AS value"))
     )
 
     results = []
-    for i, name in enumerate(columns):
-        results.append(f"max(n) FILTER (WHERE column_no = {i}) AS {name}_n")
+    for number, name in enumerate(columns):
+        results.append(f"max(n) FILTER (WHERE column_no = {number}) AS {name}_n")
         results += [
-            f"max(value) FILTER (WHERE column_no = {i} AND quantile = '{label}') AS {name}_{label}"
+            f"max(value) FILTER (WHERE column_no = {number} AND quantile = '{label}') AS {name}_{label}"
             for label in quantiles
         ]
     return found.groupBy(*keys).agg(*map(F.expr, results))

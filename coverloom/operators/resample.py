@@ -7,54 +7,65 @@ neighbours by array index. No join is needed, and a file of any size becomes tas
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from coverloom.functions.interpolation import METHODS, OWN_VALUE
+from coverloom.functions.geometry import Box, make_point
+from coverloom.functions.interpolation import METHODS, own_value
 from coverloom.functions.projection import project_points, with_projected
 from coverloom.operators.bands import append_bands, band_columns
 from coverloom.operators.blocks import BLOCK_HEIGHT, BLOCK_WIDTH, dense, masked, sound_blocks
-from coverloom.operators.joins import Lookup
-from coverloom.runtime import spread
-from coverloom.vocabulary import BANDS, FINE_BANDS, RED, Grid
+from coverloom.vocabulary import BANDS, Grid
 
-TILE = 64
+TILE_SIDE = 64
+# Cubic convolution, the widest kernel, reaches this many cells.
 RIM = 2
-SIDE = TILE + 2 * RIM
+WINDOW_SIDE = TILE_SIDE + 2 * RIM
 
 # The image of a tile in another CRS has curved sides. Its bounding box is widened by this share.
 CURVATURE_MARGIN = 0.02
 
+Length = Column | float
+
+
+def _window_corner() -> tuple[Column, Column]:
+    """The source column and row of the top left cell of a window."""
+    return F.col("tile_col") * TILE_SIDE - RIM, F.col("tile_row") * TILE_SIDE - RIM
+
+
+def _windows_reached(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.floor((first - RIM) / TILE_SIDE), F.floor((last + RIM) / TILE_SIDE)))
+
 
 def _grouped_by_window(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Send each ``run`` of cells, which starts at ``px_row`` and ``px_col``, to the windows that it overlaps.
 
-    Returns one row per window with its ``runs`` and the rows and columns of its tile that hold data.
+    Returns one row per window with its ``runs`` and the bounds, in cells, of the part of its tile that holds data.
     """
-
-    def tiles(first: str, last: str) -> str:
-        return f"explode(sequence(floor(({first} - {RIM}) / {TILE}), floor(({last} + {RIM}) / {TILE})))"
-
-    left = f"(tile_col * {TILE} - {RIM})"
-    cut = (
-        runs.selectExpr("*", f"{tiles('px_row', 'px_row')} AS tile_row")
-        .selectExpr("*", f"{tiles('px_col', 'px_col + size(run) - 1')} AS tile_col")
-        .selectExpr("*", f"greatest(px_col, {left}) AS start", f"least(px_col + size(run), {left} + {SIDE}) AS stop")
+    row, column, start, stop = map(F.col, ("px_row", "px_col", "start", "stop"))
+    run_end, (left, top) = column + F.size("run"), _window_corner()
+    entry = F.struct(
+        "band",
+        ((row - top) * WINDOW_SIDE + start - left).cast("int").alias("slot"),
+        F.slice("run", (start - column + 1).cast("int"), (stop - start).cast("int")).alias("run"),
+    )
+    entries = (
+        runs.withColumn("tile_row", _windows_reached(row, row))
+        .withColumn("tile_col", _windows_reached(column, run_end - 1))
+        .withColumns({"start": F.greatest(column, left), "stop": F.least(run_end, left + WINDOW_SIDE)})
+        .withColumn("entry", entry)
+    )
+    windows = entries.groupBy(*keys, "tile_row", "tile_col").agg(
+        # A set, so that a block delivered many times is dropped before the shuffle and the window stays bounded.
+        F.collect_set("entry").alias("runs"),
+        F.greatest(F.min(row), top + RIM).alias("top"),
+        F.least(F.max(row) + 1, top + (RIM + TILE_SIDE)).alias("bottom"),
+        F.greatest(F.min(start), left + RIM).alias("west"),
+        F.least(F.max(stop), left + (RIM + TILE_SIDE)).alias("east"),
     )
-    entry = f"""struct(band, int((px_row - tile_row * {TILE} + {RIM}) * {SIDE} + start - {left}) AS slot,
-                       slice(run, int(start - px_col + 1), int(stop - start)) AS run)"""
-    # A set, so that a block delivered many times is dropped before the shuffle and the window stays bounded.
-    contents = [
-        "collect_set(entry) AS runs",
-        f"greatest(min(px_row), tile_row * {TILE}) AS top",
-        f"least(max(px_row) + 1, (tile_row + 1) * {TILE}) AS bottom",
-        f"greatest(min(start), tile_col * {TILE}) AS west",
-        f"least(max(stop), (tile_col + 1) * {TILE}) AS east",
-    ]
-    entries = cut.selectExpr(*keys, "tile_row", "tile_col", "px_row", "start", "stop", f"{entry} AS entry")
-    windows = entries.groupBy(*keys, "tile_row", "tile_col").agg(*map(F.expr, contents))
     return windows.where("top < bottom AND west < east")
 
 
@@ -88,63 +99,69 @@ def pixel_windows(pixels: DataFrame, keys: Sequence[str], bands: Sequence[str] =
     return spectra.selectExpr("* EXCEPT (spectra)", planes)
 
 
-def _interpolate(points: DataFrame, across: str, down: str, method: str) -> DataFrame:
+def _interpolate(points: DataFrame, across: Column, down: Column, method: str) -> DataFrame:
     """Keep the points in their window's tile and give each a row per ``band`` in which its cell is valid.
 
-    ``across`` and ``down`` are SQL for the point's place in source cells. The result has the interpolated
-    ``cell_value`` and the containing cell's ``own_value``. Everything from the generation of the points to
-    here is one code-generated stage, in which rows refer to their window instead of copying it.
+    ``across`` and ``down`` are the point's place in source cells. The result has the interpolated ``cell_value``
+    and the containing cell's ``own_value``. Everything from the generation of the points to here is one
+    code-generated stage, in which rows refer to their window instead of copying it.
     """
     if method not in METHODS:
         raise ValueError(f"Unknown resampling method {method!r}; use one of {', '.join(METHODS)}")
-    kernel = METHODS[method](SIDE)
-    located = points.selectExpr(
-        "*", f"{across} - (tile_col * {TILE} - {RIM}) AS u", f"{down} - (tile_row * {TILE} - {RIM}) AS v"
-    )
-    in_tile = f"least(u, v) >= {RIM} AND greatest(u, v) < {RIM + TILE}"
+    kernel, (left, top) = METHODS[method](WINDOW_SIDE), _window_corner()
+    in_tile = (F.least("u", "v") >= RIM) & (F.greatest("u", "v") < RIM + TILE_SIDE)
     return (
-        located.selectExpr("*", *kernel.per_point)
-        .selectExpr("*", f"posexplode(if({in_tile}, planes, NULL)) AS (band_index, plane)")
+        points.withColumns({"u": across - left, "v": down - top})
+        .withColumns(kernel.per_point)
+        .select("*", F.posexplode(F.when(in_tile, F.col("planes"))).alias("band_index", "plane"))
         # From a plain null test Catalyst would infer a filter that repeats the whole calculation of the place.
-        .where(f"NOT isnan(coalesce({OWN_VALUE}, float('NaN')))")
-        .selectExpr(
-            *[name for name in points.columns if name != "planes"],
-            "band_index + 1 AS band",
-            f"{OWN_VALUE} AS own_value",
-            f"{kernel.value} AS cell_value",
-        )
+        .where(~F.isnan(F.coalesce(own_value(), F.lit(math.nan))))
+        .withColumns({"band": F.col("band_index") + 1, "own_value": own_value(), "cell_value": kernel.value})
+        .drop("planes", "plane", "band_index", "u", "v", *kernel.per_point)
     )
 
 
-def regrid(windows: DataFrame, target_res: str, method: str, shift: tuple[str, str] = ("0", "0")) -> DataFrame:
+def _cells_between(low: Column, high: Column) -> Column:
+    """Generate the numbers of the cells that hold a part of an interval, which is measured in cells."""
+    return F.explode(F.sequence(F.floor(low).cast("int"), F.floor(high).cast("int")))
+
+
+def regrid(
+    windows: DataFrame, target_res: tuple[Length, Length], method: str, shift: tuple[Length, Length] = (0.0, 0.0)
+) -> DataFrame:
     """Resample windows of cell size ``res`` to a parallel grid, whose cells are ``px_row`` and ``px_col``.
 
-    ``target_res`` and ``shift``, how far right of and below the source's corner the target's lies, are SQL.
+    ``target_res`` is the width and height of its cells, and ``shift`` how far its corner lies right of and below
+    the source's.
     """
-    places = []
-    for index, first, stop, offset in (("px_row", "top", "bottom", shift[1]), ("px_col", "west", "east", shift[0])):
-        low, high = (f"({border} * res - ({offset})) / {target_res} - 0.5D" for border in (first, stop))
-        windows = windows.selectExpr("*", f"explode(sequence(int(floor({low})), int(ceil({high})))) AS {index}")
-        places.append(f"(({index} + 0.5D) * {target_res} + ({offset})) / res")
-    return _interpolate(windows, places[1], places[0], method)
+    res, places = F.col("res"), {}
+    for index, bounds, size, offset in (
+        ("px_row", ("top", "bottom"), target_res[1], shift[1]),
+        ("px_col", ("west", "east"), target_res[0], shift[0]),
+    ):
+        windows = windows.withColumn(index, _cells_between(*[(F.col(end) * res - offset) / size for end in bounds]))
+        places[index] = ((F.col(index) + 0.5) * size + offset) / res
+    return _interpolate(windows, places["px_col"], places["px_row"], method)
 
 
 def reproject(windows: DataFrame, source_epsg: int, grid: Grid, method: str = "bilinear") -> DataFrame:
-    """Resample windows with the corner ``x0``, ``y0`` and cell size ``res`` to a grid in another CRS."""
-    corners = ", ".join(
-        f"named_struct('x', x0 + {column} * res, 'y', y0 - {row} * res)"
+    """Resample windows with the corner ``x0``, ``y0`` and cell size ``res`` to a grid in any CRS."""
+    x0, y0, res = map(F.col, ("x0", "y0", "res"))
+    corners = [
+        make_point(x0 + F.col(column) * res, y0 - F.col(row) * res)
         for column in ("west", "east")
         for row in ("top", "bottom")
-    )
-    cells = windows.selectExpr("*", f"{project_points(f'array({corners})', source_epsg, grid.epsg)} AS corners")
-    for index, axis in ((grid.y, "corners.y"), (grid.x, "corners.x")):
-        low, high = grid.in_cells(f"array_min({axis})"), grid.in_cells(f"array_max({axis})")
-        margin = f"{CURVATURE_MARGIN}D * ({high} - {low})"
-        candidates = f"sequence(int(floor({low} - {margin})), int(floor({high} + {margin})))"
-        cells = cells.selectExpr("*", f"explode({candidates}) AS {index}")
-    centre = (grid.centre(grid.x), grid.centre(grid.y))
-    points = with_projected(cells.drop("corners"), centre, grid.epsg, source_epsg, ("source_x", "source_y"))
-    return _interpolate(points, "(source_x - x0) / res", "(y0 - source_y) / res", method)
+    ]
+    cells = windows.withColumn("corners", project_points(F.array(*corners), source_epsg, grid.epsg))
+    extent = Box(*map(grid.in_cells, Box.around_points(F.col("corners"))))
+    for index, low, high in ((grid.y, extent.south, extent.north), (grid.x, extent.west, extent.east)):
+        margin = CURVATURE_MARGIN * (high - low)
+        cells = cells.withColumn(index, _cells_between(low - margin, high + margin))
+
+    centre = ("centre_x", "centre_y")
+    points = cells.drop("corners").withColumns(dict(zip(centre, grid.centre_point())))
+    points = with_projected(points, centre, grid.epsg, source_epsg, into=centre)
+    return _interpolate(points, (F.col("centre_x") - x0) / res, (y0 - F.col("centre_y")) / res, method)
 
 
 def by_target_cell(samples: DataFrame, windows: DataFrame, cell: Sequence[str]) -> GroupedData:
@@ -153,11 +170,14 @@ def by_target_cell(samples: DataFrame, windows: DataFrame, cell: Sequence[str])
     return samples.groupBy(*window_keys, *cell)
 
 
-def resample_files(blocks: DataFrame, rasters: DataFrame, target_res: float, method: str) -> DataFrame:
-    """Resample each file to ``target_res`` in its own CRS, keeping its top left corner."""
-    if target_res <= 0:
+def resample_files(
+    blocks: DataFrame, rasters: DataFrame, target_res: float | tuple[float, float], method: str
+) -> DataFrame:
+    """Resample each file in its own CRS, from its top left corner, to one cell size or a cell width and height."""
+    width, height = target_res if isinstance(target_res, Sequence) else (target_res, target_res)
+    if min(width, height) <= 0:
         raise ValueError("The target resolution must be positive.")
-    samples = regrid(block_windows(blocks, rasters, ["raster_id", "res"]), f"{target_res}D", method)
+    samples = regrid(block_windows(blocks, rasters, ["raster_id", "res"]), (width, height), method)
     return samples.select("raster_id", "band", "px_row", "px_col", "cell_value")
 
 
@@ -170,62 +190,15 @@ def append_resampled_bands(
     method: str = "bilinear",
     replace: bool = False,
 ) -> DataFrame:
-    """Move images to another grid of their CRS: all bands by nearest cell, then ``bands`` again by ``method``."""
-    if source.epsg != target.epsg:
-        raise ValueError("The two grids must share their CRS; reproject the image instead.")
-    place = [f"{source.res}D AS res", f"{source.y} AS px_row", f"{source.x} AS px_col"]
+    """Move images to another grid: all bands by nearest cell, then ``bands`` again by ``method``."""
+    # A grid is a raster with its corner at the origin, except that its rows count northwards.
+    header = {"x0": F.lit(0.0), "y0": F.lit(0.0), "res": F.lit(source.res)}
+    place = {"px_row": -1 - F.col(source.y), "px_col": F.col(source.x)}
     # The constant band keeps the cells in which every real band is null.
-    cells = pixels.selectExpr(*image, *place, *BANDS, "1D AS has_row")
-    windows = pixel_windows(cells, [*image, "res"], [*BANDS, "has_row"])
-    samples = by_target_cell(regrid(windows, f"{target.res}D", method), windows, ["px_col", "px_row"])
+    cells = pixels.withColumns({**header, **place, "has_row": F.lit(1.0)})
+    windows = pixel_windows(cells, [*image, *header], [*BANDS, "has_row"])
+    samples = by_target_cell(reproject(windows, source.epsg, target, method), windows, [target.x, target.y])
     wide = samples.agg(*band_columns("own_value"), *band_columns(suffix="_resampled"))
-    moved = wide.selectExpr(
-        *image, f"px_col AS {target.x}", f"px_row AS {target.y}", *BANDS, *[f"{band}_resampled" for band in bands]
-    )
     resampled = {band: F.col(f"{band}_resampled") for band in bands}
+    moved = wide.select(*image, target.x, target.y, *BANDS, *resampled.values())
     return append_bands(moved, resampled, replace).drop(*resampled.values())
-
-
-def align_layers(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
-    """Stack each layer's band files into one row per cell of the grid of its red band.
-
-    Bands are found by name, in the file with the lowest id that has the grid's CRS. The 10 m bands keep their
-    values; the others are interpolated bilinearly.
-    """
-    grid_fields = ", ".join(f"{name} AS grid_{name}" for name in ("epsg", "x0", "y0", "res", "width", "height"))
-    grids = (
-        rasters.where(F.array_contains("band_names", RED.upper()))
-        .groupBy("layer_id")
-        .agg(F.expr(f"min_by(struct({grid_fields}), raster_id) AS grid"))
-        .select("layer_id", "grid.*")
-    )
-    files = Lookup.of(grids).join(rasters, ["layer_id"], spread_by=["raster_id"]).where("epsg = grid_epsg")
-    first_files = [f"min(if(array_contains(band_names, '{band.upper()}'), raster_id, NULL))" for band in BANDS]
-    suppliers = files.groupBy("layer_id").agg(F.expr(f"array({', '.join(first_files)}) AS suppliers"))
-    files = Lookup.counted(suppliers).join(files, ["layer_id"], spread_by=["raster_id"])
-    files = files.selectExpr("*", "grid_x0 - x0 AS shift_x", "y0 - grid_y0 AS shift_y").where(
-        """shift_x < width * res AND -shift_x < grid_width * grid_res
-           AND shift_y < height * res AND -shift_y < grid_height * grid_res"""
-    )
-
-    carried = ["layer_id", "res", "shift_x", "shift_y", "grid_res", "grid_width", "grid_height"]
-    windows = block_windows(blocks, files, ["raster_id", "band_names", "suppliers", *carried])
-    in_band_order = F.transform(
-        F.lit([band.upper() for band in BANDS]),
-        lambda name, i: F.when(
-            F.get("suppliers", i) == F.col("raster_id"),
-            F.get("planes", F.array_position("band_names", name).cast("int") - 1),
-        ),
-    )
-    samples = regrid(windows.withColumn("planes", in_band_order), "grid_res", "bilinear", ("shift_x", "shift_y"))
-    is_fine = F.col("band").isin([BANDS.index(band) + 1 for band in FINE_BANDS])
-    cell = ["layer_id", "px_row", "px_col"]
-    values = samples.where("px_row BETWEEN 0 AND grid_height - 1 AND px_col BETWEEN 0 AND grid_width - 1").select(
-        *cell, "band", F.when(is_fine, F.col("own_value")).otherwise(F.col("cell_value")).alias("cell_value")
-    )
-
-    grid_rows = grids.selectExpr("layer_id", "grid_width", "explode(sequence(0, grid_height - 1)) AS px_row")
-    blanks = spread(grid_rows, "layer_id", "px_row").selectExpr(
-        "layer_id", "px_row", "explode(sequence(0, grid_width - 1)) AS px_col"
-    )
-    return values.unionByName(blanks, allowMissingColumns=True).groupBy(*cell).agg(*band_columns())

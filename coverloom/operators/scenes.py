@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from coverloom.operators.areas import footprint_tiles
 from coverloom.operators.joins import Lookup
-
-OBSERVATION = ("scene_id", "gx", "gy")
+from coverloom.vocabulary import OBSERVATION
 
 # The acquisition periods of the two yearly composites; each includes its start and excludes its end.
 PERIODS = (("2019-01-01", "2019-12-30"), ("2024-01-01", "2024-12-15"))

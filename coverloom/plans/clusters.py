@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverloom.functions.values import is_complete
 from coverloom.learning.clustering import fit_clusters
 from coverloom.plans.samples import read_usable_samples
-from coverloom.runtime import checkpoint, in_parallel
+from coverloom.runtime import checkpoint, in_parallel, union_all
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BANDS, CLASSES, IMAGE_PIXEL
@@ -41,9 +41,9 @@ def class_refinement(
         for name, clusters in zip(CLASSES, fitted)
     ]
     with Output.of_job(spark, output_dir, "subclasses").replace() as release:
-        release.write("subclasses", reduce(DataFrame.unionByName, summaries))
+        release.write("subclasses", union_all(summaries))
     numbered = [
         rows.select("sample_id", "label", clusters.number().alias("subclass_no"))
         for rows, clusters in zip(members, fitted)
     ]
-    return reduce(DataFrame.unionByName, numbered)
+    return union_all(numbered)

@@ -8,13 +8,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverloom.functions.projection import METRES_PER_DEGREE
+from coverloom.functions.projection import LONLAT, METRES_PER_DEGREE, require_supported
 from coverloom.functions.spectral import unclipped_index
 from coverloom.operators.areas import AreaMask
 from coverloom.operators.bands import select_bands
 from coverloom.operators.composite import (
     MEDIAN,
-    YEARLY_CELL,
     StoredComposite,
     approximate_median_spectra,
     clamp_outliers,
@@ -23,20 +22,13 @@ from coverloom.operators.composite import (
 )
 from coverloom.operators.quantiles import LargeGroups, exact_quantiles
 from coverloom.operators.resample import append_resampled_bands
-from coverloom.operators.scenes import (
-    MIN_CLEAR_SCORE,
-    OBSERVATION,
-    SceneRules,
-    clear_pixels,
-    deepest_stack,
-    is_clear,
-    utc,
-)
+from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, deepest_stack, is_clear, utc
+from coverloom.operators.seasons import yearly_wave
 from coverloom.runtime import checkpoint, in_parallel
 from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
-from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, NIR, RED, Grid
+from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, NIR, OBSERVATION, RED, YEARLY_CELL, Grid
 
 __all__ = [
     "yearly_composite_export",
@@ -48,6 +40,7 @@ __all__ = [
     "composite_gap_fill",
     "approx_median_composite",
     "monthly_area_ndvi",
+    "ndvi_seasonality",
 ]
 
 ARCHIVE_TABLES = ("scenes", "scene_pixels", "cloud_scores")
@@ -98,13 +91,15 @@ def composite_resample_10m(
     data_dir: str,
     *,
     rules: SceneRules = SceneRules(),
+    epsg: int = LONLAT,
     metres: float = 10,
     bands: Sequence[str] = COARSE_BANDS,
     method: str = "bilinear",
 ) -> DataFrame:
-    """Put the clamped composites on a 10 m grid in degrees and append their coarse bands, resampled."""
+    """Put the clamped composites on a 10 m grid, by default in degrees, and append their coarse bands, resampled."""
+    require_supported(epsg)
+    target = Grid(epsg, "tx", "ty", size=metres, per=METRES_PER_DEGREE if epsg == LONLAT else 1)
     composites = clamped_composites(*read_tables(spark, data_dir, *ARCHIVE_TABLES, "study_areas"), rules)
-    target = Grid(DEGREE_GRID.epsg, "tx", "ty", size=metres, per=METRES_PER_DEGREE)
     return append_resampled_bands(composites, AREA_IMAGE, DEGREE_GRID, target, bands, method)
 
 
@@ -206,13 +201,24 @@ def approx_median_composite(
     return approximate_median_spectra(clear, ["gx", "gy"], deep_cells)
 
 
+def _greenness(pixels: DataFrame) -> DataFrame:
+    """The ``ndvi`` of the scene pixels that have one."""
+    return pixels.where(F.col(NIR) + F.col(RED) != 0).select(*OBSERVATION, unclipped_index("ndvi"))
+
+
 def monthly_area_ndvi(spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:
     """Follow each study area's greenness by month: the mean over its cells of their median clear-sky NDVI."""
     scenes, pixels, scores, areas = read_tables(spark, data_dir, *ARCHIVE_TABLES, "study_areas")
     mask, depth = in_parallel(spark, [lambda: AreaMask(areas), lambda: deepest_stack(scenes)])
     months = scenes.selectExpr("scene_id", "trunc(date(acquired_at), 'month') AS month_start")
-    greenness = pixels.where(f"{NIR} + {RED} != 0").select(*OBSERVATION, unclipped_index("ndvi"))
-    clear = clear_pixels(mask.prefilter(greenness), mask.prefilter(scores), months, min_clear_score)
+    clear = clear_pixels(mask.prefilter(_greenness(pixels)), mask.prefilter(scores), months, min_clear_score)
     cells = exact_quantiles(clear, ["month_start", "gx", "gy"], ["ndvi"], MEDIAN, depth)
     per_area = mask.clip(cells).groupBy("area_id", "month_start")
     return per_area.agg(F.count("*").alias("n_cells"), F.avg("ndvi_median").alias("mean_ndvi"))
+
+
+def ndvi_seasonality(spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:
+    """Fit a yearly wave to each cell's clear-sky NDVI, to tell crops from woods that a composite shows alike."""
+    scenes, pixels, scores = read_tables(spark, data_dir, *ARCHIVE_TABLES)
+    days = scenes.select("scene_id", F.dayofyear("acquired_at").alias("day_of_year"))
+    return yearly_wave(clear_pixels(_greenness(pixels), scores, days, min_clear_score), ["gx", "gy"], "ndvi")

@@ -62,7 +62,7 @@ def valid_pixel_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def pixel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every imaged cell its centre in UTM, in longitude and latitude, and in web Mercator."""
     cells = read_table(spark, data_dir, "image_pixels").select("cx", "cy").distinct()
-    centres = cells.selectExpr("*", f"{METRE_GRID.centre('cx')} AS easting", f"{METRE_GRID.centre('cy')} AS northing")
+    centres = cells.withColumns(dict(zip(("easting", "northing"), METRE_GRID.centre_point())))
     in_degrees = with_projected(centres, ("easting", "northing"), METRE_GRID.epsg, LONLAT, ("lon", "lat"))
     return with_projected(in_degrees, ("lon", "lat"), LONLAT, WEB_MERCATOR, ("web_x", "web_y"))
 

@@ -9,9 +9,9 @@ from coverloom.functions.values import class_code, class_name, is_class_code
 from coverloom.operators.bands import side_by_side
 from coverloom.operators.change import AFTER, BEFORE, class_histories, gained_cells
 from coverloom.operators.distance import steps_to_nearest
-from coverloom.operators.metrics import accuracy, class_report, cross_tabulate
+from coverloom.operators.metrics import accuracy, adjusted_areas, class_report, cross_tabulate
 from coverloom.operators.neighbourhood import majority_vote
-from coverloom.operators.patches import connected_patches
+from coverloom.operators.patches import connected_patches, sieve
 from coverloom.operators.sampling import distinct_samples
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BUILTUP, CELLS_PER_HECTARE, CLASSES, METRE_GRID, WATER
@@ -21,9 +21,11 @@ __all__ = [
     "classification_report",
     "accuracy_scores",
     "class_area_totals",
+    "class_area_estimates",
     "change_matrix",
     "change_trajectories",
     "majority_filter",
+    "small_patch_sieve",
     "cover_patches",
     "builtup_growth_patches",
     "distance_to_water",
@@ -32,7 +34,7 @@ __all__ = [
 MAP_CELL = ("obs_year", "cx", "cy")
 
 
-def _read_mapped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_mapped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the cover maps that hold one of the classes."""
     return read_table(spark, data_dir, "cover_maps").where(is_class_code("class_code"))
 
@@ -44,7 +46,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = read_table(spark, data_dir, "field_samples").where(F.col("label").isin(*CLASSES))
     per_cell = distinct_samples(samples).groupBy(*MAP_CELL, class_code("label").alias("actual")).count()
-    mapped = _read_mapped_cells(spark, data_dir).selectExpr(*MAP_CELL, "class_code AS predicted")
+    mapped = read_mapped_cells(spark, data_dir).selectExpr(*MAP_CELL, "class_code AS predicted")
     return cross_tabulate(mapped.join(per_cell, list(MAP_CELL)), ["obs_year"], weight="count")
 
 
@@ -73,10 +75,23 @@ def class_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct each year's class areas for the errors that the field samples reveal, with a 95% margin.
+
+    Counting map cells overstates a class that is often mapped by mistake. The margin assumes independent samples,
+    so it is too narrow where they come in plots. Years without samples on the map give no rows.
+    """
+    n_cells = read_mapped_cells(spark, data_dir).groupBy("obs_year", "class_code").count()
+    mapped_areas = n_cells.select(
+        "obs_year", class_name("class_code").alias("predicted"), (F.col("count") / CELLS_PER_HECTARE).alias("hectares")
+    )
+    return adjusted_areas(confusion_matrix(spark, data_dir), mapped_areas, ["obs_year"])
+
+
 def change_matrix(spark: SparkSession, data_dir: str, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
     """Measure per district how much land moved from each class to each other between two map years."""
     years = {"before": before, "after": after}
-    cells = side_by_side(_read_mapped_cells(spark, data_dir), ["cx", "cy"], ["class_code", "district_id"], years)
+    cells = side_by_side(read_mapped_cells(spark, data_dir), ["cx", "cy"], ["class_code", "district_id"], years)
     moves = cells.selectExpr(
         "district_id_after AS district_id", "class_code_before AS from_class", "class_code_after AS to_class"
     )
@@ -94,12 +109,17 @@ def change_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove speckle from the class maps by a 3 by 3 majority vote."""
-    return majority_vote(_read_mapped_cells(spark, data_dir), ["obs_year"])
+    return majority_vote(read_mapped_cells(spark, data_dir), ["obs_year"])
+
+
+def small_patch_sieve(spark: SparkSession, data_dir: str, *, min_cells: int = 10) -> DataFrame:
+    """Enforce a minimum mapping unit: patches below a tenth of a hectare take the class that surrounds them."""
+    return sieve(read_mapped_cells(spark, data_dir), ["obs_year"], min_cells)
 
 
 def cover_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the class maps into connected patches, such as lakes and towns, with their size and outline length."""
-    patches = connected_patches(_read_mapped_cells(spark, data_dir), ["obs_year"])
+    patches = connected_patches(read_mapped_cells(spark, data_dir), ["obs_year"])
     return patches.selectExpr("* EXCEPT (n_edges)", f"n_edges * {METRE_GRID.size} AS perimeter_m")
 
 

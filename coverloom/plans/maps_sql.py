@@ -44,6 +44,20 @@ CLASS_AREA_TOTALS = f"""
            count(*) / 100 AS hectares, count(*) / sum(count(*)) OVER (PARTITION BY district_id, obs_year) AS area_share
     FROM cover_maps LEFT JOIN {CLASS_TABLE} ON code = class_code GROUP BY district_id, obs_year, name"""
 
+CLASS_AREA_ESTIMATES = f"""
+    WITH areas AS (
+        SELECT obs_year, {CLASS_NAMES}[class_code + 1] AS predicted, count(*) / 100 AS hectares
+        FROM {_MAPPED} WHERE obs_year IN (SELECT obs_year FROM {_PAIRS}) GROUP BY ALL),
+    strata AS (
+        SELECT obs_year, name, predicted, hectares, count(actual) AS n,
+               coalesce(avg((actual = name)::INT), (predicted = name)::INT) AS p
+        FROM areas LEFT JOIN {_PAIRS} USING (obs_year, predicted), {CLASS_TABLE}
+        GROUP BY obs_year, name, predicted, hectares)
+    SELECT obs_year, name AS class_name, sum(if(predicted = name, hectares, 0)) AS mapped_hectares,
+           sum(hectares * p) AS estimated_hectares,
+           if(min(n) > 1, 1.96 * sqrt(sum(hectares ** 2 * p * (1 - p) / (n - 1))), NULL) AS margin_hectares
+    FROM strata GROUP BY ALL"""
+
 CHANGE_MATRIX = f"""
     SELECT later.district_id, f.name AS from_class, t.name AS to_class,
            count(*) FILTER (earlier.class_code = f.code AND later.class_code = t.code) AS n_cells,

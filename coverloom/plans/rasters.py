@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.functions.projection import LONLAT, require_supported
+from coverloom.operators.alignment import align_layers
 from coverloom.operators.bands import band_columns, band_number
 from coverloom.operators.blocks import (
     BLOCK,
@@ -26,14 +27,7 @@ from coverloom.operators.mosaic import (
     place_files,
     refused_layers,
 )
-from coverloom.operators.resample import (
-    align_layers,
-    block_windows,
-    by_target_cell,
-    pixel_windows,
-    reproject,
-    resample_files,
-)
+from coverloom.operators.resample import block_windows, by_target_cell, pixel_windows, reproject, resample_files
 from coverloom.runtime import spread
 from coverloom.sources.images import ImageSet
 from coverloom.sources.outputs import Output
@@ -220,7 +214,7 @@ def raster_reproject_utm(
 
 
 def raster_resample_bilinear(
-    spark: SparkSession, data_dir: str, *, epsg: int = METRE_GRID.epsg, target_res: float = 15
+    spark: SparkSession, data_dir: str, *, epsg: int = METRE_GRID.epsg, target_res: float | tuple[float, float] = 15
 ) -> DataFrame:
     """Resample the files of one CRS, whatever their cell size, bilinearly to one resolution."""
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)

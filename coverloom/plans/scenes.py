@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverloom.operators.archive import SceneArchive
 from coverloom.operators.areas import AreaMask, scenes_meeting_areas
 from coverloom.operators.bands import select_bands
-from coverloom.operators.joins import KeyFilter, Lookup
-from coverloom.operators.scenes import MIN_CLEAR_SCORE, OBSERVATION, SceneRules, clear_pixels, is_clear, link_scores
-from coverloom.runtime import in_parallel, local_frame, use_all_cores
+from coverloom.operators.coverage import clear_day_summary, estimated_cell_counts, survivors_by_threshold
+from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, is_clear, link_scores
+from coverloom.runtime import use_all_cores
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_tables
-from coverloom.vocabulary import BANDS, REFLECTANCE_SCALE
+from coverloom.vocabulary import BANDS, OBSERVATION, REFLECTANCE_SCALE
 
 __all__ = [
     "scene_archive_load",
@@ -28,11 +28,6 @@ __all__ = [
     "approx_clear_cell_counts",
 ]
 
-# HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
-SKETCH_BITS = 14
-# One number that tells the cells of the degree grid apart.
-CELL_NUMBER = "shiftleft(bigint(gx), 32) + gy"
-
 
 def scene_archive_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered pixels into an archive partitioned by year, and account for every row per scene.
@@ -41,37 +36,7 @@ def scene_archive_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     Rows that are stored already are skipped, so the same delivery can be loaded again safely.
     """
     scenes, pixels = read_tables(spark, data_dir, "scenes", "scene_pixels")
-    output = Output.of_job(spark, output_dir, "scene-archive")
-    catalogue = scenes.selectExpr("scene_id", "year(acquired_at) AS obs_year")
-    reason = f"""CASE WHEN obs_year IS NULL THEN 'unknown_scene'
-                      WHEN coalesce({', '.join(BANDS)}) IS NULL THEN 'no_band_values' END AS reason"""
-    judged = Lookup.of(catalogue).join(pixels, ["scene_id"], "left", ["gx", "gy"]).selectExpr("*", reason)
-    accepted = judged.where("reason IS NULL").drop("reason").dropDuplicates(list(OBSERVATION))
-    rejected = judged.where("reason IS NOT NULL").dropDuplicates(list(OBSERVATION))
-    if output.has("archive"):
-        delivered_scenes = KeyFilter.of(pixels, "scene_id")
-        accepted, rejected = (
-            rows.join(delivered_scenes.apply(output.read(table)), list(OBSERVATION), "anti")
-            for rows, table in ((accepted, "archive"), (rejected, "quarantine"))
-        )
-    receipts = (
-        judged.groupBy(*OBSERVATION, F.expr("reason IS NOT NULL AS is_rejected"))
-        .count()
-        .groupBy("scene_id")
-        .agg(
-            F.sum("count").alias("n_received"),
-            F.expr("sum(count - 1) AS n_repeated"),
-            F.count_if("is_rejected").alias("n_rejected"),
-        )
-    )
-    with output.append() as release:
-        by_year = accepted.sortWithinPartitions("obs_year", "scene_id")
-        write_archive = partial(release.write, "archive", by_year, partition_by=["obs_year"])
-        in_parallel(spark, [write_archive, partial(release.write_all, quarantine=rejected, receipts=receipts)])
-
-    loaded = output.read("archive").groupBy("scene_id").agg(F.count("*").alias("n_loaded"))
-    accounts = catalogue.join(release.read("receipts"), "scene_id", "full").join(loaded, "scene_id", "left")
-    return accounts.fillna(0, ["n_received", "n_repeated", "n_rejected", "n_loaded"])
+    return SceneArchive(Output.of_job(spark, output_dir, "scene-archive")).load(pixels, scenes)
 
 
 def scene_filter(spark: SparkSession, data_dir: str, *, rules: SceneRules = SceneRules()) -> DataFrame:
@@ -103,20 +68,7 @@ def clear_observation_coverage(spark: SparkSession, data_dir: str, *, rules: Sce
     scenes, pixels, scores = read_tables(spark, data_dir, "scenes", "scene_pixels", "cloud_scores")
     chosen = rules.select(scenes).selectExpr("scene_id", "obs_year", "date(acquired_at) AS acquired_on")
     seen = link_scores(pixels.select(*OBSERVATION), scores.where(is_clear(rules.min_clear_score)), chosen)
-    dated = seen.selectExpr("*", "if(cs_cdf IS NULL, NULL, acquired_on) AS clear_on")
-
-    # The days of a year fit into six words of 62 bits, however many scenes there are. Gaps are runs of zeros.
-    word = "bit_or(if(dayofyear(clear_on) DIV 62 = {0}, shiftleft(1L, 61 - dayofyear(clear_on) % 62), 0L))"
-    calendar = f"""concat({", ".join(f"lpad(bin({word.format(i)}), 62, '0')" for i in range(6))})"""
-    cells = dated.groupBy("obs_year", "gx", "gy").agg(
-        F.count("*").alias("n_seen"),
-        F.count("clear_on").alias("n_clear"),
-        F.min("clear_on").alias("first_clear"),
-        F.max("clear_on").alias("last_clear"),
-        F.expr(f"{calendar} AS calendar"),
-    )
-    longest_gap = "1 + length(array_max(split(btrim(calendar, '0'), '1')))"
-    return cells.selectExpr("* EXCEPT (calendar)", f"if(first_clear < last_clear, {longest_gap}, NULL) longest_gap_days")
+    return clear_day_summary(seen.withColumn("clear_on", F.when(F.col("cs_cdf").isNotNull(), F.col("acquired_on"))))
 
 
 def cloud_threshold_sweep(
@@ -127,33 +79,13 @@ def cloud_threshold_sweep(
     cloud_limits: Sequence[int] = (2, 10, 30),
     score_pcts: Sequence[int] = (50, 60, 70, 80),
 ) -> DataFrame:
-    """Count the pixels, scenes and cells that survive each pair of a scene and a pixel cloud threshold.
-
-    Passing pixels are tallied for all pairs at once, per scene and per cell. So the distinct counts are exact
-    and the archive is read only once.
-    """
-    pairs = list(product(cloud_limits, score_pcts))
+    """Count the pixels, scenes and cells that survive each pair of a scene and a pixel cloud threshold."""
     scenes, pixels, scores = read_tables(spark, data_dir, "scenes", "scene_pixels", "cloud_scores")
     chosen = rules.in_period(scenes).where(F.col("cloudy_pct") < max(cloud_limits))
     clear = clear_pixels(
         pixels.select(*OBSERVATION), scores, chosen.select("scene_id", "obs_year", "cloudy_pct"), min(score_pcts) / 100
     )
-    passing = [
-        F.expr(f"count_if(cloudy_pct < {limit} AND cs_cdf >= {pct / 100}D) AS rows_{i}")
-        for i, (limit, pct) in enumerate(pairs)
-    ]
-    units = f"stack(2, true, scene_id, false, {CELL_NUMBER}) AS (is_scene, unit)"
-    tallies = clear.selectExpr("*", units).groupBy("obs_year", "is_scene", "unit").agg(*passing)
-    years = local_frame(spark, [(year,) for year in rules.years], "obs_year int")
-    counts = [
-        f"""struct({limit} AS cloud_limit, {pct} AS score_pct,
-                   coalesce(sum(if(is_scene, rows_{i}, 0)), 0) AS n_rows,
-                   count_if(is_scene AND rows_{i} > 0) AS n_scenes,
-                   count_if(NOT is_scene AND rows_{i} > 0) AS n_cells)"""
-        for i, (limit, pct) in enumerate(pairs)
-    ]
-    per_year = tallies.unionByName(years, allowMissingColumns=True).groupBy("obs_year")
-    return per_year.agg(F.expr(f"array({', '.join(counts)}) AS counts")).selectExpr("obs_year", "inline(counts)")
+    return survivors_by_threshold(clear, rules.years, list(product(cloud_limits, score_pcts)))
 
 
 def approx_clear_cell_counts(
@@ -162,8 +94,4 @@ def approx_clear_cell_counts(
     """Estimate the distinct cells seen clear per month, per year and overall, by merging monthly sketches."""
     pixels, scores = read_tables(spark, data_dir, "scene_pixels", "cloud_scores")
     dated = pixels.selectExpr(*OBSERVATION, "trunc(date(sensed_at), 'month') AS month_start")
-    sketch = f"hll_sketch_agg({CELL_NUMBER}, {SKETCH_BITS}) AS cells"
-    months = clear_pixels(dated, scores, min_clear_score=min_clear_score).groupBy("month_start").agg(F.expr(sketch))
-    spans = "explode(array(left(string(month_start), 7), left(string(month_start), 4), 'all')) AS time_span"
-    estimate = F.expr("hll_sketch_estimate(hll_union_agg(cells)) AS n_cells")
-    return months.selectExpr(spans, "cells").groupBy("time_span").agg(estimate)
+    return estimated_cell_counts(clear_pixels(dated, scores, min_clear_score=min_clear_score))

@@ -1,6 +1,7 @@
-"""Jobs that backfill the streaming products: they replay the stored tables as deliveries and return the result.
+"""Jobs that backfill the streaming products: they stream the stored tables in batches and return the result.
 
-To follow a live landing folder instead, pass ``read_deliveries`` to the ``start`` of the same classes.
+Run again with the same output folder, a job resumes where it stopped. To follow a live landing folder instead,
+pass ``read_deliveries`` to the ``start`` of the same classes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from coverloom.streaming.pixels import (
     start_median_composite,
 )
 from coverloom.streaming.rasters import RasterArrivals
-from coverloom.streaming.runner import replay
+from coverloom.streaming.runner import read_backfill
 
 __all__ = [
     "stream_masked_indices",
@@ -34,32 +35,32 @@ __all__ = [
 ]
 
 
-def _replay_pixels(product: MaskedIndices | MonthlyCoverage | LatestClearMosaic, data_dir: str) -> DataFrame:
-    spark = product.output.spark
-    scores = read_table(spark, data_dir, "cloud_scores")
-    replay(spark, data_dir, ["scene_pixels"], lambda pixels: product.start(pixels, scores))
+def _backfilled(product: MaskedIndices | MonthlyCoverage | LatestClearMosaic, data_dir: str) -> DataFrame:
+    scores = read_table(product.output.spark, data_dir, "cloud_scores")
+    product.start(read_backfill(product.output, data_dir, "scene_pixels"), scores).awaitTermination()
     return product.read()
 
 
 def stream_masked_indices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mask, scale and index scene pixels as they arrive."""
-    return _replay_pixels(MaskedIndices(Output.of_job(spark, output_dir, "masked-indices")), data_dir)
+    return _backfilled(MaskedIndices(Output.of_job(spark, output_dir, "masked-indices")), data_dir)
 
 
 def stream_monthly_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep monthly counts of delivered and clear pixels per map tile while scenes arrive out of order."""
-    return _replay_pixels(MonthlyCoverage(Output.of_job(spark, output_dir, "monthly-coverage")), data_dir)
+    return _backfilled(MonthlyCoverage(Output.of_job(spark, output_dir, "monthly-coverage")), data_dir)
 
 
 def stream_latest_clear_mosaic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain a mosaic that always holds the latest clear observation of every cell."""
-    return _replay_pixels(LatestClearMosaic(Output.of_job(spark, output_dir, "latest-mosaic")), data_dir)
+    return _backfilled(LatestClearMosaic(Output.of_job(spark, output_dir, "latest-mosaic")), data_dir)
 
 
 def stream_score_link(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match arriving pixels with their separately arriving cloud scores, and count those scored within a week."""
     links = ScoreLinks(Output.of_job(spark, output_dir, "score-links"))
-    replay(spark, data_dir, ["scene_pixels", "cloud_scores"], links.start)
+    pixels, scores = (read_backfill(links.output, data_dir, name) for name in ("scene_pixels", "cloud_scores"))
+    links.start(pixels, scores).awaitTermination()
     return links.read()
 
 
@@ -69,9 +70,8 @@ def stream_median_composite(
     """Keep the yearly median composite current as scene pixels arrive."""
     scenes, scores = read_tables(spark, data_dir, "scenes", "cloud_scores")
     output = Output.of_job(spark, output_dir, "stored-composite")
-    replay(
-        spark, data_dir, ["scene_pixels"], lambda pixels: start_median_composite(pixels, scenes, scores, output, rules)
-    )
+    pixels = read_backfill(output, data_dir, "scene_pixels")
+    start_median_composite(pixels, scenes, scores, output, rules).awaitTermination()
     return StoredComposite(output).read()
 
 
@@ -79,7 +79,7 @@ def stream_raster_arrivals(spark: SparkSession, data_dir: str, output_dir: str |
     """Track raster files while their blocks arrive, and tell which are complete and ready for processing."""
     output = Output.of_job(spark, output_dir, "raster-arrivals")
     arrivals = RasterArrivals(output, read_table(spark, data_dir, "rasters"))
-    replay(spark, data_dir, ["raster_blocks"], arrivals.start)
+    arrivals.start(read_backfill(output, data_dir, "raster_blocks")).awaitTermination()
     return arrivals.read()
 
 
@@ -89,5 +89,5 @@ def stream_classify_pixels(
     """Classify image pixels with a stored model as new imagery lands."""
     classes = PixelClasses(Output.of_job(spark, output_dir, "pixel-classes"))
     model = stored_model(classes.output, data_dir, model_dir)
-    replay(spark, data_dir, ["image_pixels"], lambda pixels: classes.start(pixels, model))
+    classes.start(read_backfill(classes.output, data_dir, "image_pixels"), model).awaitTermination()
     return classes.read()

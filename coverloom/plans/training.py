@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from coverloom.functions.values import class_code, class_name, is_complete
 from coverloom.learning.boosting import BoostingSettings, fit_boosted_trees
 from coverloom.learning.classifier import Classifier, TrainingSet
 from coverloom.learning.evaluation import accuracy_by_model, confusion, evaluation_tables
-from coverloom.learning.forest import ForestSettings, feature_importances, fit_forest
+from coverloom.learning.forest import ForestSettings, feature_importances, fit_forest, fit_forests
 from coverloom.learning.tuning import CANDIDATE, SearchGrid, fold_scores, rank_candidates
 from coverloom.operators.bands import with_indices
 from coverloom.operators.metrics import accuracy
@@ -35,7 +35,7 @@ from coverloom.operators.sampling import (
 )
 from coverloom.plans.labels import FEATURE, ingest_polygons, training_samples
 from coverloom.plans.samples import read_usable_samples
-from coverloom.runtime import checkpoint, in_parallel, spread
+from coverloom.runtime import checkpoint, in_parallel, spread, union_all
 from coverloom.sources.files import Folder
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
@@ -259,11 +259,13 @@ def forest_plot_cross_validation(
     fold_sizes = dict(samples.groupBy("fold_no").count().collect())
     if len(fold_sizes) < 2:
         raise TooFewSamplesError("Cross-validation needs usable samples from at least two plots")
+    everyone = TrainingSet(samples, sum(fold_sizes.values()), BANDS, SAMPLE_KEY)
+    forests = fit_forests(
+        [(everyone.without_fold(fold_no, everyone.n_rows - size), settings) for fold_no, size in fold_sizes.items()]
+    )
 
-    def validate(fold_no: int) -> DataFrame:
-        is_held_out, n_others = F.col("fold_no") == fold_no, sum(fold_sizes.values()) - fold_sizes[fold_no]
-        forest = fit_forest(TrainingSet(samples.where(~is_held_out), n_others, BANDS, SAMPLE_KEY), settings)
-        predictions = forest.classify(samples.where(is_held_out), "code", "shares").select(
+    def validate(fold_no: int, forest: Classifier) -> DataFrame:
+        predictions = forest.classify(samples.where(F.col("fold_no") == fold_no), "code", "shares").select(
             "sample_id",
             "plot_id",
             "label",
@@ -273,8 +275,8 @@ def forest_plot_cross_validation(
         )
         return checkpoint(predictions)
 
-    folds = in_parallel(spark, [partial(validate, fold_no) for fold_no in fold_sizes], at_once=2)
+    folds = in_parallel(spark, [partial(validate, *fold) for fold in zip(fold_sizes, forests)])
     with Output.of_job(spark, output_dir, "plot-validation").replace() as release:
-        release.write("predictions", reduce(DataFrame.unionByName, folds).hint("rebalance"))
+        release.write("predictions", union_all(folds).hint("rebalance"))
         release.write("accuracy", accuracy(confusion(release.read("predictions"), ["fold_no"]), ["fold_no"]))
     return release.read("predictions")

@@ -41,13 +41,15 @@ class ImageSet:
     def headers(self, pixels: DataFrame) -> DataFrame:
         """One row per image with its CRS, top left corner, cell size, extent in cells and band names."""
         grid = self.grid
+        west, south = F.min(grid.x), F.min(grid.y)
+        east, north = (F.max(axis).cast("long") + 1 for axis in (grid.x, grid.y))
         headers = pixels.groupBy(*self.key).agg(
             F.lit(grid.epsg).alias("epsg"),
-            F.expr(grid.border(f"min({grid.x})")).alias("x0"),
-            F.expr(grid.border(f"max({grid.y}) + 1L")).alias("y0"),
+            grid.border(west).alias("x0"),
+            grid.border(north).alias("y0"),
             F.lit(grid.res).alias("res"),
-            F.expr(f"max({grid.x}) + 1L - min({grid.x})").alias("width"),
-            F.expr(f"max({grid.y}) + 1L - min({grid.y})").alias("height"),
+            (east - west).alias("width"),
+            (north - south).alias("height"),
             F.lit([band.upper() for band in self.bands]).alias("band_names"),
         )
         return headers.withColumn("class_names", F.lit(list(self.class_names))) if self.class_names else headers

@@ -34,8 +34,9 @@ class Release:
     def path(self, name: str) -> str:
         return f"{self.output.path}/{name}/release={self.number}"
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(self.path(table))
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer.partitionBy(*partition_by).parquet(self.path(table))
         self.schemas[table] = rows.schema.jsonValue()
 
     def write_all(self, **tables: DataFrame) -> None:

@@ -12,6 +12,8 @@ from coverloom.sources.files import Folder
 from coverloom.vocabulary import BANDS
 
 FILES_PER_BATCH = 10_000
+# By default Spark skips a file that is a week older than the newest, which a late delivery may well be.
+MAX_FILE_AGE = "36500d"
 
 _COUNTS = ", ".join(f"{band} int" for band in BANDS)
 _REFLECTANCES = ", ".join(f"{band} double" for band in BANDS)
@@ -42,6 +44,13 @@ SCHEMAS = {
     "cover_maps": "district_id bigint, obs_year int, cx int, cy int, class_code int",
 }
 
+# Stored types that may stand for a declared one. Spark takes small ids in the names of partition folders for ints.
+_ALSO_ACCEPTED = {"bigint": "int", "timestamp_ntz": "timestamp"}
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
@@ -49,16 +58,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet fills a declared column that the files lack with nulls, which would pass for a fully masked band.
     So the stored schema is compared with the declared one first.
     """
-    folder, file_name = Folder(spark, str(data_dir)), f"{name}.parquet"
-    path = f"{folder.path}/{file_name}"
-    if not folder.exists(file_name):
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).exists():
         raise MissingInputError(f"Input table {name} not found at {path}")
     declared = StructType.fromDDL(SCHEMAS[name])
     stored = dict(spark.read.parquet(path).dtypes)
+    expected = {field.name: field.dataType.simpleString() for field in declared}
     problems = [
-        f"{field.name} is {stored.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-        for field in declared
-        if stored.get(field.name) != field.dataType.simpleString()
+        f"{column} is {stored.get(column, 'missing')}, expected {kind}"
+        for column, kind in expected.items()
+        if stored.get(column) not in (kind, _ALSO_ACCEPTED.get(kind, kind))
     ]
     if problems:
         raise SchemaMismatchError(f"Input table {name} at {path}: {'; '.join(problems)}")
@@ -72,11 +81,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_deliveries(
     spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files of table ``name`` that land anywhere below ``landing_dir``, as a stream."""
+    """The Parquet files of table ``name`` that land in ``landing_dir`` or its partition folders, as a stream."""
     if not Folder(spark, landing_dir).exists():
         raise MissingInputError(f"Landing folder of {name} not found at {landing_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(landing_dir)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(landing_dir)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:

@@ -18,19 +18,11 @@ from coverloom.functions.values import reflectances
 from coverloom.operators.bands import select_bands, with_indices
 from coverloom.operators.composite import StoredComposite, with_map_tile
 from coverloom.operators.joins import KeyFilter
-from coverloom.operators.scenes import (
-    MIN_CLEAR_SCORE,
-    OBSERVATION,
-    SceneRules,
-    clear_pixels,
-    deepest_stack,
-    is_clear,
-    link_scores,
-)
+from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, deepest_stack, is_clear, link_scores
 from coverloom.runtime import cached
 from coverloom.sources.outputs import Output, Release
 from coverloom.streaming.runner import publish_batches
-from coverloom.vocabulary import BANDS
+from coverloom.vocabulary import BANDS, OBSERVATION
 
 # A score counts as on time if it follows its pixel within this many hours.
 LINK_HOURS = 168

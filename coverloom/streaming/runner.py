@@ -1,4 +1,4 @@
-"""Running a stream into an output exactly once, and replaying stored tables as deliveries.
+"""Running a stream into an output exactly once, and feeding it from stored tables.
 
 Imagery can be published years late, and its copies later still, so no watermark could ever release state.
 The streams therefore keep none in Spark. What they need to remember lies in their output tables, of which a
@@ -7,20 +7,18 @@ micro-batch reads only the scenes, tiles or files that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coverloom.runtime import in_parallel, new_work_folder
-from coverloom.sources.files import Folder
+from coverloom.errors import ResumeConflictError
 from coverloom.sources.outputs import Output, Release
-from coverloom.sources.tables import FILES_PER_BATCH, read_deliveries, read_table
+from coverloom.sources.tables import FILES_PER_BATCH, read_deliveries, read_table, table_path
 
-# A replay cuts its tables into three deliveries. The stream is stopped and restarted before the last.
-DELIVERIES_PER_RUN = ((0, 1), (2,))
+# A backfill is cut into about this many batches, or more, so that a stop loses only a part of its work.
+BACKFILL_BATCHES = 3
 
 
 def started(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
@@ -43,41 +41,27 @@ def publish_batches(
     return started(stream.writeStream.foreachBatch(publish), output, interval)
 
 
-def _cut_into_deliveries(table: DataFrame, folder: Folder, n_deliveries: int) -> int:
-    """Write the rows unchanged, each file's in order of arrival. Returns the number of files per delivery."""
-    arrival = F.col("_metadata.row_index")
-    n_rows = table.select(arrival.alias("arrival")).selectExpr("max(arrival) + 1").first()[0]
-    first = Folder(table.sparkSession, f"{folder.path}/waiting/delivery=0")
-    if n_rows:
-        numbered = table.withColumn("delivery", F.floor(arrival * n_deliveries / n_rows))
-        numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
-    else:
-        table.write.parquet(first.path)
-    folder.make("landed")
-    return len(first.names())
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    start: Callable[..., StreamingQuery],
-    runs: Sequence[Sequence[int]] = DELIVERIES_PER_RUN,
-) -> None:
-    """Backfill a streaming job from stored tables. ``start`` gets one stream per table, once per run."""
-    folders = [Folder(spark, new_work_folder(spark, name)) for name in tables]
-    n_deliveries = sum(map(len, runs))
-    cuts = [
-        partial(_cut_into_deliveries, read_table(spark, data_dir, name), folder, n_deliveries)
-        for name, folder in zip(tables, folders)
-    ]
-    streams = [
-        read_deliveries(spark, f"{folder.path}/landed", name, min(n_files, FILES_PER_BATCH))
-        for name, folder, n_files in zip(tables, folders, in_parallel(spark, cuts))
-    ]
-    for deliveries in runs:
-        for folder in folders:
-            for number in deliveries:
-                if folder.exists(f"waiting/delivery={number}"):
-                    folder.rename(f"waiting/delivery={number}", f"landed/{number}")
-        start(*streams).awaitTermination()
+def _split_copy(table: DataFrame, name: str, copies: Output) -> Release:
+    """The release that holds the table's rows, unchanged, in several files. A restart finds it again."""
+    n_rows = table.count()
+    if not copies.has(name):
+        with copies.replace(n_rows=n_rows) as release:
+            release.write(name, table, rows_per_file=math.ceil(n_rows / BACKFILL_BATCHES))
+    if copies.notes()["n_rows"] != n_rows:
+        raise ResumeConflictError(f"The table {name} has changed since it was copied to {copies.path}")
+    return copies.releases()[-1]
+
+
+def read_backfill(output: Output, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream of several batches, for the job that writes ``output``.
+
+    Batches consist of whole files, which are read where they lie. Only a table of too few files is copied first.
+    """
+    table, path = read_table(output.spark, data_dir, name), table_path(data_dir, name)
+    copies = Output(output.spark, f"{output.path}/_backfill/{name}")
+    n_files = len(table.inputFiles())
+    if n_files < BACKFILL_BATCHES or copies.has(name):
+        copy = _split_copy(table, name, copies)
+        path, n_files = copy.path(name), len(copy.read(name).inputFiles())
+    files_per_batch = min(math.ceil(n_files / BACKFILL_BATCHES), FILES_PER_BATCH)
+    return read_deliveries(output.spark, path, name, files_per_batch)

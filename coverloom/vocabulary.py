@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The twelve Sentinel-2 surface reflectance bands, in file order.
 BANDS = ("b1", "b2", "b3", "b4", "b5", "b6", "b7", "b8", "b8a", "b9", "b11", "b12")
 # The bands sensed at 10 m. The others are sensed at 20 or 60 m.
@@ -21,6 +24,10 @@ BARREN, BUILTUP, VEGETATION, WATER = range(len(CLASSES))
 # The columns that name one prepared image, and one pixel of it.
 IMAGE = ("site_id", "obs_year")
 IMAGE_PIXEL = (*IMAGE, "cx", "cy")
+# The columns that name one pixel of a scene, one cell of a yearly composite, and one square tile of a grid.
+OBSERVATION = ("scene_id", "gx", "gy")
+YEARLY_CELL = ("obs_year", "gx", "gy")
+TILE = ("tile_x", "tile_y")
 
 
 @dataclass(frozen=True)
@@ -41,17 +48,21 @@ class Grid:
     def res(self) -> float:
         return self.size / self.per
 
-    def border(self, index: str) -> str:
-        """SQL for the coordinate of the west or south border of cell number ``index``."""
-        return f"(({index}) * {self.size}D / {self.per}D)"
+    def border(self, index: Column) -> Column:
+        """The coordinate of the west or south border of cell number ``index``."""
+        return index * float(self.size) / self.per
+
+    def centre(self, index: Column) -> Column:
+        """The coordinate of the centre of cell number ``index``."""
+        return self.border(index + 0.5)
 
-    def centre(self, index: str) -> str:
-        """SQL for the coordinate of the centre of cell number ``index``."""
-        return self.border(f"{index} + 0.5D")
+    def centre_point(self) -> tuple[Column, Column]:
+        """The centre of the cell of each row."""
+        return self.centre(F.col(self.x)), self.centre(F.col(self.y))
 
-    def in_cells(self, coordinate: str) -> str:
-        """SQL for a coordinate measured in cells."""
-        return f"(({coordinate}) * {self.per}D / {self.size}D)"
+    def in_cells(self, coordinate: Column) -> Column:
+        """A coordinate measured in cells."""
+        return coordinate * float(self.per) / self.size
 
 
 DEGREE_GRID = Grid(epsg=4326, x="gx", y="gy", size=1, per=10_000)

@@ -24,6 +24,8 @@ def test_quantiles_equal_numpy(spark, monkeypatch, sort_limit):
         "long tail": random.standard_cauchy(30_000).tolist(),
         "ascending": [float(value) for value in range(9_000)],
         "mostly equal": [0.0] * 8_000 + random.normal(size=100).tolist(),
+        "all in one bin": random.normal(0.3, 1e-9, 5_000).tolist(),
+        "every magnitude": (random.choice([-1, 1], 3_000) * 10 ** random.uniform(-300, 307, 3_000)).tolist(),
         "two halves": [1.0] * 3_000 + [2.0] * 3_000,
         "mostly null": [None] * 5_000 + [1.0, 2.0, 3.0, 10.0],
         "all null": [None] * 2_000,

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coverloom.errors import SchemaMismatchError, UnsupportedCrsError
+from coverloom.functions.geometry import make_point
 from coverloom.functions.projection import project_points, with_projected
 from coverloom.functions.spectral import INDEX_BANDS, INDICES, clipped_ratio
 from coverloom.functions.values import class_code, class_name
@@ -81,10 +82,10 @@ def test_utm_is_true_to_a_hundredth_of_a_millimetre(spark, epsg, meridian, sign,
 
 
 def test_web_mercator_world_is_square(spark):
-    corner = project_points("array(named_struct('x', 180D, 'y', 85.0511287798066D))", 4326, 3857)
-    assert spark.sql(f"SELECT inline({corner})").first() == pytest.approx((20037508.3428, 20037508.3428), abs=1e-3)
+    corner = project_points(F.array(make_point(F.lit(180.0), F.lit(85.0511287798066))), 4326, 3857)
+    assert spark.range(1).select(F.inline(corner)).first() == pytest.approx((20037508.3428, 20037508.3428), abs=1e-3)
 
 
 def test_an_unknown_crs_is_refused():
     with pytest.raises(UnsupportedCrsError, match="27700"):
-        project_points("ring", 27700, 32643)
+        project_points(F.col("ring"), 27700, 32643)

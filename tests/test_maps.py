@@ -1,14 +1,14 @@
-from collections import deque
+from collections import Counter, deque
 
 import numpy as np
 import pytest
 
-from coverloom.operators import distance, patches
+from coverloom.operators import components, distance, patches
 from coverloom.operators.metrics import accuracy, class_report, cross_tabulate
 from coverloom.plans import maps
 from coverloom.runtime import local_frame
 from coverloom.vocabulary import CLASSES
-from tests.support import map_cell, rows_of, run_sql, write_tables
+from tests.support import field_sample, map_cell, rows_of, run_sql, write_tables
 
 EDGES = [(1, 0), (-1, 0), (0, 1), (0, -1)]
 EDGES_AND_CORNERS = [*EDGES, (1, 1), (1, -1), (-1, 1), (-1, -1)]
@@ -41,6 +41,24 @@ def test_zero_denominators_score_zero(spark):
     assert accuracy(matrix).first().balanced_accuracy == 0.25
 
 
+def test_area_estimates_move_misread_ground_to_its_true_class(spark, tables):
+    cells = [map_cell(x, 0, 2 if x < 300 else 3, year) for x in range(400) for year in (2014, 2019, 2024)]
+    found = {0: "Vegetation", 1: "Vegetation", 2: "Vegetation", 3: "Barren", 300: "Water", 301: "Water", 302: "water"}
+    samples = [field_sample(x, label, cx=x, cy=0) for x, label in found.items()] * 2
+    samples += [field_sample(1_000, "Builtup", obs_year=2024, cx=0, cy=0), field_sample(1_001, "Water")]
+    margin = pytest.approx(1.96 * 3 * 0.25)
+    assert rows_of(maps.class_area_estimates(spark, tables(cover_maps=cells, field_samples=samples))) == [
+        (2019, "Barren", 0, 0.75, margin),
+        (2019, "Builtup", 0, 0, 0),
+        (2019, "Vegetation", 3, 2.25, margin),
+        (2019, "Water", 1, 1, 0),
+        (2024, "Barren", 0, 0, None),
+        (2024, "Builtup", 0, 3, None),
+        (2024, "Vegetation", 3, 0, None),
+        (2024, "Water", 1, 1, None),
+    ]
+
+
 @pytest.fixture(scope="module")
 def tangled_maps(tmp_path_factory) -> str:
     """Noise with absent cells around the origin, a far island, a winding corridor, and a year without water."""
@@ -63,8 +81,8 @@ def tangled_maps(tmp_path_factory) -> str:
 def map_dir(request, data_dir, tangled_maps, tables, monkeypatch) -> str:
     if request.param == "sample maps":
         return data_dir
-    monkeypatch.setattr(patches, "FIRST_TILE_SIDE", 6)
-    monkeypatch.setattr(patches, "BORDER_CELLS_PER_TASK", 300)
+    monkeypatch.setattr(patches, "TILE_SIDE", 6)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 20)
     monkeypatch.setattr(distance, "TILE_SIDE", 8)
     monkeypatch.setattr(distance, "TILE_RIM", 1)
     return tables(cover_maps=[]) if request.param == "no maps" else tangled_maps
@@ -122,6 +140,20 @@ def test_growth_patches_match_a_flood_fill(spark, map_dir):
     assert rows_of(maps.builtup_growth_patches(spark, map_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("min_cells", [1, 4])
+def test_the_sieve_matches_a_flood_fill(spark, map_dir, min_cells):
+    expected = []
+    for year, sheet in sheets(map_dir).items():
+        found = [patch for code in range(4) for patch in flood({cell for cell in sheet if sheet[cell] == code}, EDGES)]
+        kept = {cell for patch in found if len(patch) >= min_cells for cell in patch}
+        for patch in found:
+            around = [(x + dx, y + dy) for x, y in patch - kept for dx, dy in EDGES]
+            edges = Counter(sheet[cell] for cell in around if cell in kept)
+            code = max(sorted(edges), key=edges.get, default=sheet[min(patch)])
+            expected += [(year, *cell, sheet[cell], cell not in kept, code) for cell in patch]
+    assert rows_of(maps.small_patch_sieve(spark, map_dir, min_cells=min_cells)) == sorted(expected)
+
+
 def test_distances_match_a_breadth_first_search(spark, map_dir):
     expected = []
     for year, sheet in sheets(map_dir).items():

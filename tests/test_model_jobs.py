@@ -162,8 +162,10 @@ def test_every_complete_pixel_is_classified(spark, data_dir, class_maps, output_
     assert (header.epsg, header.class_names) == (32643, list(CLASSES))
 
 
-def test_streamed_classes_equal_those_of_the_batch_job(spark, data_dir, model_dir, class_maps):
-    assert_same_rows(streams.stream_classify_pixels(spark, data_dir, model_dir=model_dir), class_maps.drop("class_name"))
+def test_streamed_classes_equal_those_of_the_batch_job(spark, data_dir, model_dir, class_maps, output_dir):
+    for _ in range(2):
+        streamed = streams.stream_classify_pixels(spark, data_dir, output_dir, model_dir=model_dir)
+        assert_same_rows(streamed, class_maps.drop("class_name"))
 
 
 def test_a_restart_keeps_its_model_and_its_finished_maps(spark, data_dir, model_dir, class_maps, output_dir):

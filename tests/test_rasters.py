@@ -134,6 +134,15 @@ def test_cubic_convolution_reproduces_a_parabola(spark, tmp_path):
     assert np.allclose(inner.cell_value, ((inner.px_col + 0.5) / 2 - 0.5) ** 2)
 
 
+def test_target_cells_may_be_wider_than_high(spark, tmp_path):
+    rows, columns = np.mgrid[:70, :140]
+    tables = read_tables(spark, write_rasters(tmp_path, raster(1, [1000 * rows + columns], 16)), *rasters.RASTER_TABLES)
+    cells = resample_files(*tables, (40, 5), "bilinear").toPandas()
+    assert len(cells) == 35 * 140
+    source_row = ((cells.px_row + 0.5) / 2 - 0.5).clip(0, 69)
+    assert np.allclose(cells.cell_value, 1000 * source_row + (cells.px_col + 0.5) * 4 - 0.5, rtol=1e-12)
+
+
 def test_bad_resampling_requests_are_refused(spark, awkward_files):
     with pytest.raises(ValueError, match="lanczos"):
         resample_files(*read_tables(spark, awkward_files, *rasters.RASTER_TABLES), 10, "lanczos")

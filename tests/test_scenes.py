@@ -7,7 +7,7 @@ from coverloom.errors import ImageTooLargeError, ResumeConflictError
 from coverloom.operators.composite import StoredComposite
 from coverloom.operators.scenes import SceneRules
 from coverloom.plans import composites, composites_sql, scenes, scenes_sql
-from coverloom.plans.common_sql import ALL_BANDS
+from coverloom.plans.common_sql import ALL_BANDS, from_utm
 from coverloom.sources.images import ResumableExport
 from coverloom.sources.outputs import Output, Release
 from tests.support import (
@@ -168,6 +168,44 @@ def test_resampling_keeps_cells_without_any_band(spark, tables):
     assert_same_rows(composites.composite_resample_10m(spark, folder), expected, 1e-9)
 
 
+def test_composites_can_be_resampled_into_utm(spark, tables):
+    pixels = [scene_pixel(1, 750_000 + x, 200_000 + y, 500 + 100 * min(x, 8) // 4) for x, y in np.ndindex(12, 70)]
+    folder = tables(
+        scenes=[scene(1)],
+        scene_pixels=pixels,
+        cloud_scores=map(score, pixels),
+        study_areas=[area(1, box(74.9, 19.9, 75.1, 20.1))],
+    )
+    centres = from_utm("(FROM range(49_990, 50_020) east(cx), range(221_100, 221_300) north(cy))")
+    expected = f"""
+        SELECT cx::INT AS tx, cy::INT AS ty, b1 / 10000 AS b1
+        FROM {centres} JOIN scene_pixels ON gx = floor(lon * 10000) AND gy = floor(lat * 10000)"""
+    resampled = composites.composite_resample_10m(spark, folder, epsg=32643).select("tx", "ty", "b1").toArrow()
+    assert resampled.num_rows > len(pixels)
+    assert_same_rows(resampled, run_sql(folder, expected))
+
+
+def test_the_yearly_wave_is_the_least_squares_fit(spark, tables):
+    random = np.random.default_rng(13)
+    days = sorted(random.choice(np.arange(1, 366), 40, replace=False).tolist())
+    catalogue = [scene(day, str(np.datetime64("2018-12-31") + day), cloudy_pct=None) for day in days]
+    seen_on = {0: days, 1: days[::7], 2: days[::9], 3: days[:7]}
+    pixels = [scene_pixel(day, gx, 0, b8=int(random.integers(5_000))) for gx in seen_on for day in seen_on[gx]]
+    unusable = [scene_pixel(days[1], 1, 0, b8=None), scene_pixel(days[2], 1, 0, 0), scene_pixel(999, 1, 0)]
+    scores = [*map(score, pixels + unusable), score(cloudy := scene_pixel(days[3], 1, 0), 0.1)]
+    folder = tables(scenes=catalogue, scene_pixels=[*pixels, *pixels[::3], *unusable, cloudy], cloud_scores=scores)
+    waves = {row.gx: row for row in composites.ndvi_seasonality(spark, folder).collect()}
+
+    assert {gx: wave.n_values for gx, wave in waves.items()} == {0: 40, 1: 6, 2: 5, 3: 7}
+    assert waves[2][3:] == waves[3][3:] == (None, None, None)
+    for gx in (0, 1):
+        angles = 2 * np.pi * np.array(seen_on[gx]) / 365.25
+        ndvi = [(pixel["b8"] - pixel["b4"]) / (pixel["b8"] + pixel["b4"]) for pixel in pixels if pixel["gx"] == gx]
+        terms = np.column_stack([np.ones_like(angles), np.cos(angles), np.sin(angles)])
+        fitted = waves[gx].level + waves[gx].amplitude * np.cos(angles - 2 * np.pi * waves[gx].peak_day / 365.25)
+        assert fitted == pytest.approx(terms @ np.linalg.lstsq(terms, ndvi, rcond=None)[0])
+
+
 def test_approximate_medians_stay_within_their_rank_error(spark, data_dir, tables):
     deep = [scene_pixel(n, 0, 0, value) for n, value in enumerate(np.random.default_rng(3).permutation(20_000).tolist())]
     for folder in (data_dir, tables(scene_pixels=deep, cloud_scores=map(score, deep))):

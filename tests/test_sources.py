@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,6 +30,15 @@ def test_a_missing_or_mistyped_band_is_refused(spark, tables, damage, message):
         read_table(spark, folder, "scene_pixels")
 
 
+def test_narrow_ids_and_timestamps_with_a_zone_are_read_as_declared(spark, tables):
+    folder = tables(scene_pixels=[pixel := scene_pixel(1, 0, 0, sensed="2019-12-31 23:30")])
+    table = pq.read_table(f"{folder}/scene_pixels.parquet")
+    table = table.set_column(0, "scene_id", table["scene_id"].cast("int32"))
+    table = table.set_column(3, "sensed_at", table["sensed_at"].cast(pa.timestamp("us", "UTC")))
+    pq.write_table(table, f"{folder}/scene_pixels.parquet")
+    assert read_table(spark, folder, "scene_pixels").where("scene_id = 1").first().asDict() == pixel
+
+
 def pairs(spark, *rows):
     return spark.sql(f"VALUES {', '.join(map(str, rows))} AS pairs(key, value)")
 

@@ -1,5 +1,6 @@
 """Each stream must reach the same result however its rows are cut, repeated, delayed or interrupted."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coverloom.errors import ResumeConflictError
 from coverloom.operators.composite import StoredComposite
 from coverloom.plans import streams, streams_sql
 from coverloom.sources.outputs import Output, Release
@@ -113,6 +115,41 @@ def test_crashes_and_compaction_lose_and_double_nothing(spark, folder, tmp_path,
     assert_same_rows(run(3, 4).product.read(), run_sql(folder, getattr(streams_sql, name.upper())))
 
 
+def test_a_stopped_backfill_resumes_but_refuses_a_changed_table(spark, folder, tables, output_dir, monkeypatch):
+    publish = Release.publish
+
+    def die_in_the_second_batch(release: Release) -> None:
+        if release.notes.get("last_batch", [None, 0])[1] == 1:
+            raise OSError("lost in the second batch")
+        publish(release)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
+        patched.setattr(Release, "publish", die_in_the_second_batch)
+        streams.stream_masked_indices(spark, folder, output_dir)
+    assert len(Output(spark, output_dir).releases()) == 1
+    for _ in range(2):
+        resumed = streams.stream_masked_indices(spark, folder, output_dir)
+        assert_same_rows(resumed, run_sql(folder, streams_sql.STREAM_MASKED_INDICES))
+        assert len(Output(spark, output_dir).releases()) == 3
+    with pytest.raises(ResumeConflictError, match="scene_pixels"):
+        streams.stream_masked_indices(spark, tables(scene_pixels=[], cloud_scores=[]), output_dir)
+
+
+def test_a_table_of_many_files_is_streamed_in_place_however_old_they_are(spark, folder, tmp_path, output_dir):
+    pixels = pq.read_table(f"{folder}/scene_pixels.parquet")
+    (tmp_path / "cloud_scores.parquet").hardlink_to(f"{folder}/cloud_scores.parquet")
+    table = tmp_path / "scene_pixels.parquet"
+    pq.write_to_dataset(pixels[:100], table, ["scene_id"], basename_template="early-{i}.parquet")
+    streams.stream_monthly_coverage(spark, str(tmp_path), output_dir)
+
+    pq.write_to_dataset(pixels[100:], table, ["scene_id"], basename_template="late-{i}.parquet")
+    for late in table.rglob("late-*"):
+        os.utime(late, (0, 0))
+    counts = streams.stream_monthly_coverage(spark, str(tmp_path), output_dir)
+    assert_same_rows(counts, run_sql(folder, streams_sql.STREAM_MONTHLY_COVERAGE))
+    assert not Path(output_dir, "_backfill").exists()
+
+
 def test_linked_pixels_are_stored_once_with_bands_and_score(spark, folder, output_dir):
     streams.stream_score_link(spark, folder, output_dir)
     expected = """

@@ -21,7 +21,8 @@ Job = Callable[..., DataFrame]
 
 def jobs() -> dict[str, Job]:
     """The jobs that the modules of ``coverloom.plans`` export, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 

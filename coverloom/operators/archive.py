@@ -51,8 +51,8 @@ def _sorted_out(pixels: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, Dat
     """The distinct rows that can be archived, and the others with a ``reason``."""
     reason = F.when(F.col("obs_year").isNull(), "unknown_scene").when(F.coalesce(*BANDS).isNull(), "no_band_values")
     dated = Lookup.of(catalogue).join(pixels, ["scene_id"], "left", spread_by=["gx", "gy"])
-    judged = dated.withColumn("reason", reason)
-    accepted, rejected = judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+    screened = dated.withColumn("reason", reason)
+    accepted, rejected = screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
     return accepted.dropDuplicates(list(OBSERVATION)), rejected.dropDuplicates(list(OBSERVATION))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import Lookup
-from coverloom.runtime import checkpoint
+from coverloom.runtime import work_table
 
 # The most links that one task is given to solve.
 LINKS_PER_TASK = 1_000_000
@@ -66,8 +66,9 @@ def connected_components(links: DataFrame, scope: Sequence[str], seed: int = 0)
     if n_links <= LINKS_PER_TASK:
         return links.groupBy(*scope).applyInPandas(_solve, links.withColumnRenamed("other", "component").schema)
 
-    leaders = checkpoint(_leaders(links, scope, seed))
-    smaller = checkpoint(_contracted(links, Lookup.of_size(leaders, 2 * n_links), scope))
+    leaders = work_table(_leaders(links, scope, seed), "leaders")
+    smaller = work_table(_contracted(links, Lookup.of_size(leaders, 2 * n_links), scope), "links")
     merged = connected_components(smaller, scope, seed + 1).withColumnRenamed("node", "leader")
-    members = Lookup.counted(merged).join(leaders, [*scope, "leader"], "left", spread_by=["node"])
+    components = Lookup.of_size(work_table(merged, "components"), 2 * n_links)
+    members = components.join(leaders, [*scope, "leader"], "left", spread_by=["node"])
     return members.select(*scope, "node", F.coalesce("component", "leader").alias("component"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from coverloom.operators.joins import Lookup
 from coverloom.runtime import spread
 from coverloom.vocabulary import CLASSES, TILE
 
@@ -28,6 +29,12 @@ def by_tile(cells: DataFrame, image: Sequence[str], side: int, rim: int = 0) ->
     return spread(with_tiles(cells, side, rim), *image, *TILE).groupBy(*image, *TILE)
 
 
+def surroundings(cells: DataFrame, centres: DataFrame, image: Sequence[str]) -> DataFrame:
+    """The cells in the tiles that hold a neighbour of any of the ``centres``; no others matter for those."""
+    tiles = with_tiles(centres, TILE_SIDE, rim=1).select(*image, *TILE).distinct()
+    return Lookup.counted(tiles).join(with_tiles(cells, TILE_SIDE), tiles.columns, "semi").drop(*TILE)
+
+
 def aggregate_neighbourhoods(cells: DataFrame, image: Sequence[str], *aggregates: str) -> DataFrame:
     """Evaluate SQL ``aggregates`` for every cell that has a row, over the rows at most one cell away.
 

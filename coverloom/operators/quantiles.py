@@ -1,8 +1,8 @@
-"""Exact quantiles per group, for groups of any size.
+"""Quantiles per group, for groups of any size.
 
-Groups of at most ``SORT_LIMIT`` rows are sorted in place. Larger ones are never gathered. One pass builds a
-histogram, which tells the bin that holds each wanted rank, and a second ranks only the distinct values in those
-bins. That ranking is distributed too, so even a group whose values all share one bin overloads no task.
+For exact ones, groups of at most ``SORT_LIMIT`` rows are sorted in place. Larger ones are never gathered. One pass
+builds a histogram, which tells the bin that holds each wanted rank, and a second ranks only the distinct values in
+those bins. That ranking is distributed too, so even a group whose values all share one bin overloads no task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ SORT_LIMIT = 32_768
 BIN_GROWTH = 1 / 256
 EVEN_BINS_BELOW = 1e-3
 
+# KLL sketches of this size miss a rank by less than 0.03% in 99 cases of 100, and practically never by 0.1%.
+SKETCH_SIZE = 12_800
+# The sketches of a group are merged by this many tasks first, so that none receives those of all input partitions.
+SKETCH_MERGERS = 256
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -74,6 +79,26 @@ def exact_quantiles(
     return _by_sorting(small_rows, keys, columns, quantiles).unionByName(selected)
 
 
+def approximate_quantiles(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Estimate ``<column>_<name>`` in a single pass, for a few very large groups. ``<column>_n`` is exact."""
+    partly_merged = (
+        rows.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy(*keys, "merger")
+        .agg(*[F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in columns])
+    )
+    merges = [F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in columns]
+    sketches = partly_merged.groupBy(*keys).agg(*merges)
+    results = {}
+    for name in columns:
+        results[f"{name}_n"] = n_values = F.kll_sketch_get_n_double(name)
+        for label, probability in quantiles.items():
+            estimate = F.kll_sketch_get_quantile_double(name, F.lit(probability))
+            results[f"{name}_{label}"] = F.when(n_values > 0, estimate)
+    return sketches.withColumns(results).drop(*columns)
+
+
 def _interpolated(position: str, lower: str, upper: str) -> str:
     return f"{lower} + ({position} - floor({position})) * ({upper} - {lower})"
 

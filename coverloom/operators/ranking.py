@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from coverloom.runtime import checkpoint, local_frame, shuffle_partitions
 
+SLICES_PER_PARTITION = 8
+
 
 def _offsets(slice_totals: Iterable[Row]) -> Iterator[tuple]:
     """Turn (slice, *group, totals) rows into (slice, *group, totals of the group's earlier slices)."""
@@ -49,7 +51,7 @@ def with_running_totals(
     return sliced.join(F.broadcast(offsets), ["slice", *group], "left").select(*rows.columns, *running)
 
 
-class Shuffle:
+class RandomOrder:
     """A seeded random order of the rows within each of a few strata, such as the land-cover classes.
 
     The order is that of a hash of the seed and the row's key. So it is the same whatever the input's order or
@@ -57,15 +59,14 @@ class Shuffle:
     """
 
     def __init__(self, rows: DataFrame, stratum: str, key: Sequence[str], seed: str):
-        spark = rows.sparkSession
-        slice_bits = (8 * shuffle_partitions(spark)).bit_length()
+        slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
         lot = F.xxhash64(F.lit(seed), *key)
         self._stratum, self._key, self._columns = stratum, key, rows.columns
         self._rows = rows.withColumns({"lot": lot, "slice": F.shiftright(lot, 64 - slice_bits)})
 
         totals = self._rows.groupBy("slice", stratum).agg(F.array(F.count("*")).alias("offsets"))
         slice_sizes = totals.collect()
-        self._offsets = local_frame(spark, _offsets(slice_sizes), totals.schema)
+        self._slices, self._slice_schema = list(_offsets(slice_sizes)), totals.schema
         self.sizes: Counter = Counter()
         for _, value, (size,) in slice_sizes:
             self.sizes[value] += size
@@ -73,12 +74,15 @@ class Shuffle:
     def ranked(self, name: str, first: int | None = None) -> DataFrame:
         """The rows with their place in their stratum, from 1: all of them, or the ``first`` of each stratum.
 
-        Slices that start beyond ``first`` are never sorted.
+        Slices that start beyond ``first`` are dropped where they are read, ahead of any shuffle.
         """
-        offset = F.col("offsets")[0]
-        offsets = self._offsets if first is None else self._offsets.where(offset < first)
+        rows, slices = self._rows, self._slices
+        if first is not None:
+            slices = [(number, stratum, before) for number, stratum, before in slices if before[0] < first]
+            rows = rows.where(F.col("slice") <= max((number for number, _, _ in slices), default=0))
+        offsets = local_frame(rows.sparkSession, slices, self._slice_schema)
         within_slice = Window.partitionBy("slice", self._stratum).orderBy("lot", *self._key)
-        place = offset + F.row_number().over(within_slice)
-        placed = self._rows.join(F.broadcast(offsets), ["slice", self._stratum])
+        place = F.col("offsets")[0] + F.row_number().over(within_slice)
+        placed = rows.join(F.broadcast(offsets), ["slice", self._stratum])
         placed = placed.select(*self._columns, place.alias(name))
         return placed if first is None else placed.where(F.col(name) <= first)

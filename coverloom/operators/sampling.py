@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coverloom.errors import TooFewSamplesError
 from coverloom.functions.values import class_code, is_complete
 from coverloom.operators.joins import Lookup
-from coverloom.operators.ranking import Shuffle, with_running_totals
+from coverloom.operators.ranking import RandomOrder, with_running_totals
 from coverloom.runtime import checkpoint
 from coverloom.vocabulary import BANDS, CLASSES
 
@@ -61,10 +61,10 @@ def balanced_draw(
     classes: Sequence[str] = CLASSES,
 ) -> Draw:
     """Draw ``per_class_limit`` samples of each class without replacement, or as many as the rarest has."""
-    shuffle = Shuffle(samples.where(F.col("label").isin(*classes)), "label", key, f"draw {seed}")
-    class_sizes = {name: shuffle.sizes[name] for name in classes}
+    order = RandomOrder(samples.where(F.col("label").isin(*classes)), "label", key, f"draw {seed}")
+    class_sizes = {name: order.sizes[name] for name in classes}
     size = min(per_class_limit, *class_sizes.values())
-    return Draw(shuffle.ranked("draw_no", first=size), size, class_sizes)
+    return Draw(order.ranked("draw_no", first=size), size, class_sizes)
 
 
 @dataclass(frozen=True)
@@ -127,10 +127,10 @@ def split_by_class(
     classes: Sequence[str] = CLASSES,
 ) -> DataFrame:
     """Add ``n_class``, ``n_test`` and ``subset``, which is 'test' for exactly that many of each class."""
-    shuffle = Shuffle(samples.where(F.col("label").isin(*classes)), "label", key, f"split {seed}")
-    sizes = {name: shuffle.sizes[name] for name in classes}
+    order = RandomOrder(samples.where(F.col("label").isin(*classes)), "label", key, f"split {seed}")
+    sizes = {name: order.sizes[name] for name in classes}
     held_out = {name: _held_out(size, test_share) for name, size in sizes.items()}
-    ranked = shuffle.ranked("place").withColumns({"n_class": per_class(sizes), "n_test": per_class(held_out)})
+    ranked = order.ranked("place").withColumns({"n_class": per_class(sizes), "n_test": per_class(held_out)})
     return ranked.selectExpr("* EXCEPT (place)", "if(place <= n_test, 'test', 'train') AS subset")
 
 
@@ -152,10 +152,10 @@ def folds_by_class(
     classes: Sequence[str] = CLASSES,
 ) -> DataFrame:
     """Deal each class's samples into ``n_folds`` folds (``fold_no``); by default as many as are safe, or three."""
-    shuffle = Shuffle(samples.where(F.col("label").isin(*classes)), "label", key, f"folds {seed}")
+    order = RandomOrder(samples.where(F.col("label").isin(*classes)), "label", key, f"folds {seed}")
     if n_folds is None:
-        n_folds = max(MIN_FOLDS, min(shuffle.sizes[name] for name in classes) // MIN_SAMPLES_PER_FOLD)
-    return shuffle.ranked("place").selectExpr(
+        n_folds = max(MIN_FOLDS, min(order.sizes[name] for name in classes) // MIN_SAMPLES_PER_FOLD)
+    return order.ranked("place").selectExpr(
         "* EXCEPT (place)", f"{n_folds} AS n_folds", f"int((place - 1) % {n_folds}) AS fold_no"
     )
 
@@ -165,9 +165,9 @@ def folds_by_plot(samples: DataFrame, n_folds: int, seed: int = SEED) -> DataFra
     plot = ["has_plot", "plot"]
     keyed = samples.selectExpr("*", "plot_id IS NOT NULL AS has_plot", "coalesce(plot_id, sample_id) AS plot")
     plots = keyed.select(*plot).distinct().withColumn("stratum", F.lit("all"))
-    shuffle = Shuffle(plots, "stratum", plot, f"plots {seed}")
-    folds = shuffle.ranked("place").selectExpr(*plot, f"int((place - 1) % {n_folds}) AS fold_no")
-    return Lookup.of_size(folds, shuffle.sizes["all"]).join(keyed, plot, spread_by=SAMPLE_KEY).drop(*plot)
+    order = RandomOrder(plots, "stratum", plot, f"plots {seed}")
+    folds = order.ranked("place").selectExpr(*plot, f"int((place - 1) % {n_folds}) AS fold_no")
+    return Lookup.of_size(folds, order.sizes["all"]).join(keyed, plot, spread_by=SAMPLE_KEY).drop(*plot)
 
 
 def fold_capacity(

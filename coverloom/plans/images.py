@@ -14,7 +14,7 @@ from coverloom.operators.change import AFTER, BEFORE, with_trend
 from coverloom.operators.composite import CLAMP_PERCENTILES, clamp_outliers
 from coverloom.operators.fill import fill_gaps
 from coverloom.operators.neighbourhood import sobel_gradient, texture
-from coverloom.operators.quantiles import exact_quantiles
+from coverloom.operators.quantiles import approximate_quantiles, exact_quantiles
 from coverloom.operators.sampling import usable_samples
 from coverloom.operators.scaling import Scaler
 from coverloom.sources.images import MAX_PIXELS, ImageSet
@@ -37,9 +37,6 @@ __all__ = [
     "image_block_export",
 ]
 
-# The rank of an approximate percentile is off by at most one in this many values.
-PERCENTILE_ACCURACY = 4_000
-
 
 def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image pixels, with NaN turned into null."""
@@ -75,10 +72,8 @@ def band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the clamp bounds and median of each band over all imagery of a year, in one pass."""
-    sketch = "percentile_approx({0}, array(0.01, 0.5, 0.99), {1}) AS {0}"
-    figures = [sql.format(band, PERCENTILE_ACCURACY) for band in BANDS for sql in ("count({0}) AS {0}_n", sketch)]
-    years = read_images(spark, data_dir).groupBy("obs_year").agg(*map(F.expr, figures))
-    return one_row_per_band(years, ["obs_year"], n_values="{0}_n", p1="{0}[0]", p50="{0}[1]", p99="{0}[2]")
+    years = approximate_quantiles(read_images(spark, data_dir), ["obs_year"], BANDS, CLAMP_PERCENTILES | {"p50": 0.5})
+    return one_row_per_band(years, ["obs_year"], n_values="{0}_n", p1="{0}_p1", p50="{0}_p50", p99="{0}_p99")
 
 
 def percentile_clamp(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from coverloom.operators.polygons import (
     touched_cells,
 )
 from coverloom.runtime import cached, use_all_cores
-from coverloom.sources.geojson import explode_features, judge_features, parse_documents
+from coverloom.sources.geojson import explode_features, parse_documents, screen_features
 from coverloom.sources.outputs import Output, Release
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import BANDS, IMAGE, IMAGE_PIXEL, METRE_GRID
@@ -62,8 +62,8 @@ def ingest_polygons(
 
     Refused files and features go to ``quarantine`` with a reason; so do CRSs outside ``epsg_codes``, if given.
     """
-    judged = judge_features(_read_documents(spark, data_dir), epsg_codes)
-    with cached(judged) as features:
+    screened = screen_features(_read_documents(spark, data_dir), epsg_codes)
+    with cached(screened) as features:
         release.write("polygons", features.where("reason IS NULL").select(*FEATURE, "label", "epsg", "rings"))
         release.write("quarantine", features.where("reason IS NOT NULL").select(*FEATURE, "file_name", "reason"))
     return release.read("polygons")

@@ -22,7 +22,8 @@ _PARSED = """
                  lower(name) IN ('class', 'classname', 'lulc', 'landcover', 'land_cover', 'land_use', 'category'),
                  name = class_field)
         GROUP BY ALL),
-    labels AS (SELECT file_id, feature_no, name, text AS label FROM properties JOIN class_columns USING (file_id, name)),
+    labels AS (
+        SELECT file_id, feature_no, name, text AS label FROM properties JOIN class_columns USING (file_id, name)),
     outlines AS (
         SELECT file_id, feature_no, epsg,
                CASE feature ->> '$.geometry.type'
@@ -36,7 +37,8 @@ _PARSED = """
               FROM outlines))"""
 
 CLASS_COLUMN_DETECT = f"""{_PARSED}
-    SELECT file_id, CASE WHEN doc IS NULL THEN 'unreadable' WHEN name IS NULL THEN 'no_class_column' ELSE 'ok' END AS status,
+    SELECT file_id,
+           CASE WHEN doc IS NULL THEN 'unreadable' WHEN name IS NULL THEN 'no_class_column' ELSE 'ok' END AS status,
            name AS class_column, json_array_length(doc, '$.features')::INT AS n_features, n_labels
     FROM label_files LEFT JOIN documents USING (file_id)
     LEFT JOIN (SELECT file_id, name, count(DISTINCT label)::INT AS n_labels FROM labels GROUP BY ALL) USING (file_id)"""

@@ -104,7 +104,8 @@ def _metre_cells(grids: str, key: str) -> str:
     around = f"""(
         SELECT {key}, x0, y0, res, cx::INT AS cx, unnest(range(south, north))::INT AS cy
         FROM (SELECT *, unnest(range(west, east)) AS cx
-              FROM (SELECT {key}, x0, y0, res, (min(easting) / 10)::INT - 3 AS west, (max(easting) / 10)::INT + 3 AS east,
+              FROM (SELECT {key}, x0, y0, res,
+                           (min(easting) / 10)::INT - 3 AS west, (max(easting) / 10)::INT + 3 AS east,
                            (min(northing) / 10)::INT - 3 AS south, (max(northing) / 10)::INT + 3 AS north
                     FROM {to_utm(corners)} GROUP BY ALL)))"""
     return f"(SELECT {key}, cx, cy, (lon - x0) / res AS u, (y0 - lat) / res AS v FROM {from_utm(around)})"

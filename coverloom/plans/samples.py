@@ -74,17 +74,16 @@ def stratified_folds(spark: SparkSession, data_dir: str, *, n_folds: int | None
 
 def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each class's spectrum band by band, to see which bands separate the classes."""
-    samples = read_usable_samples(spark, data_dir)
-    moment = "struct(avg({0}) AS mean, stddev_pop({0}) AS deviation) AS {0}"
-    per_class = samples.groupBy("label").agg(F.count("*").alias("n"), *[F.expr(moment.format(b)) for b in BANDS])
-    moments = checkpoint(per_class)
-    largest = moments.selectExpr("coalesce(max(n), 0)").first()[0]
-    quartiles = exact_quantiles(samples, ["label"], BANDS, QUARTILES, size_bound=largest)
+    samples = checkpoint(read_usable_samples(spark, data_dir).select("label", *BANDS))
+    moments = samples.groupBy("label").agg(
+        *[F.avg(band).alias(f"{band}_mean") for band in BANDS],
+        *[F.stddev_pop(band).alias(f"{band}_std") for band in BANDS],
+    )
     return one_row_per_band(
-        quartiles.join(moments, "label"),
+        exact_quantiles(samples, ["label"], BANDS, QUARTILES).join(moments, "label"),
         ["label"],
-        n_samples="n",
-        mean_value="{0}.mean",
-        std_value="{0}.deviation",
+        n_samples="n_rows",
+        mean_value="{0}_mean",
+        std_value="{0}_std",
         **{name: f"{{0}}_{name}" for name in QUARTILES},
     )

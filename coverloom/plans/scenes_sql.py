@@ -38,7 +38,8 @@ SCENE_FILTER = f"""
           AND {turn("e.x1", "e.y1", "f")} * {turn("e.x2", "e.y2", "f")} < 0
         UNION
         SELECT area_id, scene_id FROM area_edges e
-        JOIN (SELECT DISTINCT scene_id, x1 AS x, y1 AS y FROM scene_edges) ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
+        JOIN (SELECT DISTINCT scene_id, x1 AS x, y1 AS y FROM scene_edges)
+          ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
         GROUP BY area_id, scene_id, x, y HAVING {holds_point("x", "y")}
         UNION
         SELECT area_id, scene_id FROM scene_edges e

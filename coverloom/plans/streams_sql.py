@@ -31,7 +31,8 @@ STREAM_MEDIAN_COMPOSITE = MEDIAN_COMPOSITE
 
 STREAM_RASTER_ARRIVALS = f"""
     SELECT *, n_sound = n_expected AS is_complete FROM (
-        SELECT raster_id, (len(band_names) * ceil(width / block_size) * ceil(height / block_size))::BIGINT AS n_expected,
+        SELECT raster_id,
+               (len(band_names) * ceil(width / block_size) * ceil(height / block_size))::BIGINT AS n_expected,
                count(copies) FILTER ({IS_SOUND}) AS n_sound, count(copies) FILTER (NOT {IS_SOUND}) AS n_damaged,
                coalesce(sum(copies - 1), 0)::BIGINT AS n_repeated
         FROM rasters LEFT JOIN (SELECT *, count(*) AS copies FROM raster_blocks GROUP BY ALL) USING (raster_id)

@@ -19,7 +19,7 @@ from coverloom.learning.forest import ForestSettings, feature_importances, fit_f
 from coverloom.learning.tuning import CANDIDATE, SearchGrid, fold_scores, rank_candidates
 from coverloom.operators.bands import with_indices
 from coverloom.operators.metrics import accuracy
-from coverloom.operators.neighbourhood import texture, texture_columns
+from coverloom.operators.neighbourhood import surroundings, texture, texture_columns
 from coverloom.operators.polygons import LABEL_EPSG_CODES, label_pixels, reproject_polygons
 from coverloom.operators.sampling import (
     MIN_FOLDS,
@@ -35,7 +35,7 @@ from coverloom.operators.sampling import (
 )
 from coverloom.plans.labels import FEATURE, ingest_polygons, training_samples
 from coverloom.plans.samples import read_usable_samples
-from coverloom.runtime import checkpoint, in_parallel, spread, union_all
+from coverloom.runtime import checkpoint, in_parallel, union_all
 from coverloom.sources.files import Folder
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table, read_tables
@@ -79,7 +79,7 @@ def forest_train(
     samples = read_usable_samples(spark, data_dir)
     split = balanced_split(samples, rules=rules)
     forest = fit_forest(training_part(split), settings)
-    predictions = forest.name_classes(spread(split.mark(samples), *SAMPLE_KEY))
+    predictions = forest.name_classes(split.mark(samples))
     with Output.of_job(spark, output_dir, "forest").replace() as release:
         release.write("predictions", predictions.select("sample_id", "label", "subset", "predicted"))
         scores = evaluation_tables(release.read("predictions").where("subset = 'test'"))
@@ -98,7 +98,7 @@ def model_save_reload(
     loaded = Classifier.load(Output(spark, output.path))
 
     samples = distinct_samples(read_table(spark, data_dir, "field_samples").where(is_complete()))
-    before = trained.name_classes(spread(samples, *SAMPLE_KEY), "predicted_before")
+    before = trained.name_classes(samples, "predicted_before")
     return loaded.name_classes(before, "predicted_after").selectExpr(
         "sample_id", "predicted_before = predicted_after AS agrees", "predicted_before", "predicted_after"
     )
@@ -192,8 +192,8 @@ def boosted_trees_train(
         boosted, forest = in_parallel(
             spark, [lambda: fit_boosted_trees(training, boosting).save(release), lambda: fit_forest(training, settings)]
         )
-        marked = spread(split.mark(samples), *SAMPLE_KEY)
-        predictions = forest.name_classes(boosted.name_classes(marked, columns["boosted"]), columns["forest"])
+        predictions = boosted.name_classes(split.mark(samples), columns["boosted"])
+        predictions = forest.name_classes(predictions, columns["forest"])
         release.write("predictions", predictions.select("sample_id", "label", "subset", *columns.values()))
         release.write("accuracy", accuracy_by_model(release.read("predictions").where("subset = 'test'"), columns))
     return release.read("predictions")
@@ -204,13 +204,12 @@ def forest_with_texture(
 ) -> DataFrame:
     """Train the forest on spectra plus neighbourhood texture, and compare it with the forest on spectra alone."""
     pixels, polygons = read_tables(spark, data_dir, "image_pixels", "label_polygons")
-    labelled = training_samples(pixels, polygons.where(F.col("label").isin(*CLASSES)))
-    samples = checkpoint(spread(labelled, *IMAGE_PIXEL).join(texture(pixels, IMAGE, NIR), list(IMAGE_PIXEL)))
+    labelled = checkpoint(training_samples(pixels, polygons.where(F.col("label").isin(*CLASSES))))
+    textures = texture(surroundings(pixels, labelled, IMAGE), IMAGE, NIR)
+    samples = checkpoint(labelled.join(textures.hint("merge"), list(IMAGE_PIXEL)))
     split = balanced_split(samples, PIXEL_SAMPLE_KEY)
     feature_sets = (BANDS, (*BANDS, *texture_columns(NIR)))
-    plain, textured = in_parallel(
-        spark, [partial(fit_forest, training_part(split, features), settings) for features in feature_sets]
-    )
+    plain, textured = fit_forests([(training_part(split, features), settings) for features in feature_sets])
     predictions = textured.name_classes(plain.name_classes(split.mark(samples), "plain_class"), "texture_class")
     predictions = predictions.select(*PIXEL_SAMPLE_KEY, f"{NIR}_std", "subset", "plain_class", "texture_class")
     with Output.of_job(spark, output_dir, "texture-forest").replace() as release:
@@ -235,7 +234,7 @@ def forest_year_transfer(
     if n_rows == 0:
         raise TooFewSamplesError(f"There is no usable sample of {training_year} to train on")
     forest = fit_forest(TrainingSet(of_year, n_rows, BANDS, SAMPLE_KEY), settings)
-    predictions = forest.name_classes(spread(samples.where(F.col("obs_year") != training_year), *SAMPLE_KEY))
+    predictions = forest.name_classes(samples.where(F.col("obs_year") != training_year))
     with Output.of_job(spark, output_dir, "year-transfer").replace() as release:
         release.write("predictions", predictions.select("sample_id", "obs_year", "label", "predicted"))
         release.write("accuracy", accuracy(confusion(release.read("predictions"), ["obs_year"]), ["obs_year"]))
@@ -254,8 +253,7 @@ def forest_plot_cross_validation(
 
     A low ``label_probability`` points to a doubtful label.
     """
-    folded = folds_by_plot(read_usable_samples(spark, data_dir), n_folds, settings.seed)
-    samples = checkpoint(spread(folded, *SAMPLE_KEY))
+    samples = checkpoint(folds_by_plot(read_usable_samples(spark, data_dir), n_folds, settings.seed))
     fold_sizes = dict(samples.groupBy("fold_no").count().collect())
     if len(fold_sizes) < 2:
         raise TooFewSamplesError("Cross-validation needs usable samples from at least two plots")

@@ -48,6 +48,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    A checkpoint inherits the size estimate of its plan, which a loop of self-joins multiplies until planning stalls.
+    A table starts afresh from the size of its files.
+    """
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost partitions are rebuilt from lineage."""

@@ -116,7 +116,7 @@ def explode_features(documents: DataFrame) -> DataFrame:
     return _evaluated_once(outlined)
 
 
-def judge_features(documents: DataFrame, epsg_codes: Sequence[int] | None = None) -> DataFrame:
+def screen_features(documents: DataFrame, epsg_codes: Sequence[int] | None = None) -> DataFrame:
     """The features of usable files, with the ``reason`` why one is not a labelled polygon, or null.
 
     A file that cannot be used has one row, without a ``feature_no``. That includes a file whose CRS is not

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.learning.classifier import Classifier, classify_pixels
-from coverloom.runtime import spread
 from coverloom.sources.outputs import Output
 from coverloom.streaming.runner import started
-from coverloom.vocabulary import BANDS, IMAGE
+from coverloom.vocabulary import BANDS
 
 SCHEMA = "site_id bigint, obs_year int, cx int, cy int, classified boolean, class_code int"
 
@@ -27,8 +26,7 @@ class PixelClasses:
         return f"{self.output.path}/classes"
 
     def start(self, pixels: DataFrame, model: Classifier, interval: str | None = None) -> StreamingQuery:
-        # Scoring costs far more than reading, so even a batch of one file is shared among all cores.
-        classes = classify_pixels(spread(pixels, *IMAGE, "cy"), model).drop(*BANDS)
+        classes = classify_pixels(pixels, model).drop(*BANDS)
         return started(classes.writeStream.format("parquet").option("path", self.path), self.output, interval)
 
     def read(self) -> DataFrame:

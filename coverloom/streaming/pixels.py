@@ -141,7 +141,7 @@ class MonthlyCoverage:
         with cached(news):
             seen = news.where("pixels != 0").select(*self.WORD, "pixels")
             release.write("seen", seen.sortWithinPartitions("scene_id"))
-            release.write("counts", self._updated_counts(news))
+            release.write("counts", self._updated_counts(news).sortWithinPartitions("tile_y"))
 
     def _updated_counts(self, news: DataFrame) -> DataFrame:
         tiled = news.selectExpr("*", "shiftright(word_x, 5) AS tile_x", "shiftright(word_y, 5) AS tile_y")
@@ -152,7 +152,8 @@ class MonthlyCoverage:
         )
         parts = per_scene.selectExpr("* EXCEPT (scene_id)", "n_pixels > 0 AS is_changed")
         if self.output.has("counts"):
-            parts = parts.unionByName(self.read(), allowMissingColumns=True)
+            stored = KeyFilter.of(tiled, "tile_y").apply(self.read())
+            parts = parts.unionByName(stored, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in ("n_pixels", "n_clear", "n_scenes")]
         totals = parts.groupBy(*self.KEY).agg(*sums, F.max("is_changed").alias("is_changed"))
         return totals.where("is_changed").drop("is_changed")

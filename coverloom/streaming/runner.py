@@ -19,6 +19,7 @@ from coverloom.sources.tables import FILES_PER_BATCH, read_deliveries, read_tabl
 
 # A backfill is cut into about this many batches, or more, so that a stop loses only a part of its work.
 BACKFILL_BATCHES = 3
+MAX_ROWS_PER_COPIED_FILE = 100_000
 
 
 def started(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
@@ -45,8 +46,9 @@ def _split_copy(table: DataFrame, name: str, copies: Output) -> Release:
     """The release that holds the table's rows, unchanged, in several files. A restart finds it again."""
     n_rows = table.count()
     if not copies.has(name):
+        rows_per_file = min(math.ceil(n_rows / BACKFILL_BATCHES), MAX_ROWS_PER_COPIED_FILE)
         with copies.replace(n_rows=n_rows) as release:
-            release.write(name, table, rows_per_file=math.ceil(n_rows / BACKFILL_BATCHES))
+            release.write(name, table, rows_per_file=rows_per_file)
     if copies.notes()["n_rows"] != n_rows:
         raise ResumeConflictError(f"The table {name} has changed since it was copied to {copies.path}")
     return copies.releases()[-1]

@@ -34,6 +34,11 @@ def small_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Stores the given rows as input tables and returns their folder."""

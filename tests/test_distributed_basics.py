@@ -1,4 +1,4 @@
-"""Quantiles, running totals and lookups, on each of their routes."""
+"""Quantiles, running totals, connected components and lookups, on each of their routes."""
 
 from itertools import accumulate
 
@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coverloom.operators import quantiles
+from coverloom.operators import components, quantiles
+from coverloom.operators.components import connected_components
 from coverloom.operators.joins import KeyFilter, Lookup
 from coverloom.operators.quantiles import exact_quantiles
 from coverloom.operators.ranking import with_running_totals
@@ -58,6 +59,15 @@ def test_running_totals_continue_across_slices(spark):
     ]
 
 
+def test_a_chain_and_a_star_are_contracted_without_broadcasts(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
+    chain = [(1, node, node + 1) for node in range(2_000) if node != 700]
+    star = [(2, 5, node) for node in range(1_000)] * 2
+    found = connected_components(local_frame(spark, chain + star, "graph int, node bigint, other bigint"), ["graph"])
+    extents = found.groupBy("graph", "component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert rows_of(extents) == [(1, 0, 700, 701), (1, 701, 2_000, 1_300), (2, 0, 999, 1_000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_joins_like_a_plain_join(spark, nothing_is_small, how):
     rows = spark.range(300).selectExpr("if(id < 200, 0, id % 10) AS key", "id")

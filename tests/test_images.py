@@ -83,7 +83,8 @@ def test_exported_blocks_unpack_to_the_images(spark, small_data_dir, output_dir)
         for band in BANDS
         if not is_missing(row[band])
     }
-    assert set(rows_of(Output(spark, output_dir).read("headers"), "epsg", "block_size", "nodata")) == {(32643, 5, -9999)}
+    headers = Output(spark, output_dir).read("headers")
+    assert set(rows_of(headers, "epsg", "block_size", "nodata")) == {(32643, 5, -9999)}
 
 
 def test_an_oversized_image_is_not_exported(spark, tables, output_dir):
@@ -94,7 +95,8 @@ def test_an_oversized_image_is_not_exported(spark, tables, output_dir):
 
 
 def test_scaling_is_stored_and_survives_a_constant_band(spark, tables, output_dir):
-    samples = [field_sample(1, "Water", 0.1, b1=1.0), field_sample(2, "Barren", 0.1, b1=5.0), field_sample(3, "water", 9.0)]
+    samples = [field_sample(1, "Water", 0.1, b1=1.0), field_sample(2, "Barren", 0.1, b1=5.0)]
+    samples += [field_sample(3, "water", 9.0)]
     folder = tables(field_samples=samples + samples[:1], image_pixels=[image_pixel(0, 0, 0.6, b1=7.0, b3=NAN)])
     scaled = images.feature_scaling(spark, folder, output_dir)
     assert rows_of(scaled, "b1", "b2", "b3") == [(2.0, 0.5, None)]
@@ -103,11 +105,23 @@ def test_scaling_is_stored_and_survives_a_constant_band(spark, tables, output_di
 
 
 def test_equal_changes_have_no_z_score(spark, tables):
-    pixels = [image_pixel(x, 0, 0.1, obs_year=year, b8=nir) for x in range(3) for year, nir in ((2019, 0.7), (2024, 0.2))]
-    assert rows_of(images.index_change(spark, tables(image_pixels=pixels)), "z_score", "trend") == [(None, "stable")] * 3
+    pixels = [image_pixel(x, 0, obs_year=year, b8=nir) for x in range(3) for year, nir in ((2019, 0.7), (2024, 0.2))]
+    changes = images.index_change(spark, tables(image_pixels=pixels))
+    assert rows_of(changes, "z_score", "trend") == [(None, "stable")] * 3
 
 
-def test_approximate_percentiles_stay_within_their_rank_error(spark, data_dir):
+def test_a_band_without_values_has_no_approximate_percentiles(spark, tables):
+    estimates = images.approx_band_percentiles(spark, tables(image_pixels=[image_pixel(0, 0, 0.3, b1=NAN, b11=None)]))
+    assert rows_of(estimates, "band_name", "n_values", "p1", "p99")[:3] == [
+        ("b1", 0, None, None),
+        ("b11", 0, None, None),
+        ("b12", 1, 0.3, 0.3),
+    ]
+
+
+@pytest.mark.parametrize("scale", ["data_dir", "large_data_dir"])
+def test_approximate_percentiles_stay_within_their_rank_error(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
     pixels = run_sql(data_dir, "FROM image_pixels").to_pandas()
     estimates = images.approx_band_percentiles(spark, data_dir).collect()
     assert len(estimates) == pixels.obs_year.nunique() * len(BANDS)

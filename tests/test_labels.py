@@ -5,7 +5,7 @@ import pytest
 
 from coverloom.errors import MissingInputError
 from coverloom.plans import labels, labels_sql
-from coverloom.sources.geojson import judge_features, parse_documents, read_geojson_files
+from coverloom.sources.geojson import parse_documents, read_geojson_files, screen_features
 from coverloom.sources.outputs import Output
 from tests.support import assert_same_rows, box, image_pixel, label_file, polygon, rows_of, run_sql
 
@@ -13,7 +13,8 @@ TRIANGLE = [[75, 20], [75.5, 20], [75.5, 21], [75, 20]]
 
 
 def feature(properties, kind="Polygon", coordinates=(TRIANGLE,)) -> dict:
-    return {"type": "Feature", "properties": properties, "geometry": kind and {"type": kind, "coordinates": coordinates}}
+    geometry = kind and {"type": kind, "coordinates": coordinates}
+    return {"type": "Feature", "properties": properties, "geometry": geometry}
 
 
 def collection(*features, epsg=None) -> dict:
@@ -98,7 +99,7 @@ def test_outlines_in_an_unsupported_crs_are_listed(spark, tables, output_dir):
 
 def test_geojson_files_are_read_from_storage(spark, tmp_path):
     (tmp_path / "lake.geojson").write_text(json.dumps(collection(feature({"LULC": "Water"})), indent=2))
-    features = judge_features(parse_documents(read_geojson_files(spark, str(tmp_path))))
+    features = screen_features(parse_documents(read_geojson_files(spark, str(tmp_path))))
     assert rows_of(features, "label", "epsg", "reason") == [("Water", 4326, None)]
     with pytest.raises(MissingInputError):
         read_geojson_files(spark, str(tmp_path / "absent.geojson"))
@@ -121,7 +122,8 @@ def test_borders_and_corners_count_as_touching(spark, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["polygon_rasterize", "label_conflicts", "training_sample_extract", "two_date_samples", "polygon_zonal_stats"]
+    "name",
+    ["polygon_rasterize", "label_conflicts", "training_sample_extract", "two_date_samples", "polygon_zonal_stats"],
 )
 def test_tangled_polygons_match_brute_force(spark, tables, name):
     # Vertices on a 2.5 m lattice often fall on cell borders and centres. The rings cross themselves and each other.

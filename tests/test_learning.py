@@ -126,7 +126,8 @@ def test_candidates_are_scored_by_their_own_limits(spark, training, forest, monk
 def test_equal_scores_rank_by_ascending_settings(spark):
     scores = [(trees, 0, 2, leaf, score) for trees, leaf in product((200, 100), (2, 1)) for score in (0.7, 0.9)]
     schema = "".join(f"{name} int, " for name in CANDIDATE) + "score double"
-    ranking = rank_candidates(local_frame(spark, [*scores, (300, 0, 2, 1, 0.95)], schema)).orderBy("score_rank").collect()
+    table = local_frame(spark, [*scores, (300, 0, 2, 1, 0.95)], schema)
+    ranking = rank_candidates(table).orderBy("score_rank").collect()
     assert [(row.n_trees, row.min_leaf) for row in ranking] == [(300, 1), (100, 1), (100, 2), (200, 1), (200, 2)]
     assert (ranking[1].mean_score, ranking[1].std_score) == pytest.approx((0.8, 0.1))
 

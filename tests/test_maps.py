@@ -17,7 +17,8 @@ EDGES_AND_CORNERS = [*EDGES, (1, 1), (1, -1), (-1, 1), (-1, -1)]
 def test_scores_of_a_known_confusion_matrix(spark):
     # Rows are actual and columns predicted classes.
     counts = np.array([[1950, 9, 21, 20], [9, 1985, 6, 0], [3, 1, 1996, 0], [73, 1, 1, 1925]])
-    pairs = local_frame(spark, [(*pair, n) for pair, n in np.ndenumerate(counts)], "actual int, predicted int, n bigint")
+    rows = [(*pair, n) for pair, n in np.ndenumerate(counts)]
+    pairs = local_frame(spark, rows, "actual int, predicted int, n bigint")
     matrix = cross_tabulate(pairs, [], weight="n")
     assert accuracy(matrix).first() == pytest.approx((8000, 7856, 0.982, 0.982))
     report = {row.entry: row[1:] for row in class_report(matrix).collect()}
@@ -117,8 +118,11 @@ def flood(cells: set, moves) -> list[set]:
 
 
 def test_patches_match_a_flood_fill(spark, map_dir):
+    def perimeter(patch: set) -> int:
+        return sum(10 for x, y in patch for dx, dy in EDGES if (x + dx, y + dy) not in patch)
+
     expected = [
-        (year, *min(patch), code, len(patch), sum(10 for x, y in patch for dx, dy in EDGES if (x + dx, y + dy) not in patch))
+        (year, *min(patch), code, len(patch), perimeter(patch))
         for year, sheet in sheets(map_dir).items()
         for code in range(4)
         for patch in flood({cell for cell in sheet if sheet[cell] == code}, EDGES)
@@ -128,6 +132,7 @@ def test_patches_match_a_flood_fill(spark, map_dir):
 
 def test_growth_patches_match_a_flood_fill(spark, map_dir):
     before, after = (sheets(map_dir).get(year, {}) for year in (2019, 2024))
+    growth = {cell for cell in after if after[cell] == 1 and before.get(cell) in (0, 2, 3)}
     expected = [
         (
             *min(patch),
@@ -135,7 +140,7 @@ def test_growth_patches_match_a_flood_fill(spark, map_dir):
             *[sum(before[cell] == code for cell in patch) for code in (0, 2, 3)],
             any(before.get((x + dx, y + dy)) == 1 for x, y in patch for dx, dy in EDGES_AND_CORNERS),
         )
-        for patch in flood({cell for cell in after if after[cell] == 1 and before.get(cell) in (0, 2, 3)}, EDGES_AND_CORNERS)
+        for patch in flood(growth, EDGES_AND_CORNERS)
     ]
     assert rows_of(maps.builtup_growth_patches(spark, map_dir)) == sorted(expected)
 

@@ -68,7 +68,8 @@ def test_the_forest_is_accurate_stored_and_repeatable(spark, data_dir, model_dir
 
 def test_a_reloaded_model_agrees_on_every_sample(spark, data_dir):
     rows = training.model_save_reload(spark, data_dir).toPandas()
-    assert len(rows) == sql_value(data_dir, f"SELECT count(DISTINCT sample_id) FROM field_samples WHERE {HAS_ALL_BANDS}")
+    n_complete = sql_value(data_dir, f"SELECT count(DISTINCT sample_id) FROM field_samples WHERE {HAS_ALL_BANDS}")
+    assert len(rows) == n_complete
     assert rows.agrees.all() and rows.predicted_after.isin(CLASSES).all()
 
 
@@ -190,7 +191,8 @@ def test_change_follows_from_the_class_maps(spark, data_dir, model_dir, class_ma
     expected = f"""
         SELECT site_id, from_class, to_class, count(*) AS n_compared,
                count(*) FILTER (a.class_name = from_class AND b.class_name = to_class) AS n_cells
-        FROM maps a JOIN maps b USING (site_id, cx, cy), unnest({CLASS_NAMES}) f(from_class), unnest({CLASS_NAMES}) t(to_class)
+        FROM maps a JOIN maps b USING (site_id, cx, cy),
+             unnest({CLASS_NAMES}) f(from_class), unnest({CLASS_NAMES}) t(to_class)
         WHERE a.obs_year = 2019 AND b.obs_year = 2024 AND a.classified AND b.classified GROUP BY ALL"""
     matrix = classification.classified_change(spark, data_dir, model_dir=model_dir)
     assert_same_rows(matrix, run_sql(data_dir, expected, maps=class_maps.toArrow()))

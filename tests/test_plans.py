@@ -68,3 +68,8 @@ def test_windows_are_not_copied_for_each_target_cell(static_spark, small_data_di
     with_planes = [line for line in lines if "planes#" in line and " AS planes#" not in line]
     stages = {re.search(r"\*\((\d+)\)|$", line).group(1) for line in with_planes}
     assert len(with_planes) >= 3 and len(stages) == 1 and None not in stages
+
+
+def test_a_small_draw_drops_the_other_samples_before_any_shuffle(static_spark, small_data_dir):
+    plan = plan_of(samples.balanced_sample(static_spark, small_data_dir, per_class=5))
+    assert re.search(r"Filter .*xxhash64", plan[plan.rindex("Exchange hashpartitioning") :])

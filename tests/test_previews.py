@@ -1,6 +1,7 @@
 import struct
 import zlib
 from collections import defaultdict
+from itertools import product
 from statistics import fmean, multimode
 
 import numpy as np
@@ -47,7 +48,7 @@ def by_overview_cell(rows: list[dict], n_levels: int) -> dict[tuple, list[dict]]
 
 
 # Both years of cells around tile corners, one of them at the origin.
-PLACES = [(x + shift, y, year) for x in range(-5, 6) for y in range(-4, 7) for shift in (0, 512) for year in (2019, 2024)]
+PLACES = list(product([*range(-5, 6), *range(507, 518)], range(-4, 7), (2019, 2024)))
 
 
 def test_image_tiles_show_mean_stretched_colours(spark, tables):

@@ -46,7 +46,8 @@ def awkward_files(tmp_path_factory) -> str:
 def test_awkward_files_match_sql(spark, awkward_files, name):
     expected = run_sql(awkward_files, getattr(rasters_sql, name.upper()))
     assert expected.num_rows > 0
-    assert_same_rows(getattr(rasters, name)(spark, awkward_files), expected, 1e-3 if "cx" in expected.schema.names else 1e-7)
+    tolerance = 1e-3 if "cx" in expected.schema.names else 1e-7
+    assert_same_rows(getattr(rasters, name)(spark, awkward_files), expected, tolerance)
 
 
 def test_damaged_blocks_are_quarantined_with_their_reason(spark, tmp_path, output_dir):

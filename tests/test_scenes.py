@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from coverloom.errors import ImageTooLargeError, ResumeConflictError
+from coverloom.operators import quantiles
 from coverloom.operators.composite import StoredComposite
 from coverloom.operators.scenes import SceneRules
 from coverloom.plans import composites, composites_sql, scenes, scenes_sql
@@ -159,10 +160,9 @@ def test_late_scenes_merge_once_and_a_failed_merge_changes_nothing(spark, tables
 
 
 def test_resampling_keeps_cells_without_any_band(spark, tables):
-    pixels = [scene_pixel(1, gx, gy, None if gx == gy else 100 * gx + 9_000) for gx in range(-3, 4) for gy in range(-3, 4)]
-    folder = tables(
-        scenes=[scene(1)], scene_pixels=pixels, cloud_scores=map(score, pixels), study_areas=[area(1, box(-1, -1, 1, 1))]
-    )
+    span, areas = range(-3, 4), [area(1, box(-1, -1, 1, 1))]
+    pixels = [scene_pixel(1, gx, gy, None if gx == gy else 100 * gx + 9_000) for gx in span for gy in span]
+    folder = tables(scenes=[scene(1)], scene_pixels=pixels, cloud_scores=map(score, pixels), study_areas=areas)
     expected = run_sql(folder, composites_sql.COMPOSITE_RESAMPLE_10M)
     assert expected["b1"].null_count > 0
     assert_same_rows(composites.composite_resample_10m(spark, folder), expected, 1e-9)
@@ -206,8 +206,11 @@ def test_the_yearly_wave_is_the_least_squares_fit(spark, tables):
         assert fitted == pytest.approx(terms @ np.linalg.lstsq(terms, ndvi, rcond=None)[0])
 
 
-def test_approximate_medians_stay_within_their_rank_error(spark, data_dir, tables):
-    deep = [scene_pixel(n, 0, 0, value) for n, value in enumerate(np.random.default_rng(3).permutation(20_000).tolist())]
+@pytest.mark.parametrize("sort_limit", [10, quantiles.SORT_LIMIT])
+def test_approximate_medians_stay_within_their_rank_error(spark, data_dir, tables, monkeypatch, sort_limit):
+    monkeypatch.setattr(quantiles, "SORT_LIMIT", sort_limit)
+    values = np.random.default_rng(3).permutation(20_000).tolist()
+    deep = [scene_pixel(n, 0, 0, value) for n, value in enumerate(values)]
     for folder in (data_dir, tables(scene_pixels=deep, cloud_scores=map(score, deep))):
         estimates = composites.approx_median_composite(spark, folder).toArrow()
         stacks = f"SELECT gx, gy, count(*) AS n_clear FROM {scenes_sql.CLEAR_PIXELS} GROUP BY ALL"

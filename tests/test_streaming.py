@@ -45,7 +45,8 @@ def folder(tmp_path_factory) -> str:
     ]
     files = [raster(number, np.ones((2, 3, 5)), 2) for number in range(5)]
     first, *others = files[2][1]
-    blocks = [*files[0][1], files[0][1][0] | {"band": 3}, *files[1][1][1:], first | {"cells": None}, *others, *files[4][1]]
+    blocks = [*files[0][1], files[0][1][0] | {"band": 3}, *files[1][1][1:]]
+    blocks += [first | {"cells": None}, *others, *files[4][1]]
 
     def delivered(rows: list[dict]) -> list[dict]:
         return [rows[index % len(rows)] for index in random.permutation(len(rows) * 3 // 2)]
@@ -103,7 +104,8 @@ def test_crashes_and_compaction_lose_and_double_nothing(spark, folder, tmp_path,
             Path(tmp_path, table).mkdir(exist_ok=True)
             for fifth in fifths:
                 pq.write_table(rows.take(pa.array(range(fifth, len(rows), 5))), tmp_path / table / f"{fifth}.parquet")
-        case.start(*[read_deliveries(spark, str(tmp_path / table), table, 1) for table in case.tables]).awaitTermination()
+        deliveries = [read_deliveries(spark, str(tmp_path / table), table, 1) for table in case.tables]
+        case.start(*deliveries).awaitTermination()
         return case
 
     case = run(0)

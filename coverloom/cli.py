@@ -51,7 +51,7 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(available.items()):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         if "output_dir" in inspect.signature(job).parameters:
             command.add_argument("--output", required=True, help="folder for what the job stores")

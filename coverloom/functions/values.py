@@ -1,4 +1,4 @@
-"""Missing values and class codes. Inside the library a gap is always null, never NaN."""
+"""Missing values, class codes and other small helpers. Inside the library a gap is always null, never NaN."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def counting_to(size: str) -> Column:
+    """Generate a row for each of the numbers 0 to n - 1, where n, the SQL expression ``size``, is positive."""
+    return F.explode(F.sequence(F.lit(0), F.expr(size).cast("int") - 1))
+
+
 def without_nan(columns: Sequence[str] = BANDS) -> list[Column]:
     """The columns under their own names, with NaN turned into null."""
     return [F.expr(f"nanvl({name}, NULL) AS {name}") for name in columns]

@@ -5,11 +5,14 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coverloom.learning.classifier import Classifier, TrainingSet
+from coverloom.learning.trees import saved_nodes
 from coverloom.operators.sampling import SEED
-from coverloom.runtime import in_parallel
+from coverloom.runtime import in_parallel, union_all
 
 
 @dataclass(frozen=True)
@@ -21,15 +24,17 @@ class BoostingSettings:
 
 
 def fit_boosted_trees(training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> Classifier:
-    """Train the classes' models at the same time, from one copy of the samples."""
-    vectors = training.vectors()
+    """Train the classes' models at the same time. A tree votes for its own class, so the widest margin wins."""
+    spark, vectors, codes = training.samples.sparkSession, training.vectors(), range(len(training.classes))
 
-    def fit(code: int) -> GBTClassificationModel:
+    def fit(code: int) -> DataFrame:
         estimator = GBTClassifier(
             maxIter=settings.n_trees, maxDepth=settings.max_depth, stepSize=settings.learning_rate, seed=settings.seed
         )
         model = estimator.fit(vectors.selectExpr("features", f"double(label = {code}) AS label"))
-        return model.setPredictionCol("").setRawPredictionCol("")
+        margin = F.col("prediction") * F.get(F.lit(model.treeWeights), F.col("tree"))
+        votes = F.array(*[margin if other == code else F.lit(0.0) for other in codes])
+        return saved_nodes(spark, model).withColumns({"votes": votes, "tree": F.col("tree") * len(codes) + code})
 
-    models = in_parallel(vectors.sparkSession, [partial(fit, code) for code in range(len(training.classes))])
-    return Classifier(tuple(models), training.features, training.classes, asdict(settings))
+    nodes = union_all(in_parallel(spark, [partial(fit, code) for code in codes]))
+    return Classifier(nodes.drop("prediction", "statistics"), training.features, training.classes, asdict(settings))

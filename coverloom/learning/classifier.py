@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.errors import MissingInputError
 from coverloom.functions.spectral import INDICES
 from coverloom.functions.values import class_code, class_name, is_complete
+from coverloom.learning.trees import Tree, collect_trees, mean_votes, winning_classes
 from coverloom.operators.bands import with_indices, with_validity
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
@@ -28,6 +31,17 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({values})"))
 
 
+def scored_in_batches(score: Callable[[np.ndarray], np.ndarray], features: Sequence[str], result_type: str) -> Column:
+    """What ``score`` makes of matrices of feature values, row by row; null for a row that lacks a value."""
+
+    @F.pandas_udf(result_type)
+    def score_batch(*columns: pd.Series) -> pd.Series:
+        results = score(np.column_stack(columns))
+        return pd.Series(results if results.ndim == 1 else list(results))
+
+    return F.when(is_complete(features), score_batch(*[F.col(name).cast("double") for name in features]))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """About ``n_rows`` labelled samples that have all the ``features`` and are unique in ``key``."""
@@ -63,37 +77,36 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Classifier:
-    """``models`` is one multi-class MLlib model, or one binary model per class, of which the surest wins."""
+    """An ensemble of decision trees, whose table of ``nodes`` is described in ``coverloom.learning.trees``."""
 
-    models: tuple[Model, ...]
+    nodes: DataFrame
     features: tuple[str, ...]
     classes: tuple[str, ...]
     parameters: dict
     location: str | None = None
 
+    @cached_property
+    def trees(self) -> list[Tree]:
+        return collect_trees(self.nodes)
+
     def classify(self, rows: DataFrame, code: str = "class_code", probabilities: str | None = None) -> DataFrame:
         """Add the predicted class code, and optionally an array of class probabilities, without a shuffle.
 
         Both are null for a row that lacks a feature value.
         """
         require_columns(rows, self.features, "the model's features")
-        scored, shares = rows.withColumn("features", feature_vector(self.features)), []
-        for number, model in enumerate(self.models):
-            scored = model.setProbabilityCol(f"shares_{number}").transform(scored)
-            shares.append(vector_to_array(F.col(f"shares_{number}")))
-        scores = shares[0] if len(shares) == 1 else F.array(*[share[1] for share in shares])
-        scored = scored.withColumn("scores", F.when(is_complete(self.features), scores))
-        added = [f"int(array_position(scores, array_max(scores)) - 1) AS {code}"]
-        if probabilities:
-            added.append(f"scores AS {probabilities}")
-        return scored.selectExpr(*rows.columns, *added)
+        if probabilities is None:
+            return rows.withColumn(code, scored_in_batches(partial(winning_classes, self.trees), self.features, "int"))
+        shares = scored_in_batches(partial(mean_votes, self.trees), self.features, "array<double>")
+        likeliest = F.array_position(probabilities, F.array_max(probabilities)) - 1
+        return rows.withColumn(probabilities, shares).withColumn(code, likeliest.cast("int"))
 
     def name_classes(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the predicted class by name."""
         return self.classify(rows, name).withColumn(name, class_name(name, self.classes))
 
     def save(self, release: Release) -> Classifier:
-        PipelineModel(list(self.models)).save(release.path("model"))
+        release.write("model", self.nodes)
         release.notes["model"] = {"features": self.features, "classes": self.classes, "parameters": self.parameters}
         return replace(self, location=release.path("model"))
 
@@ -106,9 +119,8 @@ class Classifier:
         """The model that was published last in ``output``."""
         for release in reversed(output.releases()):
             if about := release.notes.get("model"):
-                path = release.path("model")
-                models = tuple(PipelineModel.load(path).stages)
-                return cls(models, tuple(about["features"]), tuple(about["classes"]), about["parameters"], path)
+                features, classes = tuple(about["features"]), tuple(about["classes"])
+                return cls(release.read("model"), features, classes, about["parameters"], release.path("model"))
         raise MissingInputError(f"No model has been saved in {output.path}")
 
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverloom.functions.values import total
 from coverloom.learning.classifier import Classifier, TrainingSet
+from coverloom.learning.trees import saved_nodes, without_small_splits
 from coverloom.operators.sampling import SEED
-from coverloom.runtime import in_parallel, local_frame, new_work_folder
+from coverloom.runtime import in_parallel, local_frame, union_all
 
 # The deepest tree that MLlib grows. It stands in for an unlimited depth.
 DEPTH_LIMIT = 30
 # A fit is arranged so that about this many tasks, or more, run at a time.
-MIN_CONCURRENT_TASKS = 8
+MIN_CONCURRENT_TASKS = 6
 # Seeds of groves lie this far apart, since MLlib adds the partition number to them.
 GROVE_SEED_STEP = 1_000_003
 
@@ -35,12 +36,6 @@ class ForestSettings:
     seed: int = SEED
 
 
-def fit_forests(fits: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Classifier]:
-    """Train several forests at once, as cross-validation needs. They keep the cores busy with fewer groves."""
-    n_tasks = math.ceil(MIN_CONCURRENT_TASKS / len(fits))
-    return in_parallel(fits[0][0].samples.sparkSession, [partial(fit_forest, *fit, n_tasks) for fit in fits])
-
-
 def fit_forest(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), n_tasks: int = MIN_CONCURRENT_TASKS
 ) -> Classifier:
@@ -48,12 +43,15 @@ def fit_forest(
 
     MLlib runs one task per partition of the samples, and its shuffle grows with partitions times tree nodes.
     So a small training set is not split further to get ``n_tasks``. Its trees, which are independent, are instead
-    grown as several groves side by side and then joined.
+    grown as several groves side by side.
     """
-    spark = training.samples.sparkSession
+    spark, vectors = training.samples.sparkSession, training.vectors()
     n_groves = max(1, min(settings.n_trees, n_tasks // training.n_partitions))
-    estimators = [
-        RandomForestClassifier(
+    counts = [F.col("statistics")[code] for code in range(len(training.classes))]
+    shares = F.array(*[count / F.greatest(total(counts), F.lit(1.0)) for count in counts])
+
+    def grow(grove: int) -> DataFrame:
+        estimator = RandomForestClassifier(
             numTrees=len(range(grove, settings.n_trees, n_groves)),
             maxDepth=settings.max_depth or DEPTH_LIMIT,
             minInstancesPerNode=settings.min_leaf,
@@ -62,64 +60,29 @@ def fit_forest(
             cacheNodeIds=True,
             seed=settings.seed + grove * GROVE_SEED_STEP,
         )
-        for grove in range(n_groves)
-    ]
-    vectors = training.vectors()
-    forest = _joined(spark, in_parallel(spark, [partial(estimator.fit, vectors) for estimator in estimators]))
-    if settings.min_split > 2 * settings.min_leaf:
-        forest = _without_small_splits(spark, forest, settings.min_split)
-    forest.setPredictionCol("").setRawPredictionCol("")
-    return Classifier((forest,), training.features, training.classes, asdict(settings))
-
-
-def _joined(
-    spark: SparkSession, groves: Sequence[RandomForestClassificationModel]
-) -> RandomForestClassificationModel:
-    """One ordinary MLlib forest with the trees of all groves. Python has no constructor for it; the JVM has."""
-    classification, first = spark._jvm.org.apache.spark.ml.classification, groves[0]
-    trees = [tree for grove in groves for tree in grove._java_obj.trees()]
-    array = first._new_java_array(trees, classification.DecisionTreeClassificationModel)
-    joined = classification.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
-    return RandomForestClassificationModel(joined).copy({**first.extractParamMap(), first.numTrees: len(trees)})
-
-
-def _saved_copy(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
-    folder = new_work_folder(spark, "forest")
-    forest.save(folder)
-    return folder
-
-
-def _without_small_splits(
-    spark: SparkSession, forest: RandomForestClassificationModel, min_split: int
-) -> RandomForestClassificationModel:
-    """Turn nodes of fewer than ``min_split`` samples into leaves, a limit that MLlib does not offer itself."""
-    whole, cut = _saved_copy(spark, forest), new_work_folder(spark, "forest")
-    node = F.col("nodeData")
-    leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-    limited = F.when(node.rawCount < min_split, leaf).otherwise(node)
-    spark.read.parquet(f"{whole}/data").withColumn("nodeData", limited).write.parquet(f"{cut}/data")
-    spark.read.parquet(f"{whole}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
-    spark.read.text(f"{whole}/metadata").write.text(f"{cut}/metadata")
-    return RandomForestClassificationModel.load(cut)
-
-
-def tree_nodes(spark: SparkSession, forest: Classifier) -> DataFrame:
-    """One row per node. Samples with ``feature`` at most ``threshold`` go ``left``, which is -1 in a leaf."""
-    return spark.read.parquet(f"{_saved_copy(spark, forest.models[0])}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id AS node",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nodeData.rawCount AS n_samples",
-        "nodeData.impurityStats AS class_counts",
-    )
+        return saved_nodes(spark, estimator.fit(vectors)).withColumn("tree", F.col("tree") * n_groves + grove)
 
+    groves = union_all(in_parallel(spark, [partial(grow, grove) for grove in range(n_groves)]))
+    nodes = without_small_splits(groves, settings.min_split).withColumn("votes", shares)
+    return Classifier(nodes.drop("prediction", "statistics"), training.features, training.classes, asdict(settings))
 
-def feature_importances(spark: SparkSession, forest: Classifier) -> DataFrame:
+
+def fit_forests(fits: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Classifier]:
+    """Train several forests at once, as cross-validation needs. They keep the cores busy with fewer groves."""
+    spark, n_tasks = fits[0][0].samples.sparkSession, max(2, MIN_CONCURRENT_TASKS // len(fits))
+    return in_parallel(spark, [partial(fit_forest, training, settings, n_tasks) for training, settings in fits])
+
+
+def feature_importances(forest: Classifier) -> DataFrame:
     """Each feature's share of the forest's mean decrease in Gini impurity, most important first."""
-    shares = forest.models[0].featureImportances.toArray().tolist()
+    gains = forest.nodes.where("gain > 0").groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+    # Decimals add up to the same total in any order.
+    share = (F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))).cast("decimal(11, 10)")
+    summed = dict(gains.withColumn("share", share).groupBy("feature").sum("share").collect())
+    shares = [float(summed.get(index, 0) / (sum(summed.values()) or 1)) for index in range(len(forest.features))]
     order = sorted(range(len(shares)), key=lambda index: -shares[index])
-    rows = [(forest.features[i], i + 1, shares[i], rank) for rank, i in enumerate(order, start=1)]
-    return local_frame(spark, rows, "feature string, feature_no int, importance double, importance_rank int")
+    return local_frame(
+        forest.nodes.sparkSession,
+        [(forest.features[index], index + 1, shares[index], rank) for rank, index in enumerate(order, start=1)],
+        "feature string, feature_no int, importance double, importance_rank int",
+    )

@@ -8,27 +8,24 @@ takes 2 fits per fold.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean, pstdev
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.learning.classifier import TrainingSet
-from coverloom.learning.forest import DEPTH_LIMIT, ForestSettings, fit_forests, tree_nodes
+from coverloom.learning.classifier import Classifier, TrainingSet, scored_in_batches
+from coverloom.learning.forest import ForestSettings, fit_forests
+from coverloom.learning.trees import collect_trees, winning_classes
 from coverloom.operators.metrics import accuracy, cross_tabulate
-from coverloom.runtime import in_parallel, local_frame, spread, union_all
+from coverloom.runtime import checkpoint, in_parallel, local_frame, union_all
 
-CANDIDATE = ("n_trees", "max_depth", "min_split", "min_leaf")
-# One task scores at most this many trees on about this many samples.
-TREES_PER_TASK = 50
-SAMPLES_PER_TASK = 20_000
+# The settings that can be tightened after a forest has been grown, and all those that make up a candidate.
+LIMITS = ("n_trees", "max_depth", "min_split")
+CANDIDATE = (*LIMITS, "min_leaf")
 
 
 @dataclass(frozen=True)
@@ -41,75 +38,18 @@ class SearchGrid:
     min_leaf: tuple[int, ...] = (1, 2)
 
 
-def _paths(tree: pd.DataFrame, values: np.ndarray) -> np.ndarray:
-    """The node that each sample is in at each depth. A sample that has reached a leaf stays there."""
-    feature, threshold = tree["feature"].to_numpy(), tree["threshold"].to_numpy()
-    left, right = (np.where(tree["left"] < 0, tree["node"], tree[side]) for side in ("left", "right"))
-    everyone = np.arange(len(values))
-    path = [np.zeros(len(values), dtype=np.intp)]
-    while (left[at := path[-1]] != at).any():
-        path.append(np.where(values[everyone, feature[at]] <= threshold[at], left[at], right[at]))
-    return np.stack(path)
-
-
-def _votes(
-    nodes: pd.DataFrame, samples: pd.DataFrame, features: Sequence[str], limits: Sequence[tuple[int, int]]
-) -> pd.DataFrame:
-    """For each sample and (max_depth, min_split), the class shares summed over these trees."""
-    if samples.empty:
-        return pd.DataFrame()
-    values, everyone = samples[list(features)].to_numpy(), np.arange(len(samples))
-    votes = dict.fromkeys(limits, 0.0)
-    for _, tree in nodes.sort_values(["tree", "node"]).groupby("tree"):
-        path, counts = _paths(tree, values), np.stack(tree["class_counts"])
-        shares, sizes = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), tree["n_samples"].to_numpy()[path]
-        reach = {min_split: (sizes[:-1] >= min_split).sum(axis=0) for min_split in {split for _, split in limits}}
-        for max_depth, min_split in limits:
-            depth = np.minimum(reach[min_split], max_depth or DEPTH_LIMIT)
-            votes[max_depth, min_split] += shares[path[depth, everyone]]
-    about = samples.drop(columns=list(features))
-    return pd.concat(
-        about.assign(max_depth=depth, min_split=split, **{f"votes_{code}": v for code, v in enumerate(summed.T)})
-        for (depth, split), summed in votes.items()
-    )
+def candidate_predictions(forest: Classifier, samples: DataFrame, grid: SearchGrid) -> DataFrame:
+    """Each sample once per combination of the grid's ``LIMITS``, with the code that the forest then ``predicted``."""
+    trees, limits = collect_trees(forest.nodes), list(product(grid.n_trees, grid.max_depth, grid.min_split))
 
+    def predict(values: np.ndarray) -> np.ndarray:
+        forests = ([tree.cut(depth, split) for tree in trees[:n_trees]] for n_trees, depth, split in limits)
+        return np.column_stack([winning_classes(limited, values) for limited in forests])
 
-def candidate_predictions(nodes: DataFrame, held_out: TrainingSet, n_folds: int, grid: SearchGrid) -> DataFrame:
-    """The ``actual`` and ``predicted`` code of each sample under each candidate, from its own fold's trees."""
-    batch = math.gcd(TREES_PER_TASK, *grid.n_trees)
-    n_chunks = math.ceil(held_out.n_rows / n_folds / SAMPLES_PER_TASK)
-    task = ["fold_no", "min_leaf", "last_tree", "chunk"]
-    nodes = nodes.selectExpr(
-        "*", f"int(tree DIV {batch} + 1) * {batch} AS last_tree", f"explode(sequence(0, {n_chunks - 1})) AS chunk"
-    )
-    samples = (
-        held_out.samples.select(*held_out.key, *held_out.features, "fold_no", held_out.codes().alias("actual"))
-        .withColumn("chunk", F.pmod(F.hash(*held_out.key), F.lit(n_chunks)))
-        .withColumn("min_leaf", F.explode(F.lit(list(grid.min_leaf))))
-        .selectExpr("*", f"explode(sequence({batch}, {max(grid.n_trees)}, {batch})) AS last_tree")
-    )
-
-    tallies = [f"votes_{code}" for code in range(len(held_out.classes))]
-    features, limits = held_out.features, list(product(grid.max_depth, grid.min_split))
-    added = ["0 AS max_depth", "0 AS min_split", *[f"0D AS {name}" for name in tallies]]
-    votes = (
-        spread(nodes, *task)
-        .groupBy(*task)
-        .cogroup(spread(samples, *task).groupBy(*task))
-        .applyInPandas(
-            lambda trees, rows: _votes(trees, rows, features, limits),
-            samples.drop(*features).selectExpr("*", *added).schema,
-        )
-    )
-    # Decimals add up to the same total in any order, so ties fall the same way in every run.
-    totals = ", ".join(f"sum(CAST({name} AS decimal(15, 12)))" for name in tallies)
-    return (
-        votes.withColumn("n_trees", F.explode(F.lit(list(grid.n_trees))))
-        .where("last_tree <= n_trees")
-        .groupBy(*held_out.key, "fold_no", "actual", *CANDIDATE)
-        .agg(F.expr(f"array({totals}) AS votes"))
-        .selectExpr("* EXCEPT (votes)", "int(array_position(votes, array_max(votes)) - 1) AS predicted")
-    )
+    settings = [F.lit(list(values)).alias(name) for name, values in zip(LIMITS, zip(*limits))]
+    predicted = scored_in_batches(predict, forest.features, "array<int>").alias("predicted")
+    scored = samples.select("*", *settings, predicted)
+    return scored.select(*samples.columns, F.inline(F.arrays_zip(*LIMITS, "predicted")))
 
 
 def fold_scores(
@@ -124,13 +64,16 @@ def fold_scores(
         (fold_no, min_leaf): (training.without_fold(fold_no, n_others), replace(largest, min_leaf=min_leaf))
         for fold_no, min_leaf in product(range(n_folds), grid.min_leaf)
     }
-    tables = in_parallel(spark, [partial(tree_nodes, spark, forest) for forest in fit_forests(list(fits.values()))])
-    nodes = union_all(
-        table.withColumns({"fold_no": F.lit(fold_no), "min_leaf": F.lit(min_leaf)})
-        for (fold_no, min_leaf), table in zip(fits, tables)
-    )
     groups = [*CANDIDATE, "fold_no"]
-    matrix = cross_tabulate(candidate_predictions(nodes, training, n_folds, grid), groups, classes=training.classes)
+
+    def validate(forest: Classifier, fold_no: int, min_leaf: int) -> DataFrame:
+        held_out = training.samples.where(F.col("fold_no") == fold_no)
+        held_out = held_out.withColumns({"actual": training.codes(), "min_leaf": F.lit(min_leaf)})
+        predictions = candidate_predictions(forest, held_out, grid)
+        return checkpoint(cross_tabulate(predictions, groups, classes=training.classes))
+
+    forests = fit_forests(list(fits.values()))
+    matrix = union_all(in_parallel(spark, [partial(validate, forest, *fit) for forest, fit in zip(forests, fits)]))
     return accuracy(matrix, groups).selectExpr(*groups, "round(balanced_accuracy, 12) AS score")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverloom.functions.values import counting_to
 from coverloom.operators.bands import band_columns
 from coverloom.operators.joins import Lookup
 from coverloom.operators.resample import block_windows, regrid
@@ -46,10 +47,8 @@ def _supplied_plane(band_name: Column, band_index: Column) -> Column:
 
 
 def _grid_cells(grids: DataFrame) -> DataFrame:
-    rows = grids.selectExpr("layer_id", "grid_width", "explode(sequence(0, grid_height - 1)) AS px_row")
-    return spread(rows, "layer_id", "px_row").selectExpr(
-        "layer_id", "px_row", "explode(sequence(0, grid_width - 1)) AS px_col"
-    )
+    rows = spread(grids.withColumn("px_row", counting_to("grid_height")), "layer_id", "px_row")
+    return rows.withColumn("px_col", counting_to("grid_width")).select(*LAYER_CELL)
 
 
 def align_layers(blocks: DataFrame, rasters: DataFrame) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverloom.functions.values import counting_to, without_nan
 from coverloom.operators.joins import Lookup
 from coverloom.runtime import spread
 from coverloom.vocabulary import Grid
@@ -28,9 +29,9 @@ BLOCK_WIDTH = "least(block_size, width - block_col * block_size)"
 EXPECTED_BLOCKS = "size(band_names) * ceil(width / block_size) * ceil(height / block_size)"
 
 
-def masked(value: str) -> str:
-    """SQL for a stored value, or null if it is NaN or the file's ``nodata``."""
-    return f"if(isnan({value}) OR {value} = float(nodata), NULL, {value})"
+def masked(value: Column) -> Column:
+    """A stored value, or null if it is NaN or the file's ``nodata``."""
+    return F.when(F.isnan(value) | (value == F.col("nodata").cast("float")), None).otherwise(value)
 
 
 def with_defects(blocks: DataFrame, rasters: DataFrame, how: str = "left") -> DataFrame:
@@ -56,25 +57,20 @@ def unsound_blocks(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
 
 def unpack(blocks: DataFrame) -> DataFrame:
     """One row per cell of blocks with headers: ``px_row``, ``px_col`` and the masked ``cell_value``."""
-    cells = blocks.selectExpr("*", f"explode(sequence(0, {BLOCK_HEIGHT} - 1)) AS down").selectExpr(
-        "*", f"explode(sequence(0, {BLOCK_WIDTH} - 1)) AS across"
-    )
-    return cells.selectExpr(
-        "* EXCEPT (cells, down, across)",
-        "block_row * block_size + down AS px_row",
-        "block_col * block_size + across AS px_col",
-        f"{masked('get(cells, down * block_size + across)')} AS cell_value",
-    )
+    cell = {
+        "px_row": F.expr("block_row * block_size + down"),
+        "px_col": F.expr("block_col * block_size + across"),
+        "cell_value": masked(F.expr("get(cells, down * block_size + across)")),
+    }
+    rows = blocks.withColumn("down", counting_to(BLOCK_HEIGHT))
+    return rows.withColumn("across", counting_to(BLOCK_WIDTH)).withColumns(cell).drop("cells", "down", "across")
 
 
 def every_cell(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
     """Every cell of every band of every file, with its header; ``cell_value`` is null unless it is valid."""
-    block_rows = rasters.selectExpr("*", "explode(sequence(1, size(band_names))) AS band").selectExpr(
-        "*", "explode(sequence(0, int((height - 1) DIV block_size))) AS block_row"
-    )
-    expected = spread(block_rows, *BLOCK[:3]).selectExpr(
-        "*", "explode(sequence(0, int((width - 1) DIV block_size))) AS block_col"
-    )
+    bands = rasters.withColumn("band", F.explode(F.sequence(F.lit(1), F.size("band_names"))))
+    block_rows = bands.withColumn("block_row", counting_to("ceil(height / block_size)"))
+    expected = spread(block_rows, *BLOCK[:3]).withColumn("block_col", counting_to("ceil(width / block_size)"))
     delivered = distinct_sound_blocks(blocks, rasters).select(*BLOCK, "cells")
     return unpack(spread(expected, *BLOCK).join(delivered.hint("merge"), list(BLOCK), "left"))
 
@@ -97,10 +93,15 @@ def block_statistics(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
     )
 
 
-def dense(runs: str, filler: str = "NULL") -> str:
-    """SQL that lays sorted, disjoint ``struct<slot, run>`` entries out in one array, up to the last of them."""
-    gap = f"entry.slot - if(i = 0, 0, {runs}[i - 1].slot + size({runs}[i - 1].run))"
-    return f"flatten(transform({runs}, (entry, i) -> concat(array_repeat({filler}, {gap}), entry.run)))"
+def dense(runs: Column, filler: Column | None = None) -> Column:
+    """Lay sorted, disjoint ``struct<slot, run>`` entries out in one array, up to the last of them."""
+
+    def with_gap_before(entry: Column, index: Column) -> Column:
+        previous = F.get(runs, index - 1)
+        laid_out = F.when(index == 0, 0).otherwise(previous.slot + F.size(previous.run))
+        return F.concat(F.array_repeat(F.lit(filler), entry.slot - laid_out), entry.run)
+
+    return F.flatten(F.transform(runs, with_gap_before))
 
 
 def pack_blocks(
@@ -117,36 +118,35 @@ def pack_blocks(
     Gaps and padding hold ``nodata``. Blocks without any value are left out.
     """
     corners = Lookup.of(headers.select(*image, "x0", "y0"))
-    spectrum = ", ".join(f"float(nanvl({band}, NULL)) AS {band}" for band in bands)
-    top, left = (F.round(grid.in_cells(F.col(corner))).cast("long") for corner in ("y0", "x0"))
+    top, left = (F.round(grid.in_cells(F.col(corner))) for corner in ("y0", "x0"))
+    px_row, px_col, gap = top - 1 - F.col(grid.y), F.col(grid.x) - left, F.lit(nodata).cast("float")
     placed = corners.join(pixels, image, spread_by=[grid.x, grid.y]).select(
         *image,
+        F.floor(px_row / block_size).cast("int").alias("block_row"),
+        F.floor(px_col / block_size).cast("int").alias("block_col"),
         "x0",
         "y0",
-        (top - 1 - F.col(grid.y)).alias("px_row"),
-        (F.col(grid.x) - left).alias("px_col"),
-        F.expr(f"array(struct({spectrum})) AS run"),
+        (px_row % block_size * block_size + px_col % block_size).cast("int").alias("slot"),
+        *without_nan(bands),
+    )
+
+    position = ["block_row", "block_col", "x0", "y0"]
+    spectrum = F.struct(*[F.coalesce(F.col(band).cast("float"), gap).alias(band) for band in bands])
+    blocks = placed.groupBy(*image, *position).agg(
+        F.sort_array(F.collect_list(F.struct("slot", F.array(spectrum).alias("run")))).alias("runs"),
+        F.array(*map(F.count, bands)).alias("counts"),
     )
-    slot = f"int(px_row % {block_size} * {block_size} + px_col % {block_size}) AS slot"
-    block = [F.expr(f"int(px_{axis} DIV {block_size}) AS block_{axis}") for axis in ("row", "col")]
-    keys = [*image, "x0", "y0", "block_row", "block_col"]
-    planes = ", ".join(f"spectra.{band}" for band in bands)
-    gap = f"float({nodata}D)"
+    no_spectrum = F.struct(*[gap.alias(band) for band in bands])
+    planes = F.posexplode(F.array(*[f"spectra.{band}" for band in bands])).alias("band_index", "plane")
     return (
-        placed.groupBy(*image, "x0", "y0", *block)
-        .agg(F.expr(f"sort_array(collect_list(struct({slot}, run))) AS runs"))
-        .selectExpr(*keys, f"{dense('runs')} AS spectra")
-        .selectExpr(*keys, f"posexplode(array({planes})) AS (band_index, plane)")
-        .where("array_max(plane) IS NOT NULL")
-        .selectExpr(
+        blocks.withColumn("spectra", dense(F.col("runs"), no_spectrum))
+        .select(*image, *position, "counts", planes)
+        .select(
             *image,
-            "band_index + 1 AS band",
-            "block_row",
-            "block_col",
-            "x0",
-            "y0",
-            "size(array_compact(plane)) AS n_valid",
-            f"""concat(transform(plane, value -> coalesce(value, {gap})),
-                       array_repeat({gap}, {block_size**2} - size(plane))) AS cells""",
+            (F.col("band_index") + 1).alias("band"),
+            *position,
+            F.get("counts", F.col("band_index")).cast("int").alias("n_valid"),
+            F.concat("plane", F.array_repeat(gap, block_size**2 - F.size("plane"))).alias("cells"),
         )
+        .where("n_valid > 0")
     )

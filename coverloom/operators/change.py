@@ -39,22 +39,22 @@ def class_histories(maps: DataFrame) -> DataFrame:
     """
     mapped = maps.where(is_class_code("class_code"))
     years = sorted(row.obs_year for row in maps.select("obs_year").distinct().collect())
-    entries = ", ".join(f"struct({year} AS obs_year, code_{i} AS class_code)" for i, year in enumerate(years))
-    history = f"CAST(array({entries}) AS array<struct<obs_year: int, class_code: int>>)"
-    codes = [F.expr(f"max(if(obs_year = {year}, class_code, NULL)) AS code_{i}") for i, year in enumerate(years)]
-    cells = mapped.groupBy("cx", "cy").agg(F.count("*").alias("n_years"), *codes).drop("cx", "cy")
-    histories = (
-        cells.groupBy(*cells.columns)
-        .count()
-        .selectExpr(f"filter({history}, entry -> entry.class_code IS NOT NULL) AS history", "count AS n_cells")
-    )
-    changes = "filter(history, (entry, i) -> i > 0 AND entry.class_code != history[i - 1].class_code)"
-    return histories.selectExpr("*", f"{changes} AS changes").selectExpr(
-        "array_join(transform(history, entry -> concat(entry.obs_year, ':', entry.class_code)), '>') AS trajectory",
+    codes = {year: f"code_{number}" for number, year in enumerate(years)}
+    yearly = [F.expr(f"max(if(obs_year = {year}, class_code, NULL)) AS {code}") for year, code in codes.items()]
+    cells = mapped.groupBy("cx", "cy").agg(F.count("*").alias("n_years"), *yearly)
+    histories = cells.groupBy("n_years", *codes.values()).agg(F.count("*").alias("n_cells"))
+
+    entries = F.array(*[F.struct(F.lit(year), F.col(code).alias("code")) for year, code in codes.items()])
+    entries = entries.cast("array<struct<obs_year: int, class_code: int>>")
+    history = F.col("history")
+    changes = F.filter(history, lambda entry, index: entry.class_code != F.get(history, index - 1).class_code)
+    written_out = F.transform(history, lambda entry: F.concat_ws(":", entry.obs_year, entry.class_code))
+    return histories.withColumn("history", F.filter(entries, lambda entry: entry.class_code.isNotNull())).select(
+        F.array_join(written_out, ">").alias("trajectory"),
         "n_cells",
-        "size(changes) AS n_changes",
-        "get(changes, 0).obs_year AS first_change_year",
-        "size(changes) >= size(array_distinct(history.class_code)) AS reverts",
+        F.size(changes).alias("n_changes"),
+        F.get(changes, 0).obs_year.alias("first_change_year"),
+        (F.size(changes) >= F.size(F.array_distinct(history.class_code))).alias("reverts"),
     )
 
 

@@ -36,8 +36,9 @@ def _relax(steps: np.ndarray, present: np.ndarray) -> None:
     for quarter_turns in range(4):
         cost = np.where(np.rot90(present, quarter_turns), 1, 2 * _UNREACHED)
         sweeps.append((np.rot90(steps, quarter_turns), np.cumsum(cost, axis=1)))
-    total = None
-    while total != (total := steps.sum()):
+    before = None
+    while not np.array_equal(steps, before):
+        before = steps.copy()
         for view, ramp in sweeps:
             view[:] = np.minimum.accumulate(view - ramp, axis=1) + ramp
 
@@ -98,6 +99,7 @@ def steps_to_nearest(cells: DataFrame, image: Sequence[str]) -> DataFrame:
         return seeded.mapInPandas(lambda batches: work.solve(batches, depths), schema)
 
     def with_seeds(known: DataFrame, n_known: int, how: str) -> DataFrame:
+        """The tiles with the ``known`` distances of their border cells, as a flat list of x, y and steps."""
         seeds = F.expr("flatten(collect_list(array(cx, cy, steps))) AS seeds")
         per_tile = with_tiles(known, work.side).groupBy(*tile_key).agg(seeds)
         return Lookup.of_size(per_tile, n_known).join(tiles, tile_key, how)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coverloom.functions.geometry import Box, make_point
 from coverloom.functions.interpolation import METHODS, own_value
 from coverloom.functions.projection import project_points, with_projected
+from coverloom.functions.values import counting_to
 from coverloom.operators.bands import append_bands, band_columns
 from coverloom.operators.blocks import BLOCK_HEIGHT, BLOCK_WIDTH, dense, masked, sound_blocks
 from coverloom.vocabulary import BANDS, Grid
@@ -73,8 +74,8 @@ def block_windows(blocks: DataFrame, rasters: DataFrame, keys: Sequence[str]) ->
     """The windows of block-packed files. ``keys`` are ``raster_id`` and any header columns to carry along."""
     runs = (
         sound_blocks(blocks, rasters)
-        .withColumn("cells", F.expr(f"transform(cells, value -> {masked('value')})"))
-        .selectExpr("*", f"explode(sequence(0, {BLOCK_HEIGHT} - 1)) AS down")
+        .withColumn("cells", F.transform("cells", masked))
+        .withColumn("down", counting_to(BLOCK_HEIGHT))
         .selectExpr(
             *keys,
             "n_bands",
@@ -84,19 +85,26 @@ def block_windows(blocks: DataFrame, rasters: DataFrame, keys: Sequence[str]) ->
             f"slice(cells, down * block_size + 1, {BLOCK_WIDTH}) AS run",
         )
     )
-    by_band = "transform(sequence(1, n_bands), number -> sort_array(filter(runs, entry -> entry.band = number)))"
-    planes = f"transform({by_band}, of_band -> {dense('of_band')}) AS planes"
-    return _grouped_by_window(runs, [*keys, "n_bands"]).selectExpr("* EXCEPT (runs)", planes)
+
+    def runs_of(band: Column) -> Column:
+        return F.sort_array(F.filter("runs", lambda entry: entry.band == band))
+
+    by_band = F.transform(F.sequence(F.lit(1), "n_bands"), runs_of)
+    planes = F.transform(by_band, lambda runs_of_band: dense(runs_of_band))
+    return _grouped_by_window(runs, [*keys, "n_bands"]).withColumn("planes", planes).drop("runs")
 
 
 def pixel_windows(pixels: DataFrame, keys: Sequence[str], bands: Sequence[str] = BANDS) -> DataFrame:
     """The windows of images given as one row per ``px_row`` and ``px_col``. ``keys`` tell the images apart."""
-    spectrum = f"array(struct({', '.join(bands)})) AS run"
-    runs = pixels.selectExpr(*keys, "1 AS band", "bigint(px_row)", "bigint(px_col)", spectrum)
-    planes = f"array({', '.join(f'spectra.{band}' for band in bands)}) AS planes"
-    windows = _grouped_by_window(runs, keys).withColumn("runs", F.sort_array("runs"))
-    spectra = windows.selectExpr("* EXCEPT (runs)", f"{dense('runs')} AS spectra")
-    return spectra.selectExpr("* EXCEPT (spectra)", planes)
+    place = [F.col(axis).cast("long") for axis in ("px_row", "px_col")]
+    runs = pixels.select(*keys, F.lit(1).alias("band"), *place, F.array(F.struct(*bands)).alias("run"))
+    return (
+        _grouped_by_window(runs, keys)
+        .withColumn("runs", F.sort_array("runs"))
+        .withColumn("spectra", dense(F.col("runs")))
+        .withColumn("planes", F.array(*[f"spectra.{band}" for band in bands]))
+        .drop("runs", "spectra")
+    )
 
 
 def _interpolate(points: DataFrame, across: Column, down: Column, method: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from coverloom.operators.scaling import Scaler
 from coverloom.operators.scenes import SceneRules
 from coverloom.plans.composites import ARCHIVE_TABLES, AREA_IMAGE, COMPOSITES, clamped_composites
 from coverloom.plans.labels import training_samples
+from coverloom.plans.rasters import raster_prepare
 from coverloom.plans.training import PIXEL_SAMPLE_KEY, train_on_field_samples
 from coverloom.runtime import checkpoint, in_parallel, use_all_cores
 from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport
@@ -33,12 +35,14 @@ __all__ = [
     "resume_classification",
     "classify_resume",
     "scenes_to_cover_map",
+    "rasters_to_cover_map",
     "classified_change",
     "patch_network_classify",
 ]
 
 CLASS_MAPS = ImageSet("maps", IMAGE, METRE_GRID, ["class_code"], CLASSES, folders=["obs_year"])
 AREA_MAPS = ImageSet("maps", AREA_IMAGE, DEGREE_GRID, ["class_code"], CLASSES, folders=AREA_IMAGE, regroup=True)
+LAYER_MAPS = ImageSet("maps", ["layer_id"], METRE_GRID, ["class_code"], CLASSES)
 
 
 def stored_model(output: Output, data_dir: str, model_dir: str | None) -> Classifier:
@@ -139,6 +143,21 @@ def scenes_to_cover_map(
         return AREA_MAPS.write(release, maps)
 
 
+def rasters_to_cover_map(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Run the whole chain from downloaded raster pieces to one land-cover map per layer on the metre grid.
+
+    The prepared images, and the list of files that were refused, are kept in ``<output>/prepared``.
+    """
+    output = Output.of_job(spark, output_dir, "layer-maps")
+    prepare = partial(raster_prepare, spark, data_dir, f"{output.path}/prepared")
+    images, model = in_parallel(spark, [prepare, partial(stored_model, output, data_dir, model_dir)])
+    with output.replace(model_location=model.location) as release:
+        maps = LAYER_MAPS.write(release, classify_pixels(images, model).drop(*BANDS))
+    return maps.withColumn("class_name", class_name("class_code", model.classes))
+
+
 def classified_change(
     spark: SparkSession,
     data_dir: str,

@@ -142,7 +142,7 @@ def feature_importance_export(
     """Rank the bands and spectral indices by their importance in the forest, and export the ranking as CSV."""
     samples = with_indices(read_usable_samples(spark, data_dir)).dropna(subset=list(INDICES))
     forest = fit_forest(training_part(balanced_split(samples), BANDS + INDICES), settings)
-    ranking = feature_importances(spark, forest)
+    ranking = feature_importances(forest)
     lines = ["Feature,Importance", *[f"{row.feature},{row.importance}" for row in ranking.collect()]]
     with Output.of_job(spark, output_dir, "feature-importance").replace() as release:
         Folder(spark, release.path("ranking")).create("feature_importance.csv", "\n".join(lines) + "\n")
@@ -166,7 +166,7 @@ def train_from_label_files(
         split = balanced_split(samples, PIXEL_SAMPLE_KEY, rules)
         forest = fit_forest(training_part(split, BANDS + INDICES), settings).save(release)
         scores = evaluation_tables(forest.name_classes(split.test))
-        release.write_all(samples=split.mark(samples), importances=feature_importances(spark, forest), **scores)
+        release.write_all(samples=split.mark(samples), importances=feature_importances(forest), **scores)
     return release.read("confusion_matrix").select(
         "actual",
         "predicted",

@@ -5,13 +5,15 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from coverloom.errors import MissingInputError, SchemaMismatchError
-from coverloom.learning import classifier, convnet, tuning
-from coverloom.learning.classifier import Classifier, TrainingSet, classify_pixels
+from coverloom.learning import classifier, convnet
+from coverloom.learning.boosting import BoostingSettings, fit_boosted_trees
+from coverloom.learning.classifier import Classifier, TrainingSet, classify_pixels, feature_vector
 from coverloom.learning.clustering import fit_clusters
-from coverloom.learning.forest import ForestSettings, feature_importances, fit_forest, tree_nodes
+from coverloom.learning.forest import ForestSettings, feature_importances, fit_forest
 from coverloom.learning.tuning import CANDIDATE, SearchGrid, candidate_predictions, rank_candidates
 from coverloom.operators.bands import with_indices
 from coverloom.runtime import local_frame
@@ -48,17 +50,37 @@ def votes_by_hand(nodes: dict, values, n_trees: int, max_depth: int, min_split:
     votes = np.zeros(len(CLASSES))
     for tree in range(n_trees):
         node, depth = nodes[tree, 0], 0
-        while node.left >= 0 and node.n_samples >= min_split and (max_depth == 0 or depth < max_depth):
+        while node.left != node.node and node.n_samples >= min_split and (max_depth == 0 or depth < max_depth):
             node, depth = nodes[tree, node.left if values[node.feature] <= node.threshold else node.right], depth + 1
-        votes += np.array(node.class_counts) / sum(node.class_counts)
+        votes += node.votes
     return votes
 
 
-def test_groves_join_into_one_forest_of_different_trees(spark, forest):
-    (model,) = forest.models
-    assert model.getNumTrees == len(model.trees) == SMALL.n_trees
-    assert len({tree.toDebugString.partition("\n")[2] for tree in model.trees}) == SMALL.n_trees
-    ranking = feature_importances(spark, forest).collect()
+def test_a_forest_scores_like_the_mllib_model_that_it_stems_from(training):
+    estimator = RandomForestClassifier(numTrees=12, maxDepth=30, featureSubsetStrategy="sqrt", seed=SMALL.seed)
+    model, ours = estimator.fit(training.vectors()), fit_forest(training, SMALL, n_tasks=1)
+    on_thresholds = ours.nodes.select(*[F.col("threshold").alias(name) for name in FEATURES]).distinct()
+    spectra = training.samples.selectExpr("b11 AS b4", "b4 AS b8", "b8 AS b11").union(on_thresholds)
+    scored = ours.classify(ours.classify(spectra), "likeliest", "shares")
+    for row in model.transform(scored.withColumn("features", feature_vector(FEATURES))).collect():
+        assert row.class_code == row.likeliest == row.prediction
+        assert row.shares == pytest.approx(row.probability.toArray())
+    importances = [share for _, share in rows_of(feature_importances(ours), "feature_no", "importance")]
+    assert importances == pytest.approx(model.featureImportances.toArray())
+
+
+def test_boosted_trees_score_like_mllib_one_against_the_rest(training):
+    estimator = OneVsRest(classifier=GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.9), parallelism=4)
+    ours = fit_boosted_trees(training, BoostingSettings(n_trees=3, max_depth=3, learning_rate=0.9))
+    scored = ours.classify(training.samples.drop("label")).withColumn("features", feature_vector(FEATURES))
+    rows = estimator.fit(training.vectors()).transform(scored).collect()
+    assert len(rows) == training.n_rows and all(row.class_code == row.prediction for row in rows)
+
+
+def test_groves_join_into_one_forest_of_different_trees(forest):
+    assert rows_of(forest.nodes.where("node = 0"), "tree") == [(tree,) for tree in range(SMALL.n_trees)]
+    assert len({tree.threshold.tobytes() for tree in forest.trees}) == SMALL.n_trees
+    ranking = feature_importances(forest).collect()
     assert ranking[-1].feature == "b11"
     assert sum(row.importance for row in ranking) == pytest.approx(1)
 
@@ -100,22 +122,19 @@ def test_indices_are_derived_for_a_model_that_needs_them(spark, tables, training
     assert rows_of(classify_pixels(image, model), "class_code") == [(2,)]
 
 
-def test_a_minimum_split_size_cuts_the_trees(spark, training, forest):
-    nodes = {(row.tree, row.node): row for row in tree_nodes(spark, forest).collect()}
+def test_a_minimum_split_size_cuts_the_trees(training, forest):
+    nodes = {(row.tree, row.node): row for row in forest.nodes.collect()}
     cut = fit_forest(training, replace(SMALL, min_split=20))
     for row in cut.classify(training.samples, probabilities="shares").collect():
         expected = votes_by_hand(nodes, [row[name] for name in FEATURES], SMALL.n_trees, 0, 20)
         assert row.shares == pytest.approx(expected / SMALL.n_trees)
 
 
-def test_candidates_are_scored_by_their_own_limits(spark, training, forest, monkeypatch):
-    monkeypatch.setattr(tuning, "SAMPLES_PER_TASK", 250)
+def test_candidates_are_scored_by_their_own_limits(training, forest):
     grid = SearchGrid(n_trees=(4, 12), max_depth=(0, 3), min_split=(2, 30), min_leaf=(1,))
-    nodes = tree_nodes(spark, forest).selectExpr("*", "0 AS fold_no", "1 AS min_leaf")
-    held_out = replace(training, samples=training.samples.withColumn("fold_no", F.lit(0)))
-    found = candidate_predictions(nodes, held_out, 1, grid).collect()
+    found = candidate_predictions(forest, training.samples, grid).collect()
 
-    by_place = {(row.tree, row.node): row for row in nodes.collect()}
+    by_place = {(row.tree, row.node): row for row in forest.nodes.collect()}
     values = {row.sample_id: [row[name] for name in FEATURES] for row in training.samples.collect()}
     assert len(found) == 8 * training.n_rows
     for row in found:

@@ -13,7 +13,8 @@ from coverloom.learning.classifier import Classifier
 from coverloom.learning.convnet import PatchNetwork
 from coverloom.operators.scaling import Scaler
 from coverloom.plans import classification, clusters, composites_sql, images_sql, labels_sql, streams, training
-from coverloom.plans.common_sql import CLASS_NAMES, HAS_ALL_BANDS, USABLE_SAMPLES
+from coverloom.plans.common_sql import CLASS_NAMES, FIVE_INDICES, HAS_ALL_BANDS, USABLE_SAMPLES
+from coverloom.plans.rasters_sql import RASTER_PREPARE
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import BANDS, CLASSES, IMAGE, IMAGE_PIXEL
@@ -62,7 +63,7 @@ def test_the_forest_is_accurate_stored_and_repeatable(spark, data_dir, model_dir
     assert output.read("accuracy").first().accuracy == pytest.approx((tested.label == tested.predicted).mean())
     assert output.read("accuracy").first().accuracy >= 0.95
     assert (output.read("confusion_matrix").count(), output.read("class_report").count()) == (16, 6)
-    assert Classifier.load(output).models[0].getNumTrees == 100
+    assert len(Classifier.load(output).trees) == 100
     assert_same_rows(training.forest_train(spark, data_dir), output.read("predictions"))
 
 
@@ -214,6 +215,20 @@ def test_maps_from_raw_scenes_agree_with_the_indices(spark, data_dir, model_dir,
     assert notes["model_location"].startswith(model_dir) and notes["rules"]["max_cloudy_pct"] == 2
 
 
+def test_maps_from_raster_pieces_agree_with_the_indices(spark, data_dir, model_dir, output_dir):
+    maps = classification.rasters_to_cover_map(spark, data_dir, output_dir, model_dir=model_dir)
+    prepared = run_sql(
+        data_dir,
+        f"""SELECT layer_id, cx, cy, coalesce({HAS_ALL_BANDS}, false) AS classified, {FIVE_INDICES}
+            FROM ({RASTER_PREPARE})""",
+    )
+    assert_same_rows(maps.drop("class_code", "class_name"), prepared.drop_columns(list(INDICES)))
+    cells = maps.where("classified").toPandas().merge(prepared.to_pandas())
+    assert (cells.class_name[cells.ndvi > 0.6] == "Vegetation").mean() >= 0.9
+    assert (cells.class_name[cells.mndwi > 0.4] == "Water").mean() >= 0.9
+    assert Output(spark, output_dir).read("maps_headers").count() == len(prepared["layer_id"].unique())
+
+
 def test_the_network_is_accurate_and_reloads(spark, data_dir, class_maps, output_dir):
     maps = classification.patch_network_classify(spark, data_dir, output_dir)
     output = Output(spark, output_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 from coverloom.errors import MissingInputError
 from coverloom.functions.spectral import INDICES
 from coverloom.functions.values import class_code, class_name, is_complete
-from coverloom.learning.trees import Tree, collect_trees, mean_votes, winning_classes
+from coverloom.learning.trees import Tree, collect_trees, in_portions, summed_votes, winning_classes
 from coverloom.operators.bands import with_indices, with_validity
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
 from coverloom.sources.tables import require_columns
 from coverloom.vocabulary import CLASSES
 
-TRAINING_ROWS_PER_TASK = 50_000
+TRAINING_ROWS_PER_TASK = 250_000
+# The most tree nodes, of some 70 bytes each, that are sent to every task at once.
+NODES_PER_PASS = 2_000_000
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -92,14 +95,27 @@ class Classifier:
     def classify(self, rows: DataFrame, code: str = "class_code", probabilities: str | None = None) -> DataFrame:
         """Add the predicted class code, and optionally an array of class probabilities, without a shuffle.
 
-        Both are null for a row that lacks a feature value.
+        Both are null for a row that lacks a feature value. A model that is too large to send to every task votes in
+        several passes over the rows.
         """
         require_columns(rows, self.features, "the model's features")
-        if probabilities is None:
+        portions = in_portions(self.trees, NODES_PER_PASS)
+        if probabilities is None and len(portions) == 1:
             return rows.withColumn(code, scored_in_batches(partial(winning_classes, self.trees), self.features, "int"))
-        shares = scored_in_batches(partial(mean_votes, self.trees), self.features, "array<double>")
-        likeliest = F.array_position(probabilities, F.array_max(probabilities)) - 1
-        return rows.withColumn(probabilities, shares).withColumn(code, likeliest.cast("int"))
+
+        results = {code: (F.array_position("class_votes", F.array_max("class_votes")) - 1).cast("int")}
+        if probabilities:
+            results[probabilities] = F.transform("class_votes", lambda votes: votes / len(self.trees))
+        return self._with_votes(rows, portions).withColumns(results).drop("class_votes")
+
+    def _with_votes(self, rows: DataFrame, portions: Sequence[Sequence[Tree]]) -> DataFrame:
+        first, *others = (
+            scored_in_batches(partial(summed_votes, trees), self.features, "array<double>") for trees in portions
+        )
+        rows = rows.withColumn("class_votes", first)
+        for votes in others:
+            rows = checkpoint(rows).withColumn("class_votes", F.zip_with("class_votes", votes, operator.add))
+        return rows
 
     def name_classes(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the predicted class by name."""

@@ -18,8 +18,8 @@ from coverloom.runtime import in_parallel, local_frame, union_all
 
 # The deepest tree that MLlib grows. It stands in for an unlimited depth.
 DEPTH_LIMIT = 30
-# A fit is arranged so that about this many tasks, or more, run at a time.
-MIN_CONCURRENT_TASKS = 6
+# A forest is grown as this many groves side by side.
+N_GROVES = 6
 # Seeds of groves lie this far apart, since MLlib adds the partition number to them.
 GROVE_SEED_STEP = 1_000_003
 
@@ -37,16 +37,16 @@ class ForestSettings:
 
 
 def fit_forest(
-    training: TrainingSet, settings: ForestSettings = ForestSettings(), n_tasks: int = MIN_CONCURRENT_TASKS
+    training: TrainingSet, settings: ForestSettings = ForestSettings(), n_groves: int = N_GROVES
 ) -> Classifier:
     """Train a forest with Gini splits on the square root of the features.
 
     MLlib runs one task per partition of the samples, and its shuffle grows with partitions times tree nodes.
-    So a small training set is not split further to get ``n_tasks``. Its trees, which are independent, are instead
-    grown as several groves side by side.
+    So the partitions are kept large, and further tasks come from growing the trees, which are independent, as
+    several groves side by side.
     """
     spark, vectors = training.samples.sparkSession, training.vectors()
-    n_groves = max(1, min(settings.n_trees, n_tasks // training.n_partitions))
+    n_groves = min(n_groves, settings.n_trees)
     counts = [F.col("statistics")[code] for code in range(len(training.classes))]
     shares = F.array(*[count / F.greatest(total(counts), F.lit(1.0)) for count in counts])
 
@@ -69,8 +69,8 @@ def fit_forest(
 
 def fit_forests(fits: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Classifier]:
     """Train several forests at once, as cross-validation needs. They keep the cores busy with fewer groves."""
-    spark, n_tasks = fits[0][0].samples.sparkSession, max(2, MIN_CONCURRENT_TASKS // len(fits))
-    return in_parallel(spark, [partial(fit_forest, training, settings, n_tasks) for training, settings in fits])
+    spark, n_groves = fits[0][0].samples.sparkSession, max(2, N_GROVES // len(fits))
+    return in_parallel(spark, [partial(fit_forest, training, settings, n_groves) for training, settings in fits])
 
 
 def feature_importances(forest: Classifier) -> DataFrame:

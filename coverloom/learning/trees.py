@@ -105,9 +105,15 @@ def collect_trees(nodes: DataFrame) -> list[Tree]:
     return [Tree(*parts) for parts in zip(*[np.split(array, roots[1:]) for array in arrays])]
 
 
-def mean_votes(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
-    """Per row and class, the mean vote of the trees. For a forest that is the class's probability."""
-    return sum(tree.vote(values) for tree in trees) / len(trees)
+def in_portions(trees: Sequence[Tree], max_nodes: int) -> list[Sequence[Tree]]:
+    """The trees in portions of at most ``max_nodes`` nodes, or one by one if a single tree has more."""
+    n_trees = max(1, max_nodes // max(len(tree.feature) for tree in trees))
+    return [trees[start : start + n_trees] for start in range(0, len(trees), n_trees)]
+
+
+def summed_votes(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+    """Per row and class, the votes of all the trees."""
+    return sum(tree.vote(values) for tree in trees)
 
 
 def winning_classes(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from coverloom.vocabulary import DEGREE_GRID, TILE
 
 # Tiles per degree. Powers of two keep the tile of a coordinate free of rounding.
 PIXEL_TILES = 32
-FOOTPRINT_TILES = 4
+FOOTPRINT_TILES = 16
 # Tiles are taken this much too large when looking for the outline, so that rounding can only add edges.
 TILE_SLACK = 1.01
 

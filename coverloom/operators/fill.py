@@ -1,8 +1,8 @@
 """Filling the holes of images from their rims inwards.
 
 In each round, every missing pixel next to a value takes the mean of such neighbours. A round moves the rim by
-one cell, so a tile that sees ``ROUNDS_PER_PASS`` cells around it can do that many rounds without a shuffle.
-Deeper holes take further passes, which carry only the pixels still missing and their current rim.
+one cell, so a tile that sees n cells around it can do n rounds without a shuffle. Deeper holes take further,
+longer passes, which carry only the pixels still missing and their current rim.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from coverloom.runtime import checkpoint, union_all
 from coverloom.vocabulary import BANDS, TILE
 
 TILE_SIDE = 256
+# The first pass does this many rounds. Each further one does twice as many, up to the maximum.
 ROUNDS_PER_PASS = 16
+MAX_ROUNDS_PER_PASS = 128
 
 
 def _fill_tile(pixels: pa.Table, *, bands: Sequence[str], side: int, rounds: range) -> pa.Table:
@@ -85,4 +87,4 @@ def fill_gaps(pixels: DataFrame, image: Sequence[str], bands: Sequence[str] = BA
         goes_on, at_rest = (advancing.join(worked, image, how, ["cx", "cy"]) for how in ("semi", "anti"))
         finished += [at_rest, goes_on.where(is_complete(bands))]
         working = goes_on.where(on_rim | ~is_complete(bands))
-        rounds = range(rounds.stop, rounds.stop + ROUNDS_PER_PASS)
+        rounds = range(rounds.stop, rounds.stop + min(2 * len(rounds), MAX_ROUNDS_PER_PASS))

@@ -72,18 +72,18 @@ class KeyFilter:
     """
 
     column: str
-    keys: DataFrame
-    values: list[int] | None
+    keys: list[int] | Lookup
 
     @classmethod
     def of(cls, batch: DataFrame, column: str) -> KeyFilter:
         keys = batch.select(column).distinct()
         values = [row[0] for row in keys.orderBy(column).limit(PUSHDOWN_KEYS + 1).collect()]
-        return cls(column, keys, values if len(values) <= PUSHDOWN_KEYS else None)
+        return cls(column, values if len(values) <= PUSHDOWN_KEYS else Lookup.counted(keys))
 
     def apply(self, table: DataFrame) -> DataFrame:
-        if self.values is None:
-            return table.join(self.keys, self.column, "semi")
-        if not self.values:
+        if isinstance(self.keys, Lookup):
+            # Stored tables list their key columns first, so these tell the rows of a hot scene or file apart.
+            return self.keys.join(table, [self.column], "semi", spread_by=table.columns[:3])
+        if not self.keys:
             return table.where("false")
-        return table.where(f"{self.column} IN ({', '.join(f'{value}L' for value in self.values)})")
+        return table.where(f"{self.column} IN ({', '.join(f'{value}L' for value in self.keys)})")

@@ -20,7 +20,7 @@ from coverloom.runtime import local_frame
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table
 from coverloom.vocabulary import CLASSES
-from tests.support import image_pixel, rows_of
+from tests.support import assert_same_rows, image_pixel, rows_of
 
 FEATURES = ("b4", "b8", "b11")
 SMALL = ForestSettings(n_trees=12)
@@ -58,7 +58,7 @@ def votes_by_hand(nodes: dict, values, n_trees: int, max_depth: int, min_split:
 
 def test_a_forest_scores_like_the_mllib_model_that_it_stems_from(training):
     estimator = RandomForestClassifier(numTrees=12, maxDepth=30, featureSubsetStrategy="sqrt", seed=SMALL.seed)
-    model, ours = estimator.fit(training.vectors()), fit_forest(training, SMALL, n_tasks=1)
+    model, ours = estimator.fit(training.vectors()), fit_forest(training, SMALL, n_groves=1)
     on_thresholds = ours.nodes.select(*[F.col("threshold").alias(name) for name in FEATURES]).distinct()
     spectra = training.samples.selectExpr("b11 AS b4", "b4 AS b8", "b8 AS b11").union(on_thresholds)
     scored = ours.classify(ours.classify(spectra), "likeliest", "shares")
@@ -93,6 +93,15 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_input(training, monkeypatch,
     assert first == second
 
 
+def test_a_large_model_votes_in_several_passes(training, forest, monkeypatch):
+    samples = training.samples.withColumn("b8", F.expr("if(sample_id = 7, NULL, b8)"))
+    at_once = forest.classify(samples, probabilities="shares").selectExpr("sample_id", "class_code", "shares[1]")
+    monkeypatch.setattr(classifier, "NODES_PER_PASS", forest.nodes.count() // 2)
+    in_passes = forest.classify(samples, probabilities="shares").selectExpr("sample_id", "class_code", "shares[1]")
+    assert_same_rows(in_passes, at_once)
+    assert_same_rows(forest.classify(samples).select("sample_id", "class_code"), at_once.select(at_once.columns[:2]))
+
+
 def test_a_model_is_stored_replaced_and_loaded(spark, training, forest, tmp_path):
     output = Output(spark, str(tmp_path / "new" / "folder"))
     with pytest.raises(MissingInputError, match="No model"):

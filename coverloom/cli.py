@@ -46,8 +46,8 @@ def job_options(job: Job, settings: Sequence[str]) -> dict:
     return options
 
 
-def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coverloom", description="Land-cover mapping from satellite imagery.")
+def _parser(available: dict[str, Job], description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="coverloom", description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(available.items()):
         about = inspect.getdoc(job)
@@ -61,9 +61,13 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
-    parser = _parser(available)
+def main(
+    arguments: Sequence[str] | None = None,
+    available: dict[str, Job] | None = None,
+    about: str = "Land-cover mapping from satellite imagery.",
+) -> None:
+    available = available or jobs()
+    parser = _parser(available, about)
     request = parser.parse_args(arguments)
     job = available[request.job]
     try:

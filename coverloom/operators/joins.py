@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.runtime import checkpoint
+from coverloom.runtime import checkpoint, shuffle_partitions
 
 # A table is broadcast only if its files, or its counted rows, stay within these bounds.
 BROADCAST_BYTES = 16 * 2**20
@@ -17,6 +17,9 @@ BROADCAST_ROWS = 1_000_000
 SALTS = 16
 # The longest list of keys that is pushed down to a file scan.
 PUSHDOWN_KEYS = 5_000
+# A counted key is split into shares of a quarter of a partition, but not into shares below this many rows.
+SHARES_PER_PARTITION = 4
+MIN_SHARE_ROWS = 100
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -63,6 +66,33 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def join_counted(
+    rows: DataFrame, counted: DataFrame, key: str, spread_by: Sequence[str | Column], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a stored table whose column ``n_rows`` tells how many of them have each ``key``.
+
+    Only the keys with more than a share of the rows are salted, each in proportion to its count, so the table
+    hardly grows. There are at most ``SHARES_PER_PARTITION`` such keys per partition, which bounds their broadcast.
+    """
+    total = counted.agg(F.sum("n_rows")).first()[0] or 0
+    share = max(MIN_SHARE_ROWS, total // (SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    salt = unused_name("salt", rows, counted)
+    hot = counted.where(F.col("n_rows") > share).groupBy(key).agg(F.ceil(F.sum("n_rows") / share).alias(salt))
+    rows, counted = (side.join(F.broadcast(hot), key, "left") for side in (rows, counted))
+    n_salts = F.coalesce(salt, F.lit(1))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copies = counted.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, salt], how).drop(salt)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has such a column."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """Narrows stored tables to the values that one batch has in an integer column.

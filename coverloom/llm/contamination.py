@@ -36,7 +36,7 @@ def _windows(words: Words, lengths: Sequence[int], bitmap: np.ndarray | None) ->
     hashes, found = words.hashes(), []
     for length in lengths:
         gram = min(length, GRAM_WORDS)
-        minima = slide(slide(hashes, gram, chain), length, np.minimum, covered=gram).view(np.int64)
+        minima = slide(slide(hashes, gram, chain), length - gram + 1, np.minimum).view(np.int64)
         firsts = run_starts(minima)
         fingerprints, n_windows = minima[firsts], np.diff(firsts, append=len(minima))
         if bitmap is not None:

@@ -25,6 +25,8 @@ PART_SHARE = 0.4
 MENU_LINK_SHARE = 0.6
 # The factor by which a container is preferred if it is, or lies in, one that the page marks as its main content.
 MARKED_FACTOR = 10
+# The factor for a feed, such as comments or teasers: several containers of one kind that hold nearly all its text.
+FEED_FACTOR = 0.1
 
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
@@ -43,6 +45,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBING_NAME = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _GROUPS = CONTAINERS | {"ul", "ol", "dl", "table"}
+_ENTRIES = frozenset({"article", "div", "li"})
 
 
 @dataclass
@@ -59,6 +62,7 @@ class _Tally:
     has_title: bool = False
     is_marked: bool = False
     is_dropped: bool = False
+    is_feed: bool = False
     best: Element | None = None
 
 
@@ -141,7 +145,16 @@ class _Page:
 
     def _merit(self, element: Element | None) -> float:
         tally = self._tally.get(element)
-        return tally.density_sum * (MARKED_FACTOR if tally.is_marked else 1) if tally else -1.0
+        if not tally:
+            return -1.0
+        return tally.density_sum * (MARKED_FACTOR if tally.is_marked else 1) * (FEED_FACTOR if tally.is_feed else 1)
+
+    def _is_feed(self, element: Element, tally: _Tally) -> bool:
+        """Entries of a feed have a byline or a link beside their text, unlike paragraphs that are merely wrapped."""
+        entries = [child for child in _children(element) if child.tag in _ENTRIES and child in self._tally]
+        kinds = {(entry.tag, entry.attributes.get("class")) for entry in entries}
+        entry_chars = sum(own.chars for own in map(self._tally.get, entries) if own.tags > 1)
+        return len(entries) > 1 and len(kinds) == 1 and not tally.has_title and entry_chars > 0.9 * tally.chars
 
     def _score(self) -> None:
         """Give every element its density, the sum of its children's, and the best container in its subtree."""
@@ -151,6 +164,7 @@ class _Page:
             tally.density = composite_density(tally.chars, tally.link_chars, tally.tags, tally.link_tags, link_share)
             if tally.is_dropped:
                 continue
+            tally.is_feed = element.tag in _GROUPS and self._is_feed(element, tally)
             if element.tag in CONTAINERS:
                 loose_text = (len(part.strip()) for part in element.content if isinstance(part, str))
                 tally.density_sum += sum(composite_density(chars, 0, 0, 0, link_share) for chars in loose_text)
@@ -173,7 +187,7 @@ class _Page:
                 break
             for sibling in _children(outer):
                 tally = self._tally.get(sibling)
-                if sibling is inner or not tally or tally.is_dropped:
+                if sibling is inner or not tally or tally.is_dropped or tally.is_feed:
                     continue
                 if self._continues(sibling, inner):
                     parts.add(sibling)

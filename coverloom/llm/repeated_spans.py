@@ -61,7 +61,7 @@ def _places(batches: Iterable[pa.RecordBatch], min_length: int, gram: int) -> It
     for texts in portions(batches, "content", _HASHED_AT_ONCE):
         data, offsets = concatenated(texts["content"])
         grams = slide(mix(eight_bytes(data)[:-8].copy()), gram, chain, covered=8)
-        anchors = slide(grams, min_length, np.minimum, covered=gram)
+        anchors = slide(grams, min_length - gram + 1, np.minimum)
 
         firsts = np.union1d(run_starts(anchors), offsets[:-1])
         text = np.searchsorted(offsets, firsts, "right") - 1

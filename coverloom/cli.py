@@ -1,4 +1,4 @@
-"""The command line: ``coverloom JOB --input FOLDER [--output FOLDER] [--set NAME=VALUE ...]``."""
+"""The command line: ``coverloom JOB --input FOLDER ... [--output FOLDER] [--set NAME=VALUE ...]``."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ def _parser(available: dict[str, Job], description: str) -> argparse.ArgumentPar
     for name, job in sorted(available.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--input", required=True, help="folder that holds the input tables")
+        inputs = "folders that hold the input tables, or the outputs of earlier jobs; the first to have a table counts"
+        command.add_argument("--input", required=True, nargs="+", help=inputs)
         if "output_dir" in inspect.signature(job).parameters:
             command.add_argument("--output", required=True, help="folder for what the job stores")
         command.add_argument("--result", help="new Parquet folder for the returned rows; else the first are printed")

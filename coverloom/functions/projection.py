@@ -122,8 +122,11 @@ def _utm(meridian: int, false_northing: int) -> _Projection:
     return _Projection([to_isometric, to_transverse, to_metres], [to_radii, to_spherical, to_conformal, to_degrees])
 
 
+SUPPORTED_CODES = (LONLAT, WEB_MERCATOR, *UTM_NORTH, *UTM_SOUTH)
+
+
 def require_supported(epsg: int) -> None:
-    if epsg not in (LONLAT, WEB_MERCATOR, *UTM_NORTH, *UTM_SOUTH):
+    if epsg not in SUPPORTED_CODES:
         raise UnsupportedCrsError(f"EPSG:{epsg} is not supported; use 4326, 3857 or a WGS 84 UTM zone")
 
 

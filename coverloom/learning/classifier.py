@@ -6,7 +6,7 @@ import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,10 +19,11 @@ from coverloom.functions.spectral import INDICES
 from coverloom.functions.values import class_code, class_name, is_complete
 from coverloom.learning.trees import Tree, collect_trees, in_portions, summed_votes, winning_classes
 from coverloom.operators.bands import with_indices, with_validity
+from coverloom.operators.neighbourhood import texture, texture_columns
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
 from coverloom.sources.tables import require_columns
-from coverloom.vocabulary import CLASSES
+from coverloom.vocabulary import CLASSES, NIR
 
 TRAINING_ROWS_PER_TASK = 250_000
 # The most tree nodes, of some 70 bytes each, that are sent to every task at once.
@@ -88,34 +89,32 @@ class Classifier:
     parameters: dict
     location: str | None = None
 
-    @cached_property
-    def trees(self) -> list[Tree]:
-        return collect_trees(self.nodes)
+    def trees(self, numbers: range) -> list[Tree]:
+        return collect_trees(self.nodes.where(F.col("tree").between(numbers[0], numbers[-1])))
 
     def classify(self, rows: DataFrame, code: str = "class_code", probabilities: str | None = None) -> DataFrame:
         """Add the predicted class code, and optionally an array of class probabilities, without a shuffle.
 
         Both are null for a row that lacks a feature value. A model that is too large to send to every task votes in
-        several passes over the rows.
+        several passes over the rows, for each of which only one portion of its trees is loaded.
         """
         require_columns(rows, self.features, "the model's features")
-        portions = in_portions(self.trees, NODES_PER_PASS)
-        if probabilities is None and len(portions) == 1:
-            return rows.withColumn(code, scored_in_batches(partial(winning_classes, self.trees), self.features, "int"))
-
+        first, *others = portions = in_portions(self.nodes, NODES_PER_PASS)
+        if probabilities is None and not others:
+            winners = partial(winning_classes, self.trees(first))
+            return rows.withColumn(code, scored_in_batches(winners, self.features, "int"))
+
+        rows = rows.withColumn("class_votes", self._votes(first))
+        for portion in others:
+            rows = checkpoint(rows)
+            rows = rows.withColumn("class_votes", F.zip_with("class_votes", self._votes(portion), operator.add))
         results = {code: (F.array_position("class_votes", F.array_max("class_votes")) - 1).cast("int")}
         if probabilities:
-            results[probabilities] = F.transform("class_votes", lambda votes: votes / len(self.trees))
-        return self._with_votes(rows, portions).withColumns(results).drop("class_votes")
-
-    def _with_votes(self, rows: DataFrame, portions: Sequence[Sequence[Tree]]) -> DataFrame:
-        first, *others = (
-            scored_in_batches(partial(summed_votes, trees), self.features, "array<double>") for trees in portions
-        )
-        rows = rows.withColumn("class_votes", first)
-        for votes in others:
-            rows = checkpoint(rows).withColumn("class_votes", F.zip_with("class_votes", votes, operator.add))
-        return rows
+            results[probabilities] = F.transform("class_votes", lambda votes: votes / portions[-1].stop)
+        return rows.withColumns(results).drop("class_votes")
+
+    def _votes(self, portion: range) -> Column:
+        return scored_in_batches(partial(summed_votes, self.trees(portion)), self.features, "array<double>")
 
     def name_classes(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the predicted class by name."""
@@ -140,13 +139,22 @@ class Classifier:
         raise MissingInputError(f"No model has been saved in {output.path}")
 
 
-def classify_pixels(pixels: DataFrame, model: Classifier, positive_only: bool = False) -> DataFrame:
+def _with_features(pixels: DataFrame, features: Sequence[str], image: Sequence[str]) -> DataFrame:
+    lacking = set(features) - set(pixels.columns)
+    if image and lacking.intersection(texture_columns(NIR)):
+        pixels = pixels.join(texture(pixels, image, NIR).hint("merge"), [*image, "cx", "cy"])
+    return with_indices(pixels) if lacking.intersection(INDICES) else pixels
+
+
+def classify_pixels(
+    pixels: DataFrame, model: Classifier, positive_only: bool = False, image: Sequence[str] = ()
+) -> DataFrame:
     """Add ``classified`` and ``class_code``. Spectral indices are derived if the model needs them.
 
+    So is texture, if the pixels are whole images on the metre grid and the columns ``image`` name them.
     A pixel that lacks a feature gets no class; with ``positive_only``, nor does one with a band of zero or less.
     """
-    needs_indices = any(name in model.features and name not in pixels.columns for name in INDICES)
-    classes = model.classify(with_indices(pixels) if needs_indices else pixels)
+    classes = model.classify(_with_features(pixels, model.features, image))
     if positive_only:
         classes = with_validity(classes).withColumn("class_code", F.expr("if(is_valid, class_code, NULL)"))
     return classes.selectExpr(*pixels.columns, "class_code IS NOT NULL AS classified", "class_code")

@@ -1,37 +1,52 @@
-"""K-means clusters of spectra, numbered from dark to bright in the near infrared."""
+"""K-means clusters of spectra, numbered from dark to bright in the near infrared.
+
+Every step is one pass over all rows that sums them where they are read, so no row is shuffled. Chance enters only
+through a seeded hash of each spectrum, so the clusters do not depend on the order or partitioning of the rows.
+"""
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from coverloom.learning.classifier import feature_vector
 from coverloom.operators.sampling import SEED
-from coverloom.runtime import cached, local_frame
+from coverloom.runtime import local_frame
 from coverloom.vocabulary import BANDS, NIR
 
-MAX_ITERATIONS = 100
-# Iteration ends when no centre moves further than this, in reflectance.
-TOLERANCE = 2e-4
-
-SUMMARY_SCHEMA = f"cluster_no int, n_members bigint, {', '.join(f'{band} double' for band in BANDS)}"
+SUMMARY_SCHEMA = (
+    f"cluster_no int, n_members bigint, {', '.join(f'{band} double' for band in BANDS)}, "
+    "n_iterations int, converged boolean"
+)
+# Means are rounded to this many digits, beyond which they would depend on the order in which tasks finish.
+_DIGITS = 11
 
 Spectrum = Sequence[float]
 
 
+@dataclass(frozen=True)
+class ClusterSettings:
+    """The fit has converged when no centre moves further than ``tolerance``, in reflectance."""
+
+    max_iterations: int = 300
+    tolerance: float = 2e-4
+    seed: int = SEED
+
+
 def _distances(centres: Sequence[Spectrum]) -> str:
     """SQL for the array of a row's squared distances to the centres."""
     sums = [" + ".join(f"pow({band} - {value!r}D, 2)" for band, value in zip(BANDS, centre)) for centre in centres]
     return f"CAST(array({', '.join(sums)}) AS array<double>)"
 
 
-def _nearest(centres: Sequence[Spectrum]) -> Column:
-    distances = F.expr(_distances(centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _with_nearest(rows: DataFrame, centres: Sequence[Spectrum]) -> DataFrame:
+    measured = rows.selectExpr("*", f"{_distances(centres)} AS distances")
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return measured.withColumn("centre", nearest.cast("int")).drop("distances")
 
 
 @dataclass(frozen=True)
@@ -41,51 +56,57 @@ class Clusters:
     centres: list[Spectrum]
     numbers: list[int | None]
     summary: DataFrame
+    converged: bool
 
-    def number(self) -> Column:
-        """The cluster of a row that has all twelve bands."""
-        return F.get(F.lit(self.numbers).cast("array<int>"), _nearest(self.centres))
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the cluster number of rows that have all twelve bands."""
+        number = F.get(F.lit(self.numbers).cast("array<int>"), F.col("centre"))
+        return _with_nearest(rows, self.centres).withColumn(name, number).drop("centre")
+
+
+def _topped_up(spectra: DataFrame, centres: list[Spectrum], n_clusters: int, seed: int) -> list[Spectrum]:
+    """Add spectra as centres, each drawn in proportion to its squared distance from the others (k-means++).
+
+    The draw is a race in which each spectrum's time is exponential, with that distance as its rate.
+    """
+    while len(centres) < n_clusters:
+        rate = f"array_min({_distances(centres)})" if centres else "1D"
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit([seed, len(centres)]), *BANDS), 12) + 0.5) / 2.0**52
+        timed = spectra.select(F.try_divide(-F.log(uniform), F.expr(rate)).alias("time"), *BANDS)
+        winner = timed.agg(*[F.min_by(band, "time") for band in BANDS]).first()
+        if winner[0] is None:
+            break
+        centres = [*centres, tuple(winner)]
+    return centres
 
 
 def _members(spectra: DataFrame, centres: Sequence[Spectrum]) -> list[Row]:
     """Per centre that is nearest to anything: its index, size and mean spectrum."""
-    means = [F.expr(f"sum({band} * weight) / sum(weight) AS {band}") for band in BANDS]
-    assigned = spectra.withColumn("centre", _nearest(centres))
-    return assigned.groupBy("centre").agg(F.sum("weight"), *means).collect()
+    means = [F.avg(band).alias(band) for band in BANDS]
+    return sorted(_with_nearest(spectra, centres).groupBy("centre").agg(F.count("*"), *means).collect())
 
 
-def fit_clusters(rows: DataFrame, n_clusters: int, seed: int = SEED) -> Clusters:
+def fit_clusters(rows: DataFrame, n_clusters: int, settings: ClusterSettings = ClusterSettings()) -> Clusters:
     """Cluster complete spectra. No cluster is empty; there are fewer only if there are fewer distinct spectra.
 
-    Equal spectra are merged into one weighted row first, which also fixes the layout that MLlib's seeding sees.
+    A fit that has not converged after ``max_iterations`` ends with a warning, and says so in its summary.
     """
-    distinct = rows.groupBy(*BANDS).agg(F.count("*").alias("weight")).sortWithinPartitions(*BANDS)
-    with cached(distinct) as spectra:
-        n_clusters = min(n_clusters, spectra.count())
-        if n_clusters > 1:
-            # The block solver fails if the seeding finds fewer centres than asked for; the row solver goes on.
-            kmeans = KMeans(
-                k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="weight", solver="row"
-            )
-            model = kmeans.fit(spectra.select(feature_vector(BANDS).alias("features"), "weight"))
-            centres = [centre.tolist() for centre in model.clusterCenters()]
-        else:
-            centres = [list(row) for row in spectra.select(*BANDS).take(n_clusters)]
-
+    spectra, means, n_iterations, converged = rows.select(*BANDS), [], 0, False
+    while not converged and n_iterations < max(settings.max_iterations, 1):
+        centres = _topped_up(spectra, means, n_clusters, settings.seed)
         members = _members(spectra, centres)
-        for _ in range(2 * n_clusters):
-            if len(members) == n_clusters:
-                break
-            # A cluster came out empty: found a new one at the spectrum that is served worst.
-            worst = spectra.selectExpr(f"max(struct(array_min({_distances(centres)}), {', '.join(BANDS)}))")
-            centres = [centres[member.centre] for member in sorted(members)] + [list(worst.first()[0])[1:]]
-            members = _members(spectra, centres)
+        means = [tuple(float(f"{member[band]:.{_DIGITS}g}") for band in BANDS) for member in members]
+        converged = len(means) == len(centres) and max(map(math.dist, means, centres), default=0) <= settings.tolerance
+        n_iterations += 1
+    if not converged:
+        warnings.warn(f"K-means has not converged after {n_iterations} iterations", stacklevel=2)
 
     members.sort(key=lambda member: (member[NIR], member.centre))
     numbers = {member.centre: number for number, member in enumerate(members)}
-    summary = [(number, *member[1:]) for number, member in enumerate(members)]
+    summary = [(number, *member[1:], n_iterations, converged) for number, member in enumerate(members)]
     return Clusters(
         centres,
         [numbers.get(index) for index in range(len(centres))],
         local_frame(rows.sparkSession, summary, SUMMARY_SCHEMA),
+        converged,
     )

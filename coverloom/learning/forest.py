@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -20,6 +21,9 @@ from coverloom.runtime import in_parallel, local_frame, union_all
 DEPTH_LIMIT = 30
 # A forest is grown as this many groves side by side.
 N_GROVES = 6
+# MLlib holds the trees that it grows on the driver, and a tree has fewer than two nodes per sample. So the trees
+# that grow at the same time have at most this many samples between them, or there is just one.
+SAMPLES_IN_GROWING_TREES = 2**25
 # Seeds of groves lie this far apart, since MLlib adds the partition number to them.
 GROVE_SEED_STEP = 1_000_003
 
@@ -36,6 +40,10 @@ class ForestSettings:
     seed: int = SEED
 
 
+def _trees_at_once(training: TrainingSet) -> int:
+    return max(1, SAMPLES_IN_GROWING_TREES // max(training.n_rows, 1))
+
+
 def fit_forest(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), n_groves: int = N_GROVES
 ) -> Classifier:
@@ -43,10 +51,12 @@ def fit_forest(
 
     MLlib runs one task per partition of the samples, and its shuffle grows with partitions times tree nodes.
     So the partitions are kept large, and further tasks come from growing the trees, which are independent, as
-    several groves side by side.
+    several groves side by side. A grove is saved and released as soon as it is grown.
     """
     spark, vectors = training.samples.sparkSession, training.vectors()
-    n_groves = min(n_groves, settings.n_trees)
+    trees_at_once = _trees_at_once(training)
+    n_groves = min(max(n_groves, math.ceil(settings.n_trees / trees_at_once)), settings.n_trees)
+    groves_at_once = trees_at_once // math.ceil(settings.n_trees / n_groves)
     counts = [F.col("statistics")[code] for code in range(len(training.classes))]
     shares = F.array(*[count / F.greatest(total(counts), F.lit(1.0)) for count in counts])
 
@@ -62,7 +72,7 @@ def fit_forest(
         )
         return saved_nodes(spark, estimator.fit(vectors)).withColumn("tree", F.col("tree") * n_groves + grove)
 
-    groves = union_all(in_parallel(spark, [partial(grow, grove) for grove in range(n_groves)]))
+    groves = union_all(in_parallel(spark, [partial(grow, grove) for grove in range(n_groves)], groves_at_once))
     nodes = without_small_splits(groves, settings.min_split).withColumn("votes", shares)
     return Classifier(nodes.drop("prediction", "statistics"), training.features, training.classes, asdict(settings))
 
@@ -70,7 +80,8 @@ def fit_forest(
 def fit_forests(fits: Sequence[tuple[TrainingSet, ForestSettings]]) -> list[Classifier]:
     """Train several forests at once, as cross-validation needs. They keep the cores busy with fewer groves."""
     spark, n_groves = fits[0][0].samples.sparkSession, max(2, N_GROVES // len(fits))
-    return in_parallel(spark, [partial(fit_forest, training, settings, n_groves) for training, settings in fits])
+    at_once = max(1, min(_trees_at_once(training) // settings.n_trees for training, settings in fits))
+    return in_parallel(spark, [partial(fit_forest, *fit, n_groves) for fit in fits], at_once)
 
 
 def feature_importances(forest: Classifier) -> DataFrame:

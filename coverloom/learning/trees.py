@@ -19,6 +19,7 @@ from pyspark.ml.classification import GBTClassificationModel, RandomForestClassi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverloom.errors import SchemaMismatchError
 from coverloom.runtime import new_work_folder
 
 # Rows that have reached a leaf are set aside after this many steps down a tree.
@@ -26,21 +27,39 @@ STEPS_PER_SWEEP = 6
 # A lead must exceed the votes still to come by this much, so that rounding cannot decide a class.
 LEAD_MARGIN = 1e-9
 
-_SAVED_NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, gain: double,
-    leftChild: int, rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+# The fields that are read from a model as MLlib saves it. That layout is not part of its interface.
+_SAVED_FIELDS = {
+    "treeID": "int",
+    "id": "int",
+    "prediction": "double",
+    "impurityStats": "array<double>",
+    "rawCount": "bigint",
+    "gain": "double",
+    "leftChild": "int",
+    "rightChild": "int",
+    "featureIndex": "int",
+    "leftCategoriesOrThreshold": "array<double>",
+}
+
+
+def _saved_fields(saved: DataFrame) -> DataFrame:
+    """The nested fields of a saved model as columns, after making sure that all of ``_SAVED_FIELDS`` are there."""
+    while any(kind.startswith("struct") for _, kind in saved.dtypes):
+        saved = saved.select(*[f"{name}.*" if kind.startswith("struct") else name for name, kind in saved.dtypes])
+    if missing := sorted(_SAVED_FIELDS.items() - set(saved.dtypes)):
+        raise SchemaMismatchError(f"Spark {saved.sparkSession.version} saves trees without the fields {missing}")
+    return saved
 
 
 def saved_nodes(spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel) -> DataFrame:
     """The nodes of an MLlib model. In place of ``votes`` they have its ``prediction`` and ``statistics``."""
     folder = new_work_folder(spark, "trees")
     model.save(folder)
-    nodes = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    return nodes.selectExpr(
+    return _saved_fields(spark.read.parquet(f"{folder}/data")).selectExpr(
         "treeID AS tree",
         "id AS node",
-        "if(leftChild < 0, 0, split.featureIndex) AS feature",
-        "if(leftChild < 0, 0D, split.leftCategoriesOrThreshold[0]) AS threshold",
+        "if(leftChild < 0, 0, featureIndex) AS feature",
+        "if(leftChild < 0, 0D, leftCategoriesOrThreshold[0]) AS threshold",
         "if(leftChild < 0, id, leftChild) AS left",
         "if(leftChild < 0, id, rightChild) AS right",
         "rawCount AS n_samples",
@@ -105,10 +124,11 @@ def collect_trees(nodes: DataFrame) -> list[Tree]:
     return [Tree(*parts) for parts in zip(*[np.split(array, roots[1:]) for array in arrays])]
 
 
-def in_portions(trees: Sequence[Tree], max_nodes: int) -> list[Sequence[Tree]]:
-    """The trees in portions of at most ``max_nodes`` nodes, or one by one if a single tree has more."""
-    n_trees = max(1, max_nodes // max(len(tree.feature) for tree in trees))
-    return [trees[start : start + n_trees] for start in range(0, len(trees), n_trees)]
+def in_portions(nodes: DataFrame, max_nodes: int) -> list[range]:
+    """The numbers of the trees in portions of at most ``max_nodes`` nodes, or one by one if a tree has more."""
+    n_trees, largest = nodes.selectExpr("max(tree) + 1", "max(node) + 1").first()
+    at_once = max(1, max_nodes // largest)
+    return [range(first, min(first + at_once, n_trees)) for first in range(0, n_trees, at_once)]
 
 
 def summed_votes(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:

@@ -23,6 +23,13 @@ def _target_grids(rasters: DataFrame) -> DataFrame:
     return grids.select("layer_id", "grid.*")
 
 
+def aligned_headers(rasters: DataFrame) -> DataFrame:
+    """The header of each layer's result of ``align_layers``."""
+    grids = _target_grids(rasters)
+    headers = grids.toDF(*[name.removeprefix("grid_") for name in grids.columns])
+    return headers.withColumn("band_names", F.lit([band.upper() for band in BANDS]))
+
+
 def _source_files(rasters: DataFrame, grids: DataFrame) -> DataFrame:
     """The files that overlap their layer's grid, with that grid and its shift from the file's corner.
 
@@ -40,10 +47,10 @@ def _source_files(rasters: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def _supplied_plane(band_name: Column, band_index: Column) -> Column:
-    """A window's plane of the band with this name, or null if another file of the layer supplies the band."""
-    plane = F.get("planes", F.array_position("band_names", band_name).cast("int") - 1)
-    return F.when(F.get("suppliers", band_index) == F.col("raster_id"), plane)
+def _supplied_band(band_name: Column, band_index: Column) -> Column:
+    """The number of the band with this name in a window's file, or 0 if another file of the layer supplies it."""
+    is_supplier = F.get("suppliers", band_index) == F.col("raster_id")
+    return F.when(is_supplier, F.array_position("band_names", band_name)).otherwise(0)
 
 
 def _grid_cells(grids: DataFrame) -> DataFrame:
@@ -59,8 +66,9 @@ def align_layers(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
     """
     grids = _target_grids(rasters)
     placement = ["layer_id", "res", "shift_x", "shift_y", "grid_res", "grid_width", "grid_height"]
-    windows = block_windows(blocks, _source_files(rasters, grids), ["raster_id", "band_names", "suppliers", *placement])
-    windows = windows.withColumn("planes", F.transform(F.lit([band.upper() for band in BANDS]), _supplied_plane))
+    supplied = F.transform(F.lit([band.upper() for band in BANDS]), _supplied_band)
+    keys = ["raster_id", "band_names", "suppliers", *placement]
+    windows = block_windows(blocks, _source_files(rasters, grids), keys, supplied)
     size, shift = F.col("grid_res"), (F.col("shift_x"), F.col("shift_y"))
     samples = regrid(windows, (size, size), "bilinear", shift)
 

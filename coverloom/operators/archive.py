@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.joins import KeyFilter, Lookup
-from coverloom.runtime import in_parallel
+from coverloom.runtime import in_parallel, work_table
 from coverloom.sources.outputs import Output
 from coverloom.vocabulary import BANDS, OBSERVATION
 
@@ -26,9 +27,10 @@ class SceneArchive:
         in the stored tables.
         """
         catalogue = scenes.select("scene_id", F.year("acquired_at").alias("obs_year"))
-        accepted, rejected = _sorted_out(pixels, catalogue)
+        distinct = work_table(_distinct_rows(pixels), "delivery")
+        accepted, rejected = _sorted_out(distinct.drop("n_copies"), catalogue)
         if self.output.has("archive"):
-            delivered = KeyFilter.of(pixels, "scene_id")
+            delivered = KeyFilter.of(distinct, "scene_id")
             accepted = accepted.join(delivered.apply(self.output.read("archive")), list(OBSERVATION), "anti")
             rejected = rejected.join(delivered.apply(self.output.read("quarantine")), list(OBSERVATION), "anti")
 
@@ -36,7 +38,7 @@ class SceneArchive:
             writes = [
                 partial(release.write, "archive", accepted.sortWithinPartitions("obs_year", "scene_id"), ["obs_year"]),
                 partial(release.write, "quarantine", rejected),
-                partial(release.write, "receipts", _receipts(pixels)),
+                partial(release.write, "receipts", _receipts(distinct)),
             ]
             in_parallel(self.output.spark, writes)
 
@@ -46,18 +48,26 @@ class SceneArchive:
             accounts = accounts.join(stored, "scene_id", "left")
         return accounts.fillna(0, ["n_received", "n_repeated", "n_rejected", "n_loaded"])
 
+    def read(self, years: Sequence[int]) -> DataFrame:
+        """The archived pixels of the scenes acquired in these years. The other years' folders are not opened."""
+        return self.output.read("archive").where(F.col("obs_year").isin(*years)).drop("obs_year")
+
+
+def _distinct_rows(pixels: DataFrame) -> DataFrame:
+    """Each row once, with its ``n_copies``. This is the only shuffle of a delivery."""
+    values = [F.first(name).alias(name) for name in pixels.columns if name not in OBSERVATION]
+    return pixels.groupBy(*OBSERVATION).agg(*values, F.count("*").alias("n_copies"))
+
 
 def _sorted_out(pixels: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows that can be archived, and the others with a ``reason``."""
+    """The rows that can be archived, and the others with a ``reason``."""
     reason = F.when(F.col("obs_year").isNull(), "unknown_scene").when(F.coalesce(*BANDS).isNull(), "no_band_values")
     dated = Lookup.of(catalogue).join(pixels, ["scene_id"], "left", spread_by=["gx", "gy"])
     screened = dated.withColumn("reason", reason)
-    accepted, rejected = screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
-    return accepted.dropDuplicates(list(OBSERVATION)), rejected.dropDuplicates(list(OBSERVATION))
+    return screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
 
 
-def _receipts(pixels: DataFrame) -> DataFrame:
-    copies = pixels.groupBy(*OBSERVATION).agg(F.count("*").alias("n_copies"))
-    return copies.groupBy("scene_id").agg(
+def _receipts(distinct: DataFrame) -> DataFrame:
+    return distinct.groupBy("scene_id").agg(
         F.sum("n_copies").alias("n_received"), F.sum(F.col("n_copies") - 1).alias("n_repeated")
     )

@@ -7,6 +7,7 @@ its points. Rows find their tiles by an equi-join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ PIXEL_TILES = 32
 FOOTPRINT_TILES = 16
 # Tiles are taken this much too large when looking for the outline, so that rounding can only add edges.
 TILE_SLACK = 1.01
+# Scans are narrowed to at most this many boxes. Beyond that, neighbouring areas share a box.
+MAX_BOXES = 32
 
 
 def _tiles_between(low: Column, high: Column, per_degree: int) -> Column:
@@ -81,6 +84,40 @@ class AreaMask:
         return candidates.where(_area_covers(*DEGREE_GRID.centre_point())).selectExpr("area_id", *cells.columns)
 
 
+class AreaBounds:
+    """A few boxes of cells around the study areas. Unlike a join, they reach file scans and make them skip."""
+
+    def __init__(self, areas: DataFrame):
+        boxes = areas.select(*Box.around_points(lonlat_ring("ring"))).toDF(*Box._fields)
+        found = boxes.take(MAX_BOXES + 1)
+        if len(found) > MAX_BOXES:
+            near = boxes.repartitionByRange(MAX_BOXES, F.floor("west"), "south").groupBy(F.spark_partition_id())
+            found = near.agg(F.min("west"), F.min("south"), F.max("east"), F.max("north")).collect()
+        outwards = Box(west=-1, south=-1, east=1, north=1)
+        self._boxes = [
+            Box(*[math.floor(side / DEGREE_GRID.res) + margin for side, margin in zip(box[-4:], outwards)])
+            for box in found
+        ]
+
+    def narrow(self, cells: DataFrame) -> DataFrame:
+        """The rows whose cell lies in a box."""
+        tests = [f"gx >= {b.west} AND gx <= {b.east} AND gy >= {b.south} AND gy <= {b.north}" for b in self._boxes]
+        return cells.where(" OR ".join(tests) or "false")
+
+    def scenes_in_reach(self, scenes: DataFrame) -> DataFrame:
+        """The scenes whose footprint may hold a cell of an area."""
+        boxes = F.array(*[F.lit([side * DEGREE_GRID.res for side in box]) for box in self._boxes])
+        extent = F.array(*Box.around_points(lonlat_ring("footprint")))
+
+        def as_box(sides: Column) -> Box:
+            return Box(*[sides[index] for index in range(4)])
+
+        def meets_a_box(own: Column) -> Column:
+            return F.exists(boxes.cast("array<array<double>>"), lambda box: as_box(box).overlaps(as_box(own)))
+
+        return scenes.where(F.exists(F.array(extent), meets_a_box))
+
+
 def footprint_tiles(scenes: DataFrame) -> DataFrame:
     """Each scene, with the bounds of its footprint, once per tile that those bounds reach."""
     scenes = scenes.withColumns(Box.around_points(lonlat_ring("footprint"))._asdict())

@@ -66,6 +66,17 @@ def unpack(blocks: DataFrame) -> DataFrame:
     return rows.withColumn("across", counting_to(BLOCK_WIDTH)).withColumns(cell).drop("cells", "down", "across")
 
 
+def block_runs(blocks: DataFrame) -> DataFrame:
+    """One row per row of cells of blocks with headers: the masked ``run``, which starts at ``px_row``, ``px_col``."""
+    run = {
+        "px_row": F.expr("bigint(block_row) * block_size + down"),
+        "px_col": F.expr("bigint(block_col) * block_size"),
+        "run": F.expr(f"slice(cells, down * block_size + 1, {BLOCK_WIDTH})"),
+    }
+    rows = blocks.withColumn("cells", F.transform("cells", masked)).withColumn("down", counting_to(BLOCK_HEIGHT))
+    return rows.withColumns(run).drop("cells", "down")
+
+
 def every_cell(blocks: DataFrame, rasters: DataFrame) -> DataFrame:
     """Every cell of every band of every file, with its header; ``cell_value`` is null unless it is valid."""
     bands = rasters.withColumn("band", F.explode(F.sequence(F.lit(1), F.size("band_names"))))

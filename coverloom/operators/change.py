@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverloom.functions.values import is_class_code
 from coverloom.operators.joins import Lookup
+from coverloom.operators.metrics import cross_tabulate
 from coverloom.operators.neighbourhood import CENTRE, aggregate_neighbourhoods
+from coverloom.vocabulary import CELLS_PER_HECTARE
 
 # The years that are compared unless a job is given others.
 BEFORE, AFTER = 2019, 2024
@@ -32,6 +34,15 @@ def with_trend(
     )
 
 
+def transition_matrix(moves: DataFrame, region: str) -> DataFrame:
+    """Per region and pair of ``from_class`` and ``to_class``: the cells, hectares and share of the earlier class."""
+    matrix = cross_tabulate(moves, [region], "from_class", "to_class", "n_cells")
+    class_total = F.sum("n_cells").over(Window.partitionBy(region, "from_class"))
+    return matrix.withColumns(
+        {"hectares": F.col("n_cells") / CELLS_PER_HECTARE, "from_share": F.try_divide("n_cells", class_total)}
+    )
+
+
 def class_histories(maps: DataFrame) -> DataFrame:
     """Each distinct sequence of yearly classes, its number of cells, and how it changes.
 

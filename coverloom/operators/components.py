@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.operators.joins import Lookup
+from coverloom.operators.joins import join_counted
 from coverloom.runtime import work_table
 
 # The most links that one task is given to solve.
@@ -40,16 +40,17 @@ def _solve(links: pd.DataFrame) -> pd.DataFrame:
 
 
 def _leaders(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """For each ``node``, the ``leader`` that it merges into."""
+    """For each ``node``, the ``leader`` that it merges into, and its number of links as ``n_rows``."""
     choices = links.selectExpr(*scope, "stack(4, node, node, node, other, other, node, other, other) AS (node, choice)")
     lot = F.struct(F.xxhash64(F.lit(seed), "choice"), "choice")
-    return choices.groupBy(*scope, "node").agg(F.min(lot)["choice"].alias("leader"))
+    leader = F.min(lot)["choice"].alias("leader")
+    return choices.groupBy(*scope, "node").agg(leader, F.expr("count(*) DIV 2 AS n_rows"))
 
 
-def _contracted(links: DataFrame, leaders: Lookup, scope: Sequence[str]) -> DataFrame:
+def _contracted(links: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The distinct links between different leaders. Each turn renames one end and swaps the two."""
     for _ in range(2):
-        renamed = leaders.join(links, [*scope, "node"], spread_by=["other"])
+        renamed = join_counted(links, leaders, [*scope, "node"], ["other"])
         links = renamed.selectExpr(*scope, "other AS node", "leader AS other")
     ordered = links.selectExpr(*scope, "least(node, other) AS node", "greatest(node, other) AS other")
     return ordered.where("node != other").distinct()
@@ -67,8 +68,9 @@ def connected_components(links: DataFrame, scope: Sequence[str], seed: int = 0)
         return links.groupBy(*scope).applyInPandas(_solve, links.withColumnRenamed("other", "component").schema)
 
     leaders = work_table(_leaders(links, scope, seed), "leaders")
-    smaller = work_table(_contracted(links, Lookup.of_size(leaders, 2 * n_links), scope), "links")
+    smaller = work_table(_contracted(links, leaders, scope), "links")
     merged = connected_components(smaller, scope, seed + 1).withColumnRenamed("node", "leader")
-    components = Lookup.of_size(work_table(merged, "components"), 2 * n_links)
-    members = components.join(leaders, [*scope, "leader"], "left", spread_by=["node"])
+    followers = leaders.groupBy(*scope, "leader").agg(F.count("*").alias("n_rows"))
+    components = work_table(merged.join(followers, [*scope, "leader"]), "components")
+    members = join_counted(leaders.drop("n_rows"), components, [*scope, "leader"], ["node"], "left")
     return members.select(*scope, "node", F.coalesce("component", "leader").alias("component"))

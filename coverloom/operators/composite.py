@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.values import count_where
 from coverloom.operators.joins import KeyFilter, Lookup
-from coverloom.operators.quantiles import LargeGroups, exact_quantiles
+from coverloom.operators.quantiles import exact_quantiles, image_quantiles
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
+from coverloom.sources.state import StateTable
 from coverloom.vocabulary import BANDS, OBSERVATION, REFLECTANCE_SCALE, YEARLY_CELL
 
 MEDIAN = {"median": 0.5}
@@ -43,21 +44,17 @@ def median_spectra_with_reserve(
     return medians.select(*cell, n_filled, *map(F.expr, best))
 
 
-def approximate_median_spectra(observations: DataFrame, cell: Sequence[str], deep: LargeGroups) -> DataFrame:
-    """Like ``median_spectra`` in a single pass: the ``deep`` cells get sketches of fixed size, not a selection."""
-    if deep.count == 0:
-        return median_spectra(observations, cell, deep.limit)
-    shallow_rows, deep_rows = deep.split(observations, spread_by=["scene_id"])
+def approximate_median_spectra(observations: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Like ``median_spectra``, from one sketch per cell and band. Sketches are built where the rows are and merged."""
     medians = [f"percentile_approx({band}, 0.5, {MEDIAN_ACCURACY}) / {REFLECTANCE_SCALE}D AS {band}" for band in BANDS]
-    sketched = deep_rows.groupBy(*cell).agg(F.count("*").alias("n_clear"), *map(F.expr, medians))
-    return median_spectra(shallow_rows, cell, deep.limit).unionByName(sketched)
+    return observations.groupBy(*cell).agg(F.count("*").alias("n_clear"), *map(F.expr, medians))
 
 
 def clamp_outliers(
     pixels: DataFrame, image: Sequence[str], cell: Sequence[str], bands: Sequence[str] = BANDS
 ) -> DataFrame:
     """Clamp each band of each image to its own exact 1st and 99th percentile. Null stays null."""
-    bounds = exact_quantiles(pixels, image, bands, CLAMP_PERCENTILES)
+    bounds = image_quantiles(pixels, image, bands, CLAMP_PERCENTILES)
     bounds = bounds.selectExpr(*image, *[f"{band}_{name}" for band in bands for name in CLAMP_PERCENTILES])
     clamped = "if({0} IS NULL, {0}, least(greatest({0}, {0}_p1), {0}_p99)) AS {0}"
     bounded = Lookup.of(bounds).join(pixels, image, spread_by=cell)
@@ -76,6 +73,8 @@ class StoredComposite:
     map tile. A merge reads only the tiles that it touches and rewrites only the cells that gain a row.
     """
 
+    TABLES = OBSERVATIONS, COMPOSITE = StateTable("observations", "tile"), StateTable("composite", None, YEARLY_CELL)
+
     def __init__(self, output: Output, depth_bound: int | None = None):
         self.output = output
         self._depth_bound = depth_bound
@@ -86,18 +85,13 @@ class StoredComposite:
         earlier = fresh.where("false")
         if self.output.has("observations"):
             fresh = checkpoint(fresh)
-            earlier = KeyFilter.of(fresh, "tile").apply(self.output.read("observations"))
+            earlier = self.OBSERVATIONS.read(self.output, KeyFilter.of(fresh, "tile"))
             fresh = fresh.join(earlier.hint("merge"), list(OBSERVATION), "anti")
-        release.write("observations", fresh.sortWithinPartitions("tile"))
 
-        fresh = release.read("observations").withColumn("fresh", F.lit(1))
+        fresh = self.OBSERVATIONS.write(release, fresh).withColumn("fresh", F.lit(1))
         stacks = fresh.unionByName(earlier, allowMissingColumns=True)
         medians = exact_quantiles(stacks, YEARLY_CELL, [*BANDS, "fresh"], MEDIAN, self._depth_bound)
-        release.write("composite", _as_spectra(medians.where("fresh_n > 0"), YEARLY_CELL))
+        self.COMPOSITE.write(release, _as_spectra(medians.where("fresh_n > 0"), YEARLY_CELL))
 
     def read(self) -> DataFrame:
-        return self.output.read_latest("composite", YEARLY_CELL)
-
-    def compact(self) -> None:
-        observations = self.output.read("observations").repartitionByRange("tile", *OBSERVATION)
-        self.output.compact({"observations": observations.sortWithinPartitions("tile"), "composite": self.read()})
+        return self.COMPOSITE.read(self.output)

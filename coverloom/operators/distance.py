@@ -2,7 +2,8 @@
 
 The map is packed into tiles of two bits per cell. A tile works out its own distances and offers them to the
 cells just beyond its border. Tiles that get a better offer go again, until none does. Only the distances of
-border cells pass between the steps, and each step carries the front across a whole tile.
+border cells pass between the steps, and each step carries the front across a whole tile. A step reads and writes
+only the tiles on that front.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.operators.joins import Lookup
+from coverloom.operators.joins import KeyFilter
 from coverloom.operators.neighbourhood import by_tile, with_tiles
-from coverloom.runtime import checkpoint
+from coverloom.runtime import spread, work_table
+from coverloom.sources.outputs import Output
+from coverloom.sources.state import StateTable, merge_small_releases
 from coverloom.vocabulary import TILE
 
 TILE_SIDE = 256
@@ -25,6 +28,7 @@ TILE_SIDE = 256
 TILE_RIM = 8
 
 _UNREACHED = 2**40
+_PACKED, _BORDERS = StateTable("packed", "tile"), StateTable("borders", "tile")
 
 
 def _relax(steps: np.ndarray, present: np.ndarray) -> None:
@@ -82,6 +86,10 @@ class _Tiles:
                 yield pd.DataFrame({**{name: tile[name] for name in self.image}, **found})
 
 
+def _numbered(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr("*", "shiftleft(tile_x, 32) + tile_y AS tile")
+
+
 def steps_to_nearest(cells: DataFrame, image: Sequence[str]) -> DataFrame:
     """For each cell, the fewest ``steps`` across shared edges to a cell flagged ``is_source``, or null."""
     work = _Tiles(tuple(image), TILE_SIDE, TILE_RIM)
@@ -91,30 +99,37 @@ def steps_to_nearest(cells: DataFrame, image: Sequence[str]) -> DataFrame:
     packed = by_tile(cells.select(*cell_key, "is_source"), image, work.side, work.rim).applyInPandas(
         lambda key, group: work.pack(key, group), f"{image_fields}tile_x bigint, tile_y bigint, flags binary"
     )
-    tiles = checkpoint(packed)
+    tiles, borders = (Output.of_job(cells.sparkSession, None, purpose) for purpose in ("tiles", "borders"))
+    with tiles.append() as release:
+        all_tiles = _PACKED.write(release, _numbered(packed))
 
     def solve(seeded: DataFrame, depths: range) -> DataFrame:
         seeded = seeded.withColumn("seeds", F.expr("coalesce(seeds, CAST(array() AS array<bigint>))"))
         schema = f"{image_fields}cx int, cy int, steps bigint, is_offer boolean"
-        return seeded.mapInPandas(lambda batches: work.solve(batches, depths), schema)
+        return spread(seeded, *tile_key).mapInPandas(lambda batches: work.solve(batches, depths), schema)
 
-    def with_seeds(known: DataFrame, n_known: int, how: str) -> DataFrame:
-        """The tiles with the ``known`` distances of their border cells, as a flat list of x, y and steps."""
-        seeds = F.expr("flatten(collect_list(array(cx, cy, steps))) AS seeds")
-        per_tile = with_tiles(known, work.side).groupBy(*tile_key).agg(seeds)
-        return Lookup.of_size(per_tile, n_known).join(tiles, tile_key, how)
+    def seeds_of(known: DataFrame) -> DataFrame:
+        """Per tile, the ``known`` distances of its border cells, as a flat list of x, y and steps."""
+        return known.groupBy(*tile_key).agg(F.expr("flatten(collect_list(array(cx, cy, steps))) AS seeds"))
 
-    active, borders = tiles.withColumn("seeds", F.lit(None)), None
+    active = all_tiles.withColumn("seeds", F.lit(None))
     while True:
-        found = solve(active, range(-1, 1)).where(F.col("steps") < _UNREACHED)
-        if borders is not None:
-            found = found.unionByName(borders.selectExpr(*cell_key, "steps", "false AS is_offer"))
-        improved = f"min(steps) < min(if(is_offer, {_UNREACHED}, steps)) AS improved"
-        borders = checkpoint(found.groupBy(*cell_key).agg(F.min("steps").alias("steps"), F.expr(improved)))
-        n_borders, n_improved = borders.selectExpr("count(*)", "count_if(improved)").first()
-        if n_improved == 0:
+        reached = solve(active, range(-1, 1)).where(F.col("steps") < _UNREACHED)
+        found = work_table(_numbered(with_tiles(reached, work.side)), "front").withColumn("is_new", F.lit(True))
+        if borders.has(_BORDERS.name):
+            stored = _BORDERS.read(borders, KeyFilter.of(found, "tile"))
+            found = found.unionByName(stored.withColumn("is_new", F.lit(False)))
+        # Among equal distances a stored one wins, and then a tile's own. So an offer wins only if it is better.
+        best = F.min(F.struct("steps", "is_new", "is_offer")).alias("best")
+        news = found.groupBy(*cell_key, *TILE, "tile").agg(best).where("best.is_new")
+        with borders.append() as release:
+            news = _BORDERS.write(release, news.selectExpr("* EXCEPT (best)", "best.steps", "best.is_offer"))
+        front = KeyFilter.of(news.where("is_offer"), "tile")
+        if not front.buckets:
             break
-        active = with_seeds(borders.where("improved"), n_improved, "inner")
+        active = _PACKED.read(tiles, front).join(seeds_of(news.where("is_offer")), tile_key)
+        merge_small_releases(borders, [_BORDERS])
 
-    solved = solve(with_seeds(borders, n_borders, "left"), range(work.side))
+    final = _BORDERS.read(borders).groupBy(*cell_key, *TILE).agg(F.min("steps").alias("steps"))
+    solved = solve(all_tiles.join(seeds_of(final), tile_key, "left"), range(work.side))
     return solved.selectExpr(*cell_key, f"nullif(steps, {_UNREACHED}) AS steps")

@@ -13,10 +13,14 @@ from coverloom.runtime import checkpoint, shuffle_partitions
 # A table is broadcast only if its files, or its counted rows, stay within these bounds.
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 1_000_000
-# The ways each key is split when a table is too large to broadcast.
-SALTS = 16
-# The longest list of keys that is pushed down to a file scan.
+# When a table is too large to broadcast, each key is split once per so many partitions, but at least this often.
+PARTITIONS_PER_SALT = 32
+MIN_SALTS = 16
+# The longest list of keys that is pushed down to a file scan. A longer one is pushed down as this many ranges.
 PUSHDOWN_KEYS = 5_000
+PUSHDOWN_RANGES = 64
+# Tables that are looked up by key are stored in this many buckets. A prime spreads ids of any stride.
+KEY_BUCKETS = 31
 # A counted key is split into shares of a quarter of a partition, but not into shares below this many rows.
 SHARES_PER_PARTITION = 4
 MIN_SHARE_ROWS = 100
@@ -61,19 +65,21 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         if not spread_by:
             return rows.join(self.table.hint("merge"), list(on), how)
-        salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        n_salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession) // PARTITIONS_PER_SALT)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
         return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def join_counted(
-    rows: DataFrame, counted: DataFrame, key: str, spread_by: Sequence[str | Column], how: str = "inner"
+    rows: DataFrame, counted: DataFrame, key: str | list[str], spread_by: Sequence[str | Column], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` with a stored table whose column ``n_rows`` tells how many of them have each ``key``.
 
     Only the keys with more than a share of the rows are salted, each in proportion to its count, so the table
     hardly grows. There are at most ``SHARES_PER_PARTITION`` such keys per partition, which bounds their broadcast.
     """
+    key = [key] if isinstance(key, str) else key
     total = counted.agg(F.sum("n_rows")).first()[0] or 0
     share = max(MIN_SHARE_ROWS, total // (SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     salt = unused_name("salt", rows, counted)
@@ -82,7 +88,7 @@ def join_counted(
     n_salts = F.coalesce(salt, F.lit(1))
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = counted.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [key, salt], how).drop(salt)
+    return salted.join(copies, [*key, salt], how).drop(salt)
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:
@@ -93,27 +99,38 @@ def unused_name(name: str, *tables: DataFrame) -> str:
     return name
 
 
+def key_bucket(column: str) -> Column:
+    return F.pmod(column, F.lit(KEY_BUCKETS)).cast("int")
+
+
 @dataclass(frozen=True)
 class KeyFilter:
     """Narrows stored tables to the values that one batch has in an integer column.
 
-    A short list of values becomes a scan filter, which skips the row groups of all other keys.
-    A long one becomes a semi join.
+    ``condition`` reaches the scan, which then skips the row groups of other keys. It lists a few values, and for
+    many it lists ranges, after which a semi join with ``keys`` drops the rest. The values lie in ``buckets``.
     """
 
     column: str
-    keys: list[int] | Lookup
+    condition: str
+    buckets: list[int]
+    keys: Lookup | None = None
 
     @classmethod
     def of(cls, batch: DataFrame, column: str) -> KeyFilter:
         keys = batch.select(column).distinct()
         values = [row[0] for row in keys.orderBy(column).limit(PUSHDOWN_KEYS + 1).collect()]
-        return cls(column, values if len(values) <= PUSHDOWN_KEYS else Lookup.counted(keys))
+        if len(values) <= PUSHDOWN_KEYS:
+            listed = f"{column} IN ({', '.join(f'{value}L' for value in values)})" if values else "false"
+            return cls(column, listed, sorted({value % KEY_BUCKETS for value in values}))
+
+        keys = checkpoint(keys.repartitionByRange(PUSHDOWN_RANGES, column))
+        figures = F.min(column), F.max(column), F.count("*"), F.collect_set(key_bucket(column))
+        _, lows, highs, counts, buckets = zip(*keys.groupBy(F.spark_partition_id()).agg(*figures).collect())
+        ranges = " OR ".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(lows, highs))
+        return cls(column, ranges, sorted(set().union(*buckets)), Lookup.of_size(keys, sum(counts)))
 
     def apply(self, table: DataFrame) -> DataFrame:
-        if isinstance(self.keys, Lookup):
-            # Stored tables list their key columns first, so these tell the rows of a hot scene or file apart.
-            return self.keys.join(table, [self.column], "semi", spread_by=table.columns[:3])
-        if not self.keys:
-            return table.where("false")
-        return table.where(f"{self.column} IN ({', '.join(f'{value}L' for value in self.keys)})")
+        narrowed = table.where(self.condition)
+        # Stored tables list their key columns first, so these tell the rows of a hot scene or file apart.
+        return self.keys.join(narrowed, [self.column], "semi", spread_by=table.columns[:3]) if self.keys else narrowed

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.blocks import (
     BLOCK_HEIGHT,
     BLOCK_WIDTH,
+    block_runs,
     block_statistics,
     distinct_sound_blocks,
     sound_blocks,
@@ -17,6 +20,7 @@ from coverloom.operators.joins import KeyFilter, Lookup
 from coverloom.operators.ranking import with_running_totals
 from coverloom.runtime import checkpoint, spread
 from coverloom.sources.outputs import Output
+from coverloom.vocabulary import BANDS
 
 MERGE_ORDER = ("piece_no", "raster_id")
 MOSAIC_CELL = ("layer_id", "band", "px_row", "px_col")
@@ -24,7 +28,7 @@ MOSAIC_CELL = ("layer_id", "band", "px_row", "px_col")
 INHERITED = ("kind", "obs_year", "epsg", "res", "block_size", "nodata", "band_names")
 
 MOSAIC_TILE = 256
-# Layers of up to this many files are merged tile by tile, in one task per tile.
+# Layers in which no tile has more than this many files are merged tile by tile, in one task per tile.
 MAX_FILES_PER_TILE = 32
 
 
@@ -101,8 +105,23 @@ def _merge_by_tile(blocks: DataFrame, files: DataFrame) -> DataFrame:
 
 def _merge_by_cell(blocks: DataFrame, files: DataFrame) -> DataFrame:
     """Merge cells where they are read and shuffle the winners. Any number of files may share a spot."""
-    merged = _first_values(_valid_cells(sound_blocks(blocks, files)))
-    return merged.repartition("layer_id", *[F.floor(F.col(axis) / MOSAIC_TILE) for axis in ("px_row", "px_col")])
+    return _first_values(_valid_cells(sound_blocks(blocks, files)))
+
+
+def _by_crowding(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The files of the layers without a crowded tile, and those of the other layers if there are any."""
+    reach = files.where(F.col("n_files") > MAX_FILES_PER_TILE)
+    if reach.isEmpty():
+        return files, None
+    for axis, length in (("row", "height"), ("col", "width")):
+        tiles = f"sequence(floor({axis}_offset / {MOSAIC_TILE}), floor(({axis}_offset + {length} - 1) / {MOSAIC_TILE}))"
+        reach = reach.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
+    tiles = reach.groupBy("layer_id", "tile_row", "tile_col").count()
+    crowded = Lookup.counted(tiles.where(F.col("count") > MAX_FILES_PER_TILE).select("layer_id").distinct())
+    if crowded.table.isEmpty():
+        return files, None
+    outside, inside = (crowded.join(files, ["layer_id"], how, spread_by=["raster_id"]) for how in ("anti", "semi"))
+    return checkpoint(outside), checkpoint(inside)
 
 
 def first_valid_cells(blocks: DataFrame, files: DataFrame) -> DataFrame:
@@ -111,9 +130,34 @@ def first_valid_cells(blocks: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` are headers with ``row_offset``, ``col_offset`` and their layer's ``n_files``.
     The result is clustered by layer and tile.
     """
-    is_crowded = F.col("n_files") > MAX_FILES_PER_TILE
-    merged, crowded = _merge_by_tile(blocks, files.where(~is_crowded)), files.where(is_crowded)
-    return merged if crowded.isEmpty() else merged.unionByName(_merge_by_cell(blocks, crowded))
+    sparse, crowded = _by_crowding(files)
+    merged = _merge_by_tile(blocks, sparse)
+    if crowded is None:
+        return merged
+    tile = [F.floor(F.col(axis) / MOSAIC_TILE) for axis in ("px_row", "px_col")]
+    return merged.unionByName(_merge_by_cell(blocks, crowded).repartition("layer_id", *tile))
+
+
+def mosaic_runs(blocks: DataFrame, files: DataFrame) -> DataFrame:
+    """The files' runs of cells at their place in the mosaic, each with the ``turn`` of its file, still unmerged.
+
+    This needs no shuffle. Only crowded layers are merged beforehand, so that few runs ever lie on one spot.
+    """
+    sparse, crowded = _by_crowding(files)
+    place = "px_row + row_offset AS px_row", "px_col + col_offset AS px_col"
+    runs = block_runs(sound_blocks(blocks, sparse)).withColumn("turn", F.struct(*MERGE_ORDER))
+    runs = runs.selectExpr("layer_id", "band", *place, "run", "turn")
+    if crowded is None:
+        return runs
+    return runs.union(_merge_by_cell(blocks, crowded).selectExpr(*MOSAIC_CELL, "array(cell_value)", "struct(0, 0L)"))
+
+
+def first_offers(offers: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Merge the twelve bands that files offer for each ``cell``. ``n_sources`` files win at least one band there."""
+    firsts = [F.min(F.when(F.isnotnull(band), F.struct(*MERGE_ORDER, band))).alias(band) for band in BANDS]
+    sources = F.array_distinct(F.array_compact(F.array(*[f"{band}.raster_id" for band in BANDS])))
+    merged = offers.groupBy(*cell).agg(*firsts)
+    return merged.select(*cell, F.size(sources).alias("n_sources"), *[f"{band}.{band}" for band in BANDS])
 
 
 class StoredMosaics:

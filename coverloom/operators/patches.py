@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.components import connected_components, lowest_connected
+from coverloom.operators.joins import join_counted
 from coverloom.operators.neighbourhood import by_tile
 from coverloom.runtime import checkpoint
 
@@ -29,11 +30,11 @@ EDGE_STEPS = (NORTH, EAST)
 CORNER_STEPS = (EAST + NORTH, EAST - NORTH)
 
 
-def _place() -> Column:
+def cell_place() -> Column:
     return (F.col("cx").cast("long") * EAST + F.col("cy") + EAST // 2).alias("place")
 
 
-def _cell_at(place: str) -> tuple[Column, Column]:
+def cell_at(place: str | Column) -> tuple[Column, Column]:
     return F.shiftright(place, 32).cast("int"), (F.pmod(place, F.lit(EAST)) - EAST // 2).cast("int")
 
 
@@ -47,6 +48,11 @@ def _neighbours(cells: pd.DataFrame, steps: Sequence[int], same_class: bool = Tr
     return np.hstack(pairs)
 
 
+def fragment_nodes(cells: pd.DataFrame) -> np.ndarray:
+    """For each of a tile's cells, which are sorted by place, the lowest place that edges connect it with."""
+    return cells["place"].to_numpy()[lowest_connected(len(cells), *_neighbours(cells, EDGE_STEPS))]
+
+
 def _tile_fragments(
     cells: pd.DataFrame, *, image: Sequence[str], totals: Sequence[str], side: int, diagonal: bool
 ) -> pd.DataFrame:
@@ -77,6 +83,23 @@ def _border_links(fragments: DataFrame, scope: Sequence[str], diagonal: bool) ->
     return contacts.groupBy(*scope, "node", "other").agg(F.sum("n_edges").alias("n_edges"))
 
 
+def _fragments(cells: DataFrame, image: Sequence[str], side: int, diagonal: bool, sums: Sequence[str]) -> DataFrame:
+    scope, totals = [*image, "class_code"], ["n_cells", "n_edges", *sums]
+    placed = cells.select(*scope, "cx", "cy", cell_place(), *[F.col(name).cast("long") for name in sums])
+    schema = placed.selectExpr(*scope, *[f"place AS {name}" for name in ("node", *totals)], "array(place) AS border")
+    kernel = partial(_tile_fragments, image=image, totals=totals, side=side, diagonal=diagonal)
+    return checkpoint(by_tile(placed, image, side).applyInPandas(lambda tile: kernel(tile), schema.schema))
+
+
+def fragment_anchors(cells: DataFrame, image: Sequence[str], side: int) -> DataFrame:
+    """For each fragment ``node`` that goes on beyond its tile, the lowest place of its whole patch as ``anchor``."""
+    scope = [*image, "class_code"]
+    links = checkpoint(_border_links(_fragments(cells, image, side, False, ()), scope, diagonal=False))
+    members = checkpoint(connected_components(links, scope))
+    patches = members.groupBy(*scope, "component").agg(F.min("node").alias("anchor"), F.count("*").alias("n_rows"))
+    return join_counted(members, checkpoint(patches), [*scope, "component"], ["node"]).select(*image, "node", "anchor")
+
+
 def connected_patches(
     cells: DataFrame, image: Sequence[str], diagonal: bool = False, sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -86,11 +109,7 @@ def connected_patches(
     (the length of its outline in cells, holes included) and the totals of the integer columns ``sums``.
     """
     scope, totals = [*image, "class_code"], ["n_cells", "n_edges", *sums]
-    placed = cells.select(*scope, "cx", "cy", _place(), *[F.col(name).cast("long") for name in sums])
-    schema = placed.selectExpr(*scope, *[f"place AS {name}" for name in ("node", *totals)], "array(place) AS border")
-    kernel = partial(_tile_fragments, image=image, totals=totals, side=TILE_SIDE, diagonal=diagonal)
-    fragments = checkpoint(by_tile(placed, image, TILE_SIDE).applyInPandas(lambda tile: kernel(tile), schema.schema))
-
+    fragments = _fragments(cells, image, TILE_SIDE, diagonal, sums)
     links = checkpoint(_border_links(fragments, scope, diagonal))
     parts = fragments.where("size(border) > 0").unionByName(links, allowMissingColumns=True)
     joined = (
@@ -99,7 +118,7 @@ def connected_patches(
         .agg(F.min("node").alias("node"), *[F.sum(name).alias(name) for name in totals])
     )
     patches = fragments.where("size(border) = 0").drop("border").unionByName(joined.drop("component"))
-    anchor_cx, anchor_cy = _cell_at("node")
+    anchor_cx, anchor_cy = cell_at("node")
     return patches.select(*image, anchor_cx.alias("anchor_cx"), anchor_cy.alias("anchor_cy"), "class_code", *totals)
 
 
@@ -130,5 +149,5 @@ def sieve(cells: DataFrame, image: Sequence[str], min_cells: int) -> DataFrame:
     cells = cells.select(*image, "cx", "cy", "class_code")
     schema = cells.selectExpr("*", "true AS is_small", "class_code AS sieved_code").schema
     kernel = partial(_sieve_tile, min_cells=min_cells, side=TILE_SIDE)
-    tiles = by_tile(cells.select("*", _place()), image, TILE_SIDE, rim=2 * (min_cells - 1))
+    tiles = by_tile(cells.select("*", cell_place()), image, TILE_SIDE, rim=2 * (min_cells - 1))
     return tiles.applyInPandas(lambda tile: kernel(tile), schema)

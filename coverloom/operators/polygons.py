@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.geometry import pointing_north, ring_edges
 from coverloom.functions.projection import LONLAT, WEB_MERCATOR, project_points
-from coverloom.operators.joins import Lookup
+from coverloom.operators.joins import Lookup, join_counted
 from coverloom.runtime import checkpoint, spread
-from coverloom.vocabulary import METRE_GRID, Grid
+from coverloom.vocabulary import METRE_GRID, TILE, Grid
 
 CELL = ("cx", "cy")
 # The CRSs in which label files are accepted unless a job is given others.
 LABEL_EPSG_CODES = (LONLAT, WEB_MERCATOR, METRE_GRID.epsg)
+# Labelled ground is outlined by tiles of 2**bits cells a side: the smallest of these that are few enough to broadcast.
+LABELLED_TILE_BITS = (4, 7, 10, 14)
 
 
 def reproject_polygons(
@@ -101,38 +103,51 @@ def touched_cells(polygons: DataFrame, keys: Sequence[str], grid: Grid = METRE_G
     )
 
 
+def _on_cells(pixels: DataFrame, cells: DataFrame) -> DataFrame:
+    """Join pixels with labelled cells. If those are too many to broadcast, only pixels in their tiles are shuffled."""
+    labelled = Lookup.counted(cells)
+    for bits in () if labelled.broadcast else LABELLED_TILE_BITS:
+        tile = {name: F.shiftright(axis, bits) for name, axis in zip(TILE, CELL)}
+        tiles = Lookup.counted(labelled.table.withColumns(tile).select(*TILE).distinct())
+        if tiles.broadcast:
+            return labelled.join(tiles.join(pixels.withColumns(tile), TILE, "semi").drop(*TILE), CELL)
+    return labelled.join(pixels, CELL)
+
+
 def label_pixels(pixels: DataFrame, polygons: DataFrame, keys: Sequence[str] = ("polygon_id",)) -> DataFrame:
     """Each pixel once per distinct non-null ``label`` among the polygons that touch its cell."""
     cells = touched_cells(polygons.where("label IS NOT NULL"), [*keys, "label"])
-    return Lookup.counted(cells.select(*CELL, "label").distinct()).join(pixels, CELL)
+    return _on_cells(pixels, cells.select(*CELL, "label").distinct())
 
 
 def pixels_under_polygons(pixels: DataFrame, polygons: DataFrame) -> DataFrame:
     """Each pixel once per polygon that touches its cell, with its ``polygon_id`` and ``label``."""
     cells = touched_cells(polygons, ["polygon_id", "label"]).drop("centre_inside")
-    return Lookup.counted(cells).join(pixels, CELL)
+    return _on_cells(pixels, cells)
 
 
 def conflicting_polygons(polygons: DataFrame) -> DataFrame:
     """The pairs of polygons that touch a common cell with different labels, and the number of such cells.
 
     Only pairs that end up in the result are ever formed. Copies of an outline are handled as one shape, and a
-    shape meets first the other *labels* on a cell and only then the shapes that carry them.
+    shape meets first the other *labels* on a contested cell and only then the shapes that carry them. Every join
+    is spread by shape or polygon, so the pairs of a crowded cell or of a much copied outline form in many tasks.
     """
     shape = F.unhex(F.md5(F.to_json(F.struct("label", "rings"))))
     members = polygons.where("label IS NOT NULL").withColumn("shape", shape)
     cells = checkpoint(touched_cells(members.dropDuplicates(["shape"]), ["shape", "label"]).drop("centre_inside"))
-    rivals = cells.selectExpr(*CELL, "label AS rival_label", "shape AS rival_shape")
-    shape_pairs = (
-        cells.join(rivals.select(*CELL, "rival_label").distinct().hint("merge"), list(CELL))
-        .where("label < rival_label")
-        .join(rivals.hint("merge"), [*CELL, "rival_label"])
-        .groupBy("shape", "rival_shape")
-        .agg(F.count("*").alias("n_cells"))
-    )
-    pairs = shape_pairs.join(members.selectExpr("shape", "struct(polygon_id, label) AS one"), "shape").join(
-        members.selectExpr("shape AS rival_shape", "struct(polygon_id, label) AS other"), "rival_shape"
-    )
+    crowds = cells.groupBy(*CELL).agg(F.count("*").alias("n_rows"), F.expr("min(label) < max(label) AS is_contested"))
+    contested = join_counted(cells, checkpoint(crowds.where("is_contested")), list(CELL), ["shape"], "semi")
+    contested = checkpoint(spread(contested, "shape", *CELL))
+
+    rivals = Lookup.counted(contested.selectExpr(*CELL, "label AS rival_label", "shape AS rival_shape"))
+    rival_labels = Lookup(rivals.table.drop("rival_shape").distinct(), rivals.broadcast)
+    challenges = rival_labels.join(contested, CELL, spread_by=["shape"]).where("label < rival_label")
+    meetings = rivals.join(challenges, [*CELL, "rival_label"], spread_by=["shape"])
+    pairs = meetings.groupBy("shape", "rival_shape").agg(F.count("*").alias("n_cells"))
+    for key, role in (("shape", "one"), ("rival_shape", "other")):
+        copies = spread(members, "polygon_id").selectExpr(f"shape AS {key}", f"struct(polygon_id, label) AS {role}")
+        pairs = Lookup.counted(pairs).join(copies, [key], spread_by=[role])
     return pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "n_cells").selectExpr(
         "a.polygon_id AS polygon_a",
         "b.polygon_id AS polygon_b",

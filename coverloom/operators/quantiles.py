@@ -18,6 +18,8 @@ from coverloom.operators.ranking import with_running_totals
 from coverloom.runtime import checkpoint
 
 SORT_LIMIT = 32_768
+# Images are sorted in place if all of them together have at most this many times ``SORT_LIMIT`` pixels.
+SORTED_IMAGES = 8
 # Bins are about 0.4% of their value wide, and of even width below this magnitude. Reflectances then fill some
 # two thousand of them, and all doubles together fewer than 400,000.
 BIN_GROWTH = 1 / 256
@@ -74,11 +76,21 @@ def exact_quantiles(
 
     # Two columns are salt enough. The constraints that Catalyst infers double with each derived one.
     small_rows, large_rows = large.split(rows, spread_by=columns[:2])
-    selected = _by_selection(large_rows, keys, columns, quantiles, large.count)
-    selected = large.sizes.join(selected, list(keys), "left").fillna(0, [f"{name}_n" for name in columns])
+    selected = _by_selection(large_rows, keys, columns, quantiles)
     return _by_sorting(small_rows, keys, columns, quantiles).unionByName(selected)
 
 
+def image_quantiles(
+    pixels: DataFrame, image: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """The result of ``exact_quantiles`` for groups that are large as a rule, in two passes over stored pixels.
+
+    Images are not sized beforehand. Only the total is counted, which the footers of the files tell.
+    """
+    fits_one_task = pixels.count() <= SORTED_IMAGES * SORT_LIMIT
+    return (_by_sorting if fits_one_task else _by_selection)(pixels, image, columns, quantiles)
+
+
 def approximate_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -126,31 +138,34 @@ def _bin(value: Column) -> Column:
 
 
 def _wanted_ranks(values: DataFrame, series: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """For each series and quantile, the ``bin`` and ``rank_in_bin``, from 0, of the two values it lies between."""
+    """For each series and quantile, the ``bin`` and ``rank_in_bin``, from 0, of the two values it lies between.
+
+    Nulls have a bin of their own, so the histogram also tells ``n_rows``. That bin stands for a series without values.
+    """
     whole, position = Window.partitionBy(*series), F.col("position")
     probabilities = F.map_from_arrays(F.lit(list(quantiles)), F.lit(list(quantiles.values())))
+    totals = {"n": F.sum("in_bin").over(whole), "n_rows": F.sum("n_rows").over(whole)}
     return (
         values.groupBy(*series, "bin")
-        .agg(F.count("*").alias("in_bin"))
-        .withColumns({"n": F.sum("in_bin").over(whole), "through_bin": F.sum("in_bin").over(whole.orderBy("bin"))})
+        .agg(F.count("value").alias("in_bin"), F.count("*").alias("n_rows"))
+        .withColumns({**totals, "through_bin": F.sum("in_bin").over(whole.orderBy("bin"))})
         .select("*", F.explode(probabilities).alias("quantile", "probability"))
         .withColumn("position", F.col("probability") * (F.col("n") - 1))
         .withColumn("rank", F.explode(F.array(F.floor(position), F.ceil(position))))
         .withColumn("rank_in_bin", F.expr("rank - (through_bin - in_bin)"))
-        .where("rank_in_bin BETWEEN 0 AND in_bin - 1")
-        .select(*series, "bin", "rank_in_bin", "quantile", "position", "n")
+        .where("n = 0 OR rank_in_bin BETWEEN 0 AND in_bin - 1")
+        .select(*series, "bin", "rank_in_bin", "quantile", "position", "n", "n_rows")
     )
 
 
 def _by_selection(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float], n_groups: int
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     series, series_bin = [*keys, "column_no"], [*keys, "column_no", "bin"]
     as_doubles = F.array(*[F.col(name).cast("double") for name in columns])
     values = rows.select(*keys, F.posexplode(as_doubles).alias("column_no", "value"))
-    values = values.where("value IS NOT NULL").withColumn("bin", _bin(F.col("value")))
-    n_ranks = 2 * n_groups * len(columns) * len(quantiles)
-    ranks = Lookup.of_size(checkpoint(_wanted_ranks(values, series, quantiles)), n_ranks)
+    values = values.withColumn("bin", _bin(F.col("value")))
+    ranks = Lookup.counted(_wanted_ranks(values, series, quantiles))
 
     candidates = ranks.join(values, series_bin, "semi", spread_by=["value"])
     tallies = candidates.groupBy(*series_bin, "value").agg(F.count("*").alias("n_equal"))
@@ -158,11 +173,12 @@ def _by_selection(
     found = (
         ranks.join(ranked, series_bin, spread_by=["value"])
         .where("rank_in_bin BETWEEN through - n_equal AND through - 1")
-        .groupBy(*series, "quantile", "position", "n")
+        .groupBy(*series, "quantile", "position", "n", "n_rows")
         .agg(F.expr(f"{_interpolated('position', 'min(value)', 'max(value)')} AS value"))
+        .unionByName(ranks.table.where("n = 0").drop("bin", "rank_in_bin"), allowMissingColumns=True)
     )
 
-    results = []
+    results = ["max(n_rows) AS n_rows"]
     for number, name in enumerate(columns):
         results.append(f"max(n) FILTER (WHERE column_no = {number}) AS {name}_n")
         results += [

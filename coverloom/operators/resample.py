@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from coverloom.functions.geometry import Box, make_point
 from coverloom.functions.interpolation import METHODS, own_value
 from coverloom.functions.projection import project_points, with_projected
-from coverloom.functions.values import counting_to
 from coverloom.operators.bands import append_bands, band_columns
-from coverloom.operators.blocks import BLOCK_HEIGHT, BLOCK_WIDTH, dense, masked, sound_blocks
+from coverloom.operators.blocks import block_runs, dense, sound_blocks
 from coverloom.vocabulary import BANDS, Grid
 
 TILE_SIDE = 64
@@ -41,7 +40,7 @@ def _windows_reached(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(F.floor((first - RIM) / TILE_SIDE), F.floor((last + RIM) / TILE_SIDE)))
 
 
-def _grouped_by_window(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _grouped_by_window(runs: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Send each ``run`` of cells, which starts at ``px_row`` and ``px_col``, to the windows that it overlaps.
 
     Returns one row per window with its ``runs`` and the bounds, in cells, of the part of its tile that holds data.
@@ -50,6 +49,7 @@ def _grouped_by_window(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     run_end, (left, top) = column + F.size("run"), _window_corner()
     entry = F.struct(
         "band",
+        *carried,
         ((row - top) * WINDOW_SIDE + start - left).cast("int").alias("slot"),
         F.slice("run", (start - column + 1).cast("int"), (stop - start).cast("int")).alias("run"),
     )
@@ -70,30 +70,40 @@ def _grouped_by_window(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return windows.where("top < bottom AND west < east")
 
 
-def block_windows(blocks: DataFrame, rasters: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The windows of block-packed files. ``keys`` are ``raster_id`` and any header columns to carry along."""
-    runs = (
-        sound_blocks(blocks, rasters)
-        .withColumn("cells", F.transform("cells", masked))
-        .withColumn("down", counting_to(BLOCK_HEIGHT))
-        .selectExpr(
-            *keys,
-            "n_bands",
-            "band",
-            "bigint(block_row) * block_size + down AS px_row",
-            "bigint(block_col) * block_size AS px_col",
-            f"slice(cells, down * block_size + 1, {BLOCK_WIDTH}) AS run",
-        )
-    )
+def block_windows(blocks: DataFrame, rasters: DataFrame, keys: Sequence[str], bands: Column | None = None) -> DataFrame:
+    """The windows of block-packed files. ``keys`` are ``raster_id`` and any header columns to carry along.
+
+    ``bands`` is an array of the band numbers whose planes are wanted, by default all. A plane of band 0 is empty.
+    """
+    runs = block_runs(sound_blocks(blocks, rasters))
 
     def runs_of(band: Column) -> Column:
         return F.sort_array(F.filter("runs", lambda entry: entry.band == band))
 
-    by_band = F.transform(F.sequence(F.lit(1), "n_bands"), runs_of)
+    by_band = F.transform(F.sequence(F.lit(1), "n_bands") if bands is None else bands, runs_of)
     planes = F.transform(by_band, lambda runs_of_band: dense(runs_of_band))
     return _grouped_by_window(runs, [*keys, "n_bands"]).withColumn("planes", planes).drop("runs")
 
 
+def overlaid_windows(runs: DataFrame, keys: Sequence[str], n_bands: int) -> DataFrame:
+    """The windows of overlapping pieces. A cell takes its value from the run with the lowest ``turn`` that has one."""
+
+    def plane(band: Column) -> Column:
+        def runs_of(turn: Column) -> Column:
+            return F.sort_array(F.filter("runs", lambda entry: (entry.band == band) & (entry.turn == turn)))
+
+        pieces = F.transform(F.transform("turns", runs_of), lambda runs_of_piece: dense(runs_of_piece))
+        return F.aggregate(pieces, F.lit(None).cast("array<float>"), _filled_from)
+
+    windows = _grouped_by_window(runs, keys, ["turn"]).withColumn("turns", F.sort_array(F.array_distinct("runs.turn")))
+    planes = F.transform(F.sequence(F.lit(1), F.lit(n_bands)), plane)
+    return windows.withColumn("planes", planes).drop("runs", "turns")
+
+
+def _filled_from(plane: Column, piece: Column) -> Column:
+    return F.coalesce(F.zip_with(plane, piece, lambda value, offer: F.coalesce(value, offer)), piece)
+
+
 def pixel_windows(pixels: DataFrame, keys: Sequence[str], bands: Sequence[str] = BANDS) -> DataFrame:
     """The windows of images given as one row per ``px_row`` and ``px_col``. ``keys`` tell the images apart."""
     place = [F.col(axis).cast("long") for axis in ("px_row", "px_col")]
@@ -178,17 +188,63 @@ def by_target_cell(samples: DataFrame, windows: DataFrame, cell: Sequence[str])
     return samples.groupBy(*window_keys, *cell)
 
 
+def _cell_size(target_res: float | tuple[float, float]) -> tuple[float, float]:
+    width, height = target_res if isinstance(target_res, Sequence) else (target_res, target_res)
+    if min(width, height) <= 0:
+        raise ValueError("The target resolution must be positive.")
+    return width, height
+
+
 def resample_files(
     blocks: DataFrame, rasters: DataFrame, target_res: float | tuple[float, float], method: str
 ) -> DataFrame:
     """Resample each file in its own CRS, from its top left corner, to one cell size or a cell width and height."""
-    width, height = target_res if isinstance(target_res, Sequence) else (target_res, target_res)
-    if min(width, height) <= 0:
-        raise ValueError("The target resolution must be positive.")
-    samples = regrid(block_windows(blocks, rasters, ["raster_id", "res"]), (width, height), method)
+    samples = regrid(block_windows(blocks, rasters, ["raster_id", "res"]), _cell_size(target_res), method)
     return samples.select("raster_id", "band", "px_row", "px_col", "cell_value")
 
 
+def resampled_headers(rasters: DataFrame, target_res: float | tuple[float, float]) -> DataFrame:
+    """The headers of the results of ``resample_files``. A grid has the cells whose centres lie within its file."""
+    res_x, res_y = _cell_size(target_res)
+    return rasters.selectExpr(
+        "* EXCEPT (res, width, height, block_size, nodata)",
+        f"{res_x}D AS res_x",
+        f"{res_y}D AS res_y",
+        f"ceil(width * res / {res_x}D - 0.5D) AS width",
+        f"ceil(height * res / {res_y}D - 0.5D) AS height",
+    )
+
+
+def _on_other_grid(
+    pixels: DataFrame, image: Sequence[str], bands: Sequence[str], source: Grid, target: Grid, method: str
+) -> GroupedData:
+    # A grid is a raster with its corner at the origin, except that its rows count northwards.
+    header = {"x0": F.lit(0.0), "y0": F.lit(0.0), "res": F.lit(source.res)}
+    place = {"px_row": -1 - F.col(source.y), "px_col": F.col(source.x)}
+    windows = pixel_windows(pixels.withColumns({**header, **place}), [*image, *header], bands)
+    return by_target_cell(reproject(windows, source.epsg, target, method), windows, [target.x, target.y])
+
+
+def reproject_images(
+    pixels: DataFrame, image: Sequence[str], source: Grid, target: Grid, method: str = "bilinear"
+) -> DataFrame:
+    """Move each image by itself to another grid. Target cells without any value get no row."""
+    wide = _on_other_grid(pixels, image, BANDS, source, target, method).agg(*band_columns())
+    return wide.select(*image, target.x, target.y, *BANDS)
+
+
+def reproject_named_bands(
+    blocks: DataFrame, rasters: DataFrame, source_epsg: int, grid: Grid, carried: Sequence[str]
+) -> DataFrame:
+    """Per file in ``source_epsg`` and cell of ``grid`` with any value: the twelve bands, found by their names."""
+    files = rasters.where(F.col("epsg") == source_epsg)
+    numbers = F.array(*[F.array_position("band_names", band.upper()) for band in BANDS])
+    windows = block_windows(blocks, files, ["raster_id", *carried, "band_names", "x0", "y0", "res"], numbers)
+    samples = reproject(windows, source_epsg, grid)
+    wide = by_target_cell(samples, windows, [grid.x, grid.y]).agg(*band_columns())
+    return wide.select("raster_id", *carried, grid.x, grid.y, *BANDS)
+
+
 def append_resampled_bands(
     pixels: DataFrame,
     image: Sequence[str],
@@ -199,13 +255,9 @@ def append_resampled_bands(
     replace: bool = False,
 ) -> DataFrame:
     """Move images to another grid: all bands by nearest cell, then ``bands`` again by ``method``."""
-    # A grid is a raster with its corner at the origin, except that its rows count northwards.
-    header = {"x0": F.lit(0.0), "y0": F.lit(0.0), "res": F.lit(source.res)}
-    place = {"px_row": -1 - F.col(source.y), "px_col": F.col(source.x)}
     # The constant band keeps the cells in which every real band is null.
-    cells = pixels.withColumns({**header, **place, "has_row": F.lit(1.0)})
-    windows = pixel_windows(cells, [*image, *header], [*BANDS, "has_row"])
-    samples = by_target_cell(reproject(windows, source.epsg, target, method), windows, [target.x, target.y])
+    cells = pixels.withColumn("has_row", F.lit(1.0))
+    samples = _on_other_grid(cells, image, [*BANDS, "has_row"], source, target, method)
     wide = samples.agg(*band_columns("own_value"), *band_columns(suffix="_resampled"))
     resampled = {band: F.col(f"{band}_resampled") for band in bands}
     moved = wide.select(*image, target.x, target.y, *BANDS, *resampled.values())

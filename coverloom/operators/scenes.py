@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.operators.areas import footprint_tiles
-from coverloom.operators.joins import Lookup
+from coverloom.operators.bands import select_bands
+from coverloom.operators.joins import KeyFilter, Lookup
 from coverloom.vocabulary import OBSERVATION
 
 # The acquisition periods of the two yearly composites; each includes its start and excludes its end.
@@ -94,6 +95,12 @@ def clear_pixels(
     return link_scores(pixels, scores.where(is_clear(min_clear_score)), scenes).where("cs_cdf IS NOT NULL")
 
 
+def clear_pixels_of(scenes: DataFrame, pixels: DataFrame, scores: DataFrame, min_clear_score: float) -> DataFrame:
+    """The clear pixels of a choice of scenes, with their ``obs_year``. The scans skip the other scenes' row groups."""
+    chosen, years = KeyFilter.of(scenes, "scene_id").condition, scenes.select("scene_id", "obs_year")
+    return clear_pixels(select_bands(pixels, OBSERVATION).where(chosen), scores.where(chosen), years, min_clear_score)
+
+
 def deepest_stack(scenes: DataFrame) -> int:
     """An upper bound on the number of these scenes that see one cell, from their footprints alone."""
     per_tile = footprint_tiles(scenes.select("footprint")).groupBy("tile_x", "tile_y").count()

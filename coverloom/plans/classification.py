@@ -17,7 +17,7 @@ from coverloom.operators.bands import side_by_side
 from coverloom.operators.change import AFTER, BEFORE
 from coverloom.operators.joins import Lookup
 from coverloom.operators.metrics import cross_tabulate
-from coverloom.operators.sampling import balanced_split
+from coverloom.operators.sampling import SplitRules, balanced_split
 from coverloom.operators.scaling import Scaler
 from coverloom.operators.scenes import SceneRules
 from coverloom.plans.composites import ARCHIVE_TABLES, AREA_IMAGE, COMPOSITES, clamped_composites
@@ -27,7 +27,7 @@ from coverloom.plans.training import PIXEL_SAMPLE_KEY, train_on_field_samples
 from coverloom.runtime import checkpoint, in_parallel, use_all_cores
 from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table, read_tables
+from coverloom.sources.tables import Inputs, read_table, read_tables
 from coverloom.vocabulary import BANDS, CLASSES, DEGREE_GRID, IMAGE, IMAGE_PIXEL, METRE_GRID
 
 __all__ = [
@@ -45,54 +45,60 @@ AREA_MAPS = ImageSet("maps", AREA_IMAGE, DEGREE_GRID, ["class_code"], CLASSES, f
 LAYER_MAPS = ImageSet("maps", ["layer_id"], METRE_GRID, ["class_code"], CLASSES)
 
 
-def stored_model(output: Output, data_dir: str, model_dir: str | None) -> Classifier:
-    """Load the model in ``model_dir``.
-
-    Without one, the job keeps its own in ``<output>/classifier``, and trains it first if it is not there yet.
-    """
+def fresh_model(output: Output, data_dir: Inputs, model_dir: str | None) -> Classifier:
+    """Load the model in ``model_dir``. Without one, train a new one and store it in ``<output>/classifier``."""
     store = Output(output.spark, model_dir or f"{output.path}/classifier")
-    if model_dir is None and not Classifier.is_stored(store):
+    if model_dir is None:
         forest = train_on_field_samples(output.spark, data_dir)
         with store.replace() as release:
             forest.save(release)
     return Classifier.load(store)
 
 
+def kept_model(output: Output, data_dir: Inputs, model_dir: str | None) -> Classifier:
+    """Like ``fresh_model``, for a job that goes on with earlier output and so must stay with its first model."""
+    own = Output(output.spark, f"{output.path}/classifier")
+    return fresh_model(output, data_dir, model_dir or (own.path if Classifier.is_stored(own) else None))
+
+
 def classify_images(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
     positive_only: bool = False,
 ) -> DataFrame:
-    """Apply the stored forest to every pixel of every image and write one land-cover map per image."""
+    """Apply the stored forest to every pixel of every image and write one land-cover map per image.
+
+    Without ``model_dir``, every run trains a new forest on the field samples first.
+    """
     pixels = use_all_cores(read_table(spark, data_dir, "image_pixels"))
     output = Output.of_job(spark, output_dir, "class-maps")
-    model = stored_model(output, data_dir, model_dir)
+    model = fresh_model(output, data_dir, model_dir)
     with output.replace(model_location=model.location) as release:
-        maps = CLASS_MAPS.write(release, classify_pixels(pixels, model, positive_only).drop(*BANDS))
+        maps = CLASS_MAPS.write(release, classify_pixels(pixels, model, positive_only, IMAGE).drop(*BANDS))
     return maps.withColumn("class_name", class_name("class_code", model.classes))
 
 
 def classify_unfinished(
-    output: Output, data_dir: str, model_dir: str | None = None, stop_at_year: int | None = None
+    output: Output, data_dir: Inputs, model_dir: str | None = None, stop_at_year: int | None = None
 ) -> ResumableExport:
     """Classify the images that ``output`` has no map of, year by year, up to but not including ``stop_at_year``."""
     pixels = read_table(output.spark, data_dir, "image_pixels")
-    model = stored_model(output, data_dir, model_dir)
+    model = kept_model(output, data_dir, model_dir)
     export = ResumableExport(output, CLASS_MAPS, pixels.select(*IMAGE).distinct(), {"model": model.location})
     for pending in export.pending():
         if stop_at_year is not None and pending.year >= stop_at_year:
             break
         of_year = use_all_cores(pixels.where(F.col("obs_year") == pending.year))
         unfinished = Lookup.of(pending.images).join(of_year, IMAGE, "semi", spread_by=["cx", "cy"])
-        export.stage(pending, classify_pixels(unfinished, model).drop(*BANDS)).publish()
+        export.stage(pending, classify_pixels(unfinished, model, image=IMAGE).drop(*BANDS)).publish()
     return export
 
 
 def resume_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
     """Classify the images that have no finished map yet, with the same model, and count the classes of all maps."""
     export = classify_unfinished(Output.of_job(spark, output_dir, "class-maps"), data_dir, model_dir)
@@ -105,7 +111,7 @@ def resume_classification(
 
 def classify_resume(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
@@ -119,7 +125,7 @@ def classify_resume(
 
 def scenes_to_cover_map(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     rules: SceneRules = SceneRules(),
@@ -133,7 +139,7 @@ def scenes_to_cover_map(
             spark,
             [
                 lambda: COMPOSITES.write(release, clamped_composites(*tables, rules), MAX_PIXELS),
-                lambda: stored_model(output, data_dir, model_dir),
+                lambda: fresh_model(output, data_dir, model_dir),
             ],
         )
         release.notes.update(model_location=model.location, model_parameters=model.parameters)
@@ -144,23 +150,25 @@ def scenes_to_cover_map(
 
 
 def rasters_to_cover_map(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
     """Run the whole chain from downloaded raster pieces to one land-cover map per layer on the metre grid.
 
     The prepared images, and the list of files that were refused, are kept in ``<output>/prepared``.
     """
     output = Output.of_job(spark, output_dir, "layer-maps")
-    prepare = partial(raster_prepare, spark, data_dir, f"{output.path}/prepared")
-    images, model = in_parallel(spark, [prepare, partial(stored_model, output, data_dir, model_dir)])
+    prepared = Output(spark, f"{output.path}/prepared")
+    steps = [partial(fresh_model, output, data_dir, model_dir), partial(raster_prepare, spark, data_dir, prepared.path)]
+    model, _ = in_parallel(spark, steps)
     with output.replace(model_location=model.location) as release:
-        maps = LAYER_MAPS.write(release, classify_pixels(images, model).drop(*BANDS))
-    return maps.withColumn("class_name", class_name("class_code", model.classes))
+        classes = classify_pixels(prepared.read("images"), model, image=["layer_id"])
+        maps = LAYER_MAPS.write(release, classes.drop(*BANDS))
+    return maps.drop("obs_year").withColumn("class_name", class_name("class_code", model.classes))
 
 
 def classified_change(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
@@ -168,9 +176,9 @@ def classified_change(
     after: int = AFTER,
 ) -> DataFrame:
     """Classify two years with one forest, write the change map, and total each site's moves between classes."""
-    pixels = read_table(spark, data_dir, "image_pixels").where(F.col("obs_year").isin(before, after) & is_complete())
+    pixels = read_table(spark, data_dir, "image_pixels").where(F.col("obs_year").isin(before, after))
     model = Classifier.load(Output(spark, model_dir)) if model_dir else train_on_field_samples(spark, data_dir)
-    classes = classify_pixels(use_all_cores(pixels), model)
+    classes = classify_pixels(use_all_cores(pixels), model, image=IMAGE).where(is_complete())
     cells = side_by_side(classes, ["site_id", "cx", "cy"], ["class_code"], {"before": before, "after": after})
     change_maps = ImageSet("change_maps", ["site_id"], METRE_GRID, cells.columns[-2:], model.classes, regroup=True)
     with Output.of_job(spark, output_dir, "change-maps").replace(before=before, after=after) as release:
@@ -181,22 +189,29 @@ def classified_change(
 
 
 def patch_network_classify(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: NetworkSettings = NetworkSettings()
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    rules: SplitRules = SplitRules(),
+    settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Train a convolutional network on labelled patches and classify every pixel from its surroundings.
 
+    The network learns from a balanced draw of at most ``rules.per_class`` labelled pixels of each class.
     Unlike the forest it also classifies pixels with gaps, as long as their patch holds any value. The weights,
     the input scaling and the scores on held-out pixels are stored with the maps.
     """
     pixels, polygons = read_tables(spark, data_dir, "image_pixels", "label_polygons")
     samples = checkpoint(training_samples(pixels, polygons.where(F.col("label").isin(*CLASSES))))
-    split = balanced_split(samples, PIXEL_SAMPLE_KEY)
+    split = balanced_split(samples, PIXEL_SAMPLE_KEY, rules)
     scaler = Scaler.fit(split.train, BANDS)
     standardised = scaler.apply(pixels)
     patches = labelled_patches(standardised, split.train.withColumn("code", class_code("label")), IMAGE)
     network = PatchNetwork.fit(patches, split.n_train, settings)
 
-    with Output.of_job(spark, output_dir, "network-maps").replace(settings=asdict(settings)) as release:
+    output = Output.of_job(spark, output_dir, "network-maps")
+    with output.replace(rules=asdict(rules), settings=asdict(settings)) as release:
         maps = CLASS_MAPS.write(release, network.classify(standardised, IMAGE))
         held_out = Lookup.of_size(split.test.select(*PIXEL_SAMPLE_KEY), split.n_test).join(maps, IMAGE_PIXEL)
         scores = evaluation_tables(held_out.withColumn("predicted", class_name("class_code")))

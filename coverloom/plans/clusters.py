@@ -8,42 +8,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.functions.values import is_complete
-from coverloom.learning.clustering import fit_clusters
+from coverloom.learning.clustering import ClusterSettings, fit_clusters
 from coverloom.plans.samples import read_usable_samples
 from coverloom.runtime import checkpoint, in_parallel, union_all
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table
+from coverloom.sources.tables import Inputs, read_table
 from coverloom.vocabulary import BANDS, CLASSES, IMAGE_PIXEL
 
 __all__ = ["spectral_clusters", "class_refinement"]
 
 
 def spectral_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_clusters: int = 8
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    n_clusters: int = 8,
+    settings: ClusterSettings = ClusterSettings(),
 ) -> DataFrame:
     """Group all complete image pixels into spectral clusters, and store each cluster's size and mean spectrum."""
     pixels = read_table(spark, data_dir, "image_pixels").where(is_complete())
-    clusters = fit_clusters(pixels, n_clusters)
+    clusters = fit_clusters(pixels, n_clusters, settings)
     with Output.of_job(spark, output_dir, "clusters").replace() as release:
         release.write("clusters", clusters.summary)
-    return pixels.select(*IMAGE_PIXEL, clusters.number().alias("cluster_no"))
+    return clusters.assign(pixels, "cluster_no").select(*IMAGE_PIXEL, "cluster_no")
 
 
 def class_refinement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_subclasses: int = 2
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    n_subclasses: int = 2,
+    settings: ClusterSettings = ClusterSettings(),
 ) -> DataFrame:
     """Split each class's samples into spectral subclasses, such as crops and woods, and store their means."""
     samples = checkpoint(read_usable_samples(spark, data_dir).select("sample_id", "label", *BANDS))
     members = [samples.where(F.col("label") == name) for name in CLASSES]
-    fitted = in_parallel(spark, [partial(fit_clusters, rows, n_subclasses) for rows in members])
+    fitted = in_parallel(spark, [partial(fit_clusters, rows, n_subclasses, settings) for rows in members])
     summaries = [
         clusters.summary.selectExpr(f"'{name}' AS label", "cluster_no AS subclass_no", "* EXCEPT (cluster_no)")
         for name, clusters in zip(CLASSES, fitted)
     ]
     with Output.of_job(spark, output_dir, "subclasses").replace() as release:
         release.write("subclasses", union_all(summaries))
-    numbered = [
-        rows.select("sample_id", "label", clusters.number().alias("subclass_no"))
-        for rows, clusters in zip(members, fitted)
-    ]
-    return union_all(numbered)
+    return union_all(clusters.assign(rows, "subclass_no") for rows, clusters in zip(members, fitted)).drop(*BANDS)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverloom.functions.projection import LONLAT, METRES_PER_DEGREE, require_supported
+from coverloom.functions.projection import LONLAT
 from coverloom.functions.spectral import unclipped_index
-from coverloom.operators.areas import AreaMask
+from coverloom.operators.archive import SceneArchive
+from coverloom.operators.areas import AreaBounds, AreaMask
 from coverloom.operators.bands import select_bands
 from coverloom.operators.composite import (
     MEDIAN,
@@ -20,19 +21,20 @@ from coverloom.operators.composite import (
     median_spectra,
     median_spectra_with_reserve,
 )
-from coverloom.operators.quantiles import LargeGroups, exact_quantiles
-from coverloom.operators.resample import append_resampled_bands
-from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, deepest_stack, is_clear, utc
+from coverloom.operators.quantiles import exact_quantiles
+from coverloom.operators.resample import append_resampled_bands, reproject_images
+from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, clear_pixels_of, deepest_stack, utc
 from coverloom.operators.seasons import yearly_wave
-from coverloom.runtime import checkpoint, in_parallel
-from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport
+from coverloom.runtime import checkpoint, in_parallel, work_table
+from coverloom.sources.images import MAX_PIXELS, ImageSet, ResumableExport, metre_grid
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table, read_tables
-from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, NIR, OBSERVATION, RED, YEARLY_CELL, Grid
+from coverloom.sources.tables import Inputs, read_table, read_tables
+from coverloom.vocabulary import BANDS, COARSE_BANDS, DEGREE_GRID, IMAGE, METRE_GRID, NIR, OBSERVATION, RED, YEARLY_CELL
 
 __all__ = [
     "yearly_composite_export",
     "composite_resample_10m",
+    "archive_to_utm_images",
     "resume_composite_export",
     "composite_export_resume",
     "composite_late_scene_upsert",
@@ -48,28 +50,32 @@ AREA_IMAGE = ("area_id", "obs_year")
 COMPOSITES = ImageSet("composites", AREA_IMAGE, DEGREE_GRID, BANDS, folders=AREA_IMAGE, regroup=True)
 
 
-def clamped_composites(
+def area_composites(
     scenes: DataFrame, pixels: DataFrame, scores: DataFrame, areas: DataFrame, rules: SceneRules = SceneRules()
 ) -> DataFrame:
-    """One median composite per area and year, with each band clamped to its 1st and 99th percentile.
+    """One median composite per area and year.
 
-    Medians are taken before cells are assigned to areas, so overlapping areas share that work.
+    The scans are narrowed to the scenes and cells near the areas. Medians are taken before cells are assigned to
+    areas, so overlapping areas share that work.
     """
-    chosen = rules.select(scenes)
+    bounds = AreaBounds(areas)
+    chosen = bounds.scenes_in_reach(rules.select(scenes))
     mask, depth = in_parallel(scenes.sparkSession, [lambda: AreaMask(areas), lambda: deepest_stack(chosen)])
-    clear = clear_pixels(
-        mask.prefilter(select_bands(pixels, OBSERVATION)),
-        mask.prefilter(scores),
-        chosen.select("scene_id", "obs_year"),
-        rules.min_clear_score,
-    )
-    composites = checkpoint(mask.clip(median_spectra(clear, YEARLY_CELL, depth)))
-    return clamp_outliers(composites, AREA_IMAGE, ["gx", "gy"])
+    pixels, scores = (mask.prefilter(bounds.narrow(table)) for table in (pixels, scores))
+    clear = clear_pixels_of(chosen, pixels, scores, rules.min_clear_score)
+    return mask.clip(median_spectra(clear, YEARLY_CELL, depth))
+
+
+def clamped_composites(
+    scenes: DataFrame, pixels: DataFrame, scores: DataFrame, areas: DataFrame, rules: SceneRules = SceneRules()
+) -> DataFrame:
+    """The ``area_composites``, with each band of each clamped to its 1st and 99th percentile."""
+    return clamp_outliers(checkpoint(area_composites(scenes, pixels, scores, areas, rules)), AREA_IMAGE, ["gx", "gy"])
 
 
 def yearly_composite_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     areas: DataFrame | None = None,
@@ -88,7 +94,8 @@ def yearly_composite_export(
 
 def composite_resample_10m(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
+    output_dir: str | None = None,
     *,
     rules: SceneRules = SceneRules(),
     epsg: int = LONLAT,
@@ -97,14 +104,44 @@ def composite_resample_10m(
     method: str = "bilinear",
 ) -> DataFrame:
     """Put the clamped composites on a 10 m grid, by default in degrees, and append their coarse bands, resampled."""
-    require_supported(epsg)
-    target = Grid(epsg, "tx", "ty", size=metres, per=METRES_PER_DEGREE if epsg == LONLAT else 1)
+    target = replace(metre_grid(epsg, metres), x="tx", y="ty")
     composites = clamped_composites(*read_tables(spark, data_dir, *ARCHIVE_TABLES, "study_areas"), rules)
-    return append_resampled_bands(composites, AREA_IMAGE, DEGREE_GRID, target, bands, method)
+    resampled = append_resampled_bands(composites, AREA_IMAGE, DEGREE_GRID, target, bands, method)
+    if output_dir is None:
+        return resampled
+    images = ImageSet("composites", AREA_IMAGE, target, resampled.drop(*AREA_IMAGE, "tx", "ty").columns)
+    with Output(spark, output_dir).replace(rules=asdict(rules)) as release:
+        return images.write(release, resampled)
+
+
+def archive_to_utm_images(
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    rules: SceneRules = SceneRules(),
+    target_epsg: int = METRE_GRID.epsg,
+    metres: float = METRE_GRID.res,
+    max_pixels: int = MAX_PIXELS,
+) -> DataFrame:
+    """Archive the scenes, build the yearly composites from the archive, and export them in the CRS of the images.
+
+    The archive is kept in ``<output>/scenes``. Each study area becomes a site, so that the jobs that sample and
+    classify images can take the output as their input. A rerun replaces the images.
+    """
+    images = ImageSet("images", IMAGE, metre_grid(target_epsg, metres), BANDS, folders=["obs_year"])
+    scenes, delivered, scores, areas = read_tables(spark, data_dir, *ARCHIVE_TABLES, "study_areas")
+    output = Output.of_job(spark, output_dir, "area-images")
+    archive = SceneArchive(Output(spark, f"{output.path}/scenes"))
+    archive.load(delivered, scenes)
+    composites = clamped_composites(scenes, archive.read(rules.years), scores, areas, rules)
+    pixels = reproject_images(composites.withColumnRenamed("area_id", "site_id"), IMAGE, DEGREE_GRID, images.grid)
+    with output.replace(rules=asdict(rules)) as release:
+        return images.write(release, work_table(pixels, "reprojected"), max_pixels)
 
 
 def export_unfinished(
-    output: Output, data_dir: str, rules: SceneRules, stop_in_year: int | None = None
+    output: Output, data_dir: Inputs, rules: SceneRules, stop_in_year: int | None = None
 ) -> ResumableExport:
     """Write and publish the composites that ``output`` lacks, year by year.
 
@@ -124,7 +161,7 @@ def export_unfinished(
 
 
 def resume_composite_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
 ) -> DataFrame:
     """Export the yearly composites that the output does not hold yet, and list all finished images."""
     export = export_unfinished(Output.of_job(spark, output_dir, "composites"), data_dir, rules)
@@ -136,7 +173,7 @@ def resume_composite_export(
 
 
 def composite_export_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
 ) -> DataFrame:
     """Rehearse a restart: one run stops before it publishes the last year, and a second run completes the export."""
     output = Output.of_job(spark, output_dir, "composites")
@@ -146,7 +183,7 @@ def composite_export_resume(
 
 def composite_late_scene_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     rules: SceneRules = SceneRules(),
@@ -161,8 +198,7 @@ def composite_late_scene_upsert(
     output = Output.of_job(spark, output_dir, "stored-composite")
     composite = StoredComposite(output, deepest_stack(chosen))
     for late, published in ((False, ~is_late), (True, is_late)):
-        load = chosen.where(published).select("scene_id", "obs_year")
-        clear = clear_pixels(select_bands(pixels, OBSERVATION), scores, load, rules.min_clear_score)
+        clear = clear_pixels_of(chosen.where(published), pixels, scores, rules.min_clear_score)
         with output.append(late=late) as release:
             composite.merge(clear, release)
 
@@ -172,17 +208,15 @@ def composite_late_scene_upsert(
     return output.history("composite").groupBy(*YEARLY_CELL).agg(outcome.alias("outcome"), *latest)
 
 
-def median_composite(spark: SparkSession, data_dir: str, *, rules: SceneRules = SceneRules()) -> DataFrame:
+def median_composite(spark: SparkSession, data_dir: Inputs, *, rules: SceneRules = SceneRules()) -> DataFrame:
     """Reduce each cell's clear observations to one exact median spectrum per year, over the whole archive."""
     scenes, pixels, scores = read_tables(spark, data_dir, *ARCHIVE_TABLES)
     chosen = rules.select(scenes)
-    clear = clear_pixels(
-        select_bands(pixels, OBSERVATION), scores, chosen.select("scene_id", "obs_year"), rules.min_clear_score
-    )
+    clear = clear_pixels_of(chosen, pixels, scores, rules.min_clear_score)
     return median_spectra(clear, YEARLY_CELL, deepest_stack(chosen))
 
 
-def composite_gap_fill(spark: SparkSession, data_dir: str, *, rules: SceneRules = SceneRules()) -> DataFrame:
+def composite_gap_fill(spark: SparkSession, data_dir: Inputs, *, rules: SceneRules = SceneRules()) -> DataFrame:
     """Close the holes of the yearly composite with clear pixels from cloudier scenes of the same year."""
     scenes, pixels, scores = read_tables(spark, data_dir, *ARCHIVE_TABLES)
     dated = rules.in_period(scenes)
@@ -192,13 +226,12 @@ def composite_gap_fill(spark: SparkSession, data_dir: str, *, rules: SceneRules
 
 
 def approx_median_composite(
-    spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE
+    spark: SparkSession, data_dir: Inputs, *, min_clear_score: float = MIN_CLEAR_SCORE
 ) -> DataFrame:
-    """Make a quick composite of all years, in which very deep stacks are reduced by sketches of fixed size."""
+    """Make a quick composite of all years, from sketches whose size does not depend on the depth of a stack."""
     pixels, scores = read_tables(spark, data_dir, "scene_pixels", "cloud_scores")
     clear = clear_pixels(select_bands(pixels, OBSERVATION), scores, min_clear_score=min_clear_score)
-    deep_cells = LargeGroups.of(scores.where(is_clear(min_clear_score)), ["gx", "gy"])
-    return approximate_median_spectra(clear, ["gx", "gy"], deep_cells)
+    return approximate_median_spectra(clear, ["gx", "gy"])
 
 
 def _greenness(pixels: DataFrame) -> DataFrame:
@@ -206,7 +239,7 @@ def _greenness(pixels: DataFrame) -> DataFrame:
     return pixels.where(F.col(NIR) + F.col(RED) != 0).select(*OBSERVATION, unclipped_index("ndvi"))
 
 
-def monthly_area_ndvi(spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:
+def monthly_area_ndvi(spark: SparkSession, data_dir: Inputs, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:
     """Follow each study area's greenness by month: the mean over its cells of their median clear-sky NDVI."""
     scenes, pixels, scores, areas = read_tables(spark, data_dir, *ARCHIVE_TABLES, "study_areas")
     mask, depth = in_parallel(spark, [lambda: AreaMask(areas), lambda: deepest_stack(scenes)])
@@ -217,7 +250,7 @@ def monthly_area_ndvi(spark: SparkSession, data_dir: str, *, min_clear_score: fl
     return per_area.agg(F.count("*").alias("n_cells"), F.avg("ndvi_median").alias("mean_ndvi"))
 
 
-def ndvi_seasonality(spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:
+def ndvi_seasonality(spark: SparkSession, data_dir: Inputs, *, min_clear_score: float = MIN_CLEAR_SCORE) -> DataFrame:
     """Fit a yearly wave to each cell's clear-sky NDVI, to tell crops from woods that a composite shows alike."""
     scenes, pixels, scores = read_tables(spark, data_dir, *ARCHIVE_TABLES)
     days = scenes.select("scene_id", F.dayofyear("acquired_at").alias("day_of_year"))

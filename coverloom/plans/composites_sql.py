@@ -1,6 +1,6 @@
 """What the composite jobs return, as DuckDB SQL."""
 
-from coverloom.plans.common_sql import ALL_BANDS, bilinear, each_band
+from coverloom.plans.common_sql import ALL_BANDS, bilinear, each_band, metre_cells
 from coverloom.plans.scenes_sql import AREA_CELLS, CHOSEN_SCENES, CLEAR_PIXELS, DATED_SCENES
 from coverloom.vocabulary import COARSE_BANDS
 
@@ -64,3 +64,22 @@ COMPOSITE_GAP_FILL = f"""
     FROM (SELECT obs_year, gx, gy,
                  {each_band("median({b}::DOUBLE) FILTER (cloudy_pct < 2) AS {b}_first, median({b}::DOUBLE) AS {b}_any")}
           FROM {CLEAR_PIXELS} JOIN {DATED_SCENES} USING (scene_id) GROUP BY ALL)"""
+
+ARCHIVE_TO_UTM_IMAGES = f"""
+    WITH composite AS MATERIALIZED (
+        SELECT *, area_id AS site_id, min(gx) OVER image AS west, max(gy) OVER image AS north
+        FROM ({YEARLY_COMPOSITE_EXPORT}) WINDOW image AS (PARTITION BY area_id, obs_year, gx // 64, gy // 64)),
+    cells AS (
+        SELECT site_id, obs_year, band, -1 - gy AS r, gx AS c, value
+        FROM (UNPIVOT composite ON {ALL_BANDS} INTO NAME band VALUE value)),
+    sheets AS (
+        SELECT site_id, obs_year, west AS first_gx, north AS last_gy, west / 10000 AS x0, (north + 1) / 10000 AS y0,
+               1e-4 AS res, max(gx) - west + 1 AS width, north - min(gy) + 1 AS height
+        FROM composite GROUP BY site_id, obs_year, west, north),
+    centres AS (
+        SELECT DISTINCT ON (site_id, obs_year, cx, cy)
+               site_id, obs_year, cx, cy, u + first_gx AS u, v - last_gy - 1 AS v
+        FROM {metre_cells("sheets", "site_id, obs_year, first_gx, last_gy")}),
+    points AS (SELECT * FROM centres, (SELECT DISTINCT band FROM cells))
+    SELECT site_id, obs_year, cx, cy, {each_band("max(blended) FILTER (band = '{b}') AS {b}")}
+    FROM {bilinear("points", "cells", "site_id, obs_year, band", "cx, cy")} GROUP BY ALL"""

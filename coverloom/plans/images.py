@@ -14,12 +14,12 @@ from coverloom.operators.change import AFTER, BEFORE, with_trend
 from coverloom.operators.composite import CLAMP_PERCENTILES, clamp_outliers
 from coverloom.operators.fill import fill_gaps
 from coverloom.operators.neighbourhood import sobel_gradient, texture
-from coverloom.operators.quantiles import approximate_quantiles, exact_quantiles
+from coverloom.operators.quantiles import approximate_quantiles, image_quantiles
 from coverloom.operators.sampling import usable_samples
 from coverloom.operators.scaling import Scaler
 from coverloom.sources.images import MAX_PIXELS, ImageSet
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table
+from coverloom.sources.tables import Inputs, read_table
 from coverloom.vocabulary import BANDS, IMAGE, IMAGE_PIXEL, METRE_GRID, NIR
 
 __all__ = [
@@ -38,12 +38,12 @@ __all__ = [
 ]
 
 
-def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_images(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The image pixels, with NaN turned into null."""
     return read_table(spark, data_dir, "image_pixels").select(*IMAGE_PIXEL, *without_nan())
 
 
-def spectral_indices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def spectral_indices(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Append NDVI, SAVI, MNDWI, NDBI and BSI to every image and write the seventeen-band result."""
     images = ImageSet("images", IMAGE, METRE_GRID, BANDS + INDICES, folders=["obs_year"])
     indexed = with_indices(read_images(spark, data_dir))
@@ -51,12 +51,12 @@ def spectral_indices(spark: SparkSession, data_dir: str, output_dir: str | None
         return images.write(release, indexed)
 
 
-def valid_pixel_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_pixel_mask(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Mark the pixels that are safe to classify because all twelve bands are present and positive."""
     return with_validity(read_table(spark, data_dir, "image_pixels")).drop(*BANDS)
 
 
-def pixel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def pixel_coordinates(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Give every imaged cell its centre in UTM, in longitude and latitude, and in web Mercator."""
     cells = read_table(spark, data_dir, "image_pixels").select("cx", "cy").distinct()
     centres = cells.withColumns(dict(zip(("easting", "northing"), METRE_GRID.centre_point())))
@@ -64,24 +64,24 @@ def pixel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_projected(in_degrees, ("lon", "lat"), LONLAT, WEB_MERCATOR, ("web_x", "web_y"))
 
 
-def band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_percentiles(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Compute the exact 1st and 99th percentile of every band of every image."""
-    percentiles = exact_quantiles(read_images(spark, data_dir), IMAGE, BANDS, CLAMP_PERCENTILES)
+    percentiles = image_quantiles(read_images(spark, data_dir), IMAGE, BANDS, CLAMP_PERCENTILES)
     return one_row_per_band(percentiles, IMAGE, n_values="{0}_n", p1="{0}_p1", p99="{0}_p99")
 
 
-def approx_band_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_band_percentiles(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Estimate the clamp bounds and median of each band over all imagery of a year, in one pass."""
     years = approximate_quantiles(read_images(spark, data_dir), ["obs_year"], BANDS, CLAMP_PERCENTILES | {"p50": 0.5})
     return one_row_per_band(years, ["obs_year"], n_values="{0}_n", p1="{0}_p1", p50="{0}_p50", p99="{0}_p99")
 
 
-def percentile_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_clamp(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Remove outliers by clamping each band of each image to its own 1st and 99th percentile."""
     return clamp_outliers(read_images(spark, data_dir), IMAGE, ["cx", "cy"])
 
 
-def feature_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_scaling(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Fit each band's mean and deviation on the field samples, store them, and standardise all image pixels."""
     scaler = Scaler.fit(usable_samples(read_table(spark, data_dir, "field_samples")), BANDS)
     with Output.of_job(spark, output_dir, "scaling").replace() as release:
@@ -89,18 +89,18 @@ def feature_scaling(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scaler.apply(read_table(spark, data_dir, "image_pixels"))
 
 
-def focal_texture(spark: SparkSession, data_dir: str, *, band: str = NIR) -> DataFrame:
+def focal_texture(spark: SparkSession, data_dir: Inputs, *, band: str = NIR) -> DataFrame:
     """Add texture features: statistics of the near-infrared band in each pixel's 3 by 3 neighbourhood."""
     return texture(read_table(spark, data_dir, "image_pixels"), IMAGE, band)
 
 
-def edge_strength(spark: SparkSession, data_dir: str, *, index: str = "ndvi") -> DataFrame:
+def edge_strength(spark: SparkSession, data_dir: Inputs, *, index: str = "ndvi") -> DataFrame:
     """Add edge features: the Sobel gradient of NDVI at every pixel."""
     values = read_table(spark, data_dir, "image_pixels").select(*IMAGE_PIXEL, spectral_index(index))
     return sobel_gradient(values, IMAGE, index)
 
 
-def index_change(spark: SparkSession, data_dir: str, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+def index_change(spark: SparkSession, data_dir: Inputs, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
     """Detect vegetation loss and gain: the pixels whose NDVI changed unusually much for their site."""
     greenness = read_table(spark, data_dir, "image_pixels").select(*IMAGE_PIXEL, spectral_index("ndvi"))
     years = {str(before): before, str(after): after}
@@ -109,7 +109,7 @@ def index_change(spark: SparkSession, data_dir: str, *, before: int = BEFORE, af
     return with_trend(changes, ["site_id"], ["cx", "cy"])
 
 
-def nodata_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nodata_fill(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Fill cloud holes from their rims inwards, write the filled images, and list every value that was missing."""
     images = ImageSet("images", IMAGE, METRE_GRID, BANDS, folders=["obs_year"])
     filled = fill_gaps(read_table(spark, data_dir, "image_pixels"), IMAGE)
@@ -122,7 +122,7 @@ def nodata_fill(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def image_block_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     block_size: int = 32,

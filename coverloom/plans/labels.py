@@ -20,9 +20,9 @@ from coverloom.operators.polygons import (
     touched_cells,
 )
 from coverloom.runtime import cached, use_all_cores
-from coverloom.sources.geojson import explode_features, parse_documents, screen_features
+from coverloom.sources.geojson import explode_features, feature_label, parse_documents, screen_features
 from coverloom.sources.outputs import Output, Release
-from coverloom.sources.tables import read_table, read_tables
+from coverloom.sources.tables import Inputs, read_table, read_tables
 from coverloom.vocabulary import BANDS, IMAGE, IMAGE_PIXEL, METRE_GRID
 
 __all__ = [
@@ -39,40 +39,38 @@ __all__ = [
 FEATURE = ("file_id", "feature_no")
 
 
-def _read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _read_documents(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return parse_documents(use_all_cores(read_table(spark, data_dir, "label_files")))
 
 
-def class_column_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_column_detect(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Tell for each label file which property holds the land-cover class, or why the file cannot be used."""
-    labels = "array_compact(transform(features, f -> try_element_at(f.properties, class_column)))"
-    return _read_documents(spark, data_dir).selectExpr(
+    labels = F.array_distinct(F.array_compact(F.transform("features", feature_label)))
+    return _read_documents(spark, data_dir).select(
         "file_id",
         "status",
         "class_column",
-        "array_size(features) AS n_features",
-        f"if(status = 'ok', size(array_distinct({labels})), NULL) AS n_labels",
+        F.array_size("features").alias("n_features"),
+        F.when(F.col("status") == "ok", F.size(labels)).alias("n_labels"),
     )
 
 
-def ingest_polygons(
-    spark: SparkSession, data_dir: str, release: Release, epsg_codes: Sequence[int] | None = None
-) -> DataFrame:
+def ingest_polygons(files: DataFrame, release: Release, epsg_codes: Sequence[int] | None = None) -> DataFrame:
     """Write the labelled polygons of the label files to ``polygons`` and return them.
 
     Refused files and features go to ``quarantine`` with a reason; so do CRSs outside ``epsg_codes``, if given.
     """
-    screened = screen_features(_read_documents(spark, data_dir), epsg_codes)
+    screened = screen_features(parse_documents(use_all_cores(files)), epsg_codes)
     with cached(screened) as features:
         release.write("polygons", features.where("reason IS NULL").select(*FEATURE, "label", "epsg", "rings"))
         release.write("quarantine", features.where("reason IS NOT NULL").select(*FEATURE, "file_name", "reason"))
     return release.read("polygons")
 
 
-def label_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_file_ingest(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded GeoJSON files into a polygon table, set bad input aside, and describe each polygon."""
     with Output.of_job(spark, output_dir, "label-polygons").replace() as release:
-        polygons = ingest_polygons(spark, data_dir, release)
+        polygons = ingest_polygons(read_table(spark, data_dir, "label_files"), release)
     bounds = [f"array_{end}(points.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
     return polygons.withColumn("points", F.flatten("rings")).selectExpr(
         *FEATURE, "label", "epsg", "size(rings) AS n_rings", "size(points) AS n_points", *bounds
@@ -81,7 +79,7 @@ def label_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def polygon_reproject_utm(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     target_epsg: int = METRE_GRID.epsg,
@@ -103,13 +101,13 @@ def polygon_reproject_utm(
     )
 
 
-def polygon_rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
+def polygon_rasterize(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """List the cells that each training polygon touches, and whether it holds their centre."""
     cells = touched_cells(read_table(spark, data_dir, "label_polygons"), ["polygon_id", "label"])
     return cells.select("polygon_id", "cx", "cy", "label", "centre_inside")
 
 
-def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_conflicts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find the pairs of training polygons that would give the same pixel different labels."""
     return conflicting_polygons(read_table(spark, data_dir, "label_polygons"))
 
@@ -119,7 +117,7 @@ def training_samples(pixels: DataFrame, polygons: DataFrame) -> DataFrame:
     return label_pixels(pixels.where(is_complete()), polygons).select(*IMAGE_PIXEL, "label", *BANDS)
 
 
-def training_sample_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_sample_extract(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Write the training table: every pixel of every image under a labelled polygon, with its bands and label."""
     samples = training_samples(*read_tables(spark, data_dir, "image_pixels", "label_polygons"))
     with Output.of_job(spark, output_dir, "training-samples").replace() as release:
@@ -127,13 +125,13 @@ def training_sample_extract(spark: SparkSession, data_dir: str, output_dir: str
     return release.read("samples")
 
 
-def two_date_samples(spark: SparkSession, data_dir: str, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+def two_date_samples(spark: SparkSession, data_dir: Inputs, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
     """Build training samples that hold both years' spectra of each labelled pixel side by side."""
     samples = training_samples(*read_tables(spark, data_dir, "image_pixels", "label_polygons"))
     return side_by_side(samples, ["site_id", "cx", "cy", "label"], BANDS, {"t1": before, "t2": after})
 
 
-def polygon_zonal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def polygon_zonal_stats(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Summarise NDVI under each training polygon per image, to spot mixed or mislabelled outlines."""
     pixels, polygons = read_tables(spark, data_dir, "image_pixels", "label_polygons")
     covered = pixels_under_polygons(pixels, polygons).select("polygon_id", *IMAGE, "label", spectral_index("ndvi"))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from coverloom.functions.values import class_code, class_name, is_class_code
 from coverloom.operators.bands import side_by_side
-from coverloom.operators.change import AFTER, BEFORE, class_histories, gained_cells
+from coverloom.operators.change import AFTER, BEFORE, class_histories, gained_cells, transition_matrix
 from coverloom.operators.distance import steps_to_nearest
 from coverloom.operators.metrics import accuracy, adjusted_areas, class_report, cross_tabulate
 from coverloom.operators.neighbourhood import majority_vote
+from coverloom.operators.outlines import patch_rings
 from coverloom.operators.patches import connected_patches, sieve
 from coverloom.operators.sampling import distinct_samples
-from coverloom.sources.tables import read_table
+from coverloom.sources.geojson import feature_collections
+from coverloom.sources.outputs import Output
+from coverloom.sources.tables import Inputs, read_table
 from coverloom.vocabulary import BUILTUP, CELLS_PER_HECTARE, CLASSES, METRE_GRID, WATER
 
 __all__ = [
@@ -27,6 +30,7 @@ __all__ = [
     "majority_filter",
     "small_patch_sieve",
     "cover_patches",
+    "cover_map_polygons",
     "builtup_growth_patches",
     "distance_to_water",
 ]
@@ -34,12 +38,12 @@ __all__ = [
 MAP_CELL = ("obs_year", "cx", "cy")
 
 
-def read_mapped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_mapped_cells(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The rows of the cover maps that hold one of the classes."""
     return read_table(spark, data_dir, "cover_maps").where(is_class_code("class_code"))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Cross-tabulate the classes found in the field against the mapped ones, for each map year.
 
     Samples are counted per cell before the join, so a cell that holds many of them is still a single row.
@@ -50,17 +54,17 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_tabulate(mapped.join(per_cell, list(MAP_CELL)), ["obs_year"], weight="count")
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Report precision, recall, F1 and support per class for each map year, with macro and weighted averages."""
     return class_report(confusion_matrix(spark, data_dir), ["obs_year"])
 
 
-def accuracy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_scores(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Score each map year by its accuracy and balanced accuracy on the field samples."""
     return accuracy(confusion_matrix(spark, data_dir), ["obs_year"])
 
 
-def class_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_area_totals(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Total the hectares and the share of each class, and of unmapped ground, per district and year."""
     maps = read_table(spark, data_dir, "cover_maps")
     code = F.when(is_class_code("class_code"), F.col("class_code")).alias("code")
@@ -75,7 +79,7 @@ def class_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_area_estimates(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Correct each year's class areas for the errors that the field samples reveal, with a 95% margin.
 
     Counting map cells overstates a class that is often mapped by mistake. The margin assumes independent samples,
@@ -88,43 +92,61 @@ def class_area_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_areas(confusion_matrix(spark, data_dir), mapped_areas, ["obs_year"])
 
 
-def change_matrix(spark: SparkSession, data_dir: str, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
+def change_matrix(spark: SparkSession, data_dir: Inputs, *, before: int = BEFORE, after: int = AFTER) -> DataFrame:
     """Measure per district how much land moved from each class to each other between two map years."""
     years = {"before": before, "after": after}
     cells = side_by_side(read_mapped_cells(spark, data_dir), ["cx", "cy"], ["class_code", "district_id"], years)
     moves = cells.selectExpr(
         "district_id_after AS district_id", "class_code_before AS from_class", "class_code_after AS to_class"
     )
-    matrix = cross_tabulate(moves, ["district_id"], "from_class", "to_class", "n_cells")
-    class_total = F.sum("n_cells").over(Window.partitionBy("district_id", "from_class"))
-    return matrix.withColumns(
-        {"hectares": F.col("n_cells") / CELLS_PER_HECTARE, "from_share": F.try_divide("n_cells", class_total)}
-    )
+    return transition_matrix(moves, "district_id")
 
 
-def change_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_trajectories(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Count the class histories of cells over all map years, telling lasting change from flicker."""
     return class_histories(read_table(spark, data_dir, "cover_maps"))
 
 
-def majority_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def majority_filter(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Remove speckle from the class maps by a 3 by 3 majority vote."""
     return majority_vote(read_mapped_cells(spark, data_dir), ["obs_year"])
 
 
-def small_patch_sieve(spark: SparkSession, data_dir: str, *, min_cells: int = 10) -> DataFrame:
+def small_patch_sieve(spark: SparkSession, data_dir: Inputs, *, min_cells: int = 10) -> DataFrame:
     """Enforce a minimum mapping unit: patches below a tenth of a hectare take the class that surrounds them."""
     return sieve(read_mapped_cells(spark, data_dir), ["obs_year"], min_cells)
 
 
-def cover_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def cover_patches(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Turn the class maps into connected patches, such as lakes and towns, with their size and outline length."""
     patches = connected_patches(read_mapped_cells(spark, data_dir), ["obs_year"])
     return patches.selectExpr("* EXCEPT (n_edges)", f"n_edges * {METRE_GRID.size} AS perimeter_m")
 
 
+def cover_map_polygons(
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, sheet_cells: int = 64
+) -> DataFrame:
+    """Turn the patches of the class maps into polygons with holes, export them as GeoJSON, and list their rings.
+
+    The table ``label_files`` gets one document per year and square sheet of ``sheet_cells``, with the patches that are
+    anchored there. So the output can be opened in a GIS, or corrected and used as the input of a training job.
+    """
+    patch = ["obs_year", "anchor_cx", "anchor_cy"]
+    with Output.of_job(spark, output_dir, "map-polygons").replace() as release:
+        release.write("rings", patch_rings(read_mapped_cells(spark, data_dir), ["obs_year"]))
+        ring = F.expr("struct(ring_no, zip_with(eastings, northings, (x, y) -> array(x, y)) AS positions)")
+        sheet = [F.floor(F.col(axis) / sheet_cells) for axis in ("anchor_cx", "anchor_cy")]
+        polygons = release.read("rings").groupBy(*patch, "class_code").agg(
+            F.format_string("cover_%d_%d_%d.geojson", "obs_year", *sheet).alias("file_name"),
+            F.struct(class_name("class_code").alias("class"), *patch).alias("properties"),
+            F.sort_array(F.collect_list(ring))["positions"].alias("coordinates"),
+        )
+        release.write("label_files", feature_collections(polygons, METRE_GRID.epsg))
+    return release.read("rings")
+
+
 def builtup_growth_patches(
-    spark: SparkSession, data_dir: str, *, before: int = BEFORE, after: int = AFTER
+    spark: SparkSession, data_dir: Inputs, *, before: int = BEFORE, after: int = AFTER
 ) -> DataFrame:
     """Find the connected areas newly built up, what they replaced, and whether they adjoin older settlement."""
     replaced = {f"from_{name.lower()}": code for code, name in enumerate(CLASSES) if code != BUILTUP}
@@ -134,7 +156,7 @@ def builtup_growth_patches(
     return patches.selectExpr("anchor_cx", "anchor_cy", "n_cells", *replaced, "adjoins > 0 AS adjoins_builtup")
 
 
-def distance_to_water(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_to_water(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Add a context feature: how far each map cell lies from the nearest water, walking within the map."""
     cells = read_table(spark, data_dir, "cover_maps").selectExpr(*MAP_CELL, f"class_code <=> {WATER} AS is_source")
     return steps_to_nearest(cells, ["obs_year"]).selectExpr(*MAP_CELL, f"steps * {METRE_GRID.size} AS distance_m")

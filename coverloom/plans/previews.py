@@ -18,7 +18,7 @@ from coverloom.operators.previews import (
 )
 from coverloom.plans.maps import read_mapped_cells
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table
+from coverloom.sources.tables import Inputs, read_table
 from coverloom.vocabulary import IMAGE, METRE_GRID
 
 __all__ = ["true_colour_tiles", "cover_map_tiles"]
@@ -35,7 +35,7 @@ def _publish(tiles: DataFrame, output: Output) -> DataFrame:
 
 def true_colour_tiles(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     n_levels: int = N_LEVELS,
@@ -51,7 +51,7 @@ def true_colour_tiles(
 
 
 def cover_map_tiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_levels: int = N_LEVELS
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, n_levels: int = N_LEVELS
 ) -> DataFrame:
     """Render each year's land-cover map as a pyramid of tiles, whose coarser levels show the commonest class."""
     overviews = class_overviews(read_mapped_cells(spark, data_dir), ["obs_year"], n_levels)

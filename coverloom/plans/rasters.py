@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverloom.functions.projection import LONLAT, require_supported
-from coverloom.operators.alignment import align_layers
+from coverloom.functions.projection import LONLAT, SUPPORTED_CODES, require_supported
+from coverloom.operators.alignment import align_layers, aligned_headers
 from coverloom.operators.bands import band_columns, band_number
 from coverloom.operators.blocks import (
     BLOCK,
@@ -22,16 +22,26 @@ from coverloom.operators.joins import Lookup
 from coverloom.operators.mosaic import (
     StoredMosaics,
     first_file,
+    first_offers,
     first_valid_cells,
     mosaic_headers,
+    mosaic_runs,
     place_files,
     refused_layers,
 )
-from coverloom.operators.resample import block_windows, by_target_cell, pixel_windows, reproject, resample_files
-from coverloom.runtime import spread
-from coverloom.sources.images import ImageSet
+from coverloom.operators.resample import (
+    block_windows,
+    by_target_cell,
+    overlaid_windows,
+    reproject,
+    reproject_named_bands,
+    resample_files,
+    resampled_headers,
+)
+from coverloom.runtime import spread, union_all, work_table
+from coverloom.sources.images import ImageSet, metre_grid
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table, read_tables
+from coverloom.sources.tables import Inputs, read_table, read_tables
 from coverloom.vocabulary import BANDS, METRE_GRID, Grid
 
 __all__ = [
@@ -48,12 +58,13 @@ __all__ = [
     "resample_bicubic",
     "raster_align_bands",
     "raster_prepare",
+    "mixed_rasters_to_images",
 ]
 
 RASTER_TABLES = ("raster_blocks", "rasters")
 
 
-def raster_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raster_ingest(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Unpack raster files into a georeferenced pixel table, masking nodata and setting damaged blocks aside.
 
     Every cell of every file gets a row, whatever blocks arrived.
@@ -80,7 +91,7 @@ def _first_bands(rasters: DataFrame, n_bands: int) -> DataFrame:
 
 
 def raster_trim_bands(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_bands: int = len(BANDS)
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, n_bands: int = len(BANDS)
 ) -> DataFrame:
     """Copy each file's first twelve bands, refuse the files that have fewer, and describe the written copies."""
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
@@ -101,7 +112,7 @@ def raster_trim_bands(
     return files.join(names.join(figures, "raster_id", "left").fillna(0), "raster_id", "left")
 
 
-def raster_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def raster_metadata(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Catalogue every band of every file with its CRS, resolution, extent, coverage and value range."""
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
     figures = (
@@ -135,7 +146,7 @@ def raster_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bands_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def bands_to_wide(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Recombine each file's bands, chosen by name, into one row per pixel.
 
     The bands of a block meet while they are still packed, so single cells are never shuffled.
@@ -147,7 +158,7 @@ def bands_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy(*stack, "px_row", "px_col").agg(*band_columns()).drop("block_row", "block_col")
 
 
-def mosaic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def mosaic_grid(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Plan mosaics from headers alone: whether each layer's files fit together, and where each file goes."""
     placed = place_files(read_table(spark, data_dir, "rasters"))
     sizes = mosaic_headers(placed).selectExpr("layer_id", "width AS mosaic_width", "height AS mosaic_height")
@@ -156,7 +167,7 @@ def mosaic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select("raster_id", "layer_id", "status", *mosaic, "col_offset", "row_offset")
 
 
-def raster_mosaic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raster_mosaic(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Merge the overlapping files of each layer into one raster in which the first valid value wins.
 
     Layers whose files differ in CRS, resolution or number of bands are listed in the table ``refused``.
@@ -169,7 +180,7 @@ def raster_mosaic(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return release.read("cells")
 
 
-def mosaic_append_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mosaic_append_pieces(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Store each layer's first file as its mosaic, merge in the other pieces, and report what each one added."""
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
     mosaics = StoredMosaics(Output.of_job(spark, output_dir, "stored-mosaics"))
@@ -195,61 +206,101 @@ def write_reprojected(
         # Cells leave their window together, so the files are tiled without another shuffle.
         release.write("cells", cells)
         grids = ImageSet("cells", ["raster_id"], grid, BANDS).headers(release.read("cells")).drop("band_names")
+        release.write("refused", rasters.where(f"epsg != {source_epsg}").selectExpr("raster_id", "'other_crs' reason"))
         release.write("headers", grids.join(files.select("raster_id", "file_name", "band_names"), "raster_id"))
     return release.read("cells")
 
 
 def raster_reproject_utm(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     source_epsg: int = LONLAT,
     target_epsg: int = METRE_GRID.epsg,
     target_res: float = METRE_GRID.res,
 ) -> DataFrame:
-    """Reproject the files in longitude and latitude to 10 m cells in UTM zone 43 north, bilinearly."""
+    """Reproject the files in longitude and latitude to 10 m cells in UTM zone 43 north, bilinearly.
+
+    Files in another CRS are listed in the table ``refused``; ``mixed_rasters_to_images`` takes all CRSs at once.
+    """
     grid, output = _target_grid(target_epsg, target_res), Output.of_job(spark, output_dir, "reprojected")
     return write_reprojected(*read_tables(spark, data_dir, *RASTER_TABLES), source_epsg, grid, output)
 
 
-def raster_resample_bilinear(
-    spark: SparkSession, data_dir: str, *, epsg: int = METRE_GRID.epsg, target_res: float | tuple[float, float] = 15
+def _georeferenced(cells: DataFrame, headers: DataFrame, output_dir: str | None) -> DataFrame:
+    """Store the tables ``cells`` and ``headers`` if there is a folder for them, and return the cells."""
+    if output_dir is None:
+        return cells
+    with Output(cells.sparkSession, output_dir).replace() as release:
+        release.write_all(cells=cells, headers=headers)
+    return release.read("cells")
+
+
+def _resampled(
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None, which: str, res: float | tuple, method: str
 ) -> DataFrame:
-    """Resample the files of one CRS, whatever their cell size, bilinearly to one resolution."""
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
-    return resample_files(blocks, rasters.where(F.col("epsg") == epsg), target_res, "bilinear")
+    files = rasters.where(which)
+    return _georeferenced(resample_files(blocks, files, res, method), resampled_headers(files, res), output_dir)
 
 
-def _sharpened(spark: SparkSession, data_dir: str, epsg: int, target_res: float, method: str) -> DataFrame:
-    blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
-    coarse = rasters.where((F.col("epsg") == epsg) & (F.col("res") > target_res))
-    return resample_files(blocks, coarse, target_res, method)
+def raster_resample_bilinear(
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    epsg: int = METRE_GRID.epsg,
+    target_res: float | tuple[float, float] = 15,
+) -> DataFrame:
+    """Resample the files of one CRS, whatever their cell size, bilinearly to one resolution."""
+    return _resampled(spark, data_dir, output_dir, f"epsg = {epsg}", target_res, "bilinear")
 
 
 def resample_nearest(
-    spark: SparkSession, data_dir: str, *, epsg: int = METRE_GRID.epsg, target_res: float = METRE_GRID.res
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    epsg: int = METRE_GRID.epsg,
+    target_res: float = METRE_GRID.res,
 ) -> DataFrame:
     """Bring coarse files to 10 m by nearest neighbour, which creates no new values."""
-    return _sharpened(spark, data_dir, epsg, target_res, "nearest")
+    return _resampled(spark, data_dir, output_dir, f"epsg = {epsg} AND res > {target_res}D", target_res, "nearest")
 
 
 def resample_bicubic(
-    spark: SparkSession, data_dir: str, *, epsg: int = METRE_GRID.epsg, target_res: float = METRE_GRID.res
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    epsg: int = METRE_GRID.epsg,
+    target_res: float = METRE_GRID.res,
 ) -> DataFrame:
     """Bring coarse files to 10 m by cubic convolution, falling back to bilinear near gaps and edges."""
-    return _sharpened(spark, data_dir, epsg, target_res, "bicubic")
+    return _resampled(spark, data_dir, output_dir, f"epsg = {epsg} AND res > {target_res}D", target_res, "bicubic")
 
 
-def raster_align_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def raster_align_bands(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Stack each product's 10, 20 and 60 m files into one twelve-band raster on the grid of its red band."""
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
-    return align_layers(blocks, rasters.where("kind = 'native'"))
+    files = rasters.where("kind = 'native'")
+    return _georeferenced(align_layers(blocks, files), aligned_headers(files), output_dir)
+
+
+def prepared_images(blocks: DataFrame, placed: DataFrame, source_epsg: int, grid: Grid) -> DataFrame:
+    """Mosaic and reproject the layers that fit together. Pieces are merged in the windows that are reprojected."""
+    runs = mosaic_runs(blocks.where(F.col("band") <= len(BANDS)), placed.where("status = 'ok'"))
+    corners = Lookup.counted(mosaic_headers(placed).select("layer_id", "obs_year", "x0", "y0", "res"))
+    located = corners.join(runs, ["layer_id"], spread_by=["px_row"])
+    windows = overlaid_windows(located, corners.table.columns, len(BANDS))
+    samples = by_target_cell(reproject(windows, source_epsg, grid), windows, ["cx", "cy"])
+    return samples.agg(*band_columns()).select("layer_id", "obs_year", "cx", "cy", *BANDS)
 
 
 def raster_prepare(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     source_epsg: int = LONLAT,
@@ -258,21 +309,47 @@ def raster_prepare(
 ) -> DataFrame:
     """Make one analysis-ready image per layer: keep twelve bands, mosaic the pieces and reproject to UTM.
 
-    Files and layers that cannot be used are listed with a reason in the table ``refused``.
+    Files and layers that cannot be used are listed with a reason in the table ``refused``. The stored images also
+    have the year of their first file, so that other jobs can take them as input.
     """
     images = ImageSet("images", ["layer_id"], _target_grid(target_epsg, target_res), BANDS)
     blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
     placed = place_files(_first_bands(rasters.where(F.col("epsg") == source_epsg), len(BANDS)))
-    cells = first_valid_cells(blocks.where(F.col("band") <= len(BANDS)), placed.where("status = 'ok'"))
-    mosaics = cells.groupBy("layer_id", "px_row", "px_col").agg(*band_columns())
-    corners = Lookup.counted(mosaic_headers(placed).select("layer_id", "x0", "y0", "res"))
-    windows = pixel_windows(corners.join(mosaics, ["layer_id"], spread_by=["px_row"]), corners.table.columns)
-    samples = by_target_cell(reproject(windows, source_epsg, images.grid), windows, ["cx", "cy"])
-    prepared = samples.agg(*band_columns()).select("layer_id", "cx", "cy", *BANDS)
+    prepared = prepared_images(blocks, placed, source_epsg, images.grid)
 
     reason = f"""CASE WHEN epsg != {source_epsg} THEN 'other_crs'
                       WHEN size(band_names) < {len(BANDS)} THEN 'too_few_bands' END AS reason"""
     refused_files = rasters.selectExpr("layer_id", "raster_id", reason).where("reason IS NOT NULL")
     with Output.of_job(spark, output_dir, "prepared-images").replace() as release:
         release.write("refused", refused_files.unionByName(refused_layers(placed), allowMissingColumns=True))
-        return images.write(release, prepared)
+        return images.write(release, prepared).drop("obs_year")
+
+
+def mixed_rasters_to_images(
+    spark: SparkSession,
+    data_dir: Inputs,
+    output_dir: str | None = None,
+    *,
+    target_epsg: int = METRE_GRID.epsg,
+    metres: float = METRE_GRID.res,
+) -> DataFrame:
+    """Merge each layer's files, whatever their CRS, resolution and bands, into one twelve-band image of 10 m cells.
+
+    Every file is reprojected bilinearly from its own CRS; then the first piece with a value has each cell and band.
+    Files that contribute no value at all are listed with a reason in the table ``refused``.
+    """
+    images = ImageSet("images", ["layer_id"], metre_grid(target_epsg, metres), BANDS, regroup=True)
+    blocks, rasters = read_tables(spark, data_dir, *RASTER_TABLES)
+    is_supported = F.col("epsg").isin(*SUPPORTED_CODES)
+    codes = sorted(row.epsg for row in rasters.where(is_supported).select("epsg").distinct().collect()) or [target_epsg]
+    by_crs = (reproject_named_bands(blocks, rasters, code, images.grid, ["layer_id", "piece_no"]) for code in codes)
+    offers = work_table(union_all(by_crs), "offers")
+    years = Lookup.of(rasters.groupBy("layer_id").agg(first_file("obs_year")).select("layer_id", "first.obs_year"))
+    merged = years.join(first_offers(offers, ["layer_id", "cx", "cy"]), ["layer_id"], spread_by=["cx", "cy"])
+
+    has_named_band = F.arrays_overlap("band_names", F.lit([band.upper() for band in BANDS]))
+    reason = F.when(~is_supported, "unsupported_crs").when(~has_named_band, "no_known_band").otherwise("no_valid_cell")
+    unused = rasters.join(offers.select("raster_id").distinct(), "raster_id", "anti")
+    with Output.of_job(spark, output_dir, "merged-images").replace() as release:
+        release.write("refused", unused.select("layer_id", "raster_id", "file_name", reason.alias("reason")))
+        return images.write(release, merged.select("layer_id", "obs_year", "cx", "cy", "n_sources", *BANDS))

@@ -1,6 +1,6 @@
 """What the raster jobs return, as DuckDB SQL."""
 
-from coverloom.plans.common_sql import bilinear, each_band, from_utm, to_utm
+from coverloom.plans.common_sql import bilinear, each_band, metre_cells
 
 IS_SOUND = """coalesce(
     band BETWEEN 1 AND len(band_names) AND block_row::BIGINT * block_size BETWEEN 0 AND height - 1
@@ -96,25 +96,10 @@ MOSAIC_APPEND_PIECES = f"""
     LEFT JOIN (SELECT raster_id, count(*) AS n FROM {_merged("pieces")} GROUP BY ALL) added USING (raster_id)"""
 
 
-def _metre_cells(grids: str, key: str) -> str:
-    """The metre cells around each grid in degrees, with the place (u, v) of their centres in its cells."""
-    corners = f"""(
-        SELECT *, x0 + i * width * res AS lon, y0 - j * height * res AS lat
-        FROM {grids}, range(2) across(i), range(2) down(j))"""
-    around = f"""(
-        SELECT {key}, x0, y0, res, cx::INT AS cx, unnest(range(south, north))::INT AS cy
-        FROM (SELECT *, unnest(range(west, east)) AS cx
-              FROM (SELECT {key}, x0, y0, res,
-                           (min(easting) / 10)::INT - 3 AS west, (max(easting) / 10)::INT + 3 AS east,
-                           (min(northing) / 10)::INT - 3 AS south, (max(northing) / 10)::INT + 3 AS north
-                    FROM {to_utm(corners)} GROUP BY ALL)))"""
-    return f"(SELECT {key}, cx, cy, (lon - x0) / res AS u, (y0 - lat) / res AS v FROM {from_utm(around)})"
-
-
 RASTER_REPROJECT_UTM = f"""
     WITH cells AS MATERIALIZED {VALID_CELLS},
     points AS (
-        SELECT * FROM {_metre_cells("(SELECT * FROM rasters WHERE epsg = 4326)", "raster_id")}
+        SELECT * FROM {metre_cells("(SELECT * FROM rasters WHERE epsg = 4326)", "raster_id")}
         JOIN (SELECT DISTINCT raster_id, band FROM cells) USING (raster_id))
     SELECT raster_id, band, cx, cy, blended AS cell_value
     FROM {bilinear("points", "cells", "raster_id, band", "cx, cy")}"""
@@ -128,7 +113,7 @@ RASTER_PREPARE = f"""
         SELECT layer_id, mosaic_x0 AS x0, mosaic_y0 AS y0, res,
                max(col_offset + width) AS width, max(row_offset + height) AS height
         FROM placed WHERE status = 'ok' GROUP BY ALL),
-    points AS (SELECT * FROM {_metre_cells("grids", "layer_id")}, range(1, 13) bands(band))
+    points AS (SELECT * FROM {metre_cells("grids", "layer_id")}, range(1, 13) bands(band))
     SELECT layer_id, cx, cy, {each_band("max(blended) FILTER (band = {n}) AS {b}")}
     FROM {bilinear("points", "cells", "layer_id, band", "cx, cy")} GROUP BY ALL"""
 
@@ -190,3 +175,23 @@ RASTER_ALIGN_BANDS = f"""
         FROM {bilinear("points", "cells", "raster_id, band", "layer_id, name, px_row, px_col")})
     SELECT layer_id, px_row, px_col, {each_band("max(value) FILTER (name = '{B}') AS {b}")}
     FROM targets LEFT JOIN sampled USING (layer_id, px_row, px_col) GROUP BY ALL"""
+
+MIXED_RASTERS_TO_IMAGES = f"""
+    WITH cells AS MATERIALIZED {VALID_CELLS},
+    centres AS (
+        FROM {metre_cells("(SELECT * FROM rasters WHERE epsg = 4326)", "raster_id")}
+        UNION ALL
+        SELECT raster_id, cx::INT, cy::INT, (10 * cx + 5 - x0) / res, (y0 - 10 * cy - 5) / res
+        FROM (SELECT *, unnest(range((x0 / 10)::INT - 2, ((x0 + width * res) / 10)::INT + 2)) AS cx
+              FROM (SELECT *, unnest(range(((y0 - height * res) / 10)::INT - 2, (y0 / 10)::INT + 2)) AS cy
+                    FROM rasters WHERE epsg = 32643))),
+    points AS (SELECT * FROM centres JOIN (SELECT DISTINCT raster_id, band FROM cells) USING (raster_id)),
+    winners AS (
+        SELECT *, band_names[band] AS name
+        FROM {bilinear("points", "cells", "raster_id, band", "cx, cy")} JOIN rasters USING (raster_id)
+        WHERE name IN ({each_band("'{B}'")})
+        QUALIFY row_number() OVER (PARTITION BY layer_id, cx, cy, name ORDER BY piece_no, raster_id) = 1),
+    years AS (SELECT layer_id, first(obs_year ORDER BY piece_no, raster_id) AS obs_year FROM rasters GROUP BY ALL)
+    SELECT layer_id, years.obs_year, cx, cy, count(DISTINCT raster_id)::INT AS n_sources,
+           {each_band("max(blended) FILTER (name = '{B}') AS {b}")}
+    FROM winners JOIN years USING (layer_id) GROUP BY ALL"""

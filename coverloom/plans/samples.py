@@ -21,7 +21,7 @@ from coverloom.operators.sampling import (
     usable_samples,
 )
 from coverloom.runtime import checkpoint
-from coverloom.sources.tables import read_table
+from coverloom.sources.tables import Inputs, read_table
 from coverloom.vocabulary import BANDS
 
 __all__ = [
@@ -36,22 +36,22 @@ __all__ = [
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def read_usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_usable_samples(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return usable_samples(read_table(spark, data_dir, "field_samples"))
 
 
-def class_counts_and_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_counts_and_codes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """List every label of the field samples, exactly as written, with its frequency and alphabetical code."""
     return encode_labels(distinct_samples(read_table(spark, data_dir, "field_samples")))
 
 
-def max_safe_folds(spark: SparkSession, data_dir: str, *, min_per_fold: int = MIN_SAMPLES_PER_FOLD) -> DataFrame:
+def max_safe_folds(spark: SparkSession, data_dir: Inputs, *, min_per_fold: int = MIN_SAMPLES_PER_FOLD) -> DataFrame:
     """Work out how many cross-validation folds the rarest class can support."""
     return fold_capacity(read_usable_samples(spark, data_dir), min_per_fold)
 
 
 def balanced_sample(
-    spark: SparkSession, data_dir: str, *, per_class: int = SAMPLES_PER_CLASS, seed: int = SEED
+    spark: SparkSession, data_dir: Inputs, *, per_class: int = SAMPLES_PER_CLASS, seed: int = SEED
 ) -> DataFrame:
     """Draw the same number of samples from each class, exactly and repeatably."""
     draw = balanced_draw(read_usable_samples(spark, data_dir), per_class_limit=per_class, seed=seed)
@@ -59,20 +59,22 @@ def balanced_sample(
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession, data_dir: Inputs, *, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Split the samples 80 to 20 into a training and a test set, keeping the class shares."""
     split = split_by_class(read_usable_samples(spark, data_dir), test_share=test_share, seed=seed)
     return split.select("sample_id", "label", "n_class", "n_test", "subset")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, *, n_folds: int | None = None, seed: int = SEED) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: Inputs, *, n_folds: int | None = None, seed: int = SEED
+) -> DataFrame:
     """Deal the samples into as many shuffled, class-balanced folds as the rarest class allows."""
     folds = folds_by_class(read_usable_samples(spark, data_dir), n_folds=n_folds, seed=seed)
     return folds.select("sample_id", "label", "n_folds", "fold_no")
 
 
-def class_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_signatures(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Describe each class's spectrum band by band, to see which bands separate the classes."""
     samples = checkpoint(read_usable_samples(spark, data_dir).select("label", *BANDS))
     moments = samples.groupBy("label").agg(

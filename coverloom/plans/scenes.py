@@ -15,7 +15,7 @@ from coverloom.operators.coverage import clear_day_summary, estimated_cell_count
 from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, is_clear, link_scores
 from coverloom.runtime import use_all_cores
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_tables
+from coverloom.sources.tables import Inputs, read_tables
 from coverloom.vocabulary import BANDS, OBSERVATION, REFLECTANCE_SCALE
 
 __all__ = [
@@ -29,7 +29,7 @@ __all__ = [
 ]
 
 
-def scene_archive_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scene_archive_load(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Load delivered pixels into an archive partitioned by year, and account for every row per scene.
 
     Copies are dropped. Pixels of unknown scenes and pixels without any band go to the table ``quarantine``.
@@ -39,14 +39,14 @@ def scene_archive_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return SceneArchive(Output.of_job(spark, output_dir, "scene-archive")).load(pixels, scenes)
 
 
-def scene_filter(spark: SparkSession, data_dir: str, *, rules: SceneRules = SceneRules()) -> DataFrame:
+def scene_filter(spark: SparkSession, data_dir: Inputs, *, rules: SceneRules = SceneRules()) -> DataFrame:
     """Find the nearly cloud-free scenes of the periods whose footprint meets each study area."""
     scenes, areas = read_tables(spark, data_dir, "scenes", "study_areas")
     return scenes_meeting_areas(use_all_cores(rules.select(scenes)), areas, ["scene_id", "obs_year", "cloudy_pct"])
 
 
 def cloud_mask_reflectance(
-    spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE
+    spark: SparkSession, data_dir: Inputs, *, min_clear_score: float = MIN_CLEAR_SCORE
 ) -> DataFrame:
     """Give every pixel its cloud score, scale the clear ones to reflectance and blank the bands of the rest."""
     pixels, scores = read_tables(spark, data_dir, "scene_pixels", "cloud_scores")
@@ -55,7 +55,7 @@ def cloud_mask_reflectance(
     return linked.selectExpr(*OBSERVATION, "cs_cdf", "is_clear", *masked)
 
 
-def clip_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def clip_to_areas(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Cut all scene pixels to the outlines of the study areas. A pixel in several areas is listed in each."""
     pixels, areas = read_tables(spark, data_dir, "scene_pixels", "study_areas")
     mask = AreaMask(areas)
@@ -63,7 +63,7 @@ def clip_to_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return mask.clip(distinct, spread_by=OBSERVATION)
 
 
-def clear_observation_coverage(spark: SparkSession, data_dir: str, *, rules: SceneRules = SceneRules()) -> DataFrame:
+def clear_observation_coverage(spark: SparkSession, data_dir: Inputs, *, rules: SceneRules = SceneRules()) -> DataFrame:
     """Show how well each composite cell is backed: how often it was seen clear, when, and its longest gap."""
     scenes, pixels, scores = read_tables(spark, data_dir, "scenes", "scene_pixels", "cloud_scores")
     chosen = rules.select(scenes).selectExpr("scene_id", "obs_year", "date(acquired_at) AS acquired_on")
@@ -73,7 +73,7 @@ def clear_observation_coverage(spark: SparkSession, data_dir: str, *, rules: Sce
 
 def cloud_threshold_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     *,
     rules: SceneRules = SceneRules(),
     cloud_limits: Sequence[int] = (2, 10, 30),
@@ -89,7 +89,7 @@ def cloud_threshold_sweep(
 
 
 def approx_clear_cell_counts(
-    spark: SparkSession, data_dir: str, *, min_clear_score: float = MIN_CLEAR_SCORE
+    spark: SparkSession, data_dir: Inputs, *, min_clear_score: float = MIN_CLEAR_SCORE
 ) -> DataFrame:
     """Estimate the distinct cells seen clear per month, per year and overall, by merging monthly sketches."""
     pixels, scores = read_tables(spark, data_dir, "scene_pixels", "cloud_scores")

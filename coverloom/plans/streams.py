@@ -6,13 +6,15 @@ pass ``read_deliveries`` to the ``start`` of the same classes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverloom.operators.composite import StoredComposite
 from coverloom.operators.scenes import SceneRules
-from coverloom.plans.classification import stored_model
+from coverloom.plans.classification import kept_model
 from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table, read_tables
+from coverloom.sources.tables import Inputs, read_table
 from coverloom.streaming.images import PixelClasses
 from coverloom.streaming.pixels import (
     LatestClearMosaic,
@@ -35,28 +37,28 @@ __all__ = [
 ]
 
 
-def _backfilled(product: MaskedIndices | MonthlyCoverage | LatestClearMosaic, data_dir: str) -> DataFrame:
-    scores = read_table(product.output.spark, data_dir, "cloud_scores")
+def _backfilled(product: MaskedIndices | MonthlyCoverage | LatestClearMosaic, data_dir: Inputs) -> DataFrame:
+    scores = partial(read_table, product.output.spark, data_dir, "cloud_scores")
     product.start(read_backfill(product.output, data_dir, "scene_pixels"), scores).awaitTermination()
     return product.read()
 
 
-def stream_masked_indices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_masked_indices(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Mask, scale and index scene pixels as they arrive."""
     return _backfilled(MaskedIndices(Output.of_job(spark, output_dir, "masked-indices")), data_dir)
 
 
-def stream_monthly_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_coverage(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Keep monthly counts of delivered and clear pixels per map tile while scenes arrive out of order."""
     return _backfilled(MonthlyCoverage(Output.of_job(spark, output_dir, "monthly-coverage")), data_dir)
 
 
-def stream_latest_clear_mosaic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_clear_mosaic(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Maintain a mosaic that always holds the latest clear observation of every cell."""
     return _backfilled(LatestClearMosaic(Output.of_job(spark, output_dir, "latest-mosaic")), data_dir)
 
 
-def stream_score_link(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_link(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Match arriving pixels with their separately arriving cloud scores, and count those scored within a week."""
     links = ScoreLinks(Output.of_job(spark, output_dir, "score-links"))
     pixels, scores = (read_backfill(links.output, data_dir, name) for name in ("scene_pixels", "cloud_scores"))
@@ -65,29 +67,29 @@ def stream_score_link(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_median_composite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, rules: SceneRules = SceneRules()
 ) -> DataFrame:
     """Keep the yearly median composite current as scene pixels arrive."""
-    scenes, scores = read_tables(spark, data_dir, "scenes", "cloud_scores")
+    scenes, scores = (partial(read_table, spark, data_dir, name) for name in ("scenes", "cloud_scores"))
     output = Output.of_job(spark, output_dir, "stored-composite")
     pixels = read_backfill(output, data_dir, "scene_pixels")
     start_median_composite(pixels, scenes, scores, output, rules).awaitTermination()
     return StoredComposite(output).read()
 
 
-def stream_raster_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_raster_arrivals(spark: SparkSession, data_dir: Inputs, output_dir: str | None = None) -> DataFrame:
     """Track raster files while their blocks arrive, and tell which are complete and ready for processing."""
     output = Output.of_job(spark, output_dir, "raster-arrivals")
-    arrivals = RasterArrivals(output, read_table(spark, data_dir, "rasters"))
+    arrivals = RasterArrivals(output, partial(read_table, spark, data_dir, "rasters"))
     arrivals.start(read_backfill(output, data_dir, "raster_blocks")).awaitTermination()
     return arrivals.read()
 
 
 def stream_classify_pixels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
     """Classify image pixels with a stored model as new imagery lands."""
     classes = PixelClasses(Output.of_job(spark, output_dir, "pixel-classes"))
-    model = stored_model(classes.output, data_dir, model_dir)
+    model = kept_model(classes.output, data_dir, model_dir)
     classes.start(read_backfill(classes.output, data_dir, "image_pixels"), model).awaitTermination()
     return classes.read()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +36,8 @@ from coverloom.plans.labels import FEATURE, ingest_polygons, training_samples
 from coverloom.plans.samples import read_usable_samples
 from coverloom.runtime import checkpoint, in_parallel, union_all
 from coverloom.sources.files import Folder
-from coverloom.sources.outputs import Output
-from coverloom.sources.tables import read_table, read_tables
+from coverloom.sources.outputs import Output, Release
+from coverloom.sources.tables import Inputs, read_table, read_tables
 from coverloom.vocabulary import BANDS, CLASSES, IMAGE, IMAGE_PIXEL, NIR
 
 __all__ = [
@@ -54,6 +53,8 @@ __all__ = [
 ]
 
 PIXEL_SAMPLE_KEY = (*IMAGE_PIXEL, "label")
+# The features of forests that learn from uploaded outlines.
+OUTLINE_FEATURES = BANDS + INDICES
 
 
 def training_part(split: BalancedSplit, features: Sequence[str] = BANDS) -> TrainingSet:
@@ -61,7 +62,7 @@ def training_part(split: BalancedSplit, features: Sequence[str] = BANDS) -> Trai
 
 
 def train_on_field_samples(
-    spark: SparkSession, data_dir: str, rules: SplitRules = SplitRules(), settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: Inputs, rules: SplitRules = SplitRules(), settings: ForestSettings = ForestSettings()
 ) -> Classifier:
     """The standard forest: the twelve bands of a balanced draw of field samples, less its test share."""
     return fit_forest(training_part(balanced_split(read_usable_samples(spark, data_dir), rules=rules)), settings)
@@ -69,7 +70,7 @@ def train_on_field_samples(
 
 def forest_train(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     rules: SplitRules = SplitRules(),
@@ -88,7 +89,7 @@ def forest_train(
 
 
 def model_save_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Store the forest, load it from storage alone, and compare both copies on every complete field sample."""
     output = Output.of_job(spark, output_dir, "forest")
@@ -104,9 +105,31 @@ def model_save_reload(
     )
 
 
+def tune_forest(
+    split: BalancedSplit, features: Sequence[str], release: Release, grid: SearchGrid, n_folds: int | None, seed: int
+) -> Classifier:
+    """Cross-validate the grid on the training part of any samples, and refit, test and store the best forest.
+
+    The release also gets the ``fold_scores``, the ``ranking``, and in its notes the ``n_folds`` that were used.
+    """
+    per_class_size = split.n_train // len(CLASSES)
+    release.notes["n_folds"] = n_folds = n_folds or safe_fold_count(dict.fromkeys(CLASSES, per_class_size))
+    if per_class_size < n_folds:
+        raise TooFewSamplesError(f"{per_class_size} training samples per class cannot fill {n_folds} folds")
+    training = training_part(split, features)
+    folded = checkpoint(folds_by_class(split.train, split.key, n_folds, seed))
+
+    release.write("fold_scores", fold_scores(replace(training, samples=folded), n_folds, grid))
+    ranking = rank_candidates(release.read("fold_scores"))
+    best = ranking.where("score_rank = 1").select(*CANDIDATE).first()
+    forest = fit_forest(training, ForestSettings(**best.asDict())).save(release)
+    release.write_all(ranking=ranking, **evaluation_tables(forest.name_classes(split.test)))
+    return forest
+
+
 def forest_grid_search(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     grid: SearchGrid = SearchGrid(),
@@ -118,26 +141,14 @@ def forest_grid_search(
     With ``n_folds`` None, as many folds are used as the training samples safely support.
     """
     split = balanced_split(read_usable_samples(spark, data_dir), rules=rules)
-    per_class_size = split.n_train // len(CLASSES)
-    n_folds = n_folds or safe_fold_count(dict.fromkeys(CLASSES, per_class_size))
-    if per_class_size < n_folds:
-        raise TooFewSamplesError(f"{per_class_size} training samples per class cannot fill {n_folds} folds")
-    training = training_part(split)
-    folded = checkpoint(folds_by_class(split.train, n_folds=n_folds, seed=rules.seed))
-
     with Output.of_job(spark, output_dir, "forest-search").replace() as release:
-        release.write("fold_scores", fold_scores(replace(training, samples=folded), n_folds, grid))
-        ranking = rank_candidates(release.read("fold_scores"))
-        best = ranking.where("score_rank = 1").select(*CANDIDATE).first()
-        forest = fit_forest(training, ForestSettings(**best.asDict())).save(release)
-        release.write_all(ranking=ranking, **evaluation_tables(forest.name_classes(split.test)))
-    return ranking.selectExpr(
-        *CANDIDATE, f"{split.n_train}L AS n_train", f"{n_folds} AS n_folds", "mean_score", "std_score", "score_rank"
-    )
+        tune_forest(split, BANDS, release, grid, n_folds, rules.seed)
+    sizes = f"{split.n_train}L AS n_train", f"{release.notes['n_folds']} AS n_folds"
+    return release.read("ranking").selectExpr(*CANDIDATE, *sizes, "mean_score", "std_score", "score_rank")
 
 
 def feature_importance_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Rank the bands and spectral indices by their importance in the forest, and export the ranking as CSV."""
     samples = with_indices(read_usable_samples(spark, data_dir)).dropna(subset=list(INDICES))
@@ -149,24 +160,37 @@ def feature_importance_export(
     return ranking
 
 
+def outline_samples(pixels: DataFrame, files: DataFrame, release: Release) -> DataFrame:
+    """The pixels with all ``OUTLINE_FEATURES`` under the outlines of label files, which are ingested on the way."""
+    polygons = ingest_polygons(files, release, LABEL_EPSG_CODES).where(F.col("label").isin(*CLASSES))
+    labelled = label_pixels(pixels.where(is_complete()), reproject_polygons(polygons), FEATURE)
+    return checkpoint(with_indices(labelled)).dropna(subset=list(INDICES))
+
+
+def train_on_outlines(
+    pixels: DataFrame, files: DataFrame, release: Release, rules: SplitRules, settings: ForestSettings
+) -> tuple[Classifier, BalancedSplit]:
+    """Train a forest on the ``outline_samples``, and store it with those samples, its scores and importances."""
+    samples = outline_samples(pixels, files, release)
+    split = balanced_split(samples, PIXEL_SAMPLE_KEY, rules)
+    forest = fit_forest(training_part(split, OUTLINE_FEATURES), settings).save(release)
+    scores = evaluation_tables(forest.name_classes(split.test))
+    release.write_all(samples=split.mark(samples), importances=feature_importances(forest), **scores)
+    return forest, split
+
+
 def train_from_label_files(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     rules: SplitRules = SplitRules(),
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Go from uploaded outlines and images to a trained, tested and stored forest; return its confusion matrix."""
-    pixels = read_table(spark, data_dir, "image_pixels").where(is_complete())
+    pixels, files = read_tables(spark, data_dir, "image_pixels", "label_files")
     with Output.of_job(spark, output_dir, "forest").replace() as release:
-        polygons = ingest_polygons(spark, data_dir, release, LABEL_EPSG_CODES).where(F.col("label").isin(*CLASSES))
-        labelled = label_pixels(pixels, reproject_polygons(polygons), FEATURE)
-        samples = checkpoint(with_indices(labelled)).dropna(subset=list(INDICES))
-        split = balanced_split(samples, PIXEL_SAMPLE_KEY, rules)
-        forest = fit_forest(training_part(split, BANDS + INDICES), settings).save(release)
-        scores = evaluation_tables(forest.name_classes(split.test))
-        release.write_all(samples=split.mark(samples), importances=feature_importances(forest), **scores)
+        _, split = train_on_outlines(pixels, files, release, rules, settings)
     return release.read("confusion_matrix").select(
         "actual",
         "predicted",
@@ -177,7 +201,7 @@ def train_from_label_files(
 
 def boosted_trees_train(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     boosting: BoostingSettings = BoostingSettings(),
@@ -200,7 +224,7 @@ def boosted_trees_train(
 
 
 def forest_with_texture(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: Inputs, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Train the forest on spectra plus neighbourhood texture, and compare it with the forest on spectra alone."""
     pixels, polygons = read_tables(spark, data_dir, "image_pixels", "label_polygons")
@@ -221,7 +245,7 @@ def forest_with_texture(
 
 def forest_year_transfer(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     training_year: int = 2019,
@@ -243,7 +267,7 @@ def forest_year_transfer(
 
 def forest_plot_cross_validation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     output_dir: str | None = None,
     *,
     n_folds: int = 5,
@@ -273,7 +297,7 @@ def forest_plot_cross_validation(
         )
         return checkpoint(predictions)
 
-    folds = in_parallel(spark, [partial(validate, *fold) for fold in zip(fold_sizes, forests)])
+    folds = list(map(validate, fold_sizes, forests))
     with Output.of_job(spark, output_dir, "plot-validation").replace() as release:
         release.write("predictions", union_all(folds).hint("rebalance"))
         release.write("accuracy", accuracy(confusion(release.read("predictions"), ["fold_no"]), ["fold_no"]))

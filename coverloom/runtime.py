@@ -94,8 +94,8 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
+    return reduce(lambda so_far, table: so_far.unionByName(table, allow_missing_columns), tables)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

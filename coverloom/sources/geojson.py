@@ -1,4 +1,4 @@
-"""Parsing uploaded GeoJSON FeatureCollections into labelled polygons. Each file is handled without a shuffle."""
+"""GeoJSON FeatureCollections of labelled polygons: parsing uploaded ones, without a shuffle, and writing new ones."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ CLASS_PROPERTY_NAMES = ("class", "classname", "lulc", "landcover", "land_cover",
 MIN_RING_POINTS = 3
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark hands over a nested value and the content of a string alike as text. To tell them apart, every string of a
+# body, names included, is given this first character, with which no other JSON value can start.
+_MARK = "_"
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 
 
 def read_geojson_files(spark: SparkSession, path: str, class_field: str | None = None) -> DataFrame:
@@ -40,12 +44,24 @@ def _parse(text: str | Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def _unmarked(value: Column) -> Column:
+    """The content of a marked string, or the JSON text of any other value."""
+    nested = F.regexp_replace(value, f'"{_MARK}{_STRING_CONTENT}"', '"$1"')
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(nested)
+
+
 def _feature(text: Column) -> Column:
-    return _parse(text, "properties string, geometry string")
+    return _parse(text, "_properties string, _geometry string")
 
 
 def _with_properties(feature: Column) -> Column:
-    return feature.withField("properties", _parse(feature["properties"], "map<string, string>"))
+    properties = _parse(feature["_properties"], "map<string, string>")
+    return F.struct(properties.alias("properties"), feature["_geometry"].alias("geometry"))
+
+
+def feature_label(feature: Column) -> Column:
+    """The value, as text, that one of a document's ``features`` has in its ``class_column``."""
+    return _unmarked(F.try_element_at(feature["properties"], F.concat(F.lit(_MARK), "class_column")))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -54,23 +70,25 @@ def parse_documents(files: DataFrame) -> DataFrame:
     The class column is ``class_field`` if the uploader named one, else the first property in the document
     that has one of the usual names.
     """
-    # The parser stops after the first complete value. The flag behind the body is reached only if the body
-    # is neither cut short nor followed by anything else.
-    wrapped = F.concat(F.lit("["), "body", F.lit(', {"complete": true}]'))
-    parts = _parse(wrapped, "array<struct<features: array<string>, crs: string, complete: string>>")
+    # The parser stops after the first complete value. The flag behind the body is reached only if the body is neither
+    # cut short nor followed by anything else. No body can forge the flag, because its name has no mark.
+    marked = F.regexp_replace("body", f'"{_STRING_CONTENT}("?)', f'"{_MARK}$1$2')
+    wrapped = F.concat(F.lit("["), marked, F.lit(', {"complete": true}]'))
+    parts = _parse(wrapped, "array<struct<_features: array<string>, _crs: string, complete: string>>")
     parsed = files.select("file_id", "file_name", "class_field", parts.alias("parts"))
 
     document = F.expr("if(array_size(parts) = 2 AND parts[1].complete = 'true', parts[0], NULL)")
-    code = F.regexp_extract(F.get_json_object(document["crs"], "$.properties.name"), r"EPSG::(\d+)$", 1)
+    code = F.regexp_extract(F.get_json_object(document["_crs"], "$._properties._name"), r"EPSG::(\d+)$", 1)
     documents = parsed.select(
         "file_id",
         "file_name",
         "class_field",
         F.when(code != "", code.try_cast("int")).otherwise(LONLAT).alias("epsg"),
-        F.transform(F.transform(document["features"], _feature), _with_properties).alias("features"),
+        F.transform(F.transform(document["_features"], _feature), _with_properties).alias("features"),
     )
 
     names = F.expr("flatten(transform(features, f -> coalesce(map_keys(f.properties), array())))")
+    names = F.transform(names, lambda name: F.substr(name, F.lit(2)))
     matches = F.filter(
         names, lambda name: F.coalesce(name == F.col("class_field"), F.lower(name).isin(*CLASS_PROPERTY_NAMES))
     )
@@ -97,12 +115,12 @@ def explode_features(documents: DataFrame) -> DataFrame:
     ).select(
         *file_columns,
         "feature_no",
-        F.expr("try_element_at(feature.properties, class_column) AS label"),
-        _parse("feature.geometry", "type string, coordinates string").alias("geometry"),
+        feature_label(F.col("feature")).alias("label"),
+        _parse("feature.geometry", "_type string, _coordinates string").alias("geometry"),
     )
     polygons = F.expr(
-        """CASE geometry.type WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
-                              WHEN 'MultiPolygon' THEN geometry.coordinates END"""
+        """CASE geometry._type WHEN '_Polygon' THEN concat('[', geometry._coordinates, ']')
+                               WHEN '_MultiPolygon' THEN geometry._coordinates END"""
     )
     positions = F.flatten(_parse(polygons, "array<array<array<array<double>>>>"))
     is_position = "array_size(p) >= 2 AND abs(p[0]) + abs(p[1]) < double('inf')"
@@ -111,7 +129,7 @@ def explode_features(documents: DataFrame) -> DataFrame:
                    transform(positions, ring -> transform(ring, p -> named_struct('x', p[0], 'y', p[1]))),
                    NULL) AS rings"""
     outlined = features.withColumn("positions", positions).selectExpr(
-        *file_columns, "feature_no", "label", "geometry.type AS geometry_type", rings
+        *file_columns, "feature_no", "label", "substr(geometry._type, 2) AS geometry_type", rings
     )
     return _evaluated_once(outlined)
 
@@ -133,3 +151,20 @@ def screen_features(documents: DataFrame, epsg_codes: Sequence[int] | None = Non
     return explode_features(placeholders).withColumns(
         {"feature_no": F.expr("if(status = 'ok', feature_no, NULL)"), "reason": F.expr(reason)}
     )
+
+
+def feature_collections(polygons: DataFrame, epsg: int) -> DataFrame:
+    """Rows like those of the ``label_files`` table, one for each ``file_name`` of the ``polygons``.
+
+    A polygon has a struct of ``properties``, the first of which is its class, and GeoJSON ``coordinates``.
+    """
+    geometry = F.struct(F.lit("Polygon").alias("type"), "coordinates").alias("geometry")
+    features = F.sort_array(F.collect_list(F.struct(F.lit("Feature").alias("type"), "properties", geometry)))
+    crs = F.expr(f"named_struct('type', 'name', 'properties', named_struct('name', 'urn:ogc:def:crs:EPSG::{epsg}'))")
+    body = F.struct(F.lit("FeatureCollection").alias("type"), crs.alias("crs"), features.alias("features"))
+    return polygons.groupBy("file_name").agg(
+        F.xxhash64("file_name").alias("file_id"),
+        F.lit(polygons.schema["properties"].dataType.names[0]).alias("class_field"),
+        F.expr("convert_timezone('UTC', localtimestamp()) AS uploaded_at"),
+        F.to_json(body).alias("body"),
+    )

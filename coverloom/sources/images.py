@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.errors import ImageTooLargeError, ResumeConflictError
+from coverloom.functions.projection import LONLAT, METRES_PER_DEGREE, require_supported
 from coverloom.runtime import checkpoint
 from coverloom.sources.files import Folder
 from coverloom.sources.outputs import Output, Release
-from coverloom.vocabulary import Grid
+from coverloom.vocabulary import METRE_GRID, Grid
 
 # The largest image that an export accepts, in pixels of its bounding box.
 MAX_PIXELS = 10**13
@@ -76,6 +77,12 @@ class ImageSet:
         return written
 
 
+def metre_grid(epsg: int, metres: float) -> Grid:
+    """A grid of cells of so many metres in any supported CRS. In degrees they have that size at the equator."""
+    require_supported(epsg)
+    return replace(METRE_GRID, epsg=epsg, size=metres, per=METRES_PER_DEGREE if epsg == LONLAT else 1)
+
+
 @dataclass(frozen=True)
 class PendingYear:
     """The keys of the ``images`` of one year that run number ``run_no`` has yet to write."""

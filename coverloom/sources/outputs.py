@@ -2,13 +2,13 @@
 
 A run writes its tables to ``<output>/<table>/release=<n>`` and then a marker ``<output>/_releases/<n>.json``.
 Readers see marked releases only, so a run that dies leaves the earlier output intact. A release either
-replaces the ones before it or adds to them. Nothing is overwritten or deleted.
+adds to the ones before it or replaces them, from some number on. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -23,11 +23,14 @@ from coverloom.sources.files import Folder
 
 @dataclass
 class Release:
-    """The tables of one run or micro-batch. As a context manager, it is published on a clean exit."""
+    """The tables of one run or micro-batch. As a context manager, it is published on a clean exit.
+
+    ``replaces`` is the number of the first release that it supersedes, or 0.
+    """
 
     output: Output
     number: int
-    replaces: bool
+    replaces: int
     notes: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
 
@@ -70,36 +73,41 @@ class Output:
         self.path = str(path).rstrip("/")
         self.markers = Folder(spark, f"{self.path}/_releases")
         self._known: dict[int, Release] = {}
+        self._last_started = max((int(name.partition(".")[0]) for name in self.markers.names()), default=0)
 
     @classmethod
     def of_job(cls, spark: SparkSession, path: str | None, job: str) -> Output:
         """The output at ``path`` or, if that is None, in a new folder below the cluster's shared one."""
         return cls(spark, new_work_folder(spark, job) if path is None else path)
 
-    def replace(self, **notes) -> Release:
-        """Start a release that supersedes everything published so far."""
-        return self._begin(True, notes)
+    def replace(self, since: int = 1, **notes) -> Release:
+        """Start a release that supersedes everything published so far, or the releases from number ``since`` on."""
+        return self._begin(since, notes)
 
     def append(self, **notes) -> Release:
         """Start a release whose rows add to the published ones."""
-        return self._begin(False, notes)
+        return self._begin(0, notes)
+
+    def _last_number(self) -> int:
+        while self.markers.exists(f"{self._last_started + 1}.started"):
+            self._last_started += 1
+        return self._last_started
 
-    def _begin(self, replaces: bool, notes: dict) -> Release:
-        number = 1 + max((int(name.partition(".")[0]) for name in self.markers.names()), default=0)
+    def _begin(self, replaces: int, notes: dict) -> Release:
+        number = self._last_number() + 1
         self.markers.create(f"{number}.started")
         return Release(self, number, replaces, notes)
 
     def releases(self) -> list[Release]:
         """The published releases that no later one has replaced, oldest first."""
-        published = [int(name.partition(".")[0]) for name in self.markers.names() if name.endswith(".json")]
-        live = []
-        for number in sorted(published, reverse=True):
-            if number not in self._known:
-                marker = json.loads(self.markers.read_text(f"{number}.json"))
-                self._known[number] = Release(self, number, **marker)
-            live.append(self._known[number])
-            if live[-1].replaces:
-                break
+        live, number = [], self._last_number()
+        while number:
+            if number not in self._known and self.markers.exists(f"{number}.json"):
+                self._known[number] = Release(self, number, **json.loads(self.markers.read_text(f"{number}.json")))
+            if release := self._known.get(number):
+                live.append(release)
+                number = release.replaces or number
+            number -= 1
         return live[::-1]
 
     def notes(self) -> dict:
@@ -121,17 +129,12 @@ class Output:
 
     def read_latest(self, table: str, keys: Sequence[str]) -> DataFrame:
         """Read an upserted table: for each key, the row of the latest release that has it."""
-        rows = self.history(table)
-        values = [name for name in rows.columns if name not in (*keys, "release")]
-        return rows.groupBy(*keys).agg(*[F.expr(f"max_by({name}, release) AS {name}") for name in values])
-
-    def compact(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace many small releases with one that holds the current rows of all their ``tables``."""
-        left_out = {table for release in self.releases() for table in release.schemas} - set(tables)
-        if left_out:
-            raise ValueError(f"Compaction would hide the tables {sorted(left_out)} of {self.path}")
-        with self.replace(**self.notes()) as release:
-            release.write_all(**tables)
+        return latest_rows(self.history(table), keys)
+
+
+def latest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in history.columns if name not in (*keys, "release")]
+    return history.groupBy(*keys).agg(*[F.expr(f"max_by({name}, release) AS {name}") for name in values])
 
 
 def _scan(table: str, releases: Sequence[Release]) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverloom.errors import MissingInputError, SchemaMismatchError
 from coverloom.sources.files import Folder
-from coverloom.vocabulary import BANDS
+from coverloom.sources.outputs import Output
+from coverloom.vocabulary import BANDS, METRE_GRID
 
 FILES_PER_BATCH = 10_000
 # By default Spark skips a file that is a week older than the newest, which a late delivery may well be.
@@ -47,22 +49,64 @@ SCHEMAS = {
 # Stored types that may stand for a declared one. Spark takes small ids in the names of partition folders for ints.
 _ALSO_ACCEPTED = {"bigint": "int", "timestamp_ntz": "timestamp"}
 
+# For some input tables, the table in the output of other jobs that can stand in for them.
+PRODUCTS = {
+    "scene_pixels": "archive",
+    "rasters": "rasters",
+    "raster_blocks": "raster_blocks",
+    "image_pixels": "images",
+    "label_files": "label_files",
+    "cover_maps": "maps",
+}
+# The year of an image whose files name none.
+UNKNOWN_YEAR = 0
+
+# A folder of tables or the output folder of a job, or several of them, of which the first to have a table counts.
+Inputs = str | Sequence[str]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+def locate_table(spark: SparkSession, data_dir: Inputs, name: str) -> str | Output:
+    """The path of ``<folder>/<name>.parquet``, or the output of a job that stands in for it."""
+    folders = data_dir if isinstance(data_dir, (list, tuple)) else [data_dir]
+    for folder in folders:
+        if Folder(spark, path := table_path(folder, name)).exists():
+            return path
+        if name in PRODUCTS and (output := Output(spark, folder)).has(PRODUCTS[name]):
+            return output
+    raise MissingInputError(f"Input table {name} not found in {', '.join(map(str, folders))}")
+
+
+def _as_input(output: Output, name: str) -> DataFrame:
+    """A job's product in the shape of the input table ``name``.
+
+    A layer counts as a site, and a site as a district. Where maps overlap, the lowest one with a class has the cell.
+    """
+    rows, headers = output.read(PRODUCTS[name]), f"{PRODUCTS[name]}_headers"
+    if not output.has(headers):
+        return rows
+    if not output.read(headers).where(f"epsg != {METRE_GRID.epsg} OR res != {METRE_GRID.res}").isEmpty():
+        raise SchemaMismatchError(f"The {PRODUCTS[name]} in {output.path} are not on the metre grid")
+    rows = rows.withColumnRenamed("layer_id", "site_id").fillna(UNKNOWN_YEAR, ["obs_year"])
+    if name != "cover_maps":
+        return rows
+    first = F.min(F.struct(F.isnull("class_code"), F.col("site_id").alias("district_id"), "class_code")).alias("first")
+    return rows.groupBy("obs_year", "cx", "cy").agg(first).select("*", "first.district_id", "first.class_code")
+
+
+def read_table(spark: SparkSession, data_dir: Inputs, name: str) -> DataFrame:
+    """Read an input table, a file or a folder, with its declared schema; see ``locate_table``.
 
     Parquet fills a declared column that the files lack with nulls, which would pass for a fully masked band.
     So the stored schema is compared with the declared one first.
     """
-    path = table_path(data_dir, name)
-    if not Folder(spark, path).exists():
-        raise MissingInputError(f"Input table {name} not found at {path}")
-    declared = StructType.fromDDL(SCHEMAS[name])
-    stored = dict(spark.read.parquet(path).dtypes)
+    source, declared = locate_table(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    is_product = isinstance(source, Output)
+    rows = _as_input(source, name) if is_product else spark.read.parquet(source)
+    stored = dict(rows.dtypes)
     expected = {field.name: field.dataType.simpleString() for field in declared}
     problems = [
         f"{column} is {stored.get(column, 'missing')}, expected {kind}"
@@ -70,11 +114,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if stored.get(column) not in (kind, _ALSO_ACCEPTED.get(kind, kind))
     ]
     if problems:
+        path = source.path if is_product else source
         raise SchemaMismatchError(f"Input table {name} at {path}: {'; '.join(problems)}")
-    return spark.read.schema(declared).parquet(path)
+    return rows.select(*expected) if is_product else spark.read.schema(declared).parquet(source)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: Inputs, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 

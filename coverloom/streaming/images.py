@@ -8,26 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.learning.classifier import Classifier, classify_pixels
-from coverloom.sources.outputs import Output
-from coverloom.streaming.runner import started
+from coverloom.sources.outputs import Output, Release
+from coverloom.sources.state import StateTable
+from coverloom.streaming.runner import publish_batches
 from coverloom.vocabulary import BANDS
 
-SCHEMA = "site_id bigint, obs_year int, cx int, cy int, classified boolean, class_code int"
-
 
 @dataclass(frozen=True)
 class PixelClasses:
-    """The table ``classes``. Pixels do not depend on each other, so Spark's own file sink writes each once."""
+    """The table ``classes``. Each micro-batch is classified like a stored table, so a model of any size will do."""
 
     output: Output
 
-    @property
-    def path(self) -> str:
-        return f"{self.output.path}/classes"
+    CLASSES = StateTable("classes")
 
     def start(self, pixels: DataFrame, model: Classifier, interval: str | None = None) -> StreamingQuery:
-        classes = classify_pixels(pixels, model).drop(*BANDS)
-        return started(classes.writeStream.format("parquet").option("path", self.path), self.output, interval)
+        def write(batch: DataFrame, release: Release) -> None:
+            self.CLASSES.write(release, classify_pixels(batch, model).drop(*BANDS))
+
+        return publish_batches(pixels, self.output, write, [self.CLASSES], interval)
 
     def read(self) -> DataFrame:
-        return self.output.spark.read.schema(SCHEMA).parquet(self.path)
+        return self.CLASSES.read(self.output)

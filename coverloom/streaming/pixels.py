@@ -1,7 +1,7 @@
 """Streams of scene pixels: indices, links to cloud scores, coverage counts and running composites.
 
-Each class owns the tables of one output. ``start`` feeds them from a stream, ``read`` gives the current
-result, and ``compact`` folds the releases of many batches into one while the stream is stopped.
+Each class owns the tables of one output. ``start`` feeds them from a stream, and ``read`` gives the current result.
+A pixel is judged by the cloud scores that are stored when its batch runs. Only ``ScoreLinks`` waits for later ones.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from coverloom.functions.values import reflectances
 from coverloom.operators.bands import select_bands, with_indices
 from coverloom.operators.composite import StoredComposite, with_map_tile
 from coverloom.operators.joins import KeyFilter
-from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, deepest_stack, is_clear, link_scores
+from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, is_clear, link_scores
 from coverloom.runtime import cached
 from coverloom.sources.outputs import Output, Release
-from coverloom.streaming.runner import publish_batches
+from coverloom.sources.state import StateTable, write_tables
+from coverloom.streaming.runner import LiveTable, publish_batches
 from coverloom.vocabulary import BANDS, OBSERVATION
 
 # A score counts as on time if it follows its pixel within this many hours.
@@ -35,22 +36,22 @@ class MaskedIndices:
     output: Output
     min_clear_score: float = MIN_CLEAR_SCORE
 
-    def start(self, pixels: DataFrame, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
+    TABLE = StateTable("indices", "scene_id")
+
+    def start(self, pixels: DataFrame, scores: LiveTable, interval: str | None = None) -> StreamingQuery:
         def write(batch: DataFrame, release: Release) -> None:
             scenes = KeyFilter.of(batch, "scene_id")
-            clear = clear_pixels(batch, scenes.apply(scores), min_clear_score=self.min_clear_score)
+            clear = clear_pixels(batch, scenes.apply(scores()), min_clear_score=self.min_clear_score)
             if self.output.has("indices"):
-                clear = clear.join(scenes.apply(self.read()).hint("merge"), list(OBSERVATION), "anti")
+                clear = clear.join(self.TABLE.read(self.output, scenes).hint("merge"), list(OBSERVATION), "anti")
             indexed = with_indices(clear.select(*OBSERVATION, *reflectances(INDEX_BANDS)))
-            release.write("indices", indexed.select(*OBSERVATION, *INDICES).sortWithinPartitions("scene_id"))
+            self.TABLE.write(release, indexed.select(*OBSERVATION, *INDICES))
 
-        return publish_batches(select_bands(pixels, OBSERVATION, INDEX_BANDS), self.output, write, interval)
+        pixels = select_bands(pixels, OBSERVATION, INDEX_BANDS)
+        return publish_batches(pixels, self.output, write, [self.TABLE], interval)
 
     def read(self) -> DataFrame:
-        return self.output.read("indices")
-
-    def compact(self) -> None:
-        self.output.compact({"indices": self.read().orderBy(*OBSERVATION)})
+        return self.TABLE.read(self.output)
 
 
 @dataclass(frozen=True)
@@ -65,40 +66,37 @@ class ScoreLinks:
     min_clear_score: float = MIN_CLEAR_SCORE
     link_hours: int = LINK_HOURS
 
+    ARRIVALS, LINKED, COUNTS = StateTable("arrivals", "scene_id"), StateTable("linked"), StateTable("counts")
+
     def start(self, pixels: DataFrame, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         halves = pixels.unionByName(scores, allowMissingColumns=True)
-        return publish_batches(halves, self.output, self._write, interval)
+        return publish_batches(halves, self.output, self._write, [self.ARRIVALS, self.LINKED, self.COUNTS], interval)
 
     def _write(self, batch: DataFrame, release: Release) -> None:
         halves = batch.withColumn("is_stored", F.lit(False))
         if self.output.has("arrivals"):
-            stored = KeyFilter.of(batch, "scene_id").apply(self.output.read("arrivals"))
+            stored = self.ARRIVALS.read(self.output, KeyFilter.of(batch, "scene_id"))
             halves = halves.unionByName(stored.selectExpr(*batch.columns, "true AS is_stored"))
         merged = halves.groupBy(*OBSERVATION).agg(
             *[F.expr(f"max({name}) AS {name}") for name in batch.columns if name not in OBSERVATION],
             F.expr("max(if(sensed_at IS NULL, NULL, is_stored)) <=> false AS has_new_pixel"),
             F.expr("max(if(scored_at IS NULL, NULL, is_stored)) <=> false AS has_new_score"),
         )
-        release.write("arrivals", merged.where("has_new_pixel OR has_new_score").sortWithinPartitions("scene_id"))
+        arrivals = self.ARRIVALS.write(release, merged.where("has_new_pixel OR has_new_score"))
 
-        arrivals = release.read("arrivals")
         is_linked = F.expr(f"scored_at BETWEEN sensed_at AND sensed_at + INTERVAL {self.link_hours} HOURS")
         counts = arrivals.groupBy("scene_id").agg(
             F.count_if("has_new_pixel").alias("n_pixels"),
             F.count_if(is_linked).alias("n_linked"),
             F.count_if(is_linked & is_clear(self.min_clear_score)).alias("n_clear"),
         )
-        release.write_all(linked=arrivals.where(is_linked).select(*batch.columns), counts=counts)
+        write_tables(release, {self.LINKED: arrivals.where(is_linked).select(*batch.columns), self.COUNTS: counts})
 
     def read(self) -> DataFrame:
         """Per scene with pixels: how many there are, how many are linked, and how many of those are clear."""
         totals = [F.sum(name).alias(name) for name in ("n_pixels", "n_linked", "n_clear")]
         return self.output.read("counts").groupBy("scene_id").agg(*totals).where("n_pixels > 0")
 
-    def compact(self) -> None:
-        arrivals = self.output.read_latest("arrivals", OBSERVATION).orderBy(*OBSERVATION)
-        self.output.compact({"arrivals": arrivals, "linked": self.output.read("linked"), "counts": self.read()})
-
 
 @dataclass(frozen=True)
 class MonthlyCoverage:
@@ -113,15 +111,16 @@ class MonthlyCoverage:
 
     KEY = ("month_start", "tile_x", "tile_y")
     WORD = ("month_start", "scene_id", "word_x", "word_y")
+    SEEN, COUNTS = StateTable("seen", "scene_id"), StateTable("counts", "tile_y", unique_by=KEY)
 
-    def start(self, pixels: DataFrame, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, pixels: DataFrame, scores: LiveTable, interval: str | None = None) -> StreamingQuery:
         dated = pixels.selectExpr(*OBSERVATION, "trunc(date(sensed_at), 'month') AS month_start")
-        return publish_batches(dated, self.output, partial(self._write, scores), interval)
+        return publish_batches(dated, self.output, partial(self._write, scores), [self.SEEN, self.COUNTS], interval)
 
-    def _write(self, scores: DataFrame, batch: DataFrame, release: Release) -> None:
+    def _write(self, scores: LiveTable, batch: DataFrame, release: Release) -> None:
         scenes = KeyFilter.of(batch, "scene_id")
         bit = "shiftleft(1L, (gy & 7) * 8 + (gx & 7))"
-        words = link_scores(batch, scenes.apply(scores).where(is_clear(self.min_clear_score))).selectExpr(
+        words = link_scores(batch, scenes.apply(scores()).where(is_clear(self.min_clear_score))).selectExpr(
             "month_start",
             "scene_id",
             "shiftright(gx, 3) AS word_x",
@@ -131,7 +130,7 @@ class MonthlyCoverage:
             "0L AS known",
         )
         if self.output.has("seen"):
-            known = scenes.apply(self.output.read("seen")).selectExpr(*self.WORD, "pixels AS known")
+            known = self.SEEN.read(self.output, scenes).selectExpr(*self.WORD, "pixels AS known")
             words = words.unionByName(known, allowMissingColumns=True)
         news = words.groupBy(*self.WORD).agg(
             F.expr("coalesce(bit_or(pixels), 0L) & ~bit_or(known) AS pixels"),
@@ -139,9 +138,8 @@ class MonthlyCoverage:
             F.expr("bit_or(known) != 0 AS was_seen"),
         )
         with cached(news):
-            seen = news.where("pixels != 0").select(*self.WORD, "pixels")
-            release.write("seen", seen.sortWithinPartitions("scene_id"))
-            release.write("counts", self._updated_counts(news).sortWithinPartitions("tile_y"))
+            self.SEEN.write(release, news.where("pixels != 0").select(*self.WORD, "pixels"))
+            self.COUNTS.write(release, self._updated_counts(news))
 
     def _updated_counts(self, news: DataFrame) -> DataFrame:
         tiled = news.selectExpr("*", "shiftright(word_x, 5) AS tile_x", "shiftright(word_y, 5) AS tile_y")
@@ -152,18 +150,14 @@ class MonthlyCoverage:
         )
         parts = per_scene.selectExpr("* EXCEPT (scene_id)", "n_pixels > 0 AS is_changed")
         if self.output.has("counts"):
-            stored = KeyFilter.of(tiled, "tile_y").apply(self.read())
+            stored = self.COUNTS.read(self.output, KeyFilter.of(tiled, "tile_y"))
             parts = parts.unionByName(stored, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in ("n_pixels", "n_clear", "n_scenes")]
         totals = parts.groupBy(*self.KEY).agg(*sums, F.max("is_changed").alias("is_changed"))
         return totals.where("is_changed").drop("is_changed")
 
     def read(self) -> DataFrame:
-        return self.output.read_latest("counts", self.KEY)
-
-    def compact(self) -> None:
-        seen = self.output.read("seen").groupBy(*self.WORD).agg(F.bit_or("pixels").alias("pixels"))
-        self.output.compact({"seen": seen.orderBy("scene_id", "word_y"), "counts": self.read()})
+        return self.COUNTS.read(self.output)
 
 
 @dataclass(frozen=True)
@@ -176,44 +170,41 @@ class LatestClearMosaic:
     output: Output
     min_clear_score: float = MIN_CLEAR_SCORE
 
-    def start(self, pixels: DataFrame, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
+    TABLE = StateTable("mosaic", "tile", unique_by=("gx", "gy"))
+
+    def start(self, pixels: DataFrame, scores: LiveTable, interval: str | None = None) -> StreamingQuery:
         def write(batch: DataFrame, release: Release) -> None:
-            scored = KeyFilter.of(batch, "scene_id").apply(scores)
+            scored = KeyFilter.of(batch, "scene_id").apply(scores())
             clear = clear_pixels(batch, scored, min_clear_score=self.min_clear_score)
             candidates = clear.selectExpr(*batch.columns, "false AS is_stored")
             if self.output.has("mosaic"):
-                stored = KeyFilter.of(with_map_tile(batch), "tile").apply(self.output.read("mosaic"))
+                stored = self.TABLE.read(self.output, KeyFilter.of(with_map_tile(batch), "tile"))
                 candidates = candidates.unionByName(stored.selectExpr(*batch.columns, "true AS is_stored"))
             winner = F.max(F.struct("sensed_at", "scene_id", "is_stored", *BANDS)).alias("winner")
             winners = candidates.groupBy("gx", "gy").agg(winner).select("gx", "gy", "winner.*")
-            newer = with_map_tile(winners.where("NOT is_stored").drop("is_stored"))
-            release.write("mosaic", newer.sortWithinPartitions("tile"))
+            self.TABLE.write(release, with_map_tile(winners.where("NOT is_stored").drop("is_stored")))
 
-        return publish_batches(pixels.dropna(subset=list(BANDS)), self.output, write, interval)
+        return publish_batches(pixels.dropna(subset=list(BANDS)), self.output, write, [self.TABLE], interval)
 
     def read(self) -> DataFrame:
-        latest = self.output.read_latest("mosaic", ["gx", "gy"])
+        latest = self.TABLE.read(self.output)
         return latest.select("gx", "gy", "scene_id", F.to_date("sensed_at").alias("sensed_on"), *reflectances())
 
-    def compact(self) -> None:
-        self.output.compact({"mosaic": self.output.read_latest("mosaic", ["gx", "gy"]).orderBy("tile")})
-
 
 def start_median_composite(
     pixels: DataFrame,
-    scenes: DataFrame,
-    scores: DataFrame,
+    scenes: LiveTable,
+    scores: LiveTable,
     output: Output,
     rules: SceneRules = SceneRules(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Merge arriving pixels into the ``StoredComposite`` in ``output``."""
-    chosen = rules.select(scenes)
-    composite = StoredComposite(output, deepest_stack(chosen))
+    composite = StoredComposite(output)
 
     def write(batch: DataFrame, release: Release) -> None:
         touched = KeyFilter.of(batch, "scene_id")
-        years = touched.apply(chosen).select("scene_id", "obs_year")
-        composite.merge(clear_pixels(batch, touched.apply(scores), years, rules.min_clear_score), release)
+        years = touched.apply(rules.select(scenes())).select("scene_id", "obs_year")
+        composite.merge(clear_pixels(batch, touched.apply(scores()), years, rules.min_clear_score), release)
 
-    return publish_batches(select_bands(pixels, OBSERVATION), output, write, interval)
+    return publish_batches(select_bands(pixels, OBSERVATION), output, write, composite.TABLES, interval)

@@ -12,7 +12,8 @@ from coverloom.operators.blocks import BLOCK, EXPECTED_BLOCKS, with_defects
 from coverloom.operators.joins import KeyFilter
 from coverloom.runtime import checkpoint
 from coverloom.sources.outputs import Output, Release
-from coverloom.streaming.runner import publish_batches
+from coverloom.sources.state import StateTable, write_tables
+from coverloom.streaming.runner import LiveTable, publish_batches
 
 COUNTS = ("n_sound", "n_damaged", "n_repeated")
 
@@ -26,14 +27,21 @@ class RasterArrivals:
     """
 
     output: Output
-    rasters: DataFrame
+    rasters: LiveTable
+
+    TABLES = BLOCKS, QUARANTINE, PROGRESS, READY = (
+        StateTable("blocks", "raster_id"),
+        StateTable("quarantine"),
+        StateTable("progress", unique_by=("raster_id",)),
+        StateTable("ready"),
+    )
 
     def start(self, blocks: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return publish_batches(blocks, self.output, self._write, interval)
+        return publish_batches(blocks, self.output, self._write, self.TABLES, interval)
 
     def _write(self, batch: DataFrame, release: Release) -> None:
         touched = KeyFilter.of(batch, "raster_id")
-        rows = with_defects(batch, touched.apply(self.rasters)).selectExpr(
+        rows = with_defects(batch, touched.apply(self.rasters())).selectExpr(
             *BLOCK,
             f"{EXPECTED_BLOCKS} AS n_expected",
             "defect",
@@ -42,7 +50,7 @@ class RasterArrivals:
             "0L AS n_known",
         )
         if self.output.has("blocks"):
-            known = touched.apply(self.output.read("blocks")).withColumnRenamed("n_rows", "n_known")
+            known = self.BLOCKS.read(self.output, touched).withColumnRenamed("n_rows", "n_known")
             rows = rows.unionByName(known.withColumn("n_new", F.lit(0)), allowMissingColumns=True)
         kept = [F.max(name).alias(name) for name in ("n_expected", "defect", "cells")]
         summed = [F.sum(name).alias(name) for name in ("n_new", "n_known")]
@@ -54,20 +62,17 @@ class RasterArrivals:
             F.expr("sum(n_new + n_known - 1) AS n_repeated"),
             F.expr("count_if(defect IS NULL) = max(n_expected) AND max(defect IS NULL AND n_known = 0) AS got_ready"),
         )
-        release.write_all(
-            blocks=blocks.where("n_new > 0").selectExpr(*BLOCK, "defect", "n_new AS n_rows"),
-            quarantine=blocks.where("defect IS NOT NULL AND n_known = 0").selectExpr(*BLOCK, "cells", "defect reason"),
-            progress=files.drop("got_ready"),
-            ready=files.where("got_ready").select("raster_id"),
-        )
+        newly_damaged = blocks.where("defect IS NOT NULL AND n_known = 0")
+        news = {
+            self.BLOCKS: blocks.where("n_new > 0").selectExpr(*BLOCK, "defect", "n_new AS n_rows"),
+            self.QUARANTINE: newly_damaged.selectExpr(*BLOCK, "cells", "defect AS reason"),
+            self.PROGRESS: files.drop("got_ready"),
+            self.READY: files.where("got_ready").select("raster_id"),
+        }
+        write_tables(release, news)
 
     def read(self) -> DataFrame:
         """Every file with its expected, sound, damaged and repeated blocks, and whether it is complete."""
-        expected = self.rasters.selectExpr("raster_id", f"{EXPECTED_BLOCKS} AS n_expected")
-        files = expected.join(self.output.read_latest("progress", ["raster_id"]), "raster_id", "left")
+        expected = self.rasters().selectExpr("raster_id", f"{EXPECTED_BLOCKS} AS n_expected")
+        files = expected.join(self.PROGRESS.read(self.output), "raster_id", "left")
         return files.fillna(0, list(COUNTS)).selectExpr("*", "n_sound = n_expected AS is_complete")
-
-    def compact(self) -> None:
-        tables = {name: self.output.read(name).orderBy(*BLOCK) for name in ("blocks", "quarantine")}
-        progress = self.output.read_latest("progress", ["raster_id"])
-        self.output.compact({**tables, "progress": progress, "ready": self.output.read("ready")})

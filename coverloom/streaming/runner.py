@@ -2,44 +2,53 @@
 
 Imagery can be published years late, and its copies later still, so no watermark could ever release state.
 The streams therefore keep none in Spark. What they need to remember lies in their output tables, of which a
-micro-batch reads only the scenes, tiles or files that it touches.
+micro-batch reads only the scenes, tiles or files that it touches; see ``coverloom.sources.state``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from coverloom.errors import ResumeConflictError
 from coverloom.sources.outputs import Output, Release
-from coverloom.sources.tables import FILES_PER_BATCH, read_deliveries, read_table, table_path
+from coverloom.sources.state import StateTable, merge_small_releases
+from coverloom.sources.tables import FILES_PER_BATCH, Inputs, locate_table, read_deliveries, read_table
 
 # A backfill is cut into about this many batches, or more, so that a stop loses only a part of its work.
 BACKFILL_BATCHES = 3
 MAX_ROWS_PER_COPIED_FILE = 100_000
 
-
-def started(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
-    """Start a stream from its checkpoint. It polls every ``interval``, or else stops when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output.path}/_progress").trigger(**trigger).start()
+# A table that a stream looks things up in. It is opened anew for each batch, since a DataFrame never sees new files.
+LiveTable = Callable[[], DataFrame]
 
 
 def publish_batches(
-    stream: DataFrame, output: Output, write: Callable[[DataFrame, Release], None], interval: str | None = None
+    stream: DataFrame,
+    output: Output,
+    write: Callable[[DataFrame, Release], None],
+    tables: Sequence[StateTable],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish each micro-batch as one release, which ``write`` fills. A batch that comes again is skipped."""
+    """Publish each micro-batch as one release of ``tables``, which ``write`` fills, and merge small releases.
+
+    The stream starts from its checkpoint and skips a batch that comes again. It polls every ``interval``, or else
+    stops when it has caught up.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if output.notes().get("last_batch") != [stream_id, batch_id]:
             with output.append(last_batch=[stream_id, batch_id]) as release:
                 write(batch, release)
+        merge_small_releases(output, tables)
 
-    return started(stream.writeStream.foreachBatch(publish), output, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{output.path}/_progress")
+    return writer.trigger(**trigger).start()
 
 
 def _split_copy(table: DataFrame, name: str, copies: Output) -> Release:
@@ -54,15 +63,16 @@ def _split_copy(table: DataFrame, name: str, copies: Output) -> Release:
     return copies.releases()[-1]
 
 
-def read_backfill(output: Output, data_dir: str, name: str) -> DataFrame:
+def read_backfill(output: Output, data_dir: Inputs, name: str) -> DataFrame:
     """A stored table as a stream of several batches, for the job that writes ``output``.
 
-    Batches consist of whole files, which are read where they lie. Only a table of too few files is copied first.
+    Batches consist of whole files, which are read where they lie. Only a table of too few files, or the output of
+    another job, is copied first.
     """
-    table, path = read_table(output.spark, data_dir, name), table_path(data_dir, name)
+    table, path = read_table(output.spark, data_dir, name), locate_table(output.spark, data_dir, name)
     copies = Output(output.spark, f"{output.path}/_backfill/{name}")
     n_files = len(table.inputFiles())
-    if n_files < BACKFILL_BATCHES or copies.has(name):
+    if n_files < BACKFILL_BATCHES or isinstance(path, Output) or copies.has(name):
         copy = _split_copy(table, name, copies)
         path, n_files = copy.path(name), len(copy.read(name).inputFiles())
     files_per_batch = min(math.ceil(n_files / BACKFILL_BATCHES), FILES_PER_BATCH)

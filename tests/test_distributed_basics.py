@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coverloom.operators import components, quantiles
 from coverloom.operators.components import connected_components
-from coverloom.operators.joins import KeyFilter, Lookup
+from coverloom.operators.joins import KeyFilter, Lookup, join_counted
 from coverloom.operators.quantiles import exact_quantiles
 from coverloom.operators.ranking import with_running_totals
 from coverloom.runtime import local_frame
@@ -77,6 +77,18 @@ def test_a_salted_lookup_joins_like_a_plain_join(spark, nothing_is_small, how):
     assert rows_of(lookup.join(rows, ["key"], how, spread_by=["id"])) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_counted_join_equals_a_plain_join_and_spreads_its_hot_key(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(6_000).selectExpr("if(id < 4000, 0, id % 100) AS key", "id")
+    counted = rows.where("key < 50").groupBy("key").agg(F.count("*").alias("n_rows"))
+    joined = join_counted(rows, counted, "key", ["id"], how)
+    assert rows_of(joined) == rows_of(rows.join(counted, "key", how))
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_500
+
+
 def test_a_key_filter_reaches_the_scan(spark, tmp_path):
     spark.range(-5, 100).write.parquet(str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored"))

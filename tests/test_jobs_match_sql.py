@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, run_sql
 
 # Results that pass through a projection or a long sum get more room than the last digits.
 TOLERANCES = {
+    "archive_to_utm_images": 1e-6,
     "composite_export_resume": 1e-8,
+    "mixed_rasters_to_images": 1e-6,
     "pixel_coordinates": 1e-5,
     "polygon_reproject_utm": 1e-5,
     "raster_prepare": 1e-6,

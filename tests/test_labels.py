@@ -27,6 +27,7 @@ def test_only_whole_feature_collections_are_readable(spark, tables):
     # These bodies are made up, and damaged on purpose.
     damaged = [None, "", "null", "7", whole[:-1], whole + "}", whole + " x", whole + whole, f"[{whole}]", f"{whole}]"]
     damaged += [f"{whole}, {whole}", whole.replace('"', "'"), '{"features": {}}', '{"features": "[]"}', "{}"]
+    damaged += [whole + ', {"complete": true}] junk', whole + ', {"_complete": true}] junk', f'{whole} "']
     files = [label_file(number, body) for number, body in enumerate([f"\n {whole} \n", *damaged])]
     found = rows_of(labels.class_column_detect(spark, tables(label_files=files)))
     assert found[0] == (0, "ok", "class", 1, 1)
@@ -90,6 +91,32 @@ def test_bad_files_and_features_are_quarantined(spark, tables, output_dir):
     ]
 
 
+def test_strings_do_not_pass_for_the_json_that_they_quote(spark, tables, output_dir):
+    water = {"class": "Water"}
+    # These features are made up, with one value each quoted on purpose.
+    quoted = [
+        feature(water, coordinates=json.dumps([TRIANGLE])),
+        feature(json.dumps(water)),
+        json.dumps(feature(water)),
+        feature(water) | {"geometry": json.dumps(feature(water)["geometry"])},
+        feature(water, coordinates=[[["75", "20"], *TRIANGLE]]),
+    ]
+    odd_labels = ['_a "b" \\', "", '{"x": 1}', {"x": ["_y"]}, True]
+    body = collection(*quoted, *[feature({"class": label}) for label in odd_labels])
+    forged = json.dumps(collection(feature(water))) + ', {"complete": true}] junk'
+    folder = tables(label_files=[label_file(1, body), label_file(2, forged)])
+    accepted = labels.label_file_ingest(spark, folder, output_dir).orderBy("feature_no")
+    assert [row.label for row in accepted.collect()] == [*odd_labels[:3], '{"x":["_y"]}', "true"]
+    assert rows_of(Output(spark, output_dir).read("quarantine"), "file_id", "feature_no", "reason") == [
+        (1, 0, "malformed_coordinates"),
+        (1, 1, "no_label"),
+        (1, 2, "not_a_polygon"),
+        (1, 3, "not_a_polygon"),
+        (1, 4, "malformed_coordinates"),
+        (2, None, "unreadable"),
+    ]
+
+
 def test_outlines_in_an_unsupported_crs_are_listed(spark, tables, output_dir):
     files = [label_file(epsg, collection(feature({}), epsg=epsg)) for epsg in (27700, 32643)]
     points = labels.polygon_reproject_utm(spark, tables(label_files=files), output_dir)

@@ -9,16 +9,19 @@ from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClas
 from pyspark.sql import functions as F
 
 from coverloom.errors import MissingInputError, SchemaMismatchError
-from coverloom.learning import classifier, convnet
+from coverloom.learning import classifier, convnet, trees
+from coverloom.learning import forest as forests
 from coverloom.learning.boosting import BoostingSettings, fit_boosted_trees
 from coverloom.learning.classifier import Classifier, TrainingSet, classify_pixels, feature_vector
-from coverloom.learning.clustering import fit_clusters
+from coverloom.learning.clustering import ClusterSettings, fit_clusters
 from coverloom.learning.forest import ForestSettings, feature_importances, fit_forest
 from coverloom.learning.tuning import CANDIDATE, SearchGrid, candidate_predictions, rank_candidates
 from coverloom.operators.bands import with_indices
 from coverloom.runtime import local_frame
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_table
+from coverloom.streaming.images import PixelClasses
+from coverloom.streaming.runner import read_backfill
 from coverloom.vocabulary import CLASSES
 from tests.support import assert_same_rows, image_pixel, rows_of
 
@@ -79,7 +82,7 @@ def test_boosted_trees_score_like_mllib_one_against_the_rest(training):
 
 def test_groves_join_into_one_forest_of_different_trees(forest):
     assert rows_of(forest.nodes.where("node = 0"), "tree") == [(tree,) for tree in range(SMALL.n_trees)]
-    assert len({tree.threshold.tobytes() for tree in forest.trees}) == SMALL.n_trees
+    assert len({tree.threshold.tobytes() for tree in forest.trees(range(SMALL.n_trees))}) == SMALL.n_trees
     ranking = feature_importances(forest).collect()
     assert ranking[-1].feature == "b11"
     assert sum(row.importance for row in ranking) == pytest.approx(1)
@@ -102,6 +105,33 @@ def test_a_large_model_votes_in_several_passes(training, forest, monkeypatch):
     assert_same_rows(forest.classify(samples).select("sample_id", "class_code"), at_once.select(at_once.columns[:2]))
 
 
+def test_a_large_model_classifies_a_stream(spark, tables, output_dir, forest, monkeypatch):
+    folder = tables(image_pixels=[image_pixel(x, 0, 0.9, b4=x / 9) for x in range(9)])
+    expected = rows_of(classify_pixels(read_table(spark, folder, "image_pixels"), forest), "cx", "class_code")
+    monkeypatch.setattr(classifier, "NODES_PER_PASS", forest.nodes.count() // 2)
+    classes = PixelClasses(Output(spark, output_dir))
+    classes.start(read_backfill(classes.output, folder, "image_pixels"), forest).awaitTermination()
+    assert rows_of(classes.read(), "cx", "class_code") == expected
+
+
+def test_a_forest_on_many_samples_grows_a_few_trees_at_a_time(training, monkeypatch):
+    monkeypatch.setattr(forests, "SAMPLES_IN_GROWING_TREES", 2 * training.n_rows)
+    sizes, saved_nodes = [], forests.saved_nodes
+
+    def recorded(spark, model):
+        sizes.append(model.getNumTrees)
+        return saved_nodes(spark, model)
+
+    monkeypatch.setattr(forests, "saved_nodes", recorded)
+    grown = fit_forest(training, ForestSettings(n_trees=5, max_depth=2), n_groves=1)
+    assert sizes == [2, 2, 1] and rows_of(grown.nodes.where("node = 0"), "tree") == [(tree,) for tree in range(5)]
+
+
+def test_an_unknown_layout_of_saved_trees_is_refused(spark):
+    with pytest.raises(SchemaMismatchError, match="leftChild"):
+        trees._saved_fields(spark.sql("SELECT 0 AS treeID, named_struct('id', 0, 'left', 1) AS nodeData"))
+
+
 def test_a_model_is_stored_replaced_and_loaded(spark, training, forest, tmp_path):
     output = Output(spark, str(tmp_path / "new" / "folder"))
     with pytest.raises(MissingInputError, match="No model"):
@@ -167,10 +197,19 @@ def test_few_distinct_spectra_each_get_a_cluster(spark, tables, levels):
     pixels = [image_pixel(x, copy, level) for x, level in enumerate(levels) for copy in range(50)]
     image = read_table(spark, tables(image_pixels=pixels), "image_pixels")
     clusters = fit_clusters(image, 8)
-    assert rows_of(image.select(clusters.number(), "b8").distinct()) == list(enumerate(sorted(levels)))
+    numbered = clusters.assign(image, "number")
+    assert rows_of(numbered.select("number", "b8").distinct()) == list(enumerate(sorted(levels)))
     assert rows_of(clusters.summary, "n_members") == [(50,)] * len(levels)
 
 
+def test_clusters_tell_whether_they_converged(spark, tables):
+    image = read_table(spark, tables(image_pixels=[image_pixel(x, 0, x / 50) for x in range(50)]), "image_pixels")
+    assert fit_clusters(image, 2).converged
+    with pytest.warns(UserWarning, match="not converged"):
+        stopped = fit_clusters(image, 2, ClusterSettings(max_iterations=1))
+    assert rows_of(stopped.summary, "n_iterations", "converged") == [(1, False)] * 2
+
+
 def test_backpropagation_matches_finite_differences():
     random = np.random.default_rng(9)
     weights = [random.normal(0, 0.3, shape) for shape in ((109, 3), (28, 5), (6, 4))]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from coverloom.errors import ResumeConflictError, TooFewSamplesError
@@ -63,7 +64,7 @@ def test_the_forest_is_accurate_stored_and_repeatable(spark, data_dir, model_dir
     assert output.read("accuracy").first().accuracy == pytest.approx((tested.label == tested.predicted).mean())
     assert output.read("accuracy").first().accuracy >= 0.95
     assert (output.read("confusion_matrix").count(), output.read("class_report").count()) == (16, 6)
-    assert len(Classifier.load(output).trees) == 100
+    assert Classifier.load(output).nodes.where("node = 0").count() == 100
     assert_same_rows(training.forest_train(spark, data_dir), output.read("predictions"))
 
 
@@ -124,6 +125,8 @@ def test_texture_comes_from_the_whole_image(spark, data_dir, output_dir):
     tested = assert_balanced(result.toPandas())
     assert min((tested.label == tested[name]).mean() for name in ("plain_class", "texture_class")) >= 0.92
     assert Classifier.load(Output(spark, output_dir)).features[-3:] == ("b8_mean", "b8_std", "b8_range")
+    mapped = classification.classify_images(spark, data_dir, model_dir=output_dir).join(result, list(IMAGE_PIXEL))
+    assert rows_of(mapped.selectExpr("class_name = texture_class").distinct()) == [(True,)]
 
 
 def test_a_forest_of_one_year_holds_in_the_others(spark, data_dir, output_dir, usable):
@@ -251,7 +254,23 @@ def assert_converged(members: pd.DataFrame, group: str, n_groups: int) -> float:
     return distances[np.arange(len(members)), members[group]].sum()
 
 
-def test_clusters_are_tight_and_repeatable(spark, data_dir, output_dir):
+@pytest.fixture
+def rerun_elsewhere(spark, data_dir, tmp_path):
+    """Runs a job with another number of partitions, on a table that is reversed and split into three files."""
+
+    def rerun(job, table: str):
+        rows, folder = pq.read_table(f"{data_dir}/{table}.parquet")[::-1], tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], folder / f"{part}.parquet")
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "13")
+        return job(session, str(tmp_path))
+
+    return rerun
+
+
+def test_clusters_are_tight_and_repeatable(spark, data_dir, output_dir, rerun_elsewhere):
     result = clusters.spectral_clusters(spark, data_dir, output_dir)
     pixels = run_sql(data_dir, f"FROM image_pixels WHERE {HAS_ALL_BANDS}").to_pandas()
     members = pixels.merge(result.toPandas(), validate="1:1")
@@ -259,11 +278,13 @@ def test_clusters_are_tight_and_repeatable(spark, data_dir, output_dir):
     assert assert_converged(members, "cluster_no", 8) <= 0.25 * len(pixels) * pixels[list(BANDS)].var(ddof=0).sum()
     sizes = dict(rows_of(Output(spark, output_dir).read("clusters"), "cluster_no", "n_members"))
     assert sizes == members.cluster_no.value_counts().to_dict()
-    assert_same_rows(clusters.spectral_clusters(spark, data_dir), result)
+    assert_same_rows(rerun_elsewhere(clusters.spectral_clusters, "image_pixels"), result)
 
 
-def test_each_class_splits_into_two_subclasses(spark, data_dir, output_dir, usable):
-    members = usable.merge(clusters.class_refinement(spark, data_dir, output_dir).toPandas(), validate="1:1")
+def test_each_class_splits_into_two_subclasses(spark, data_dir, output_dir, usable, rerun_elsewhere):
+    result = clusters.class_refinement(spark, data_dir, output_dir)
+    assert_same_rows(rerun_elsewhere(clusters.class_refinement, "field_samples"), result)
+    members = usable.merge(result.toPandas(), validate="1:1")
     assert len(members) == len(usable)
     for _, of_class in members.groupby("label"):
         assert_converged(of_class, "subclass_no", 2)

@@ -5,7 +5,13 @@ import re
 import pytest
 
 from coverloom.cli import jobs
+from coverloom.operators import areas, joins
+from coverloom.operators.mosaic import place_files
+from coverloom.operators.polygons import label_pixels
 from coverloom.plans import composites, images, labels, maps, rasters, samples, scenes
+from coverloom.sources.tables import read_table, read_tables
+from coverloom.vocabulary import METRE_GRID
+from tests.support import assert_same_rows, box, polygon
 
 
 def plan_of(frame) -> str:
@@ -22,7 +28,7 @@ def static_spark(spark):
     """A session whose plans are final before they run."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    session.conf.set("spark.sql.maxMetadataStringLength", "20000")
     return session
 
 
@@ -73,3 +79,33 @@ def test_windows_are_not_copied_for_each_target_cell(static_spark, small_data_di
 def test_a_small_draw_drops_the_other_samples_before_any_shuffle(static_spark, small_data_dir):
     plan = plan_of(samples.balanced_sample(static_spark, small_data_dir, per_class=5))
     assert re.search(r"Filter .*xxhash64", plan[plan.rindex("Exchange hashpartitioning") :])
+
+
+def test_composites_read_only_the_scenes_and_cells_near_their_areas(static_spark, data_dir, monkeypatch):
+    inputs = read_tables(static_spark, data_dir, *composites.ARCHIVE_TABLES, "study_areas")
+    by_own_boxes = composites.area_composites(*inputs)
+    for table in ("scene_pixels", "cloud_scores"):
+        (pushed,) = set(re.findall(rf"{table}\.parquet.*PushedFilters: (.*), ReadSchema", plan_of(by_own_boxes)))
+        assert all(test in pushed for test in ("In(scene_id", "GreaterThanOrEqual(gx", "LessThanOrEqual(gy"))
+    monkeypatch.setattr(areas, "MAX_BOXES", 3)
+    assert_same_rows(composites.area_composites(*inputs), by_own_boxes)
+
+
+def test_pieces_are_merged_and_reprojected_in_one_shuffle(static_spark, small_data_dir):
+    blocks, headers = read_tables(static_spark, small_data_dir, *rasters.RASTER_TABLES)
+    placed = static_spark.createDataFrame(place_files(headers.where("epsg = 4326")).toArrow())
+    assert n_shuffles(plan_of(rasters.prepared_images(blocks, placed, 4326, METRE_GRID))) == 1
+
+
+def rows_shuffled(plan) -> int:
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(index)) for index in range(plan.children().size()))
+
+
+def test_pixels_outside_labelled_tiles_are_not_shuffled(static_spark, tables, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    pixels = static_spark.range(200 * 200).selectExpr("int(id DIV 200) AS cx", "int(id % 200) AS cy")
+    folder = tables(label_polygons=[polygon(1, "Water", box(1, 1, 49, 49))])
+    labelled = label_pixels(pixels, read_table(static_spark, folder, "label_polygons"))
+    assert len(labelled.collect()) == 25
+    assert rows_shuffled(labelled._jdf.queryExecution().executedPlan()) == 25 + 16 * 16

@@ -5,6 +5,7 @@ import pytest
 from coverloom.errors import MissingInputError, SchemaMismatchError
 from coverloom.runtime import SHARED_FOLDER_SETTING, new_work_folder
 from coverloom.sources.outputs import Output
+from coverloom.sources.state import MERGE_FAN_IN, StateTable, merge_small_releases
 from coverloom.sources.tables import read_deliveries, read_table
 from tests.support import rows_of, scene_pixel
 
@@ -71,17 +72,19 @@ def test_a_run_that_dies_leaves_the_earlier_output(spark, output_dir):
     assert rows_of(output.read("pairs")) == [(1, "a"), (3, "c")]
 
 
-def test_compaction_keeps_notes_and_refuses_to_hide_a_table(spark, output_dir):
+def test_merging_keeps_notes_and_latest_rows_and_refuses_to_hide_a_table(spark, output_dir):
     output = Output(spark, output_dir)
-    for number in range(2):
+    for number in range(MERGE_FAN_IN):
         with output.append(batch=number) as release:
-            release.write_all(pairs=pairs(spark, (number, "a")), other=pairs(spark, (number, "b")))
-    with pytest.raises(ValueError, match="other"):
-        output.compact({"pairs": output.read("pairs")})
-    output.compact({name: output.read(name) for name in ("pairs", "other")})
-    assert len(output.releases()) == 1
-    assert output.notes() == {"batch": 1}
-    assert rows_of(output.read("pairs")) == [(0, "a"), (1, "a")]
+            release.write_all(log=pairs(spark, (number, "a")), latest=pairs(spark, (1, str(number))))
+    log, latest = StateTable("log"), StateTable("latest", unique_by=output.read("latest").columns[:1])
+    with pytest.raises(ValueError, match="latest"):
+        merge_small_releases(output, [log])
+    merge_small_releases(output, [log, latest])
+    reopened = Output(spark, output_dir)
+    assert len(reopened.releases()) == 1 and reopened.notes()["batch"] == MERGE_FAN_IN - 1
+    assert rows_of(reopened.read("log")) == [(number, "a") for number in range(MERGE_FAN_IN)]
+    assert rows_of(reopened.read("latest")) == [(1, str(MERGE_FAN_IN - 1))]
 
 
 def test_an_output_needs_a_path_and_a_published_table(spark, output_dir):

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coverloom.errors import ResumeConflictError
+from coverloom.operators import joins
 from coverloom.operators.composite import StoredComposite
 from coverloom.plans import streams, streams_sql
+from coverloom.sources import state
 from coverloom.sources.outputs import Output, Release
-from coverloom.sources.tables import read_deliveries, read_table, read_tables
+from coverloom.sources.tables import read_deliveries, read_table
 from coverloom.streaming.pixels import (
     LatestClearMosaic,
     MaskedIndices,
@@ -68,8 +71,12 @@ class Case:
     start: Callable
 
 
+def live_tables(spark, folder, *names: str) -> list[Callable]:
+    return [partial(read_table, spark, str(folder), name) for name in names]
+
+
 def case_of(name: str, output: Output, folder: str) -> Case:
-    scenes, scores, rasters = read_tables(output.spark, folder, "scenes", "cloud_scores", "rasters")
+    scenes, scores, rasters = live_tables(output.spark, folder, "scenes", "cloud_scores", "rasters")
     if name == "stream_score_link":
         return Case(links := ScoreLinks(output), ["scene_pixels", "cloud_scores"], links.start)
     if name == "stream_raster_arrivals":
@@ -88,6 +95,7 @@ STATED = [name for name in streams.__all__ if hasattr(streams_sql, name.upper())
 
 @pytest.mark.parametrize("name", STATED)
 def test_crashes_and_compaction_lose_and_double_nothing(spark, folder, tmp_path, output_dir, monkeypatch, name):
+    monkeypatch.setattr(state, "MERGE_FAN_IN", 2)
     publish = Release.publish
 
     def die_before_publishing(release: Release) -> None:
@@ -108,13 +116,13 @@ def test_crashes_and_compaction_lose_and_double_nothing(spark, folder, tmp_path,
         case.start(*deliveries).awaitTermination()
         return case
 
-    case = run(0)
+    run(0)
     for fifth, failure in ((1, die_before_publishing), (2, die_after_publishing)):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
             patched.setattr(Release, "publish", failure)
             run(fifth)
-    case.product.compact()
     assert_same_rows(run(3, 4).product.read(), run_sql(folder, getattr(streams_sql, name.upper())))
+    assert len(Output(spark, output_dir).releases()) == 2
 
 
 def test_a_stopped_backfill_resumes_but_refuses_a_changed_table(spark, folder, tables, output_dir, monkeypatch):
@@ -172,16 +180,60 @@ def test_files_get_ready_once_and_bad_blocks_are_kept_once(spark, folder, output
     ]
 
 
-def test_a_live_stream_picks_up_new_files(spark, folder, tmp_path, output_dir):
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    indices = MaskedIndices(Output(spark, output_dir))
-    pixels = read_deliveries(spark, str(landing), "scene_pixels")
-    query = indices.start(pixels, read_table(spark, folder, "cloud_scores"), interval="100 milliseconds")
+def land(folder: Path, name: str, **tables) -> None:
+    """Deliver one more file of each table."""
+    written = write_tables(folder / name, **tables)
+    for table in tables:
+        (folder / f"{table}.parquet").mkdir(exist_ok=True)
+        (folder / f"{table}.parquet" / f"{name}.parquet").hardlink_to(f"{written}/{table}.parquet")
+
+
+@pytest.mark.parametrize("name", ["stream_latest_clear_mosaic", "stream_median_composite"])
+def test_a_live_stream_sees_scenes_and_scores_that_land_after_its_start(spark, tmp_path, output_dir, name):
+    def deliver(number: int) -> None:
+        pixel = scene_pixel(number, number, 0)
+        land(tmp_path, str(number), scenes=[scene(number)], cloud_scores=[score(pixel)], scene_pixels=[pixel])
+
+    deliver(1)
+    output = Output(spark, output_dir)
+    pixels = read_deliveries(spark, f"{tmp_path}/scene_pixels.parquet", "scene_pixels")
+    scenes, scores = live_tables(spark, tmp_path, "scenes", "cloud_scores")
+    if name == "stream_median_composite":
+        product = StoredComposite(output)
+        query = start_median_composite(pixels, scenes, scores, output, interval="1 second")
+    else:
+        product = LatestClearMosaic(output)
+        query = product.start(pixels, scores, interval="1 second")
     try:
-        (landing / "all.parquet").hardlink_to(f"{folder}/scene_pixels.parquet")
-        while not indices.output.has("indices"):
+        query.processAllAvailable()
+        deliver(2)
+        while len(output.releases()) < 2:
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(indices.read(), run_sql(folder, streams_sql.STREAM_MASKED_INDICES))
+    assert rows_of(product.read(), "gx") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("pushdown_keys", [0, joins.PUSHDOWN_KEYS])
+def test_the_files_read_per_batch_do_not_grow_with_history(spark, tmp_path, output_dir, monkeypatch, pushdown_keys):
+    monkeypatch.setattr(joins, "PUSHDOWN_KEYS", pushdown_keys)
+    read, n_files, n_batches = state.StateTable.read, [], 34
+
+    def counted_read(table, output, keys=None):
+        if keys:
+            scan = read(table, output, keys)._jdf.queryExecution().sparkPlan().collectLeaves().head()
+            n_files.append(scan.selectedPartitions().totalNumberOfFiles())
+        return read(table, output, keys)
+
+    monkeypatch.setattr(state.StateTable, "read", counted_read)
+    pixels = [scene_pixel(number, 0, 0) for number in range(n_batches)]
+    for number, pixel in enumerate(pixels):
+        land(tmp_path, str(number), scene_pixels=[pixel, pixels[0]])
+    scores = read_table(spark, write_tables(tmp_path, cloud_scores=map(score, pixels)), "cloud_scores")
+    indices = MaskedIndices(Output(spark, output_dir))
+    deliveries = read_deliveries(spark, f"{tmp_path}/scene_pixels.parquet", "scene_pixels", 1)
+    indices.start(deliveries, lambda: scores).awaitTermination()
+
+    assert rows_of(indices.read(), "scene_id") == [(number,) for number in range(n_batches)]
+    assert len(n_files) == n_batches - 1 and 1 <= min(n_files) <= max(n_files) <= 3
+    assert len(indices.output.releases()) == 4

@@ -24,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated runs of lines and update ``n_chars``. A document that loses all its words that way is dropped."""
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("rest")))
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     rest = F.col("rest")
     if "n_chars" in docs.columns:

@@ -55,14 +55,17 @@ def _windows(words: Words, lengths: Sequence[int], bitmap: np.ndarray | None) ->
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(windows).take(np.argsort(text, kind="stable")))
 
 
-def _winnow(batches: Iterable[pa.RecordBatch], lengths: Sequence[int], cells: pa.Table | None) -> Iterator[pa.RecordBatch]:
+def _winnow(
+    batches: Iterable[pa.RecordBatch], lengths: Sequence[int], cells: pa.Table | None
+) -> Iterator[pa.RecordBatch]:
     bitmap = None
     if cells is not None:
         bitmap = np.zeros(BITMAP_CELLS, np.int64)
         bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     for rows in portions(batches):
         words = Words(rows["text"], _FOLDING)
-        yield pa.record_batch({"key": rows["key"], "n_words": words.counts, "windows": _windows(words, lengths, bitmap)})
+        windows = _windows(words, lengths, bitmap)
+        yield pa.record_batch({"key": rows["key"], "n_words": words.counts, "windows": windows})
 
 
 def _test_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

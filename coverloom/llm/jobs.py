@@ -45,7 +45,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column | str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _of_kinds(*kinds: str) -> Column:
@@ -66,7 +67,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_report(spark: SparkSession, data_dir: str, *, min_dice: float = MIN_DICE) -> DataFrame:
     """Name the licence that each document matches best, null if none, and list all that it matches."""
     scanned = scan_licences(read_corpus(spark, data_dir), min_dice=min_dice)
-    return scanned.selectExpr("doc_id", "get(licences, 0).licence AS licence", "get(licences, 0).dice AS dice", "licences")
+    best = F.get("licences", 0)
+    return scanned.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences")
 
 
 def quality_report(spark: SparkSession, data_dir: str, *, min_probability: float = 0.5) -> DataFrame:
@@ -98,7 +100,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group the documents that chains of near copies connect, and keep the one with the lowest id in each group."""
     return group_near_duplicates(read_corpus(spark, data_dir), similarity).selectExpr(
-        "key.doc_id", "n_shingles", "first.doc_id AS component_id", "coalesce(key.doc_id = first.doc_id, key = first) AS kept"
+        "key.doc_id",
+        "n_shingles",
+        "first.doc_id AS component_id",
+        "coalesce(key.doc_id = first.doc_id, key = first) AS kept",
     )
 
 

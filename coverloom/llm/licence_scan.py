@@ -141,7 +141,7 @@ def scan_licences(
             _runs(text, _PARAGRAPH_BREAK, run_length, cues),
             F.array(words),
         )
-        matches = F.transform(passages, lambda part: let(_bigrams(part), lambda own: _best_match(own, known, min_ratio)))
+        matches = F.transform(F.transform(passages, _bigrams), lambda own: _best_match(own, known, min_ratio))
         found = _best_per_licence(F.filter(matches, lambda match: match["dice"] >= min_dice))
         return F.when(F.arrays_overlap(words, cues), found).otherwise(F.array())
 

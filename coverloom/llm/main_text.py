@@ -25,6 +25,8 @@ PART_SHARE = 0.4
 MENU_LINK_SHARE = 0.6
 # The factor by which a container is preferred if it is, or lies in, one that the page marks as its main content.
 MARKED_FACTOR = 10
+# The factor for a container of paragraphs that is named like an article, or that holds the main heading itself.
+TITLED_FACTOR = 3
 # The factor for a feed, such as comments or teasers: several containers of one kind that hold nearly all its text.
 FEED_FACTOR = 0.1
 
@@ -32,7 +34,7 @@ _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
     "title video".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus "
@@ -40,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
     "promo recommended related replies reply respond responses search share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
 _DESCRIBING_NAME = re.compile(r"(?<![A-Za-z])(?:category|has|no|tag|with)[-_]\S*")
@@ -63,6 +66,7 @@ class _Tally:
     is_marked: bool = False
     is_dropped: bool = False
     is_feed: bool = False
+    preference: float = 1.0
     best: Element | None = None
 
 
@@ -76,8 +80,8 @@ def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, pa
 
 
 def _is_unseen(element: Element) -> bool:
-    attributes = element.attributes
-    return element.tag in _UNSEEN or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+    style = element.attributes.get("style") or ""
+    return element.tag in _UNSEEN or "hidden" in element.attributes or bool(_INVISIBLE_STYLE.search(style))
 
 
 def _marks_content(element: Element) -> bool:
@@ -85,9 +89,11 @@ def _marks_content(element: Element) -> bool:
     return element.tag in ("article", "main") or get("role") == "main" or get("itemprop") == "articleBody"
 
 
-def _named_as_furniture(element: Element) -> bool:
+def _name_words(element: Element) -> set[str]:
+    if not element.attributes:
+        return set()
     names = _DESCRIBING_NAME.sub("", " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role")))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    return {word.lower() for word in _NAME_WORD.findall(names)}
 
 
 def _children(element: Element) -> list[Element]:
@@ -129,9 +135,10 @@ class _Page:
         wraps_the_article = tally.has_title and 2 * tally.chars > self._tally[self._body].chars
         if wraps_the_article and element.tag not in ("header", "nav"):
             return False
-        heads_the_article = element.tag == "header" and tally.is_marked
-        named = bool(element.attributes) and _named_as_furniture(element)
-        return named or (element.tag in _FURNITURE_TAGS and not heads_the_article)
+        words = _name_words(element)
+        if words & _FURNITURE_WORDS or element.tag in _FURNITURE_TAGS:
+            return True
+        return "header" in (element.tag, *words) and not (tally.is_marked or words & _ARTICLE_WORDS)
 
     def _count_links(self) -> None:
         for element, tally, parent in self._upwards():
@@ -145,9 +152,14 @@ class _Page:
 
     def _merit(self, element: Element | None) -> float:
         tally = self._tally.get(element)
-        if not tally:
-            return -1.0
-        return tally.density_sum * (MARKED_FACTOR if tally.is_marked else 1) * (FEED_FACTOR if tally.is_feed else 1)
+        return tally.density_sum * tally.preference if tally else -1.0
+
+    @staticmethod
+    def _preference(container: Element, tally: _Tally) -> float:
+        tags = {child.tag for child in _children(container)}
+        is_titled = "p" in tags and ("h1" in tags or _name_words(container) & _ARTICLE_WORDS)
+        reasons = ((tally.is_marked, MARKED_FACTOR), (is_titled, TITLED_FACTOR), (tally.is_feed, FEED_FACTOR))
+        return math.prod(factor for applies, factor in reasons if applies)
 
     def _is_feed(self, element: Element, tally: _Tally) -> bool:
         """Entries of a feed have a byline or a link beside their text, unlike paragraphs that are merely wrapped."""
@@ -168,6 +180,7 @@ class _Page:
             if element.tag in CONTAINERS:
                 loose_text = (len(part.strip()) for part in element.content if isinstance(part, str))
                 tally.density_sum += sum(composite_density(chars, 0, 0, 0, link_share) for chars in loose_text)
+                tally.preference = self._preference(element, tally)
                 tally.best = max(tally.best, element, key=self._merit)
             parent.density_sum += tally.density
             if tally.best:

@@ -107,7 +107,8 @@ class BlockJoin:
 
         order = np.argsort(home.prefix_terms)
         self._postings = np.repeat(np.arange(len(home.sizes)), home.prefix_sizes)[order]
-        first, end = (np.searchsorted(home.prefix_terms[order], visitors.prefix_terms, side) for side in ("left", "right"))
+        terms = home.prefix_terms[order]
+        first, end = (np.searchsorted(terms, visitors.prefix_terms, side) for side in ("left", "right"))
         cuts = np.cumsum(visitors.prefix_sizes)[:-1]
         self._lists = list(zip(np.split(first, cuts), np.split(end - first, cuts)))
 

@@ -27,7 +27,9 @@ SEQUENCE_LENGTH = 1024
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_SLOTS = "slot_length bigint, first_rank bigint, end_rank bigint, per_sequence int, first_sequence bigint, first_offset int"
+_SLOTS = (
+    "slot_length bigint, first_rank bigint, end_rank bigint, per_sequence int, first_sequence bigint, first_offset int"
+)
 
 
 def _cut(batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:

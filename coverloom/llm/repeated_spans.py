@@ -124,7 +124,8 @@ def _shared_places(texts: DataFrame, min_length: int, gram: int, store: Store) -
     """The places of the segments whose anchor occurs more than once."""
     with scratch(texts.sparkSession, "anchors") as store_briefly:
         places = store_briefly(texts.mapInArrow(partial(_places, min_length=min_length, gram=gram), _PLACES))
-        anchors = places.groupBy("anchor").agg(F.expr("count(*) AS n_rows"), F.expr("sum(copies + int(recurs)) AS seen"))
+        seen = F.expr("sum(copies + int(recurs)) AS seen")
+        anchors = places.groupBy("anchor").agg(F.count("*").alias("n_rows"), seen)
         return store(join_counted(places, store_briefly(anchors.where("seen > 1")), "anchor", ["id", "start"], "semi"))
 
 
@@ -144,15 +145,17 @@ def _matches(texts: DataFrame, min_length: int, grams: Sequence[int], store: Sto
     request = F.struct("anchor", "segment", "copies", F.isnotnull("n_bytes").alias("crowded"), "source.start", "length")
     requests = flagged.groupBy("source.id").agg(F.collect_list(request).alias("wanted"))
     schema = "anchor bigint, segment binary, copies bigint, crowded boolean, content binary"
-    fetched = store(texts.join(requests, "id").select("content", "wanted").mapInArrow(_cut_out, schema))
+    sources = texts.join(requests.hint("merge"), "id").select("content", "wanted")
+    fetched = store(sources.mapInArrow(_cut_out, schema))
 
     by_anchor = spread(fetched.where("NOT crowded"), "anchor").sortWithinPartitions("anchor")
     marks = by_anchor.mapInArrow(partial(_mark, min_length=min_length), "id binary, first bigint, end bigint")
     if not crowded.isEmpty():
-        to_split = store(fetched.where("crowded").selectExpr("segment AS id", "content", "copies"))
+        to_split = fetched.where("crowded").selectExpr("segment AS id", "content", "copies")
         marks = marks.unionByName(_matches(to_split, min_length, grams[1:], store))
 
-    by_segment = marks.groupBy(F.col("id").alias("segment")).agg(F.collect_list(F.struct("first", "end")).alias("marks"))
+    stretches = F.collect_list(F.struct("first", "end")).alias("marks")
+    by_segment = marks.groupBy(F.col("id").alias("segment")).agg(stretches)
     by_segment = store(by_segment.join(segments.select("segment", "n_rows"), "segment"))
     placed = join_counted(places, by_segment, "segment", ["id", "start"]).select("id", "start", F.inline("marks"))
     return placed.selectExpr("id", "start + first AS first", "start + end AS end")

@@ -8,6 +8,7 @@ library's on whole texts. Tokenizers of other kinds get whole texts.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -54,7 +55,7 @@ def _encodes_by_word(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     standard = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     spans_words = any(
-        token.lstrip or token.rstrip or token.single_word or not token.content.isascii() or {*token.content} & {*" \n.,"}
+        token.lstrip or token.rstrip or token.single_word or re.search("[^!-~]|[.,]", token.content)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     return standard and tokenizer.normalizer is None and not spans_words

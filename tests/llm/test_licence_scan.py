@@ -32,7 +32,7 @@ def test_layout_case_and_spelling_do_not_matter(spark):
         f"{prose(2, 50)}. Released under the *MIT* licence! {prose(3, 50)}",
         "The driving license of the author was not released under any circumstances.",
     ]
-    assert [set(found) for found in scanned(spark, texts)] == [{"Apache-2.0"}, {"MIT", "All-Rights-Reserved"}, {"MIT"}, set()]
+    assert list(map(set, scanned(spark, texts))) == [{"Apache-2.0"}, {"MIT", "All-Rights-Reserved"}, {"MIT"}, set()]
 
 
 def test_pruning_loses_no_match_of_brute_force(spark):

@@ -13,7 +13,7 @@ from tests.llm.support import assert_extra_columns_pass, ordered, prose, table_o
 
 PARAGRAPHS = [prose(1, 70), "Short.", prose(2, 90), prose(3, 50)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
-FIRST_HALF, SECOND_HALF = ("".join(f"<p>{p}" for p in half) for half in (PARAGRAPHS[:2], PARAGRAPHS[2:]))
+START, END = ("".join(f"<p>{p}" for p in half) for half in (PARAGRAPHS[:2], PARAGRAPHS[2:]))
 LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>{prose(i, 3)}</a>" for i in range(12)) + "</ul>"
 # Reader comments, made up for the test.
 COMMENTS = "".join(f"<div><a href='/u'>user</a><p>{prose(-i, 80)}</p></div>" for i in range(1, 9))
@@ -23,11 +23,11 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>{prose(4, 12)}</div><div>{LINKS}</div>",
     "title outside": f"<div>{LINKS}</div><div><h1>Title</h1><div>{BODY}</div></div><div>{prose(4, 20)}</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<tr><td>{prose(4, 8)}</table>",
-    "in two parts": f"<div>{LINKS}</div><h1>Title</h1><div>{FIRST_HALF}</div><div>{LINKS}</div><div>{SECOND_HALF}</div>",
+    "in two parts": f"<div>{LINKS}</div><h1>Title</h1><div>{START}</div><div>{LINKS}</div><div>{END}</div>",
     "long comments": f"<div class='post'><h1>Title</h1>{BODY}</div><div id='commentList'>{COMMENTS}</div>",
     "unnamed comments": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>{COMMENTS}</div>",
-    "wrapped": f"<form><div class='page sidebar-left'><div><h1>Title</h1>{BODY}</div><aside>{prose(4, 60)}</aside></form>",
-    "interrupted": f"<main><h1>Title</h1>{FIRST_HALF}<div class=ad-slot>Buy</div>{LINKS}<p hidden>No{SECOND_HALF}</main>",
+    "wrapped": f"<form><div class='sidebar-left'><div><h1>Title</h1>{BODY}</div><aside>{prose(4, 60)}</aside></form>",
+    "interrupted": f"<main><h1>Title</h1>{START}<div class=ad-slot>Buy</div>{LINKS}<p hidden>No{END}</main>",
     "loose text": f"<div>{LINKS}</div><div><h1>Title</h1>{'<br><br>'.join(PARAGRAPHS)}</div><div>{prose(4, 9)}</div>",
 }
 
@@ -47,19 +47,21 @@ def test_the_article_is_found_in_any_layout(layout):
     "page, text",
     [
         ("<p>a &amp;lt; b&nbsp;&#x1F600;\n\t c<b>d</b> <a href=x>e</a></p>", "a &lt; b \U0001f600 cd e"),
-        ("<title>No</title><script>var a='</p><p>no'</script><style>p{}</style><!-- no -->plain < text", "plain < text"),
+        ("<title>No</title><script>var a='</p><p>no'</script><style>p{}</style><!-- no -->a < b", "a < b"),
         ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
         ("<![odd[x]]><p>a&#" + "9" * 5000 + ";b&#000000000065;", "a�bA"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div>Welcome</div><div><h1>Brief</h1><p>A short note.</div><div>Since 2031</div>", "Brief\nA short note."),
+        ("<div id=header>Site</div><div class=post-header><h1>Brief</h1></div><p>One.<p>Two.", "Brief\nOne.\nTwo."),
     ],
-    ids=range(5),
+    ids=range(7),
 )
 def test_markup_is_resolved(page, text):
     assert main_text(page) == text
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/&#;!-[= \"x", "<p>", "</p>", "<a href>", "<li>", "<td>", "</div>", "<div>", "<h1>"])))
+@given(st.lists(st.sampled_from([*"<>/&#;!-[= \"x", "<a href>", *"<p> </p> <li> <td> </div> <div> <h1>".split()])))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -80,10 +80,10 @@ def test_groups_equal_brute_force(spark, tmp_path, small_data_dir):
 def test_large_groups_over_many_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 12 * near_duplicates.SET_WEIGHT)
     rows = list(enumerate([*family(260, 70, "a"), *family(40, 50, "b"), *[prose("copy", 40)] * 150]))
-    result = group_near_duplicates(spark.createDataFrame(table_of(rows))).select("key.doc_id", "n_shingles", "first.doc_id")
+    result = group_near_duplicates(spark.createDataFrame(table_of(rows)))
     expected = list(brute_force(rows, 80))
     assert 20 < len({row[2] for row in expected}) < 200
-    assert ordered(result.collect()) == ordered(expected)
+    assert ordered(result.select("key.doc_id", "n_shingles", "first.doc_id").collect()) == ordered(expected)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -1,5 +1,5 @@
-import hashlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +73,7 @@ def test_the_report_equals_brute_force(spark, tmp_path, small_data_dir):
         (1008, f"é{prose(9, 90)}é | ©{prose(9, 90)}è"),
     ]
     expected = [
-        (doc_id, len(text), int(cut.sum()), int((np.diff(cut, prepend=0) == 1).sum()), hashlib.sha256(text[~cut]).hexdigest())
+        (doc_id, len(text), int(cut.sum()), int((np.diff(cut, prepend=0) == 1).sum()), sha256(text[~cut]).hexdigest())
         for doc_id, text, cut in brute_force(rows, 400)
     ]
     report = repeated_span_report(spark, write_corpus(tmp_path, rows)).collect()

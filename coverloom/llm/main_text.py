@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverloom.llm.dom import BLOCKS, CONTAINERS, Element, parse
+from coverloom.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Element, parse
 
 # A further part of the article needs this share of the core's density sum.
 PART_SHARE = 0.4
@@ -131,10 +131,19 @@ class _Page:
             parent.tags += tally.tags + 1
             parent.has_title |= tally.has_title or element.tag in ("h1", "main")
 
+    def _wraps_the_article(self, element: Element, tally: _Tally) -> bool:
+        """Whether an element holds the article whatever it is called, like a form around a whole page."""
+        share = tally.chars / max(self._tally[self._body].chars, 1)
+        if tally.has_title:
+            return element.tag in ("article", "main") or (share > 0.5 and element.tag not in ("header", "nav"))
+        return share > 0.95 and element.tag in ("div", "form") and any(c.tag in CONTAINERS for c in _children(element))
+
     def _is_furniture(self, element: Element, tally: _Tally) -> bool:
-        wraps_the_article = tally.has_title and 2 * tally.chars > self._tally[self._body].chars
-        if wraps_the_article and element.tag not in ("header", "nav"):
+        if element.tag in HEADINGS or self._wraps_the_article(element, tally):
             return False
+        # An article inside an article is a comment on it.
+        if element.tag == "article" and any(outer.tag == "article" for outer in _path_to_body(element.parent)):
+            return True
         words = _name_words(element)
         if words & _FURNITURE_WORDS or element.tag in _FURNITURE_TAGS:
             return True
@@ -198,23 +207,28 @@ class _Page:
         for inner, outer in zip(path, path[1:]):
             if _marks_content(inner) or (self._tally[inner].has_title and inner.tag != "section"):
                 break
-            for sibling in _children(outer):
+            siblings = _children(outer)
+            is_headed = outer is not self._body and any(sibling.tag == "h1" for sibling in siblings)
+            for sibling in siblings:
                 tally = self._tally.get(sibling)
                 if sibling is inner or not tally or tally.is_dropped or tally.is_feed:
                     continue
-                if self._continues(sibling, inner):
+                if self._continues(sibling, inner, is_headed):
                     parts.add(sibling)
                 elif tally.density >= threshold and self._merit(tally.best) >= PART_SHARE * self._merit(core):
                     parts.add(tally.best)
+                elif tally.has_title and not tally.link_chars:
+                    parts.update(child for child in _children(sibling) if child.tag == "h1")
         return [element for element in self._tally if element in parts]
 
     @staticmethod
-    def _continues(sibling: Element, part: Element) -> bool:
+    def _continues(sibling: Element, part: Element, is_headed: bool) -> bool:
         """Whether the sibling of a part of the article is its title, running text, or another part of the same kind."""
         if sibling.tag not in CONTAINERS:
             return sibling.tag == "h1" or (sibling.tag in BLOCKS and part.parent.tag in ("div", "main", "section"))
         name = part.attributes.get("class")
-        return sibling.tag == part.tag == "section" and sibling.attributes.get("class") == name
+        is_alike = sibling.tag == part.tag and sibling.attributes.get("class") == name
+        return is_alike and (is_headed or part.tag == "section" or bool(_name_words(part) & _ARTICLE_WORDS))
 
     def _is_shown(self, element: Element) -> bool:
         tally = self._tally.get(element)

@@ -28,6 +28,9 @@ LAYOUTS = {
     "unnamed comments": f"<div>{LINKS}</div><div><h1>Title</h1>{BODY}</div><div>{COMMENTS}</div>",
     "wrapped": f"<form><div class='sidebar-left'><div><h1>Title</h1>{BODY}</div><aside>{prose(4, 60)}</aside></form>",
     "interrupted": f"<main><h1>Title</h1>{START}<div class=ad-slot>Buy</div>{LINKS}<p hidden>No{END}</main>",
+    "title in a box": f"<div>{LINKS}</div><div><div><h1>Title</h1></div><div>{BODY}</div></div>",
+    "uneven parts": f"<div><h1>Title</h1>{''.join(f'<div><p>{p}</div>' for p in PARAGRAPHS)}</div><div>{LINKS}</div>",
+    "nested comments": f"<article class=comments-on><h1 id=ad>Title</h1>{BODY}<article>{COMMENTS}</article></article>",
     "loose text": f"<div>{LINKS}</div><div><h1>Title</h1>{'<br><br>'.join(PARAGRAPHS)}</div><div>{prose(4, 9)}</div>",
 }
 
@@ -50,11 +53,12 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<title>No</title><script>var a='</p><p>no'</script><style>p{}</style><!-- no -->a < b", "a < b"),
         ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
         ("<![odd[x]]><p>a&#" + "9" * 5000 + ";b&#000000000065;", "a�bA"),
+        ("<form><div><p>All in a form.</div></form>", "All in a form."),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>Welcome</div><div><h1>Brief</h1><p>A short note.</div><div>Since 2031</div>", "Brief\nA short note."),
         ("<div id=header>Site</div><div class=post-header><h1>Brief</h1></div><p>One.<p>Two.", "Brief\nOne.\nTwo."),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_resolved(page, text):
     assert main_text(page) == text

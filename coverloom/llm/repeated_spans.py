@@ -39,8 +39,6 @@ from coverloom.operators.joins import join_counted, unused_name
 from coverloom.runtime import spread
 
 MIN_LENGTH = 400
-# The most that ``min_length`` may be, so that the segments of one window always fit an index.
-LONGEST_WINDOW = 800
 # An index takes whole anchors until it holds this many bytes. An anchor with more is split.
 SHARD_BYTES = 2**19
 _HASHED_AT_ONCE = 2**15
@@ -57,18 +55,23 @@ def _gram_lengths(min_length: int) -> list[int]:
 
 
 def _places(batches: Iterable[pa.RecordBatch], min_length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """Where the segments of each text lie. A segment has at most ``min_length`` windows."""
+    """Where the segments of each text lie.
+
+    A segment has no more windows than one gram can lie in. Periodic text keeps its anchor for longer, and would
+    otherwise yield a different segment for every length that it has.
+    """
+    n_windows = min_length - gram + 1
     for texts in portions(batches, "content", _HASHED_AT_ONCE):
         data, offsets = concatenated(texts["content"])
         grams = slide(mix(eight_bytes(data)[:-8].copy()), gram, chain, covered=8)
-        anchors = slide(grams, min_length - gram + 1, np.minimum)
+        anchors = slide(grams, n_windows, np.minimum)
 
         firsts = np.union1d(run_starts(anchors), offsets[:-1])
         text = np.searchsorted(offsets, firsts, "right") - 1
         ends = np.minimum(np.append(firsts[1:], len(anchors)), offsets[text + 1] - min_length + 1)
-        n_parts = np.maximum(-((firsts - ends) // min_length), 0)
-        firsts, text = np.repeat(firsts, n_parts) + ranges(0, n_parts) * min_length, np.repeat(text, n_parts)
-        ends = np.minimum(np.repeat(ends, n_parts), firsts + min_length)
+        n_parts = np.maximum(-((firsts - ends) // n_windows), 0)
+        firsts, text = np.repeat(firsts, n_parts) + ranges(0, n_parts) * n_windows, np.repeat(text, n_parts)
+        ends = np.minimum(np.repeat(ends, n_parts), firsts + n_windows)
 
         # Two windows of one segment can be equal only if the anchor stays while its gram leaves the window.
         leaving = np.flatnonzero(grams[: len(anchors) - 1] == anchors[1:])
@@ -182,8 +185,8 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
     A null text is empty, and ``doc_id`` may be null or repeated. Other columns pass through, unless they have the name
     of a new one. An empty table gives no rows. Equal texts and segments are recognised by 128-bit hashes.
     """
-    if not 8 <= min_length <= LONGEST_WINDOW:
-        raise ValueError(f"min_length must be between 8 and {LONGEST_WINDOW}")
+    if not 8 <= min_length <= SHARD_BYTES // 2:
+        raise ValueError(f"min_length must be between 8 and {SHARD_BYTES // 2}")
     content = F.coalesce("text", F.lit("")).cast("binary")
     with scratch(docs.sparkSession, "run-index") as store:
         texts = docs.select(_content_id(content).alias("id"), content.alias("content"))

@@ -68,9 +68,9 @@ def test_the_report_equals_brute_force(spark, tmp_path, small_data_dir, large_be
     ]
     report = contamination_report(spark, write_corpus(tmp_path, rows, items)).collect()
     assert ordered(report) == ordered(brute_force(rows, items))
-    verdicts = {row.doc_id: (row.n_hit, row.n_items, row.contaminated) for row in report}
+    outcomes = {row.doc_id: (row.n_hit, row.n_items, row.contaminated) for row in report}
     expected = [(13, 2, True), (13, 1, False), (0, 0, False), (0, 0, False), (4, 2, True)]
-    assert [verdicts[doc_id] for doc_id in range(1001, 1006)] == expected
+    assert [outcomes[doc_id] for doc_id in range(1001, 1006)] == expected
 
 
 @pytest.mark.parametrize("items, kept_ids", [([(1, prose(1, 20))], [2, 3]), ([], [1, 2, 3])])

@@ -49,7 +49,7 @@ def test_the_model_recovers_the_accuracies_of_simulated_rules():
     assert model.on_bad == pytest.approx(accuracies[BAD], abs=0.02)
 
 
-def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_dir):
+def test_decisions_agree_with_labels_that_the_model_never_saw(spark, data_dir):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
     judged = [row for row in quality_report(spark, data_dir).collect() if row.doc_id in labels and not row.base_failed]
     outcomes = Counter((labels[row.doc_id], row.kept) for row in judged)

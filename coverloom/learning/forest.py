@@ -21,7 +21,7 @@ from coverloom.runtime import in_parallel, local_frame, union_all
 DEPTH_LIMIT = 30
 # A forest is grown as this many groves side by side.
 N_GROVES = 6
-# MLlib holds the trees that it grows on the driver, and a tree has fewer than two nodes per sample. So the trees
+# MLlib holds the trees that it grows in one process, and a tree has fewer than two nodes per sample. So the trees
 # that grow at the same time have at most this many samples between them, or there is just one.
 SAMPLES_IN_GROWING_TREES = 2**25
 # Seeds of groves lie this far apart, since MLlib adds the partition number to them.

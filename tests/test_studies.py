@@ -108,8 +108,8 @@ def test_versions_follow_the_labels(spark, tables, output_dir):
 
 def test_a_rerun_learns_from_corrected_samples(spark, tables, output_dir):
     for names in (CLASSES, CLASSES[::-1]):
-        surveyed = [field_sample(n, names[n % 4], 0.1 * (1 + n % 4)) for n in range(60)]
-        folder = tables(field_samples=surveyed, image_pixels=[image_pixel(0, 0, 0.1)])
+        visited = [field_sample(n, names[n % 4], 0.1 * (1 + n % 4)) for n in range(60)]
+        folder = tables(field_samples=visited, image_pixels=[image_pixel(0, 0, 0.1)])
         assert rows_of(classification.classify_images(spark, folder, output_dir), "class_name") == [(names[0],)]
 
 

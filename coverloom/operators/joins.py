@@ -88,7 +88,7 @@ def join_counted(
     n_salts = F.coalesce(salt, F.lit(1))
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = counted.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*key, salt], how).drop(salt)
+    return salted.join(copies.hint("merge"), [*key, salt], how).drop(salt)
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:

@@ -36,9 +36,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents with findings about them, which name their document in the column ``key``."""
+    """Join documents with findings about them, which name their document in the column ``key``.
+
+    Findings grow with the corpus, so they are never broadcast, however small their files are.
+    """
     key = unused_name("key", docs)
-    return docs.withColumn(key, row_key()).join(findings.withColumnRenamed("key", key), key, how).drop(key)
+    findings = findings.withColumnRenamed("key", key).hint("merge")
+    return docs.withColumn(key, row_key()).join(findings, key, how).drop(key)
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -4,11 +4,12 @@
    signature. A set that shares fewer terms with all others together than the match threshold is linked with nothing.
 2. Terms are ordered by the length of their lists. Two sets that reach the threshold share a term in their prefixes,
    the first few terms of each, so the long lists of boilerplate are hardly ever merged.
-3. The sets are stored in blocks of bounded size, neighbours together. A set visits the blocks that hold a part of its
-   prefix lists; there collisions are counted, and the pairs above the threshold are confirmed on their full sets.
-4. Visits take two passes, so that a large group of copies is not compared pair by pair. First a set visits its own
-   block and the first block of each list, which connects most of a group. Then only the sets outside the largest
-   group of a list visit its other blocks. Every pair on a list is thus either compared or connected already.
+3. The sets are dealt into blocks of bounded size, those on the same lists together. In a task, the lists of a block
+   are merged with those of some visitors, and the pairs above the threshold are confirmed on their full sets.
+4. There are two passes, so that a large group of copies is not compared pair by pair. First each block is joined with
+   itself and with one part of each group that it holds a part of, which connects most of every group. Then only the
+   sets outside the largest group of a list visit its other blocks. Every pair on a list is thus either compared or
+   connected already.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.llm.arrays import portions
@@ -27,10 +27,9 @@ from coverloom.llm.corpus import KEY_TYPE, Store, keyed_texts, row_key, scratch,
 from coverloom.llm.minhash import BlockJoin, SignedSets, Similarity, sign
 from coverloom.operators.components import connected_components
 from coverloom.operators.joins import join_counted, unused_name
-from coverloom.operators.ranking import with_running_totals
 from coverloom.runtime import spread
 
-# A block holds about this many shingles, each set counting for some more. A task gets twice as much in visitors.
+# A block holds about this many shingles, each set counting for some more.
 BLOCK_WEIGHT = 2**19
 SET_WEIGHT = 2**9
 
@@ -42,94 +41,97 @@ def _sign(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator
         yield pa.record_batch({"key": docs["key"], **sign(docs["text"], similarity)})
 
 
-def _members(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The sets that could reach the match threshold, each with its ``prefix``, ``weight`` and ``block``."""
+def _members(docs: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The sets that could reach the match threshold, each with its ``text``, ``prefix`` and ``weight``.
+
+    A set's neighbourhood is named after the lowest set on its prefix lists, ``head``, and fills ``n_parts`` blocks.
+    """
     postings = sets.select("set_id", F.explode("signature").alias("term"))
     lists = store(postings.groupBy("term").agg(F.expr(_N_ROWS), F.min("set_id").alias("head")).where("n_rows > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "term", "head")))
     shared = join_counted(postings, lists, "term", ["set_id"]).groupBy("set_id").agg(rarest_first.alias("lists"))
     n_prefix = F.size("lists") - similarity.min_collisions + 1
-    prefix = F.slice("lists", 1, n_prefix)
-    prefixes = shared.where(n_prefix > 0).select(
-        "set_id", prefix["term"].alias("prefix"), F.array_min(prefix["head"]).alias("neighbour")
+    members = shared.where(n_prefix > 0).withColumn("lists", F.slice("lists", 1, n_prefix)).join(sets, "set_id")
+    described = members.join(keyed_texts(docs).dropDuplicates(["key"]).hint("merge"), "key").selectExpr(
+        "set_id",
+        "text",
+        "signature",
+        "lists.term AS prefix",
+        f"n_shingles + {SET_WEIGHT} AS weight",
+        "array_min(lists.head) AS head",
+        f"ceil(array_max(lists.n_rows) * least(weight / {BLOCK_WEIGHT}, 1)) AS n_parts",
     )
-    members = store(sets.join(prefixes, "set_id").withColumn("weight", F.col("n_shingles") + SET_WEIGHT))
-    ordered = with_running_totals(members, [], ["neighbour", "set_id"], filled=F.col("weight"))
-    return store(ordered.withColumn("block", F.expr(f"(filled - weight) div {BLOCK_WEIGHT}")))
-
-
-def _list_entries(members: DataFrame, store: Store) -> DataFrame:
-    """Each term of each member's prefix, with the ``first_block`` that holds a part of its list."""
-    entries = members.select("set_id", "block", F.explode("prefix").alias("term"))
-    lists = store(entries.groupBy("term").agg(F.expr(_N_ROWS), F.min("block").alias("first_block")))
-    return join_counted(entries, lists, "term", ["set_id"]).drop("n_rows")
-
+    return store(described)
 
-def _remaining_visits(entries: DataFrame, store: Store) -> DataFrame:
-    """Send the sets outside the largest ``group`` of a list to the list's other blocks, a block's sets at a time."""
-    sizes = entries.groupBy("term", "group").count()
-    largest = F.max(F.struct("count", "group"))["group"]
-    lists = sizes.groupBy("term").agg(F.sum("count").alias("n_rows"), largest.alias("largest"))
-    outsiders = join_counted(entries, store(lists), "term", ["set_id"]).where("group != largest")
-    parties = outsiders.groupBy("term", "block").agg(F.collect_list("set_id").alias("party"))
-    parts = entries.select("term", F.col("block").alias("target")).distinct()
-    trips = store(parties).join(store(parts), "term").where("block != target")
-    travellers = F.array_distinct(F.flatten(F.collect_list("party")))
-    return trips.groupBy("block", "target").agg(travellers.alias("party")).selectExpr("explode(party) AS set_id", "target")
 
-
-def _link_block(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    home, visitors = rows.filter(rows["at_home"]), rows.filter(pc.invert(rows["at_home"]))
+def _link_meeting(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    home, visitors = rows.filter(rows["is_host"]), rows.filter(rows["is_visitor"])
     links = []
-    if len(visitors):
+    if len(home):
         join = BlockJoin(SignedSets(home, similarity), SignedSets(visitors, similarity), similarity)
         links = list(join.links(home["group"].to_numpy(), visitors["group"].to_numpy()))
     node, other = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"node": node, "other": other})
 
 
-def _merged_by_visits(
-    groups: DataFrame, visits: DataFrame, contents: DataFrame, similarity: Similarity, store: Store
-) -> DataFrame:
-    """The members' ``groups`` after each visit of a ``set_id`` to a ``target`` block.
+def _links(attendees: DataFrame, similarity: Similarity) -> DataFrame:
+    """The new links between the ``group``s of the hosts and of the visitors of each ``meeting``."""
+    needed = attendees.select("meeting", "is_host", "is_visitor", "group", "text", "signature", "prefix")
+    meetings = spread(needed, "meeting").groupBy("meeting")
+    return meetings.applyInArrow(lambda rows: _link_meeting(rows, similarity), "node bigint, other bigint")
 
-    A block with many visitors is copied to several tasks, each of which takes a slice of them.
-    """
-    visits = store(visits.join(groups.select("set_id", "weight"), "set_id"))
-    if visits.isEmpty():
-        return groups
-    n_slices = F.ceil(F.sum("weight") / (2 * BLOCK_WEIGHT)).alias("n_slices")
-    loads = store(visits.groupBy("target").agg(F.expr(_N_ROWS), n_slices))
-    visitors = join_counted(visits, loads, "target", ["set_id"]).selectExpr(
-        "set_id", "target", "false AS at_home", "array(pmod(set_id, n_slices)) AS slices", "n_slices"
+
+def _block(part: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("head", part), F.lit(n_blocks))
+
+
+def _first_meetings(members: DataFrame, n_blocks: int) -> DataFrame:
+    """Each block meets itself, and the first part of a neighbourhood visits the blocks of its other parts."""
+    all_parts = F.transform(F.sequence(F.lit(0), F.col("n_parts") - 1), lambda part: _block(part, n_blocks))
+    blocks = F.when(F.col("part") == 0, F.array_distinct(all_parts)).otherwise(F.array("block"))
+    attendees = members.withColumn("meeting", F.explode(blocks))
+    return attendees.selectExpr("*", "meeting = block AS is_host", "true AS is_visitor", "set_id AS group")
+
+
+def _remaining_meetings(members: DataFrame, n_blocks: int, store: Store) -> DataFrame:
+    """The sets outside the largest ``group`` of a list visit the sets on that list in each other block."""
+    entries = members.select("set_id", "group", "block", F.explode("prefix").alias("term"))
+    blocks = F.min("block").alias("low"), F.max("block").alias("high")
+    lists = entries.groupBy("term", "group").agg(F.expr(_N_ROWS), *blocks).groupBy("term").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.max(F.struct("n_rows", "group"))["group"].alias("largest"),
+        F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
     )
-    hosts = groups.join(loads, F.expr("block = target")).selectExpr("set_id", "target", "true AS at_home", "n_slices")
-    tickets = visitors.unionByName(hosts, allowMissingColumns=True).join(groups.select("set_id", "group"), "set_id")
-    slices = F.explode(F.coalesce("slices", F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    meetings = tickets.join(contents, "set_id").withColumn("slice", slices).drop("slices", "n_slices")
-    tasks = spread(meetings, "target", "slice").groupBy("target", "slice")
-    links = store(tasks.applyInArrow(lambda rows: _link_block(rows, similarity), "node bigint, other bigint"))
-
-    merged = store(connected_components(links, []).withColumnRenamed("node", "group"))
-    sized = store(merged.join(groups.groupBy("group").agg(F.expr(_N_ROWS)), "group"))
-    renamed = join_counted(groups, sized, "group", ["set_id"], "left")
-    return store(renamed.withColumn("group", F.coalesce("component", "group")).select(groups.columns))
-
-
-def _group_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The ``group`` of each ``set_id`` that might be linked. A group is named after one of its sets."""
-    members = _members(sets.select("set_id", "key", "n_shingles", "signature"), similarity, store)
-    contents = keyed_texts(docs).join(members, "key").select("set_id", "signature", "prefix", "text")
-    contents = store(contents.dropDuplicates(["set_id"]))
-    later = store(_list_entries(members, store).where("block != first_block"))
-
-    groups = members.selectExpr("set_id", "block", "weight", "set_id AS group")
-    visits = members.selectExpr("set_id", "block AS target").union(later.select("set_id", "first_block").distinct())
-    groups = _merged_by_visits(groups, visits, contents, similarity, store)
-    if not later.isEmpty():
-        visits = _remaining_visits(store(later.join(groups.select("set_id", "group"), "set_id")), store)
-        groups = _merged_by_visits(groups, visits, contents, similarity, store)
-    return groups.select("set_id", "group")
+    on_open_lists = join_counted(entries, store(lists.where("is_open")), "term", ["set_id"])
+    member = F.struct("set_id", "group")
+    outsiders = F.collect_list(F.when(F.col("group") != F.col("largest"), member)).alias("visitors")
+    parts = store(on_open_lists.groupBy("term", "block").agg(outsiders, F.collect_list(member).alias("hosts")))
+
+    leaving = parts.where("size(visitors) > 0").selectExpr("term", "block AS origin", "visitors")
+    trips = leaving.join(parts.drop("visitors"), "term").where("origin != block")
+    parties = [F.array_distinct(F.flatten(F.collect_set(role))) for role in ("hosts", "visitors")]
+    meetings = trips.groupBy(F.expr(f"origin * {n_blocks} + block AS meeting")).agg(F.array(*parties).alias("parties"))
+    by_role = meetings.select("meeting", F.posexplode("parties").alias("role", "party"))
+    return by_role.selectExpr("meeting", "role = 0 AS is_host", "role = 1 AS is_visitor", "inline(party)")
+
+
+def _with_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``group`` that the links connect each set with. It is named after one of its sets."""
+    grouped = sets.join(connected_components(links, []).withColumnRenamed("node", "set_id"), "set_id", "left")
+    return grouped.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+
+
+def _link_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Enough links between ``set_id``s to connect every group."""
+    members = _members(docs, sets, similarity, store)
+    n_blocks = (members.agg(F.sum("weight")).first()[0] or 0) // BLOCK_WEIGHT + 1
+    part = F.pmod("set_id", "n_parts")
+    members = members.withColumns({"part": part, "block": _block(part, n_blocks)})
+    links = store(_links(_first_meetings(members, n_blocks), similarity))
+
+    grouped = store(_with_groups(members.select("set_id", "block", "prefix"), links))
+    attendees = _remaining_meetings(grouped, n_blocks, store).join(members, "set_id")
+    return links.union(store(_links(attendees, similarity)))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -148,11 +150,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         shared = [F.first(name).alias(name) for name in ("n_shingles", "signature")]
         sets = store(worded.groupBy("set_id").agg(F.expr(_N_ROWS), lowest_key.alias("key"), *shared))
 
-        grouped = sets.join(_group_sets(docs, sets, similarity, store), "set_id", "left")
-        grouped = store(grouped.selectExpr("set_id", "key", "n_rows AS n_docs", "coalesce(group, set_id) AS group"))
-        firsts = store(grouped.groupBy("group").agg(F.expr(_N_ROWS), lowest_key.alias("first")))
-        by_set = join_counted(grouped, firsts, "group", ["set_id"]).selectExpr("set_id", "first", "n_docs AS n_rows")
-        linked = join_counted(worded, store(by_set), "set_id", ["key"]).select("key", "n_shingles", "first")
+        grouped = store(_with_groups(sets.select("set_id", "key", "n_rows"), _link_sets(docs, sets, similarity, store)))
+        groups = store(grouped.groupBy("group").agg(F.sum("n_rows").alias("n_rows"), lowest_key.alias("first")))
+        linked = join_counted(worded.drop("signature"), grouped.drop("key"), "set_id", ["key"]).drop("n_rows")
+        linked = join_counted(linked, groups, "group", ["key"]).select("key", "n_shingles", "first")
         alone = signed.where("n_shingles = 0").selectExpr("key", "n_shingles", "key AS first")
         return stored(linked.unionByName(alone), "near-duplicates")
 
@@ -161,4 +162,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of ``docs`` for each group of ``group_near_duplicates``, unchanged, even if that row is repeated."""
     key = unused_name("key", docs)
     copies = group_near_duplicates(docs, similarity).where("key != first").select(F.col("key").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(copies.distinct(), key, "anti").drop(key)
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(copies.distinct().hint("merge"), key, "anti").drop(key)

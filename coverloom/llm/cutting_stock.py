@@ -7,6 +7,8 @@ depends on the sequence length and not on the corpus.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -151,3 +153,32 @@ def plan_cuts(histogram: Mapping[int, int], capacity: int) -> CuttingPlan:
             demand[lengths] -= times * counts
             uses.append((pattern, times))
     return CuttingPlan([*uses, *_first_fit(demand)], float(bound))
+
+
+def plan_with_splits(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[CuttingPlan, dict[int, Pattern]]:
+    """A plan with little padding, and the parts into which the pieces of some lengths have to be split for it.
+
+    No pattern helps if, say, all pieces are a little over half the capacity. So as long as padding costs more than
+    the share ``max_padding`` of the sequences, the longest uneven length of each loose pattern is split. Its first
+    part is an even one: a half, a quarter, an eighth and so on of the capacity. Those fill sequences exactly if the
+    capacity is a power of two; for another capacity some more padding may remain.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
+    min_fill = (1 - max_padding) * capacity
+    affordable = math.ceil(sum(length * n for length, n in histogram.items()) / min_fill)
+    even = {capacity >> halvings for halvings in range(capacity.bit_length())}
+    demand, parts = Counter(histogram), {length: (length,) for length in histogram}
+    while (plan := plan_cuts(+demand, capacity)).n_sequences > affordable:
+        loose = (set(pattern) - even for pattern, _ in plan.uses if sum(pattern) < min_fill)
+        if not (awkward := {max(lengths) for lengths in loose if lengths}):
+            break
+        for length, (*settled, rest) in parts.items():
+            if rest in awkward:
+                head = max(size for size in even if size < rest)
+                parts[length] = (*settled, head, rest - head)
+                for part, change in ((rest, -1), (head, 1), (rest - head, 1)):
+                    demand[part] += change * histogram[length]
+    return plan, {length: own for length, own in parts.items() if len(own) > 1}

@@ -17,7 +17,7 @@ from coverloom.llm.line_chunks import remove_repeated_chunks
 from coverloom.llm.main_text import extract_main_text
 from coverloom.llm.minhash import Similarity
 from coverloom.llm.near_duplicates import group_near_duplicates
-from coverloom.llm.packing import ID_TYPE, SEQUENCE_LENGTH, cut_into_pieces, place_pieces
+from coverloom.llm.packing import ID_TYPE, MAX_PADDING, SEQUENCE_LENGTH, place_pieces
 from coverloom.llm.quality import score_quality
 from coverloom.llm.repeated_spans import MIN_LENGTH, remove_repeated_spans
 from coverloom.llm.secret_scan import BASE_KINDS, scan_secrets
@@ -123,19 +123,27 @@ def contamination_report(
 
 
 def packing_manifest(
-    docs: DataFrame, sequence_length: int = SEQUENCE_LENGTH, tokenizer_file: str | None = None
+    docs: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    tokenizer_file: str | None = None,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, sequence_length, tokenizer_file=tokenizer_file)
-    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(checked, sequence_length)
+    return place_pieces(
+        docs, sequence_length, tokenizer_file=tokenizer_file, max_padding=max_padding, condense=F.crc32
+    ).selectExpr("doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def sequence_packing(
-    spark: SparkSession, data_dir: str, *, sequence_length: int = SEQUENCE_LENGTH, tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sequence_length: int = SEQUENCE_LENGTH,
+    tokenizer_file: str | None = None,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Assign the tokens of all documents to training sequences with little padding, and list every piece."""
-    return packing_manifest(read_corpus(spark, data_dir), sequence_length, tokenizer_file)
+    return packing_manifest(read_corpus(spark, data_dir), sequence_length, tokenizer_file, max_padding)
 
 
 def _checksums(documents: pa.Array) -> pa.Array:

@@ -1,29 +1,31 @@
 """Packing documents into training sequences of fixed length, with few cuts and little padding.
 
-A document is cut only where it exceeds a sequence. A histogram of the pieces' lengths is all that leaves the
-executors; ``cutting_stock`` turns it into patterns, and the n-th piece of a length takes the n-th slot of that length.
+A document is cut where it exceeds a sequence, and elsewhere only if its length cannot be packed tightly. A histogram
+of the pieces' lengths is all that leaves the executors; ``cutting_stock`` turns it into patterns, and the n-th piece
+of a length takes the n-th slot of that length.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverloom.llm.arrays import cut_at, offsets_of, ranges
-from coverloom.llm.corpus import scratch, with_fields
-from coverloom.llm.cutting_stock import CuttingPlan, plan_cuts
+from coverloom.llm.corpus import scratch
+from coverloom.llm.cutting_stock import CuttingPlan, Pattern, plan_with_splits
 from coverloom.llm.tokens import encode_batches, read_vocabulary
-from coverloom.operators.joins import unused_name
 from coverloom.operators.ranking import with_running_totals
 from coverloom.runtime import local_frame
 
 SEQUENCE_LENGTH = 1024
+# The share of padding above which documents that would fit a sequence are cut as well.
+MAX_PADDING = 0.01
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -32,28 +34,26 @@ _SLOTS = (
 )
 
 
-def _cut(batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int, splits: Mapping[int, Pattern]
+) -> Iterator[pa.RecordBatch]:
+    """Cut each document into full sequences and a shorter rest, and the rest into the parts that ``splits`` lists."""
+    parts_by_length = pa.array([splits.get(length, (length,)) for length in range(capacity + 1)], pa.list_(pa.int64()))
     for docs, ids, offsets in encode_batches(batches, vocabulary, end_id):
         doc_tokens = np.diff(offsets)
         n_pieces = -(-doc_tokens // capacity)
-        doc, start = np.repeat(np.arange(len(docs)), n_pieces), ranges(0, n_pieces) * capacity
-        length = np.minimum(doc_tokens[doc] - start, capacity)
-        piece_ids = cut_at(ids.astype(ID_TYPE), offsets_of(length) * ID_TYPE.itemsize)
-        columns = [docs["doc_id"].take(doc), start, length, doc_tokens[doc], piece_ids]
-        yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
-
-
-def cut_into_pieces(
-    docs: DataFrame, sequence_length: int = SEQUENCE_LENGTH, end_id: int = 0, tokenizer_file: str | None = None
-) -> DataFrame:
-    """Encode each ``text``, append ``end_id``, and cut the ids into full sequences and one shorter rest.
-
-    A piece has ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` ids of its document, and its ``ids``
-    as little-endian 32-bit numbers. A null or empty text is one piece with the end id. Every row is cut, also one
-    with a null or repeated ``doc_id``. Other columns are ignored.
-    """
-    cut = partial(_cut, vocabulary=read_vocabulary(tokenizer_file), end_id=end_id, capacity=sequence_length)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
+        doc = np.repeat(np.arange(len(docs)), n_pieces)
+        parts = parts_by_length.take(np.minimum(doc_tokens[doc] - ranges(0, n_pieces) * capacity, capacity))
+        doc, length = np.repeat(doc, parts.value_lengths()), parts.flatten().to_numpy()
+        bounds = offsets_of(length)
+        columns = {
+            "doc_id": docs["doc_id"].take(doc),
+            "start": bounds[:-1] - offsets[doc],
+            "length": length,
+            "doc_tokens": doc_tokens[doc],
+            "ids": cut_at(ids.astype(ID_TYPE), bounds * ID_TYPE.itemsize),
+        }
+        yield pa.record_batch(columns)
 
 
 def _slots(plan: CuttingPlan) -> Iterator[tuple]:
@@ -68,38 +68,61 @@ def _slots(plan: CuttingPlan) -> Iterator[tuple]:
         first_sequence += times
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Give each piece a ``sequence_id``, counted from 0, and an ``offset`` there, without gaps.
+def place_pieces(
+    docs: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    tokenizer_file: str | None = None,
+    max_padding: float = MAX_PADDING,
+    condense: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Encode each ``text``, append ``end_id``, cut the ids into pieces, and give each piece its place.
+
+    A piece has ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` ids of its document, its ``ids`` as
+    little-endian 32-bit numbers, a ``sequence_id`` counted from 0, and an ``offset`` there, without gaps. A caller
+    that needs only a digest of the ids passes ``condense``, which replaces them before anything is stored. The texts
+    are encoded a second time if it turns out that further cuts are needed to get down to ``max_padding``.
 
-    Pieces of one ``length`` are ranked by ``doc_id``, ``start`` and then content, so the result does not depend on
-    partitioning. All columns are carried along, but for older ones of the two new names. No pieces give no rows.
+    A null or empty text is one piece with the end id. Every row is packed, also a repeated one or one with a null
+    ``doc_id``. Pieces of one length are ranked by ``doc_id``, ``start`` and then content, so the result does not depend
+    on partitioning. Other columns are ignored, and an empty table gives no rows.
     """
-    spark = pieces.sparkSession
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("bigint"), "text")
+    cut = partial(_cut, vocabulary=read_vocabulary(tokenizer_file), end_id=end_id, capacity=sequence_length)
+
+    def cut_into_pieces(splits: Mapping[int, Pattern]) -> DataFrame:
+        return texts.mapInArrow(partial(cut, splits=splits), _PIECES).withColumn("ids", condense(F.col("ids")))
+
     with scratch(spark, "pieces") as store:
-        table = store(pieces.select("length", "doc_id", "start", F.struct("*").alias("piece")))
-        plan = plan_cuts(dict(table.groupBy("length").count().collect()), sequence_length)
-        table = table.withColumn("content", F.xxhash64("piece"))
-        ranked = with_running_totals(table, ["length"], ["doc_id", "start", "content"], place=F.lit(1))
+        pieces = store(cut_into_pieces({}))
+        plan, splits = plan_with_splits(dict(pieces.groupBy("length").count().collect()), sequence_length, max_padding)
+        if splits:
+            pieces = store(cut_into_pieces(splits))
+        hashed = pieces.withColumn("content", F.xxhash64("doc_tokens", "ids"))
+        ranked = with_running_totals(hashed, ["length"], ["doc_id", "start", "content"], place=F.lit(1))
 
     # The number of patterns, and so of slots, is bounded by the sequence length.
     slots = F.broadcast(local_frame(spark, _slots(plan), _SLOTS))
-    slotted = ranked.join(slots, F.expr("length = slot_length AND place > first_rank AND place <= end_rank"))
-    position = F.struct(
-        F.expr("first_sequence + (place - 1 - first_rank) div per_sequence").alias("sequence_id"),
-        F.expr("first_offset + (place - 1 - first_rank) % per_sequence * length").alias("offset"),
+    return ranked.join(slots, F.expr("length = slot_length AND place > first_rank AND place <= end_rank")).selectExpr(
+        *pieces.columns,
+        "first_sequence + (place - 1 - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (place - 1 - first_rank) % per_sequence * length AS offset",
     )
-    name = unused_name("position", pieces)
-    return with_fields(slotted.select("piece.*", position.alias(name)), F.col(name)).drop(name)
 
 
 def pack_sequences(
-    docs: DataFrame, sequence_length: int = SEQUENCE_LENGTH, end_id: int = 0, tokenizer_file: str | None = None
+    docs: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    end_id: int = 0,
+    tokenizer_file: str | None = None,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, the ``ids`` padded with ``end_id``, and its ``pieces``.
 
-    The pieces' offsets tell a trainer where attention must not cross from one document into the next.
+    The pieces are those of ``place_pieces``. Their offsets tell a trainer where attention must not cross from one
+    document into the next.
     """
-    placed = place_pieces(cut_into_pieces(docs, sequence_length, end_id, tokenizer_file), sequence_length)
+    placed = place_pieces(docs, sequence_length, end_id, tokenizer_file, max_padding)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

@@ -1,3 +1,4 @@
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from coverloom.errors import MissingInputError
 from coverloom.llm import tokens
-from coverloom.llm.cutting_stock import plan_cuts
+from coverloom.llm.cutting_stock import plan_cuts, plan_with_splits
 from coverloom.llm.jobs import sequence_packing, token_file_export
 from coverloom.llm.packing import pack_sequences
 from coverloom.llm.token_files import OrcLayout, read_token_files, write_token_files
@@ -71,6 +72,45 @@ def test_generated_patterns_beat_first_fit():
     assert plan.n_sequences <= 9001
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 64), st.integers(1, 50) | st.integers(1, 10**9), max_size=12))
+def test_splitting_keeps_the_padding_small_for_any_lengths(histogram):
+    plan, splits = plan_with_splits(histogram, 64, 0.01)
+    needed, covered = Counter(), Counter()
+    for length, n in histogram.items():
+        for part in splits.get(length, [length]):
+            needed[part] += n
+    for pattern, times in plan.uses:
+        for part in pattern:
+            covered[part] += times
+    assert covered == needed
+    assert all(sum(parts) == length and min(parts) > 0 for length, parts in splits.items())
+    assert plan.n_sequences <= math.ceil(sum(length * n for length, n in histogram.items()) / (0.99 * 64)) + 1
+
+
+def test_only_lengths_that_pack_badly_are_split():
+    assert plan_with_splits({600: 1000, 424: 1000}, 1024, 0.01)[1] == {}
+    assert plan_with_splits({600: 1}, 1024, 0.01)[1] == {}
+    assert plan_with_splits({600: 1000}, 1024, 0.5)[1] == {}
+    assert plan_with_splits({600: 1000, 1020: 1000}, 1024, 0.01)[1] == {600: (512, 88)}
+
+
+def test_copies_of_a_text_of_over_half_a_sequence_are_packed_tightly(spark, encode):
+    texts = {doc_id: " one two three" * 180 for doc_id in range(60)} | {60: prose(60, 900), 61: None}
+    sequences = pack_sequences(spark.createDataFrame(table_of(list(texts.items())))).collect()
+    pieces = sorted(
+        (piece.doc_id, piece.start, np.frombuffer(sequence.ids, "<u4")[piece.offset :][: piece.length].tolist())
+        for sequence in sequences
+        for piece in sequence.pieces
+    )
+    restored = defaultdict(list)
+    for doc_id, start, ids in pieces:
+        assert start == len(restored[doc_id])
+        restored[doc_id] += ids
+    assert restored == {doc_id: [*encode(text), 0] for doc_id, text in texts.items()}
+    assert len(sequences) <= math.ceil(sum(map(len, restored.values())) / (0.99 * 1024))
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tmp_path, small_data_dir, encode):
     rows = [*sample_rows(small_data_dir), *odd_rows(), (1001, " a" * 1023), (1002, " a" * 1024)]
     pieces = sequence_packing(spark, write_corpus(tmp_path, rows)).collect()

@@ -52,16 +52,18 @@ def _members(docs: DataFrame, sets: DataFrame, similarity: Similarity, store: St
     shared = join_counted(postings, lists, "term", ["set_id"]).groupBy("set_id").agg(rarest_first.alias("lists"))
     n_prefix = F.size("lists") - similarity.min_collisions + 1
     members = shared.where(n_prefix > 0).withColumn("lists", F.slice("lists", 1, n_prefix)).join(sets, "set_id")
-    described = members.join(keyed_texts(docs).dropDuplicates(["key"]).hint("merge"), "key").selectExpr(
+    described = members.selectExpr(
+        "key",
         "set_id",
-        "text",
         "signature",
         "lists.term AS prefix",
         f"n_shingles + {SET_WEIGHT} AS weight",
         "array_min(lists.head) AS head",
         f"ceil(array_max(lists.n_rows) * least(weight / {BLOCK_WEIGHT}, 1)) AS n_parts",
     )
-    return store(described)
+    # Storing the members first frees the shuffled postings before the texts are shuffled.
+    texts = keyed_texts(docs).dropDuplicates(["key"])
+    return store(store(described).join(texts.hint("merge"), "key").drop("key"))
 
 
 def _link_meeting(rows: pa.Table, similarity: Similarity) -> pa.Table:

@@ -1,9 +1,10 @@
 """Finding licences in texts by the Dice coefficient over word bigrams, in DataFrame functions only.
 
-A licence is mostly a small part of a text, so passages are compared: sentences, runs of lines, runs of paragraphs and
-the whole text. Two bounds spare most comparisons without losing a match. A passage of ``a`` bigrams reaches the
-coefficient ``t`` with a template of ``b`` only if ``a / b`` lies between ``t / (2 - t)`` and its inverse. And it then
-shares at least that part of the template's bigrams, so it holds one of any few words that cover the rest.
+A licence is mostly a small part of a text, so passages are compared: all runs of sentences, of any length. A line break
+also ends a sentence, so runs of lines, runs of paragraphs and the whole text are among them. Two bounds spare most
+comparisons without losing a match. A passage of ``a`` bigrams reaches the coefficient ``t`` with a template of ``b``
+only if ``a / b`` lies between ``t / (2 - t)`` and its inverse. And it then shares at least that part of the template's
+bigrams, as does any text around it, so it holds one of any few words that cover the rest.
 """
 
 from __future__ import annotations
@@ -22,14 +23,12 @@ from coverloom.llm.corpus import let
 from coverloom.llm.licence_templates import TEMPLATES
 
 MIN_DICE = 0.8
-# The most lines, or paragraphs, that one licence inside a longer text may be spread over.
-RUN_LENGTH = 6
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?|])\s+|\n"
-# A line without letters or digits, such as a bare comment mark, also ends a paragraph.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _TEMPLATES_TYPE = "array<struct<licence: string, bigrams: array<string>>>"
+_RUNS_TYPE = "struct<last_word: string, bigrams: array<string>, sizes: array<int>>"
+_SCAN_TYPE = f"struct<runs: {_RUNS_TYPE}, found: array<struct<dice: double, licence: string>>>"
 # Words that would make poor cues because nearly every English text has them.
 _EVERYDAY_WORDS = frozenset(
     "a all an and any are as at be but by can do for from if in is it no not of on or so that the this to under was "
@@ -71,24 +70,44 @@ def _constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _runs(text: Column, separator: str, run_length: int, cues: Column) -> Column:
-    """The words of every run of up to ``run_length`` consecutive parts of the text, of which one has a cue."""
+def _sentences(text: Column) -> Column:
+    """The words of each sentence that has any."""
+    return F.filter(F.transform(F.split(text, _SENTENCE_BREAK), _words), lambda words: F.size(words) > 0)
 
-    def runs(parts: Column, has_cue: Column) -> Column:
-        def starting_at(_: Column, i: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(run_length), F.size(parts) - i))
-            cued = F.filter(lengths, lambda n: F.array_max(F.slice(has_cue, i + 1, n)))
-            return F.transform(cued, lambda n: F.flatten(F.slice(parts, i + 1, n)))
 
-        return F.flatten(F.transform(parts, starting_at))
+def _within_reach(bigrams: Column, templates: Column, min_ratio: float) -> Column:
+    """The templates of which ``bigrams`` hold enough for some part of them to match."""
 
-    worded = F.filter(F.transform(F.split(text, separator), _words), lambda words: F.size(words) > 0)
-    return let(
-        worded,
-        lambda parts: let(
-            F.transform(parts, lambda words: F.arrays_overlap(words, cues)), lambda has_cue: runs(parts, has_cue)
-        ),
-    )
+    def is_held(template: Column) -> Column:
+        needed = F.size(template["bigrams"]) * (min_ratio - _SLACK)
+        return (F.size(bigrams) >= needed) & (F.size(F.array_intersect(bigrams, template["bigrams"])) >= needed)
+
+    return F.filter(templates, is_held)
+
+
+def _extended(runs: Column, words: Column, max_size: Column) -> Column:
+    """The runs that end with the sentence ``words``, from the ``runs`` that end just before it.
+
+    Runs with one end hold one another, so they share a list of distinct ``bigrams``, latest sentence first, of which
+    each is the beginning up to one of the ``sizes``. A run ends once it has outgrown ``max_size``. Runs of one size are
+    equal and kept once, so the work per sentence is bounded even in a text that only repeats itself.
+    """
+
+    def extend(own: Column, added: Column) -> Column:
+        def grown(places: Column) -> Column:
+            return F.transform(runs["sizes"], lambda n: n + F.size(added) - F.size(F.filter(places, lambda i: i <= n)))
+
+        def runs_of(sizes: Column) -> Column:
+            bigrams = F.slice(F.array_union(added, runs["bigrams"]), 1, F.coalesce(F.array_max(sizes), F.lit(0)))
+            return F.struct(F.element_at(words, -1).alias("last_word"), bigrams.alias("bigrams"), sizes.alias("sizes"))
+
+        recurring = F.array_intersect(runs["bigrams"], added)
+        places = F.transform(recurring, lambda bigram: F.array_position(runs["bigrams"], bigram))
+        sizes = F.array_union(F.array(F.size(own)), let(places, grown))
+        return let(F.filter(sizes, lambda n: n <= max_size), runs_of)
+
+    across_the_break = F.array(F.concat_ws(" ", runs["last_word"], words[0]))
+    return let(_bigrams(words), lambda own: let(F.array_union(own, across_the_break), lambda added: extend(own, added)))
 
 
 def _best_match(bigrams: Column, templates: Column, min_ratio: float) -> Column:
@@ -113,11 +132,34 @@ def _best_per_licence(matches: Column) -> Column:
     return let(F.sort_array(matches, asc=False), lambda ranked: firsts(ranked, ranked["licence"]))
 
 
+def _licences_in_runs(sentences: Column, templates: Column, min_dice: float, min_ratio: float) -> Column:
+    """The best match of each licence over all runs of the sentences, in one pass."""
+
+    def compared(runs: Column, found: Column) -> Column:
+        def with_matches(near: Column) -> Column:
+            passages = F.transform(runs["sizes"], lambda n: F.slice(runs["bigrams"], 1, n))
+            closest = F.transform(passages, lambda own: _best_match(own, near, min_ratio))
+            matches = F.filter(closest, lambda match: match["dice"] >= min_dice)
+            return F.when(F.size(near) > 0, _best_per_licence(F.concat(found, matches))).otherwise(found)
+
+        best = let(_within_reach(runs["bigrams"], templates, min_ratio), with_matches)
+        return F.struct(runs.alias("runs"), best.alias("found"))
+
+    def scanned(max_size: Column) -> Column:
+        def step(scan: Column, words: Column) -> Column:
+            return let(_extended(scan["runs"], words, max_size), lambda runs: compared(runs, scan["found"]))
+
+        start = _constant({"runs": {"bigrams": [], "sizes": []}, "found": []}, _SCAN_TYPE)
+        return F.aggregate(sentences, start, step)["found"]
+
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template["bigrams"])))
+    return let(F.ceil(largest / min_ratio), scanned)
+
+
 def scan_licences(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_dice: float = MIN_DICE,
-    run_length: int = RUN_LENGTH,
 ) -> DataFrame:
     """``docs`` with their ``licences``: each ``licence`` found with its highest ``dice``, best first.
 
@@ -133,17 +175,14 @@ def scan_licences(
     cues = _constant(_cue_words(pairs, min_ratio), "array<string>")
     listed = [{"licence": name, "bigrams": list(map(" ".join, own))} for (name, _), own in zip(templates, pairs)]
     known = _constant(listed, _TEMPLATES_TYPE)
+    all_known = _constant(sorted({bigram for template in listed for bigram in template["bigrams"]}), "array<string>")
 
     def licences(text: Column, words: Column) -> Column:
-        passages = F.concat(
-            _runs(text, _SENTENCE_BREAK, 1, cues),
-            _runs(text, "\n", run_length, cues),
-            _runs(text, _PARAGRAPH_BREAK, run_length, cues),
-            F.array(words),
-        )
-        matches = F.transform(F.transform(passages, _bigrams), lambda own: _best_match(own, known, min_ratio))
-        found = _best_per_licence(F.filter(matches, lambda match: match["dice"] >= min_dice))
-        return F.when(F.arrays_overlap(words, cues), found).otherwise(F.array())
+        def among(near: Column) -> Column:
+            return F.when(F.size(near) > 0, _licences_in_runs(_sentences(text), near, min_dice, min_ratio))
+
+        near = let(F.array_intersect(_bigrams(words), all_known), lambda held: _within_reach(held, known, min_ratio))
+        return F.coalesce(F.when(F.arrays_overlap(words, cues), let(near, among)), F.array())
 
     found = let(_normalised(F.col("text")), lambda text: let(_words(text), lambda words: licences(text, words)))
     return docs.withColumn("licences", found)

@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -52,6 +52,52 @@ def test_pruning_loses_no_match_of_brute_force(spark):
     assert scanned(spark, texts) == expected
 
 
+def test_a_licence_is_found_over_any_number_of_lines_sentences_or_paragraphs(spark):
+    before, after = (". ".join(prose((side, i), 15) for i in range(30)) + "." for side in range(2))
+    layouts = [(80, "\n"), (72, "\n"), (30, "\n"), (60, "\n\n"), (80, " ")]
+
+    def laid_out(wording, width, separator):
+        lines = (line for part in (before, wording, after) for line in textwrap.wrap(part, width))
+        return separator.join(lines)
+
+    texts = [laid_out(wording, *layout) for _, wording in TEMPLATES[:4] for layout in layouts]
+    assert scanned(spark, texts) == [{licence: 1.0} for licence, _ in TEMPLATES[:4] for _ in layouts]
+
+
+def test_runs_give_the_matches_of_brute_force(spark):
+    draw, known = random.Random(2), [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
+
+    # Licences broken up by repeats and stray words, made up for the test.
+    def pieces(wording):
+        for line in textwrap.wrap(" ".join(re.findall(r"[^\W_]+", wording)), draw.randint(20, 90)):
+            yield from [line] * draw.choice([1, 1, 1, 2])
+            if draw.random() < 0.2:
+                yield prose(draw.random(), draw.choice([1, 1, 4, 25]))
+
+    def brute_force(parts):
+        found = {}
+        for start, end in combinations(range(len(parts) + 1), 2):
+            own = bigrams(" ".join(parts[start:end]))
+            dice, licence = max((2 * len(own & theirs) / (len(own) + len(theirs)), name) for name, theirs in known)
+            if dice >= found.get(licence, 0.8):
+                found[licence] = dice
+        return found
+
+    docs = [[*pieces(wording), *pieces(draw.choice(TEMPLATES)[1])] for _, wording in TEMPLATES[:6] * 3 + TEMPLATES]
+    texts = ["".join(part + draw.choice(["\n", ". ", "\n\n"]) for part in parts) for parts in docs]
+    expected = list(map(brute_force, docs))
+    assert sum(map(bool, expected)) > 50
+    assert scanned(spark, texts) == expected
+
+
+def test_repeated_lines_do_not_end_a_run(spark):
+    lines = textwrap.wrap(MIT, 80)
+    stretched = "\n".join([*lines[:7], *["and so on"] * 10_000, *lines[7:]])
+    own, theirs = bigrams(stretched), bigrams(MIT)
+    dice = 2 * len(own & theirs) / (len(own) + len(theirs))
+    assert scanned(spark, [f"{prose(1, 300)}\n{stretched}\n{prose(2, 300)}"]) == [{"MIT": dice}]
+
+
 def test_odd_rows_have_no_licence(spark):
     rows = scan_licences(spark.createDataFrame(table_of(odd_rows()))).collect()
     assert [row.licences for row in rows] == [[]] * len(odd_rows())

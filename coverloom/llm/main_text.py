@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 from coverloom.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Element, parse
 
-# A further part of the article needs this share of the core's density sum.
-PART_SHARE = 0.4
 # A list or container inside the article is a menu if more than this share of its text is linked.
 MENU_LINK_SHARE = 0.6
 # The factor by which a container is preferred if it is, or lies in, one that the page marks as its main content.
@@ -215,11 +214,29 @@ class _Page:
                     continue
                 if self._continues(sibling, inner, is_headed):
                     parts.add(sibling)
-                elif tally.density >= threshold and self._merit(tally.best) >= PART_SHARE * self._merit(core):
-                    parts.add(tally.best)
-                elif tally.has_title and not tally.link_chars:
+                    continue
+                parts.update(self._dense_parts(sibling, threshold))
+                if tally.has_title and not tally.link_chars:
                     parts.update(child for child in _children(sibling) if child.tag == "h1")
-        return [element for element in self._tally if element in parts]
+        return [part for part in self._tally if part in parts and parts.isdisjoint(_path_to_body(part.parent))]
+
+    def _dense_parts(self, sibling: Element, threshold: float) -> Iterator[Element]:
+        """Descend while the threshold is reached, taking each element's best container, or a block that has none."""
+        parts, pending = set(), [sibling]
+        while pending:
+            element = pending.pop()
+            tally = self._tally.get(element)
+            if not tally or tally.is_dropped or tally.is_feed or tally.density < threshold:
+                continue
+            part = tally.best or (element if element.tag in BLOCKS else None)
+            if part:
+                parts.add(part)
+            if part is not element:
+                pending += _children(element)
+        for part in parts:
+            around = takewhile(lambda outer: outer is not sibling, _path_to_body(part))
+            if not any(self._tally[outer].is_feed for outer in around):
+                yield part
 
     @staticmethod
     def _continues(sibling: Element, part: Element, is_headed: bool) -> bool:

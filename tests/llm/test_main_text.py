@@ -46,6 +46,27 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize(
+    "intro",
+    [
+        "<div class=intro><p>{}<p>{}</div>",
+        "<div><div><p>{}</div><div><p>{}</div></div>",
+        "<div><p>{}</p><div><p>{}</div></div>",
+        "<p>{}</p><p>{}</p>",
+    ],
+)
+def test_a_small_part_that_reaches_the_threshold_is_kept(intro):
+    lead = [prose(5, 40), prose(6, 45)]
+    page = f"<div>{LINKS}</div><h1>Title</h1>{intro.format(*lead)}<div class=content>{BODY * 3}</div><div>Since 2031"
+    assert main_text(page).split("\n") == ["Title", *lead, *PARAGRAPHS * 3]
+
+
+def test_every_dense_container_of_a_sibling_is_kept_but_no_feed():
+    intro = f"<div><h1>Title</h1><div class=first>{END}</div><div class=second>{END}</div></div>"
+    page = f"<div>{LINKS}</div>{intro}<div class=content>{BODY}</div><div><div>{COMMENTS}</div></div>"
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS[2:] * 2, *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

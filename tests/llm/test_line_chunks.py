@@ -54,3 +54,20 @@ def test_later_copies_of_chunks_go_as_in_brute_force(spark, small_data_dir, monk
     assert removed[1000] == removed[2002] == removed[900] == 0
     assert all(8 <= removed[doc_id] <= 15 for doc_id in (*range(1001, 1150), 2000))
     assert_extra_columns_pass(result)
+
+
+def test_a_short_shared_passage_stays_whole_unless_it_holds_a_common_chunk(spark):
+    lengths = [2, 3, 4, 5, 6, 20] * 40
+    rows = [
+        (2 * i + copy, "\n".join(lines(("before", i, copy), 4) + lines(i, n) + lines(("after", i, copy), 4)))
+        for i, n in enumerate(lengths)
+        for copy in range(2)
+    ]
+    docs = spark.createDataFrame(table_of(rows)).withColumn("contents", line_chunks(F.col("text"))["content"])
+    result, kept_lengths = remove_repeated_chunks(docs).orderBy("doc_id").collect(), set()
+    for n, first, later in zip(lengths, result[::2], result[1::2], strict=True):
+        stays_whole = (later.doc_id, later.text) in rows
+        assert stays_whole == set(first.contents).isdisjoint(later.contents)
+        if stays_whole:
+            kept_lengths.add(n)
+    assert kept_lengths == {2, 3, 4, 5, 6}

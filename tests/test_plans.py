@@ -11,7 +11,7 @@ from coverloom.operators.polygons import label_pixels
 from coverloom.plans import composites, images, labels, maps, rasters, samples, scenes
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import METRE_GRID
-from tests.support import assert_same_rows, box, polygon
+from tests.support import assert_same_rows, box, field_sample, map_cell, polygon
 
 
 def plan_of(frame) -> str:
@@ -109,3 +109,16 @@ def test_pixels_outside_labelled_tiles_are_not_shuffled(static_spark, tables, mo
     labelled = label_pixels(pixels, read_table(static_spark, folder, "label_polygons"))
     assert len(labelled.collect()) == 25
     assert rows_shuffled(labelled._jdf.queryExecution().executedPlan()) == 25 + 16 * 16
+
+
+SURVEY_JOBS = [
+    maps.accuracy_scores,
+]
+
+
+@pytest.mark.parametrize("job", SURVEY_JOBS)
+def test_map_cells_are_not_broadcast_however_small_their_files(static_spark, tables, job):
+    folder = tables(field_samples=[field_sample(1, "Water", cx=0, cy=0)], cover_maps=[map_cell(0, 0, 3)])
+    result = job(static_spark, folder)
+    assert re.findall(r"(\w+Join) \[obs_year#\d+, cx#", plan_of(result)) == ["SortMergeJoin"]
+    assert {row.obs_year for row in result.collect()} == {2019}

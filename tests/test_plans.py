@@ -114,6 +114,7 @@ def test_pixels_outside_labelled_tiles_are_not_shuffled(static_spark, tables, mo
 SURVEY_JOBS = [
     maps.accuracy_scores,
     maps.class_area_estimates,
+    maps.classification_report,
 ]
 
 

@@ -115,6 +115,7 @@ SURVEY_JOBS = [
     maps.accuracy_scores,
     maps.class_area_estimates,
     maps.classification_report,
+    maps.confusion_matrix,
 ]
 
 

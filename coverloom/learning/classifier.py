@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coverloom.errors import MissingInputError
 from coverloom.functions.spectral import INDICES
 from coverloom.functions.values import class_code, class_name, is_complete
-from coverloom.learning.trees import Tree, collect_trees, in_portions, summed_votes, winning_classes
+from coverloom.learning.trees import Tree, collect_trees, in_portions, packed_trees, summed_votes, winning_classes
 from coverloom.operators.bands import with_indices, with_validity
 from coverloom.operators.neighbourhood import texture, texture_columns
 from coverloom.runtime import checkpoint
@@ -26,8 +26,8 @@ from coverloom.sources.tables import require_columns
 from coverloom.vocabulary import CLASSES, NIR
 
 TRAINING_ROWS_PER_TASK = 250_000
-# The most tree nodes, of some 70 bytes each, that are sent to every task at once.
-NODES_PER_PASS = 2_000_000
+# The most tree nodes, of some 12 bytes each, that are sent to every task at once.
+NODES_PER_PASS = 10_000_000
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -90,7 +90,10 @@ class Classifier:
     location: str | None = None
 
     def trees(self, numbers: range) -> list[Tree]:
-        return collect_trees(self.nodes.where(F.col("tree").between(numbers[0], numbers[-1])))
+        return collect_trees(self._nodes_of(numbers))
+
+    def _nodes_of(self, numbers: range) -> DataFrame:
+        return self.nodes.where(F.col("tree").between(numbers[0], numbers[-1]))
 
     def classify(self, rows: DataFrame, code: str = "class_code", probabilities: str | None = None) -> DataFrame:
         """Add the predicted class code, and optionally an array of class probabilities, without a shuffle.
@@ -101,7 +104,7 @@ class Classifier:
         require_columns(rows, self.features, "the model's features")
         first, *others = portions = in_portions(self.nodes, NODES_PER_PASS)
         if probabilities is None and not others:
-            winners = partial(winning_classes, self.trees(first))
+            winners = partial(winning_classes, packed_trees(self._nodes_of(first)))
             return rows.withColumn(code, scored_in_batches(winners, self.features, "int"))
 
         rows = rows.withColumn("class_votes", self._votes(first))
@@ -114,7 +117,8 @@ class Classifier:
         return rows.withColumns(results).drop("class_votes")
 
     def _votes(self, portion: range) -> Column:
-        return scored_in_batches(partial(summed_votes, self.trees(portion)), self.features, "array<double>")
+        votes = partial(summed_votes, packed_trees(self._nodes_of(portion)))
+        return scored_in_batches(votes, self.features, "array<double>")
 
     def name_classes(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the predicted class by name."""

@@ -1,6 +1,6 @@
 """Ensembles of decision trees as a table of nodes, and their votes on batches of pixels.
 
-MLlib grows the trees. Its own scoring follows pointers through every tree for one row at a time, which is the
+MLlib's own scoring follows pointers through every tree for one row at a time, which is the
 main cost of classifying an archive. Walking a whole batch through one tree after the other is several times faster.
 
 The table has one row per ``tree`` and ``node``, both numbered from 0. A row whose ``feature`` is at most
@@ -11,10 +11,11 @@ it adds to the score of each class if a row ends there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,21 @@ def without_small_splits(nodes: DataFrame, min_split: int) -> DataFrame:
     return nodes.withColumns({name: F.when(is_small, value).otherwise(F.col(name)) for name, value in as_leaf.items()})
 
 
+def _leaves(values: np.ndarray, children: np.ndarray, test: Callable[[np.ndarray], tuple]) -> np.ndarray:
+    """The leaves that the rows of feature ``values`` end in. ``test`` gives the features and thresholds of nodes."""
+    leaf, walking = np.zeros(len(values), dtype=np.intp), np.arange(len(values))
+    flat_values, flat_children = values.ravel(), children.ravel()
+    while walking.size:
+        node, row_start = leaf[walking], walking * values.shape[1]
+        for _ in range(STEPS_PER_SWEEP):
+            feature, threshold = test(node)
+            goes_right = flat_values.take(row_start + feature) > threshold
+            node = flat_children.take(2 * node + goes_right).astype(np.intp, copy=False)
+        leaf[walking] = node
+        walking = walking[flat_children.take(2 * node) != node]
+    return leaf
+
+
 @dataclass(frozen=True)
 class Tree:
     """One tree as arrays that are indexed by node. ``children`` has a column for left and one for right."""
@@ -98,18 +114,65 @@ class Tree:
 
     def vote(self, values: np.ndarray) -> np.ndarray:
         """The votes of the leaves that the rows of feature ``values`` end in."""
-        leaf, walking = np.zeros(len(values), dtype=np.intp), np.arange(len(values))
-        flat_values, flat_children = values.ravel(), self.children.ravel()
-        while walking.size:
-            node, row_start = leaf[walking], walking * values.shape[1]
-            for _ in range(STEPS_PER_SWEEP):
-                goes_right = flat_values[row_start + self.feature[node]] > self.threshold[node]
-                node = flat_children[2 * node + goes_right]
-            leaf[walking] = node
-            walking = walking[flat_children[2 * node] != node]
+        leaf = _leaves(values, self.children, lambda node: (self.feature.take(node), self.threshold.take(node)))
         return self.votes.take(leaf, axis=0)
 
 
+@dataclass(frozen=True)
+class PackedTree:
+    """A tree that can only vote, in a sixth of the memory.
+
+    A tree has few distinct tests and votes. Each is kept once, and the nodes have its number in ``test`` or ``ballot``.
+    """
+
+    children: np.ndarray
+    test: np.ndarray
+    ballot: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    votes: np.ndarray
+
+    def _tests(self, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        test = self.test.take(node).astype(np.intp)
+        return self.feature.take(test), self.threshold.take(test)
+
+    def vote(self, values: np.ndarray) -> np.ndarray:
+        """The votes of the leaves that the rows of feature ``values`` end in."""
+        return self.votes.take(self.ballot.take(_leaves(values, self.children, self._tests)), axis=0)
+
+
+def _pack(nodes: pa.Table) -> pa.Table:
+    nodes = nodes.sort_by("node")
+    is_leaf, ballot = nodes["left"].to_numpy() == nodes["node"].to_numpy(), np.zeros(len(nodes), np.int32)
+    all_votes = nodes["votes"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    votes, of_leaves = np.unique(all_votes[is_leaf], axis=0, return_inverse=True)
+    ballot[is_leaf] = of_leaves.ravel()
+    thresholds, rank = np.unique(nodes["threshold"].to_numpy(), return_inverse=True)
+    tests, test = np.unique(nodes["feature"].to_numpy().astype(np.intp) * len(thresholds) + rank, return_inverse=True)
+    arrays = {
+        "children": np.column_stack([nodes["left"], nodes["right"]]).astype(np.int32),
+        "test": test.astype(np.int32),
+        "ballot": ballot,
+        "feature": (tests // len(thresholds)).astype(np.int32),
+        "threshold": thresholds[tests % len(thresholds)],
+        "votes": votes,
+    }
+    return pa.table({"tree": [nodes["tree"][0].as_py()]} | {name: [array.ravel()] for name, array in arrays.items()})
+
+
+def packed_trees(nodes: DataFrame) -> list[PackedTree]:
+    """The trees of a table of nodes. They are packed by tasks, before they are collected."""
+    numbers = "children array<int>, test array<int>, ballot array<int>, feature array<int>"
+    by_tree = nodes.drop("gain", "n_samples").groupBy("tree")
+    table = by_tree.applyInArrow(_pack, f"tree long, {numbers}, threshold array<double>, votes array<double>").toArrow()
+    trees = []
+    for row in np.argsort(table["tree"].to_numpy()):
+        children, test, ballot, feature, threshold, votes = (np.array(part[row].values) for part in table.columns[1:])
+        narrowed = [array.astype(np.min_scalar_type(array.max())) for array in (children, test, ballot)]
+        trees.append(PackedTree(*narrowed, feature.astype(np.intp), threshold, votes.reshape(ballot.max() + 1, -1)))
+    return trees
+
+
 def collect_trees(nodes: DataFrame) -> list[Tree]:
     """The trees of a table of nodes. They take a fraction of the memory in which MLlib held them."""
     table = nodes.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
@@ -131,12 +194,12 @@ def in_portions(nodes: DataFrame, max_nodes: int) -> list[range]:
     return [range(first, min(first + at_once, n_trees)) for first in range(0, n_trees, at_once)]
 
 
-def summed_votes(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+def summed_votes(trees: Sequence[Tree | PackedTree], values: np.ndarray) -> np.ndarray:
     """Per row and class, the votes of all the trees."""
     return sum(tree.vote(values) for tree in trees)
 
 
-def winning_classes(trees: Sequence[Tree], values: np.ndarray) -> np.ndarray:
+def winning_classes(trees: Sequence[Tree | PackedTree], values: np.ndarray) -> np.ndarray:
     """Per row, the class with most votes; the lowest code wins a tie.
 
     A row is shown to no further tree once those left could not overturn its lead, which for most is halfway.

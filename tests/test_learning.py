@@ -105,6 +105,15 @@ def test_a_large_model_votes_in_several_passes(training, forest, monkeypatch):
     assert_same_rows(forest.classify(samples).select("sample_id", "class_code"), at_once.select(at_once.columns[:2]))
 
 
+def test_packed_trees_vote_alike_in_less_memory(training, forest):
+    whole, packed = forest.trees(range(SMALL.n_trees)), trees.packed_trees(forest.nodes)
+    on_thresholds = np.repeat(whole[0].threshold[:, None], len(FEATURES), axis=1)
+    values = np.vstack([training.samples.select(*FEATURES).collect(), on_thresholds])
+    for tree, small in zip(whole, packed, strict=True):
+        assert np.array_equal(small.vote(values), tree.vote(values))
+        assert 2 * sum(part.nbytes for part in vars(small).values()) < sum(part.nbytes for part in vars(tree).values())
+
+
 def test_a_large_model_classifies_a_stream(spark, tables, output_dir, forest, monkeypatch):
     folder = tables(image_pixels=[image_pixel(x, 0, 0.9, b4=x / 9) for x in range(9)])
     expected = rows_of(classify_pixels(read_table(spark, folder, "image_pixels"), forest), "cx", "class_code")

@@ -10,14 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from coverloom.functions.geometry import Box, make_point
 from coverloom.functions.interpolation import METHODS, own_value
-from coverloom.functions.projection import project_points, with_projected
-from coverloom.operators.bands import append_bands, band_columns
+from coverloom.functions.projection import LONLAT, METRES_PER_DEGREE, project_points, with_projected
+from coverloom.operators.bands import append_bands, band_columns, band_number
 from coverloom.operators.blocks import block_runs, dense, sound_blocks
+from coverloom.runtime import shuffle_partitions
 from coverloom.vocabulary import BANDS, Grid
 
 TILE_SIDE = 64
@@ -27,6 +28,10 @@ WINDOW_SIDE = TILE_SIDE + 2 * RIM
 
 # The image of a tile in another CRS has curved sides. Its bounding box is widened by this share.
 CURVATURE_MARGIN = 0.02
+# A task that gathers the bands of target cells holds all of its cells in memory, and gets about this many.
+TARGET_CELLS_PER_TASK = 200_000
+# Headers may announce far more cells than were delivered, so cells are shared among at most this many tasks.
+MAX_TASKS = 100_000
 
 Length = Column | float
 
@@ -40,10 +45,27 @@ def _windows_reached(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(F.floor((first - RIM) / TILE_SIDE), F.floor((last + RIM) / TILE_SIDE)))
 
 
-def _grouped_by_window(runs: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+def tasks_for_cells(spark: SparkSession, n_cells: float) -> int:
+    """How many tasks it takes to gather so many target cells with bounded memory in each."""
+    at_least = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(at_least, min(math.ceil(n_cells / TARGET_CELLS_PER_TASK), MAX_TASKS))
+
+
+def reprojection_tasks(files: DataFrame, source_epsg: int, grid: Grid) -> int:
+    """How many tasks it takes to gather the bands of files on ``grid``, by their ``width``, ``height`` and ``res``."""
+    source_unit, target_unit = (METRES_PER_DEGREE if epsg == LONLAT else 1 for epsg in (source_epsg, grid.epsg))
+    enlargement = F.greatest(F.col("res") * (source_unit / (grid.res * target_unit)), F.lit(1.0))
+    n_cells = files.agg(F.sum(enlargement * enlargement * F.col("width") * F.col("height"))).first()[0] or 0
+    return tasks_for_cells(files.sparkSession, n_cells)
+
+
+def _grouped_by_window(
+    runs: DataFrame, keys: Sequence[str], carried: Sequence[str] = (), n_tasks: int | None = None
+) -> DataFrame:
     """Send each ``run`` of cells, which starts at ``px_row`` and ``px_col``, to the windows that it overlaps.
 
     Returns one row per window with its ``runs`` and the bounds, in cells, of the part of its tile that holds data.
+    Without ``n_tasks``, adaptive execution sizes the tasks by the packed runs, not by the cells that they turn into.
     """
     row, column, start, stop = map(F.col, ("px_row", "px_col", "start", "stop"))
     run_end, (left, top) = column + F.size("run"), _window_corner()
@@ -59,8 +81,10 @@ def _grouped_by_window(runs: DataFrame, keys: Sequence[str], carried: Sequence[s
         .withColumns({"start": F.greatest(column, left), "stop": F.least(run_end, left + WINDOW_SIDE)})
         .withColumn("entry", entry)
     )
+    if n_tasks:
+        entries = entries.repartition(n_tasks, *keys, "tile_row", "tile_col")
     windows = entries.groupBy(*keys, "tile_row", "tile_col").agg(
-        # A set, so that a block delivered many times is dropped before the shuffle and the window stays bounded.
+        # A set, so that the window stays bounded if a block is delivered many times.
         F.collect_set("entry").alias("runs"),
         F.greatest(F.min(row), top + RIM).alias("top"),
         F.least(F.max(row) + 1, top + (RIM + TILE_SIDE)).alias("bottom"),
@@ -75,17 +99,19 @@ def block_windows(blocks: DataFrame, rasters: DataFrame, keys: Sequence[str], ba
 
     ``bands`` is an array of the band numbers whose planes are wanted, by default all. A plane of band 0 is empty.
     """
-    runs = block_runs(sound_blocks(blocks, rasters))
+    windows = _grouped_by_window(block_runs(sound_blocks(blocks, rasters)), [*keys, "n_bands"])
+    return _with_planes(windows, F.sequence(F.lit(1), "n_bands") if bands is None else bands)
 
+
+def _with_planes(windows: DataFrame, bands: Column) -> DataFrame:
     def runs_of(band: Column) -> Column:
         return F.sort_array(F.filter("runs", lambda entry: entry.band == band))
 
-    by_band = F.transform(F.sequence(F.lit(1), "n_bands") if bands is None else bands, runs_of)
-    planes = F.transform(by_band, lambda runs_of_band: dense(runs_of_band))
-    return _grouped_by_window(runs, [*keys, "n_bands"]).withColumn("planes", planes).drop("runs")
+    planes = F.transform(F.transform(bands, runs_of), lambda runs_of_band: dense(runs_of_band))
+    return windows.withColumn("planes", planes).drop("runs")
 
 
-def overlaid_windows(runs: DataFrame, keys: Sequence[str], n_bands: int) -> DataFrame:
+def overlaid_windows(runs: DataFrame, keys: Sequence[str], n_bands: int, n_tasks: int | None = None) -> DataFrame:
     """The windows of overlapping pieces. A cell takes its value from the run with the lowest ``turn`` that has one."""
 
     def plane(band: Column) -> Column:
@@ -95,7 +121,8 @@ def overlaid_windows(runs: DataFrame, keys: Sequence[str], n_bands: int) -> Data
         pieces = F.transform(F.transform("turns", runs_of), lambda runs_of_piece: dense(runs_of_piece))
         return F.aggregate(pieces, F.lit(None).cast("array<float>"), _filled_from)
 
-    windows = _grouped_by_window(runs, keys, ["turn"]).withColumn("turns", F.sort_array(F.array_distinct("runs.turn")))
+    windows = _grouped_by_window(runs, keys, ["turn"], n_tasks)
+    windows = windows.withColumn("turns", F.sort_array(F.array_distinct("runs.turn")))
     planes = F.transform(F.sequence(F.lit(1), F.lit(n_bands)), plane)
     return windows.withColumn("planes", planes).drop("runs", "turns")
 
@@ -104,12 +131,14 @@ def _filled_from(plane: Column, piece: Column) -> Column:
     return F.coalesce(F.zip_with(plane, piece, lambda value, offer: F.coalesce(value, offer)), piece)
 
 
-def pixel_windows(pixels: DataFrame, keys: Sequence[str], bands: Sequence[str] = BANDS) -> DataFrame:
+def pixel_windows(
+    pixels: DataFrame, keys: Sequence[str], bands: Sequence[str] = BANDS, n_tasks: int | None = None
+) -> DataFrame:
     """The windows of images given as one row per ``px_row`` and ``px_col``. ``keys`` tell the images apart."""
     place = [F.col(axis).cast("long") for axis in ("px_row", "px_col")]
     runs = pixels.select(*keys, F.lit(1).alias("band"), *place, F.array(F.struct(*bands)).alias("run"))
     return (
-        _grouped_by_window(runs, keys)
+        _grouped_by_window(runs, keys, n_tasks=n_tasks)
         .withColumn("runs", F.sort_array("runs"))
         .withColumn("spectra", dense(F.col("runs")))
         .withColumn("planes", F.array(*[f"spectra.{band}" for band in bands]))
@@ -183,7 +212,10 @@ def reproject(windows: DataFrame, source_epsg: int, grid: Grid, method: str = "b
 
 
 def by_target_cell(samples: DataFrame, windows: DataFrame, cell: Sequence[str]) -> GroupedData:
-    """Group the bands of each target cell. They stem from one window, so this adds no shuffle."""
+    """Group the bands of each target cell. They stem from one window, so this adds no shuffle.
+
+    A task holds all of its groups at once, so the windows should have been dealt to ``reprojection_tasks``.
+    """
     window_keys = windows.columns[: windows.columns.index("tile_col") + 1]
     return samples.groupBy(*window_keys, *cell)
 
@@ -221,7 +253,9 @@ def _on_other_grid(
     # A grid is a raster with its corner at the origin, except that its rows count northwards.
     header = {"x0": F.lit(0.0), "y0": F.lit(0.0), "res": F.lit(source.res)}
     place = {"px_row": -1 - F.col(source.y), "px_col": F.col(source.x)}
-    windows = pixel_windows(pixels.withColumns({**header, **place}), [*image, *header], bands)
+    placed = pixels.withColumns({**header, **place})
+    n_tasks = reprojection_tasks(placed.selectExpr("res", "1 AS width", "1 AS height"), source.epsg, target)
+    windows = pixel_windows(placed, [*image, *header], bands, n_tasks)
     return by_target_cell(reproject(windows, source.epsg, target, method), windows, [target.x, target.y])
 
 
@@ -238,8 +272,12 @@ def reproject_named_bands(
 ) -> DataFrame:
     """Per file in ``source_epsg`` and cell of ``grid`` with any value: the twelve bands, found by their names."""
     files = rasters.where(F.col("epsg") == source_epsg)
-    numbers = F.array(*[F.array_position("band_names", band.upper()) for band in BANDS])
-    windows = block_windows(blocks, files, ["raster_id", *carried, "band_names", "x0", "y0", "res"], numbers)
+    # Bands are renumbered while they are packed, so that no run or cell has to carry its file's list of names.
+    name = "get(band_names, band - 1)"
+    named = sound_blocks(blocks, files).where(f"array_position(band_names, {name}) = band")
+    runs = block_runs(named.withColumn("band", band_number(name)).where("band > 0"))
+    keys, n_tasks = ["raster_id", *carried, "x0", "y0", "res"], reprojection_tasks(files, source_epsg, grid)
+    windows = _with_planes(_grouped_by_window(runs, keys, n_tasks=n_tasks), F.sequence(F.lit(1), F.lit(len(BANDS))))
     samples = reproject(windows, source_epsg, grid)
     wide = by_target_cell(samples, windows, [grid.x, grid.y]).agg(*band_columns())
     return wide.select("raster_id", *carried, grid.x, grid.y, *BANDS)

@@ -35,8 +35,10 @@ from coverloom.operators.resample import (
     overlaid_windows,
     reproject,
     reproject_named_bands,
+    reprojection_tasks,
     resample_files,
     resampled_headers,
+    tasks_for_cells,
 )
 from coverloom.runtime import spread, union_all, work_table
 from coverloom.sources.images import ImageSet, metre_grid
@@ -290,10 +292,11 @@ def raster_align_bands(spark: SparkSession, data_dir: Inputs, output_dir: str |
 
 def prepared_images(blocks: DataFrame, placed: DataFrame, source_epsg: int, grid: Grid) -> DataFrame:
     """Mosaic and reproject the layers that fit together. Pieces are merged in the windows that are reprojected."""
-    runs = mosaic_runs(blocks.where(F.col("band") <= len(BANDS)), placed.where("status = 'ok'"))
+    files = placed.where("status = 'ok'")
+    runs = mosaic_runs(blocks.where(F.col("band") <= len(BANDS)), files)
     corners = Lookup.counted(mosaic_headers(placed).select("layer_id", "obs_year", "x0", "y0", "res"))
     located = corners.join(runs, ["layer_id"], spread_by=["px_row"])
-    windows = overlaid_windows(located, corners.table.columns, len(BANDS))
+    windows = overlaid_windows(located, corners.table.columns, len(BANDS), reprojection_tasks(files, source_epsg, grid))
     samples = by_target_cell(reproject(windows, source_epsg, grid), windows, ["cx", "cy"])
     return samples.agg(*band_columns()).select("layer_id", "obs_year", "cx", "cy", *BANDS)
 
@@ -345,7 +348,9 @@ def mixed_rasters_to_images(
     by_crs = (reproject_named_bands(blocks, rasters, code, images.grid, ["layer_id", "piece_no"]) for code in codes)
     offers = work_table(union_all(by_crs), "offers")
     years = Lookup.of(rasters.groupBy("layer_id").agg(first_file("obs_year")).select("layer_id", "first.obs_year"))
-    merged = years.join(first_offers(offers, ["layer_id", "cx", "cy"]), ["layer_id"], spread_by=["cx", "cy"])
+    cell = ["layer_id", "cx", "cy"]
+    by_cell = offers.repartition(tasks_for_cells(spark, offers.count()), *cell)
+    merged = years.join(first_offers(by_cell, cell), ["layer_id"], spread_by=["cx", "cy"])
 
     has_named_band = F.arrays_overlap("band_names", F.lit([band.upper() for band in BANDS]))
     reason = F.when(~is_supported, "unsupported_crs").when(~has_named_band, "no_known_band").otherwise("no_valid_cell")

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from coverloom.errors import UnsupportedCrsError
-from coverloom.operators import mosaic
+from coverloom.operators import mosaic, resample
 from coverloom.operators.mosaic import StoredMosaics
 from coverloom.operators.resample import resample_files
 from coverloom.plans import rasters, rasters_sql
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import read_tables
+from coverloom.vocabulary import METRE_GRID
 from tests.support import assert_same_rows, files_below, raster, rows_of, run_sql, write_rasters
 
 NAN = math.nan
@@ -160,3 +161,11 @@ def test_prepared_images_come_with_headers_and_refusals(spark, awkward_files, ou
     reasons = dict(rows_of(output.read("refused"), "raster_id", "reason"))
     assert (reasons[1], reasons[6]) == ("other_crs", "too_few_bands")
     assert reasons.keys().isdisjoint({4, 5})
+
+
+@pytest.mark.parametrize("n_files", [10, 30])
+def test_reprojection_takes_more_tasks_for_more_target_cells(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(resample, "TARGET_CELLS_PER_TASK", 145)
+    folder = write_rasters(tmp_path, *[raster(number, np.ones((1, 2, 2)), res=60.0) for number in range(n_files)])
+    cells = resample.reproject_named_bands(*read_tables(spark, folder, *rasters.RASTER_TABLES), 32643, METRE_GRID, [])
+    assert (cells.rdd.getNumPartitions(), cells.count()) == (n_files, 144 * n_files)

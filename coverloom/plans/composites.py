@@ -55,12 +55,14 @@ def area_composites(
 ) -> DataFrame:
     """One median composite per area and year.
 
-    The scans are narrowed to the scenes and cells near the areas. Medians are taken before cells are assigned to
-    areas, so overlapping areas share that work.
+    The scans are narrowed to the chosen scenes and the cells near the areas. A pixel counts by its own position;
+    footprints only tell how deep the stacks may be. Medians are taken before cells are assigned to areas, so
+    overlapping areas share that work.
     """
     bounds = AreaBounds(areas)
-    chosen = bounds.scenes_in_reach(rules.select(scenes))
-    mask, depth = in_parallel(scenes.sparkSession, [lambda: AreaMask(areas), lambda: deepest_stack(chosen)])
+    chosen = rules.select(scenes)
+    nearby = bounds.scenes_in_reach(chosen)
+    mask, depth = in_parallel(scenes.sparkSession, [lambda: AreaMask(areas), lambda: deepest_stack(nearby)])
     pixels, scores = (mask.prefilter(bounds.narrow(table)) for table in (pixels, scores))
     clear = clear_pixels_of(chosen, pixels, scores, rules.min_clear_score)
     return mask.clip(median_spectra(clear, YEARLY_CELL, depth))

@@ -23,7 +23,8 @@ FOOTPRINT_TILES = 16
 # Tiles are taken this much too large when looking for the outline, so that rounding can only add edges.
 TILE_SLACK = 1.01
 # Scans are narrowed to at most this many boxes. Beyond that, neighbouring areas share a box.
-MAX_BOXES = 32
+# Each box adds some 290 bytes to the scan's generated method, and the JVM only interprets methods of over 8,000.
+MAX_BOXES = 16
 
 
 def _tiles_between(low: Column, high: Column, per_degree: int) -> Column:

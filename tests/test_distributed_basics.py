@@ -96,3 +96,9 @@ def test_a_key_filter_reaches_the_scan(spark, tmp_path):
     assert rows_of(narrowed) == [(-1,), (0,), (1,)]
     assert "PushedFilters: [In(id" in narrowed._jdf.queryExecution().executedPlan().toString()
     assert KeyFilter.of(spark.range(0), "id").apply(stored).isEmpty()
+
+
+def test_many_keys_are_pushed_down_as_the_ranges_between_their_widest_gaps(spark, nothing_is_small):
+    keys = spark.range(1_000).where("id < 5 OR id = 100 OR id BETWEEN 300 AND 320 AND id % 2 = 0 OR id > 900")
+    passed = [row.id for row in spark.range(-5, 1_005).where(KeyFilter.of(keys, "id").condition).collect()]
+    assert passed == [*range(5), 100, *range(300, 321), *range(901, 1_000)]

@@ -11,7 +11,7 @@ from coverloom.operators.polygons import label_pixels
 from coverloom.plans import composites, images, labels, maps, rasters, samples, scenes
 from coverloom.sources.tables import read_table, read_tables
 from coverloom.vocabulary import METRE_GRID
-from tests.support import assert_same_rows, box, field_sample, map_cell, polygon
+from tests.support import area, assert_same_rows, box, field_sample, map_cell, polygon, scene, scene_pixel, score
 
 
 def plan_of(frame) -> str:
@@ -125,3 +125,18 @@ def test_map_cells_are_not_broadcast_however_small_their_files(static_spark, tab
     result = job(static_spark, folder)
     assert re.findall(r"(\w+Join) \[obs_year#\d+, cx#", plan_of(result)) == ["SortMergeJoin"]
     assert {row.obs_year for row in result.collect()} == {2019}
+
+
+def test_scans_for_many_scenes_and_areas_stay_small_enough_to_be_compiled(static_spark, tables):
+    """The JVM interprets methods of more than 8,000 bytes, which makes a scan several times slower."""
+    pixels = [scene_pixel(0, 0, 0)]
+    folder = tables(
+        scenes=[scene(3 * number) for number in range(joins.PUSHDOWN_KEYS + 1)],
+        scene_pixels=pixels,
+        cloud_scores=map(score, pixels),
+        study_areas=[area(number, box(number, 0, number + 0.01, 0.01)) for number in range(40)],
+    )
+    cells = composites.area_composites(*read_tables(static_spark, folder, *composites.ARCHIVE_TABLES, "study_areas"))
+    code = static_spark._jvm.PythonSQLUtils.explainString(cells._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+    assert cells.count() == 1

@@ -25,12 +25,15 @@ def cross_tabulate(
 ) -> DataFrame:
     """Count the pairs in two columns of class codes; each row counts ``weight`` times.
 
-    Every group gets every pair of class *names*, zeros included.
+    Every group with a pair gets every pair of class *names*, zeros included. Rows that lack a code count for nothing.
     """
     n = len(classes)
     counts = ", ".join(f"sum(if(pair = {pair}, weight, 0L))" for pair in range(n * n))
     paired = rows.selectExpr(*groups, f"{first} * {n} + {second} AS pair", f"{weight} AS weight")
-    table = paired.where("pair IS NOT NULL").groupBy(*groups).agg(F.expr(f"array({counts}) AS counts"))
+    # Groups are filtered, not rows: a filter on the codes would turn an outer join in ``rows`` into an inner one.
+    table = paired.groupBy(*groups).agg(F.expr(f"array({counts}) AS counts"), F.count("pair").alias("n_pairs"))
+    if groups:
+        table = table.where("n_pairs > 0")
     return table.select(*groups, F.posexplode("counts").alias("pair", count)).select(
         *groups,
         class_name(F.expr(f"int(pair DIV {n})"), classes).alias(first),

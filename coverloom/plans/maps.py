@@ -46,13 +46,14 @@ def read_mapped_cells(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Cross-tabulate the classes found in the field against the mapped ones, for each map year.
 
-    Samples are counted per cell before the join, so a cell that holds many of them is still a single row. Neither side
-    is broadcast: maps compress so well that the files of many millions of cells pass for a small table.
+    Samples are counted per cell before the join, so a cell that holds many of them is still a single row. Maps compress
+    so well that the files of many millions of cells pass for a small table. So the join is a full outer one, of which
+    Spark can broadcast neither side, whatever the session's settings.
     """
     samples = read_table(spark, data_dir, "field_samples").where(F.col("label").isin(*CLASSES))
     per_cell = distinct_samples(samples).groupBy(*MAP_CELL, class_code("label").alias("actual")).count()
     mapped = read_mapped_cells(spark, data_dir).selectExpr(*MAP_CELL, "class_code AS predicted")
-    return cross_tabulate(mapped.join(per_cell.hint("merge"), list(MAP_CELL)), ["obs_year"], weight="count")
+    return cross_tabulate(mapped.join(per_cell.hint("merge"), list(MAP_CELL), "full"), ["obs_year"], weight="count")
 
 
 def classification_report(spark: SparkSession, data_dir: Inputs) -> DataFrame:

@@ -42,6 +42,20 @@ def test_zero_denominators_score_zero(spark):
     assert accuracy(matrix).first().balanced_accuracy == 0.25
 
 
+def test_samples_and_cells_without_a_partner_add_neither_counts_nor_years(spark, tables):
+    cells = [map_cell(0, 0, 3), map_cell(1, 0, 0), map_cell(0, 0, 0, 2014), map_cell(1, 0, 0, 2024)]
+    places = [(2019, 0, 0), (2019, 0, 0), (2019, 5, 0), (2019, None, None), (2021, 0, 0), (2024, 0, 0)]
+    samples = [field_sample(n, "Barren", obs_year=year, cx=x, cy=y) for n, (year, x, y) in enumerate(places)]
+    matrix = rows_of(maps.confusion_matrix(spark, tables(cover_maps=cells, field_samples=samples)))
+    assert matrix == [(2019, a, b, 2 if (a, b) == ("Barren", "Water") else 0) for a in CLASSES for b in CLASSES]
+
+
+@pytest.mark.parametrize("rows", [[], [(0, None), (None, 1)]])
+def test_an_ungrouped_table_without_pairs_holds_zeros(spark, rows):
+    matrix = cross_tabulate(local_frame(spark, rows, "actual int, predicted int"), [])
+    assert rows_of(matrix) == [(a, b, 0) for a in CLASSES for b in CLASSES]
+
+
 def test_area_estimates_move_misread_ground_to_its_true_class(spark, tables):
     cells = [map_cell(x, 0, 2 if x < 300 else 3, year) for x in range(400) for year in (2014, 2019, 2024)]
     found = {0: "Vegetation", 1: "Vegetation", 2: "Vegetation", 3: "Barren", 300: "Water", 301: "Water", 302: "water"}

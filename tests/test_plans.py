@@ -127,6 +127,29 @@ def test_map_cells_are_not_broadcast_however_small_their_files(static_spark, tab
     assert {row.obs_year for row in result.collect()} == {2019}
 
 
+@pytest.fixture(params=["false", "true"], ids=["static", "adaptive"])
+def hintless_spark(spark, request):
+    """A session that chooses its joins by size estimates alone."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", request.param)
+    session.conf.set("spark.sql.optimizer.disableHints", "true")
+    return session
+
+
+@pytest.mark.parametrize(
+    "job, n_rows",
+    [
+        (maps.accuracy_scores, 1),
+        (maps.confusion_matrix, 16),
+    ],
+)
+def test_maps_are_scored_without_a_broadcast_where_hints_are_ignored(hintless_spark, tables, job, n_rows):
+    folder = tables(field_samples=[field_sample(1, "Water", cx=0, cy=0)], cover_maps=[map_cell(0, 0, 3)])
+    result = job(hintless_spark, folder)
+    assert len(result.collect()) == n_rows
+    assert "BroadcastExchange" not in plan_of(result)
+
+
 def test_scans_for_many_scenes_and_areas_stay_small_enough_to_be_compiled(static_spark, tables):
     """The JVM interprets methods of more than 8,000 bytes, which makes a scan several times slower."""
     pixels = [scene_pixel(0, 0, 0)]

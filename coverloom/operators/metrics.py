@@ -89,9 +89,12 @@ def adjusted_areas(matrix: DataFrame, mapped_areas: DataFrame, groups: Sequence[
     """
     n_stratum, share, hectares = map(F.col, ("n_stratum", "share", "hectares"))
     agrees = (F.col("actual") == F.col("predicted")).cast("double")
+    # The window that counts a mapped class's samples also hands them its area, so nothing is broadcast.
+    stratum = Window.partitionBy(*groups, "predicted")
     strata = (
-        matrix.join(mapped_areas, [*groups, "predicted"])
-        .withColumn("n_stratum", F.sum("n_samples").over(Window.partitionBy(*groups, "predicted")))
+        matrix.unionByName(mapped_areas, allowMissingColumns=True)
+        .withColumns({"n_stratum": F.sum("n_samples").over(stratum), "hectares": F.sum(hectares).over(stratum)})
+        .dropna(subset=["actual", "hectares"])
         .withColumn("share", F.coalesce(F.try_divide("n_samples", n_stratum), agrees))
     )
     variance = F.sum(F.try_divide(hectares * hectares * share * (1 - share), n_stratum - 1))

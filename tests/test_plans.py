@@ -140,6 +140,7 @@ def hintless_spark(spark, request):
     "job, n_rows",
     [
         (maps.accuracy_scores, 1),
+        (maps.class_area_estimates, 4),
         (maps.classification_report, 3),
         (maps.confusion_matrix, 16),
     ],

@@ -25,9 +25,12 @@ MIN_SAMPLES_PER_FOLD = 100
 SAMPLE_KEY = ("sample_id",)
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Drop the copies of samples. With the label as a key, not a value, Spark can hash instead of sorting."""
-    return samples.dropDuplicates([*SAMPLE_KEY, "label"])
+def distinct_samples(samples: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Drop the copies of samples. With the label as a key, not a value, Spark can hash instead of sorting.
+
+    Samples that are partitioned by the columns ``within``, in which copies must agree, are not shuffled again.
+    """
+    return samples.dropDuplicates([*SAMPLE_KEY, "label", *within])
 
 
 def usable_samples(samples: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:

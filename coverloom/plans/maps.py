@@ -13,7 +13,8 @@ from coverloom.operators.metrics import accuracy, adjusted_areas, class_report,
 from coverloom.operators.neighbourhood import majority_vote
 from coverloom.operators.outlines import patch_rings
 from coverloom.operators.patches import connected_patches, sieve
-from coverloom.operators.sampling import distinct_samples
+from coverloom.operators.sampling import SAMPLE_KEY, distinct_samples
+from coverloom.runtime import tasks_for_rows
 from coverloom.sources.geojson import feature_collections
 from coverloom.sources.outputs import Output
 from coverloom.sources.tables import Inputs, read_table
@@ -36,6 +37,9 @@ __all__ = [
 ]
 
 MAP_CELL = ("obs_year", "cx", "cy")
+# When maps are scored, a task hashes at most about so many samples, or sorts about so many cells.
+SAMPLES_PER_TASK = 100_000
+CELLS_PER_TASK = 500_000
 
 
 def read_mapped_cells(spark: SparkSession, data_dir: Inputs) -> DataFrame:
@@ -46,13 +50,18 @@ def read_mapped_cells(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Cross-tabulate the classes found in the field against the mapped ones, for each map year.
 
-    Samples are counted per cell before the join, so a cell that holds many of them is still a single row. Maps compress
-    so well that the files of many millions of cells pass for a small table. So the join is a full outer one, of which
-    Spark can broadcast neither side, whatever the session's settings.
+    Each task counts its share of the samples per cell, so a cell that holds many of them is only a few rows to join.
+    Maps compress so well that the files of many millions of cells pass for a small table. So the join is a full outer
+    one, of which Spark can broadcast neither side, whatever the session's settings. Shuffled samples and cells look
+    small too, so tasks are sized by their rows, not merged by their bytes.
     """
     samples = read_table(spark, data_dir, "field_samples").where(F.col("label").isin(*CLASSES))
-    per_cell = distinct_samples(samples).groupBy(*MAP_CELL, class_code("label").alias("actual")).count()
+    n_shares = tasks_for_rows(samples, SAMPLES_PER_TASK)
+    shares = samples.withColumn("share", F.pmod(F.hash(*SAMPLE_KEY), n_shares)).repartitionById(n_shares, "share")
+    distinct = distinct_samples(shares, within=["share"])
+    per_cell = distinct.groupBy("share", *MAP_CELL, class_code("label").alias("actual")).count()
     mapped = read_mapped_cells(spark, data_dir).selectExpr(*MAP_CELL, "class_code AS predicted")
+    mapped = mapped.repartition(max(n_shares, tasks_for_rows(mapped, CELLS_PER_TASK)), *MAP_CELL)
     return cross_tabulate(mapped.join(per_cell.hint("merge"), list(MAP_CELL), "full"), ["obs_year"], weight="count")
 
 

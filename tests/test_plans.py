@@ -152,6 +152,26 @@ def test_maps_are_scored_without_a_broadcast_where_hints_are_ignored(hintless_sp
     assert "BroadcastExchange" not in plan_of(result)
 
 
+def test_maps_are_scored_in_tasks_that_are_sized_by_their_rows(spark, tables, monkeypatch):
+    """Adaptive execution goes by compressed bytes, which are a fraction of what these rows take in memory."""
+    monkeypatch.setattr(maps, "SAMPLES_PER_TASK", 8, raising=False)
+    monkeypatch.setattr(maps, "CELLS_PER_TASK", 2, raising=False)
+    surveyed = [field_sample(n, "Water" if n % 4 else "Barren", cx=0, cy=0) for n in range(40)]
+    folder = tables(field_samples=surveyed * 2, cover_maps=[map_cell(x, 0, 3) for x in range(25)])
+    report = maps.classification_report(spark, folder)
+    assert {row.entry: (row.precision_score, row.support) for row in report.collect()} == {
+        "Barren": (0, 10),
+        "Water": (0.75, 30),
+        "macro avg": (0.375, 40),
+        "weighted avg": (0.5625, 40),
+    }
+    plan = plan_of(report).partition("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in plan
+    up_to_the_join = plan[plan.index("SortMergeJoin") :]
+    assert "coalesced" not in up_to_the_join
+    assert re.findall(r"Exchange .*?(\d+)\), [A-Z]", up_to_the_join) == ["13", "13", "10"]
+
+
 def test_scans_for_many_scenes_and_areas_stay_small_enough_to_be_compiled(static_spark, tables):
     """The JVM interprets methods of more than 8,000 bytes, which makes a scan several times slower."""
     pixels = [scene_pixel(0, 0, 0)]

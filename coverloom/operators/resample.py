Resample composites in one shuffle instead of three

Symptom: composite_resample_10m wrote 302 MB and read 303 MB of shuffle for 0.06 GB of input.
Evidence: The grid's constant corner and cell size were among the window keys. Spark drops constants from groupings but not from a repartition, so the windows (25 MB) and the target cells (52 MB) were each shuffled again.
Fix: Add the constants after the windows are formed. As one task now does all three steps, it gets about 33,000 target cells at any data size. archive_to_utm_images shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 697 -> 671 s, shuffle 2.94 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 449 -> 436 MB; at 6 GB of input CPU 2367 -> 2115 s, shuffle 18.07 -> 8.98 GB, spill 0.05 -> 0.00 GB, read 3.96 -> 3.96 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1336 -> 1135 MB; with hot keys, at 1 GB of input CPU 702 -> 715 s, shuffle 2.94 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 449 -> 436 MB.

@@ -30,6 +30,8 @@ WINDOW_SIDE = TILE_SIDE + 2 * RIM
 CURVATURE_MARGIN = 0.02
 # A task that gathers the bands of target cells holds all of its cells in memory, and gets about this many.
 TARGET_CELLS_PER_TASK = 200_000
+# A task that gets its source as single pixels, not as packed runs, must sort those too. Each counts this many times.
+PIXEL_WEIGHT = 6
 # Headers may announce far more cells than were delivered, so cells are shared among at most this many tasks.
 MAX_TASKS = 100_000
 
@@ -51,12 +53,12 @@ def tasks_for_cells(spark: SparkSession, n_cells: float) -> int:
     return max(at_least, min(math.ceil(n_cells / TARGET_CELLS_PER_TASK), MAX_TASKS))
 
 
-def reprojection_tasks(files: DataFrame, source_epsg: int, grid: Grid) -> int:
+def reprojection_tasks(files: DataFrame, source_epsg: int, grid: Grid, weight: int = 1) -> int:
     """How many tasks it takes to gather the bands of files on ``grid``, by their ``width``, ``height`` and ``res``."""
     source_unit, target_unit = (METRES_PER_DEGREE if epsg == LONLAT else 1 for epsg in (source_epsg, grid.epsg))
     enlargement = F.greatest(F.col("res") * (source_unit / (grid.res * target_unit)), F.lit(1.0))
     n_cells = files.agg(F.sum(enlargement * enlargement * F.col("width") * F.col("height"))).first()[0] or 0
-    return tasks_for_cells(files.sparkSession, n_cells)
+    return tasks_for_cells(files.sparkSession, weight * n_cells)
 
 
 def _grouped_by_window(
@@ -254,8 +256,10 @@ def _on_other_grid(
     header = {"x0": F.lit(0.0), "y0": F.lit(0.0), "res": F.lit(source.res)}
     place = {"px_row": -1 - F.col(source.y), "px_col": F.col(source.x)}
     placed = pixels.withColumns({**header, **place})
-    n_tasks = reprojection_tasks(placed.selectExpr("res", "1 AS width", "1 AS height"), source.epsg, target)
-    windows = pixel_windows(placed, [*image, *header], bands, n_tasks)
+    sizes = placed.selectExpr("res", "1 AS width", "1 AS height")
+    n_tasks = reprojection_tasks(sizes, source.epsg, target, PIXEL_WEIGHT)
+    # Catalyst drops constant keys from groupings but not from a shuffle, after which each grouping shuffles again.
+    windows = pixel_windows(placed, image, bands, n_tasks).withColumns(header)
     return by_target_cell(reproject(windows, source.epsg, target, method), windows, [target.x, target.y])
 
 

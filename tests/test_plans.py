@@ -5,12 +5,12 @@ import re
 import pytest
 
 from coverloom.cli import jobs
-from coverloom.operators import areas, joins
+from coverloom.operators import areas, joins, resample
 from coverloom.operators.mosaic import place_files
 from coverloom.operators.polygons import label_pixels
 from coverloom.plans import composites, images, labels, maps, rasters, samples, scenes
 from coverloom.sources.tables import read_table, read_tables
-from coverloom.vocabulary import METRE_GRID
+from coverloom.vocabulary import BANDS, METRE_GRID
 from tests.support import area, assert_same_rows, box, field_sample, map_cell, polygon, scene, scene_pixel, score
 
 
@@ -97,6 +97,19 @@ def test_pieces_are_merged_and_reprojected_in_one_shuffle(static_spark, small_da
     assert n_shuffles(plan_of(rasters.prepared_images(blocks, placed, 4326, METRE_GRID))) == 1
 
 
+def test_composites_are_resampled_in_one_shuffle(static_spark, small_data_dir):
+    plan = plan_of(composites.composite_resample_10m(static_spark, small_data_dir))
+    assert len(re.findall(r"Exchange hashpartitioning.*tile_row#", plan)) == 1
+
+
+def test_images_are_resampled_in_tasks_that_are_sized_by_their_pixels(static_spark):
+    n_tasks = static_spark.sparkContext.defaultParallelism + 1
+    cells = static_spark.range(n_tasks * resample.TARGET_CELLS_PER_TASK // resample.PIXEL_WEIGHT)
+    pixels = cells.selectExpr("id % 2 AS site_id", "id AS cx", "id AS cy", *[f"0.1D AS {band}" for band in BANDS])
+    plan = plan_of(resample.reproject_images(pixels, ["site_id"], METRE_GRID, METRE_GRID))
+    assert re.findall(r"Exchange .*?(\d+)\), [A-Z]", plan) == [str(n_tasks)]
+
+
 def rows_shuffled(plan) -> int:
     own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
     return own + sum(rows_shuffled(plan.children().apply(index)) for index in range(plan.children().size()))

@@ -5,16 +5,20 @@ import pytest
 
 from coverloom.errors import ImageTooLargeError, ResumeConflictError
 from coverloom.operators.composite import StoredComposite
+from coverloom.operators.resample import append_resampled_bands
 from coverloom.operators.scenes import SceneRules
 from coverloom.plans import composites, composites_sql, scenes, scenes_sql
 from coverloom.plans.common_sql import ALL_BANDS, from_utm
 from coverloom.sources.images import ResumableExport
 from coverloom.sources.outputs import Output, Release
+from coverloom.sources.tables import read_table
+from coverloom.vocabulary import IMAGE, METRE_GRID, Grid
 from tests.support import (
     area,
     assert_same_rows,
     box,
     files_below,
+    image_pixel,
     rows_of,
     run_sql,
     scene,
@@ -167,6 +171,15 @@ def test_resampling_keeps_cells_without_any_band(spark, tables):
     assert_same_rows(composites.composite_resample_10m(spark, folder), expected, 1e-9)
 
 
+def test_resampling_merges_copies_keeps_unnamed_images_and_drops_cells_without_a_place(spark, tables):
+    cells = [image_pixel(0, 0, 0.2)] * 2 + [image_pixel(0, 0, 0.4, site_id=None), image_pixel(None, 0, 0.9)]
+    pixels = read_table(spark, tables(image_pixels=cells), "image_pixels")
+    moved = append_resampled_bands(pixels, IMAGE, METRE_GRID, Grid(METRE_GRID.epsg, "tx", "ty", 5), ["b1"])
+    assert rows_of(moved, "site_id", "tx", "ty", "b1", "b1_1") == [
+        (site_id, tx, ty, value, value) for site_id, value in ((None, 0.4), (1, 0.2)) for tx, ty in np.ndindex(2, 2)
+    ]
+
+
 def test_composites_can_be_resampled_into_utm(spark, tables):
     pixels = [scene_pixel(1, 750_000 + x, 200_000 + y, 500 + 100 * min(x, 8) // 4) for x, y in np.ndindex(12, 70)]
     folder = tables(

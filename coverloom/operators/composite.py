@@ -27,18 +27,20 @@ def _as_spectra(medians: DataFrame, cell: Sequence[str]) -> DataFrame:
     return medians.selectExpr(*cell, "n_rows AS n_clear", *scaled)
 
 
-def median_spectra(observations: DataFrame, cell: Sequence[str], depth_bound: int | None = None) -> DataFrame:
+def median_spectra(
+    observations: DataFrame, cell: Sequence[str], depth_bound: int | None = None, gathered: bool = False
+) -> DataFrame:
     """Per cell, ``n_clear`` and each band's exact median as reflectance. Bands are reduced independently."""
-    return _as_spectra(exact_quantiles(observations, cell, BANDS, MEDIAN, depth_bound), cell)
+    return _as_spectra(exact_quantiles(observations, cell, BANDS, MEDIAN, depth_bound, gathered), cell)
 
 
 def median_spectra_with_reserve(
-    observations: DataFrame, cell: Sequence[str], preferred: str, depth_bound: int | None = None
+    observations: DataFrame, cell: Sequence[str], preferred: str, depth_bound: int | None = None, gathered: bool = False
 ) -> DataFrame:
     """Medians of the rows flagged ``preferred``; ``n_filled`` bands fall back on the other rows' median."""
     tiers = {f"{band}_first": F.expr(f"if({preferred}, {band}, NULL)") for band in BANDS}
     tiers |= {f"{band}_reserve": F.expr(f"if({preferred}, NULL, {band})") for band in BANDS}
-    medians = exact_quantiles(observations.withColumns(tiers), cell, list(tiers), MEDIAN, depth_bound)
+    medians = exact_quantiles(observations.withColumns(tiers), cell, list(tiers), MEDIAN, depth_bound, gathered)
     n_filled = count_where("{0}_first_n = 0 AND {0}_reserve_n > 0").alias("n_filled")
     best = [f"coalesce({band}_first_median, {band}_reserve_median) / {REFLECTANCE_SCALE} AS {band}" for band in BANDS]
     return medians.select(*cell, n_filled, *map(F.expr, best))

@@ -52,23 +52,30 @@ class LargeGroups:
         return lookup.join(rows, keys.columns, "anti", spread_by), lookup.join(rows, keys.columns, "semi", spread_by)
 
 
+def can_sort_in_place(size_bound: int) -> bool:
+    """Whether groups of at most so many rows may each be gathered in one task."""
+    return size_bound <= SORT_LIMIT
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
     quantiles: Mapping[str, float],
     size_bound: int | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Quantiles of the non-null values, interpolated linearly at position p * (n - 1).
 
     Returns one row per group with ``n_rows`` and, for each column, ``<column>_n`` values and one
     ``<column>_<name>`` per entry of ``quantiles``. Keys must not be null and values must not be NaN.
     A small ``size_bound`` on the rows of any one group saves counting the groups. A large one announces several
-    passes, so the rows are then computed only once.
+    passes, so the rows are then computed only once. Within a small bound, rows that are ``gathered``, that is
+    partitioned by some of the keys already, are not shuffled again.
     """
     if size_bound is not None:
-        if size_bound <= SORT_LIMIT:
-            return _by_sorting(rows, keys, columns, quantiles)
+        if can_sort_in_place(size_bound):
+            return _by_sorting(rows, keys, columns, quantiles, gathered)
         rows = checkpoint(rows.select(*keys, *columns))
     large = LargeGroups.of(rows, keys)
     if large.count == 0:
@@ -116,7 +123,7 @@ def _interpolated(position: str, lower: str, upper: str) -> str:
 
 
 def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float], gathered: bool = False
 ) -> DataFrame:
     ordered = [F.expr(f"sort_array(collect_list({name})) AS {name}") for name in columns]
     results = []
@@ -127,8 +134,9 @@ def _by_sorting(
             lower, upper = (f"get({name}, int({side}({position})))" for side in ("floor", "ceil"))
             results.append(f"{_interpolated(position, lower, upper)} AS {name}_{label}")
     # Lists gain nothing from partial aggregation, and serialising many short ones costs five times the rest.
+    rows = rows if gathered else rows.repartition(*keys)
     # The aggregate sorts fastest by its first key, so the finest one leads.
-    stacks = rows.repartition(*keys).groupBy(*reversed(keys)).agg(F.count("*").alias("n_rows"), *ordered)
+    stacks = rows.groupBy(*reversed(keys)).agg(F.count("*").alias("n_rows"), *ordered)
     return stacks.selectExpr(*keys, "n_rows", *results)
 
 

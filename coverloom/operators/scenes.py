@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverloom.operators.areas import footprint_tiles
 from coverloom.operators.bands import select_bands
 from coverloom.operators.joins import KeyFilter, Lookup
+from coverloom.runtime import gather, shuffle_partitions
 from coverloom.vocabulary import OBSERVATION
 
 # The acquisition periods of the two yearly composites; each includes its start and excludes its end.
@@ -62,12 +63,17 @@ class SceneRules:
         return self.in_period(scenes).where(self.has_few_clouds())
 
 
-def link_scores(pixels: DataFrame, scores: DataFrame, scenes: DataFrame | None = None) -> DataFrame:
+def link_scores(
+    pixels: DataFrame, scores: DataFrame, scenes: DataFrame | None = None, by_cell: bool = False
+) -> DataFrame:
     """One row per distinct pixel, with its ``cs_cdf`` or null.
 
     Pixels and scores are stacked and grouped by scene and cell. That removes the copies on both sides and
     links them in a single shuffle, which is partly aggregated beforehand and has no hot key. If ``scenes`` is
     given, only those scenes reach the shuffle, and their other columns are added to the result.
+
+    With ``by_cell``, that shuffle brings all scenes of a cell to one task, so that grouping the result by cell takes
+    no second one. Copies are then merged only after the shuffle, and no stack may be too deep for one task.
     """
     values = [name for name in pixels.columns if name not in OBSERVATION] + ["cs_cdf", "is_pixel"]
     stacked = pixels.withColumn("is_pixel", F.lit(True)).unionByName(
@@ -75,6 +81,9 @@ def link_scores(pixels: DataFrame, scores: DataFrame, scenes: DataFrame | None =
     )
     if scenes is not None:
         stacked = Lookup.of(scenes).join(stacked, ["scene_id"], spread_by=["gx", "gy"])
+    if by_cell:
+        # Both phases of the aggregate then hold their rows in the same task, so a task gets half as many.
+        stacked = gather(stacked, 2 * shuffle_partitions(pixels.sparkSession), "gx", "gy")
     keys = [name for name in stacked.columns if name not in values]
     linked = stacked.groupBy(*keys).agg(*[F.expr(f"max({name}) AS {name}") for name in values])
     return linked.where("is_pixel").drop("is_pixel")
@@ -90,15 +99,19 @@ def clear_pixels(
     scores: DataFrame,
     scenes: DataFrame | None = None,
     min_clear_score: float = MIN_CLEAR_SCORE,
+    by_cell: bool = False,
 ) -> DataFrame:
     """The distinct pixels with a passing score; see ``link_scores``."""
-    return link_scores(pixels, scores.where(is_clear(min_clear_score)), scenes).where("cs_cdf IS NOT NULL")
+    return link_scores(pixels, scores.where(is_clear(min_clear_score)), scenes, by_cell).where("cs_cdf IS NOT NULL")
 
 
-def clear_pixels_of(scenes: DataFrame, pixels: DataFrame, scores: DataFrame, min_clear_score: float) -> DataFrame:
+def clear_pixels_of(
+    scenes: DataFrame, pixels: DataFrame, scores: DataFrame, min_clear_score: float, by_cell: bool = False
+) -> DataFrame:
     """The clear pixels of a choice of scenes, with their ``obs_year``. The scans skip the other scenes' row groups."""
     chosen, years = KeyFilter.of(scenes, "scene_id").condition, scenes.select("scene_id", "obs_year")
-    return clear_pixels(select_bands(pixels, OBSERVATION).where(chosen), scores.where(chosen), years, min_clear_score)
+    pixels, scores = select_bands(pixels, OBSERVATION).where(chosen), scores.where(chosen)
+    return clear_pixels(pixels, scores, years, min_clear_score, by_cell)
 
 
 def deepest_stack(scenes: DataFrame) -> int:

@@ -21,7 +21,7 @@ from coverloom.operators.composite import (
     median_spectra,
     median_spectra_with_reserve,
 )
-from coverloom.operators.quantiles import exact_quantiles
+from coverloom.operators.quantiles import can_sort_in_place, exact_quantiles
 from coverloom.operators.resample import append_resampled_bands, reproject_images
 from coverloom.operators.scenes import MIN_CLEAR_SCORE, SceneRules, clear_pixels, clear_pixels_of, deepest_stack, utc
 from coverloom.operators.seasons import yearly_wave
@@ -64,8 +64,9 @@ def area_composites(
     nearby = bounds.scenes_in_reach(chosen)
     mask, depth = in_parallel(scenes.sparkSession, [lambda: AreaMask(areas), lambda: deepest_stack(nearby)])
     pixels, scores = (mask.prefilter(bounds.narrow(table)) for table in (pixels, scores))
-    clear = clear_pixels_of(chosen, pixels, scores, rules.min_clear_score)
-    return mask.clip(median_spectra(clear, YEARLY_CELL, depth))
+    by_cell = can_sort_in_place(depth)
+    clear = clear_pixels_of(chosen, pixels, scores, rules.min_clear_score, by_cell)
+    return mask.clip(median_spectra(clear, YEARLY_CELL, depth, gathered=by_cell))
 
 
 def clamped_composites(
@@ -223,8 +224,10 @@ def composite_gap_fill(spark: SparkSession, data_dir: Inputs, *, rules: SceneRul
     scenes, pixels, scores = read_tables(spark, data_dir, *ARCHIVE_TABLES)
     dated = rules.in_period(scenes)
     tiers = dated.select("scene_id", "obs_year", rules.has_few_clouds().alias("first_choice"))
-    clear = clear_pixels(select_bands(pixels, OBSERVATION), scores, tiers, rules.min_clear_score)
-    return median_spectra_with_reserve(clear, YEARLY_CELL, "first_choice", deepest_stack(dated))
+    depth = deepest_stack(dated)
+    by_cell = can_sort_in_place(depth)
+    clear = clear_pixels(select_bands(pixels, OBSERVATION), scores, tiers, rules.min_clear_score, by_cell)
+    return median_spectra_with_reserve(clear, YEARLY_CELL, "first_choice", depth, gathered=by_cell)
 
 
 def approx_median_composite(

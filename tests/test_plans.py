@@ -5,7 +5,7 @@ import re
 import pytest
 
 from coverloom.cli import jobs
-from coverloom.operators import areas, joins, resample
+from coverloom.operators import areas, joins, quantiles, resample
 from coverloom.operators.mosaic import place_files
 from coverloom.operators.polygons import label_pixels
 from coverloom.plans import composites, images, labels, maps, rasters, samples, scenes
@@ -42,7 +42,7 @@ SHUFFLES = {
     scenes.clip_to_areas: 1,
     scenes.scene_filter: 1,
     composites.median_composite: 2,
-    composites.composite_gap_fill: 2,
+    composites.composite_gap_fill: 1,
     labels.polygon_rasterize: 1,
     labels.two_date_samples: 1,
     maps.majority_filter: 1,
@@ -91,6 +91,28 @@ def test_composites_read_only_the_scenes_and_cells_near_their_areas(static_spark
     assert_same_rows(composites.area_composites(*inputs), by_own_boxes)
 
 
+def test_area_composites_link_scores_and_take_medians_in_one_shuffle(static_spark, small_data_dir):
+    inputs = read_tables(static_spark, small_data_dir, *composites.ARCHIVE_TABLES, "study_areas")
+    assert n_shuffles(plan_of(composites.area_composites(*inputs))) == 1
+
+
+def test_gaps_in_a_small_archive_are_filled_by_few_tasks(spark, small_data_dir):
+    filled = composites.composite_gap_fill(spark, small_data_dir)
+    assert filled.collect()
+    plan = plan_of(filled).partition("== Initial Plan ==")[0]
+    assert n_shuffles(plan) == 1 and "coalesced" in plan
+
+
+def test_a_stack_too_deep_for_one_task_is_linked_by_many(static_spark, tables, monkeypatch):
+    checkpoint, stored = quantiles.checkpoint, []
+    monkeypatch.setattr(quantiles, "SORT_LIMIT", 3)
+    monkeypatch.setattr(quantiles, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    pixels = [scene_pixel(number, 0, 0, 100 * number) for number in range(21)]
+    folder = tables(scenes=map(scene, range(21)), scene_pixels=pixels, cloud_scores=map(score, pixels))
+    assert [row.b1 for row in composites.composite_gap_fill(static_spark, folder).collect()] == [0.1]
+    assert stored[0].selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_pieces_are_merged_and_reprojected_in_one_shuffle(static_spark, small_data_dir):
     blocks, headers = read_tables(static_spark, small_data_dir, *rasters.RASTER_TABLES)
     placed = static_spark.createDataFrame(place_files(headers.where("epsg = 4326")).toArrow())

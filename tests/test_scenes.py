@@ -85,6 +85,33 @@ def test_medians_skip_clouds_nulls_and_copies(spark, tables):
     assert rows_of(composites.median_composite(spark, folder), "n_clear", "b1", "b2") == [(5, 0.0025, None)]
 
 
+def test_gaps_are_filled_despite_copies_repeated_ids_and_null_keys(spark, tables):
+    # Made up for the test: rows that break the tables' promises. Of rows with one key, the highest values count.
+    disagreeing = [scene_pixel(1, 0, 0, 100, b2=None), scene_pixel(1, 0, 0, 50, b2=700)]
+    clear = [*disagreeing, *[scene_pixel(2, 0, 0, 300)] * 3, scene_pixel(3, 1, 0, 400), scene_pixel(1, 2, 0, None)]
+    clear += [scene_pixel(1, None, 0, 500), scene_pixel(None, 0, 0), scene_pixel(9, 0, 0)]
+    cloudy, unscored, undelivered = (scene_pixel(1, gx, 0) for gx in (1, 3, 4))
+    folder = tables(
+        scenes=[scene(1), scene(2), scene(2), scene(3, cloudy_pct=None), scene(3, "2024-06-01")],
+        scene_pixels=[*clear, cloudy, unscored],
+        cloud_scores=[*map(score, clear), score(clear[0], 0.1), score(cloudy, None), score(undelivered)],
+    )
+    assert rows_of(composites.composite_gap_fill(spark, folder), "obs_year", "gx", "n_filled", "b1", "b2") == [
+        (2019, None, 0, 0.05, 0.05),
+        (2019, 0, 0, 0.02, 0.05),
+        (2019, 1, 12, 0.04, 0.04),
+        (2019, 2, 0, None, None),
+        (2024, 1, 0, 0.04, 0.04),
+    ]
+
+
+def test_stacks_stay_whole_in_partitions_that_look_too_large(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    expected = run_sql(data_dir, composites_sql.COMPOSITE_GAP_FILL)
+    assert_same_rows(composites.composite_gap_fill(session, data_dir), expected)
+
+
 def test_archive_accounts_for_every_row_and_loads_it_once(spark, tables, output_dir):
     pixels = [scene_pixel(1, 0, 0)] * 3 + [scene_pixel(1, 1, 0, None), scene_pixel(2, 0, 0), scene_pixel(9, 0, 0)]
     folder = tables(scenes=[scene(1), scene(2, "2024-03-01"), scene(3)], scene_pixels=pixels)

Reduce monthly coverage to 8 by 8 words before shuffling

Symptom: stream_monthly_coverage wrote and read 75 MB of shuffle for 0.06 GB of input, although it needs no bands.
Evidence: Every pixel and passing score was shuffled as its own row to be linked (50 MB). That scattered each word of 8 by 8 cells over all tasks, so forming the words took another 19 MB.
Fix: Form the words that the stream stores anyway where the rows are read, and link scores word by word. link_scores now takes the score column and the merge function. The stored tables are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 582 -> 538 s, shuffle 0.98 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 208 -> 68 MB; at 6 GB of input CPU 1287 -> 889 s, shuffle 6.16 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.46 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 733 -> 73 MB; with hot keys, at 1 GB of input CPU 572 -> 518 s, shuffle 0.98 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 208 -> 68 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -64,9 +65,14 @@ class SceneRules:
 
 
 def link_scores(
-    pixels: DataFrame, scores: DataFrame, scenes: DataFrame | None = None, by_cell: bool = False
+    pixels: DataFrame,
+    scores: DataFrame,
+    scenes: DataFrame | None = None,
+    by_cell: bool = False,
+    score: str = "cs_cdf",
+    merge: Callable[[str], Column] = F.max,
 ) -> DataFrame:
-    """One row per distinct pixel, with its ``cs_cdf`` or null.
+    """One row per distinct pixel, with its ``score`` or null. ``merge`` combines the values of a pixel's rows.
 
     Pixels and scores are stacked and grouped by scene and cell. That removes the copies on both sides and
     links them in a single shuffle, which is partly aggregated beforehand and has no hot key. If ``scenes`` is
@@ -75,9 +81,9 @@ def link_scores(
     With ``by_cell``, that shuffle brings all scenes of a cell to one task, so that grouping the result by cell takes
     no second one. Copies are then merged only after the shuffle, and no stack may be too deep for one task.
     """
-    values = [name for name in pixels.columns if name not in OBSERVATION] + ["cs_cdf", "is_pixel"]
+    values = {name: merge for name in pixels.columns if name not in OBSERVATION} | {score: F.max, "is_pixel": F.max}
     stacked = pixels.withColumn("is_pixel", F.lit(True)).unionByName(
-        scores.select(*OBSERVATION, "cs_cdf"), allowMissingColumns=True
+        scores.select(*OBSERVATION, score), allowMissingColumns=True
     )
     if scenes is not None:
         stacked = Lookup.of(scenes).join(stacked, ["scene_id"], spread_by=["gx", "gy"])
@@ -85,7 +91,7 @@ def link_scores(
         # Both phases of the aggregate then hold their rows in the same task, so a task gets half as many.
         stacked = gather(stacked, 2 * shuffle_partitions(pixels.sparkSession), "gx", "gy")
     keys = [name for name in stacked.columns if name not in values]
-    linked = stacked.groupBy(*keys).agg(*[F.expr(f"max({name}) AS {name}") for name in values])
+    linked = stacked.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in values.items()])
     return linked.where("is_pixel").drop("is_pixel")
 
 

@@ -119,16 +119,8 @@ class MonthlyCoverage:
 
     def _write(self, scores: LiveTable, batch: DataFrame, release: Release) -> None:
         scenes = KeyFilter.of(batch, "scene_id")
-        bit = "shiftleft(1L, (gy & 7) * 8 + (gx & 7))"
-        words = link_scores(batch, scenes.apply(scores()).where(is_clear(self.min_clear_score))).selectExpr(
-            "month_start",
-            "scene_id",
-            "shiftright(gx, 3) AS word_x",
-            "shiftright(gy, 3) AS word_y",
-            f"{bit} AS pixels",
-            f"if(cs_cdf IS NULL, 0L, {bit}) AS clear",
-            "0L AS known",
-        )
+        passing = scenes.apply(scores()).where(is_clear(self.min_clear_score))
+        words = self._linked_words(batch, passing).selectExpr("*", "0L AS known")
         if self.output.has("seen"):
             known = self.SEEN.read(self.output, scenes).selectExpr(*self.WORD, "pixels AS known")
             words = words.unionByName(known, allowMissingColumns=True)
@@ -141,6 +133,29 @@ class MonthlyCoverage:
             self.SEEN.write(release, news.where("pixels != 0").select(*self.WORD, "pixels"))
             self.COUNTS.write(release, self._updated_counts(news))
 
+    @staticmethod
+    def _as_words(cells: DataFrame, name: str, *keys: str) -> DataFrame:
+        """The cells of each scene as the bits of the column ``name``. ``gx`` and ``gy`` then count words."""
+        bit = f"shiftleft(1L, (gy & 7) * 8 + (gx & 7)) AS {name}"
+        bits = cells.selectExpr(*keys, "scene_id", "shiftright(gx, 3) AS gx", "shiftright(gy, 3) AS gy", bit)
+        return bits.groupBy(*keys, *OBSERVATION).agg(F.bit_or(name).alias(name))
+
+    def _linked_words(self, batch: DataFrame, passing: DataFrame) -> DataFrame:
+        """Per ``WORD``, the batch's ``pixels`` and those that are ``clear``. Only words are shuffled.
+
+        A pixel whose rows in the batch disagree on the month counts in the latest.
+        """
+        dated = self._as_words(batch, "pixels", "month_start")
+        parts = dated.select(*OBSERVATION, F.struct("month_start", "pixels").alias("parts"))
+        linked = link_scores(parts, self._as_words(passing, "clear"), score="clear", merge=F.collect_list)
+        in_later_months = "aggregate(filter(parts, other -> other > part), 0L, (bits, later) -> bits | later.pixels)"
+        return (
+            linked.selectExpr("scene_id", "gx AS word_x", "gy AS word_y", "clear", "parts", "explode(parts) AS part")
+            .selectExpr("*", "part.month_start", f"part.pixels & ~{in_later_months} AS pixels")
+            .where("pixels IS DISTINCT FROM 0")
+            .selectExpr(*self.WORD, "pixels", "pixels & clear AS clear")
+        )
+
     def _updated_counts(self, news: DataFrame) -> DataFrame:
         tiled = news.selectExpr("*", "shiftright(word_x, 5) AS tile_x", "shiftright(word_y, 5) AS tile_y")
         per_scene = tiled.groupBy(*self.KEY, "scene_id").agg(

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -160,6 +161,37 @@ def test_a_table_of_many_files_is_streamed_in_place_however_old_they_are(spark,
     assert not Path(output_dir, "_backfill").exists()
 
 
+def coverage_of_one_batch(spark, folder: Path, pixels: list[dict], scores: list[dict]) -> tuple[list[tuple], int]:
+    """The monthly counts, and the number of rows that the stream shuffled for them."""
+    land(folder, "batch", scene_pixels=pixels, cloud_scores=scores)
+    coverage = MonthlyCoverage(Output(spark, folder / "output"))
+    deliveries = read_deliveries(spark, f"{folder}/scene_pixels.parquet", "scene_pixels")
+    query = coverage.start(deliveries, *live_tables(spark, folder, "cloud_scores"))
+    query.awaitTermination()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return rows_of(coverage.read()), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_coverage_shuffles_far_fewer_rows_than_it_counts(spark, tmp_path):
+    pixels = [scene_pixel(1, gx, gy) for gx, gy in np.ndindex(64, 64)]
+    counts, n_shuffled = coverage_of_one_batch(spark, tmp_path, pixels, [score(pixel) for pixel in pixels[::2]])
+    assert counts == [(date(2019, 6, 1), 0, 0, 4096, 2048, 1)]
+    assert 0 < n_shuffled < len(pixels) / 8
+
+
+def test_coverage_counts_a_pixel_once_whatever_months_its_rows_name(spark, tmp_path):
+    # Made up for the test: rows that break the tables' promises, with differing or missing times and without a cell.
+    june = [scene_pixel(1, 0, 0), scene_pixel(1, 1, 0), scene_pixel(2, 0, 0), scene_pixel(3, None, 0)]
+    july = [scene_pixel(number, gx, 0, sensed="2019-07-01") for number, gx in ((1, 1), (1, 2), (2, 0))]
+    undated = [scene_pixel(1, gx, 0) | {"sensed_at": None} for gx in (0, 3)]
+    scores = [score(june[0], None), score(june[1]), score(june[1], 0.1), score(june[3]), score(scene_pixel(1, 4, 0))]
+    counts, _ = coverage_of_one_batch(spark, tmp_path, [*june, *july, *undated] * 2, scores * 2)
+    assert counts == [(None, 0, 0, 1, 0, 1), (date(2019, 6, 1), 0, 0, 1, 0, 1), (date(2019, 7, 1), 0, 0, 3, 1, 2)]
+
+
 def test_linked_pixels_are_stored_once_with_bands_and_score(spark, folder, output_dir):
     streams.stream_score_link(spark, folder, output_dir)
     expected = """
